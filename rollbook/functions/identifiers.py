@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import read_integer
-from rollbook.functions.rules import first_reason
+from rollbook.functions.rules import first_match
 
 
 def year_of(text: Column) -> Column:
@@ -55,7 +55,7 @@ def email_for(student_id: Column, suffix: str) -> Column:
 def email_fault(email: Column, student_id: Column, suffix: str) -> Column:
     """Why an email does not belong to a student id; null if it does or is missing."""
     at = F.instr(email, "@")
-    return first_reason(
+    return first_match(
         (at == 0, "no_at"),
         (F.substring(email, 1, 10) != student_id, "wrong_id"),
         (F.substr(email, at + 1) != _domain_for(student_id, suffix), "wrong_domain"),

@@ -1,8 +1,9 @@
 """Helpers for writing rules as Column expressions."""
 
+import json
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +18,21 @@ RowLike = Any
 class _CurrentRow:
     """Top-level columns, addressed like a struct's fields so that one rule serves both."""
 
+    _column = staticmethod(cache(F.col))
+
     def __getitem__(self, name: str) -> Column:
-        return F.col(name)
+        return self._column(name)
 
     def __getattr__(self, name: str) -> Column:
         if name.startswith("_"):
             raise AttributeError(name)
-        return F.col(name)
+        return self._column(name)
 
 
 ROW = _CurrentRow()
 
+VERDICT = ["seq", "accepted", "reason", "message"]
+
 
 def is_true(condition: Column) -> Column:
     """``condition``, with unknown counted as false."""
@@ -36,13 +41,14 @@ def is_true(condition: Column) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether any condition is true. Never null."""
-    return is_true(reduce(operator.or_, conditions, F.lit(False)))
+    conditions = list(conditions)
+    return is_true(reduce(operator.or_, conditions)) if conditions else F.lit(False)
 
 
-def first_reason(*cases: tuple[Column, str | Column]) -> Column:
-    """The reason of the first true condition, or null. An unknown condition never rejects."""
-    (condition, reason), *rest = cases
-    return reduce(lambda chain, case: chain.when(*case), rest, F.when(condition, reason))
+def first_match(*cases: tuple[Column, str | Column | None]) -> Column:
+    """The result of the first true condition, or null. An unknown condition never matches."""
+    first, *rest = cases
+    return reduce(lambda chain, case: chain.when(*case), rest, F.when(*first))
 
 
 def key_of(columns: list[str]) -> Column:
@@ -57,5 +63,9 @@ def with_reason(requests: DataFrame, reason: Column) -> DataFrame:
 
 def with_verdict(requests: DataFrame, reason: Column, policy: Policy) -> DataFrame:
     """Add ``reason``, ``accepted`` and the applicant's ``message``."""
-    messages = F.create_map(*(F.lit(text) for pair in policy.messages.items() for text in pair))
-    return with_reason(requests, reason).withColumn("message", messages[ROW.reason])
+    return with_reason(requests, reason).withColumn("message", constant(policy.messages, "map<string,string>")[ROW.reason])
+
+
+def constant(value: dict | list, spark_type: str) -> Column:
+    """A nested Python value as one literal, which the optimizer evaluates once."""
+    return F.from_json(F.lit(json.dumps(value)), spark_type)

@@ -7,7 +7,7 @@ from rollbook.operators import changes, maintenance
 from rollbook.operators.loading import QUARANTINE
 from rollbook.plans.scratch import materialize, scratch_scope
 from rollbook.records import Change
-from rollbook.schema import ENROLLMENT_REQUESTS
+from rollbook.schema import ENROLLMENT_REQUESTS, INSERT
 from rollbook.sources.snapshots import Snapshot, open_store
 from rollbook.sources.tables import read_feed, read_requests, unpad
 
@@ -30,7 +30,7 @@ def backload_enrollments(spark: SparkSession, snapshot_dir: str, request_dir: st
     store = open_store(spark, snapshot_dir, output_dir)
     base = store.open()
     with scratch_scope(spark):
-        requests = read_requests(spark, request_dir, ENROLLMENT_REQUESTS, changes.INSERT)
+        requests = read_requests(spark, request_dir, ENROLLMENT_REQUESTS, INSERT)
         decision = maintenance.append_enrollments(base, requests)
         notes = {
             PROVENANCE: decision.verdicts.where("accepted").select("new_row.student_id", "new_row.course_id", "seq"),

@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook import schema
 from rollbook.functions.rules import ROW
-from rollbook.operators import departments, enrollment, registration, timetable, transfers
-from rollbook.operators.changes import DELETE, INSERT, UPDATE
+from rollbook.operators import closures, enrollment, registration, renames, timetable, transfers
 from rollbook.plans.scratch import materialize, scratch_scope
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Decision, Records
@@ -76,19 +76,19 @@ def verdict_rows(verdicts: DataFrame, feed: Feed) -> DataFrame:
     return verdicts.select(*feed.columns, "accepted", "reason", "message", *measures)
 
 
-ENROLL = RequestJob("enroll", ENROLLMENT_REQUESTS, (INSERT,), enrollment.enroll)
-AMEND = RequestJob("amend", ENROLLMENT_REQUESTS, (UPDATE,), enrollment.amend)
-DROP = RequestJob("drop", ENROLLMENT_REQUESTS, (DELETE,), enrollment.drop)
+ENROLL = RequestJob("enroll", ENROLLMENT_REQUESTS, (schema.INSERT,), enrollment.enroll)
+AMEND = RequestJob("amend", ENROLLMENT_REQUESTS, (schema.UPDATE,), enrollment.amend)
+DROP = RequestJob("drop", ENROLLMENT_REQUESTS, (schema.DELETE,), enrollment.drop)
 ADD_AND_DROP = RequestJob("add-and-drop", ENROLLMENT_REQUESTS, (), enrollment.add_and_drop)
-REGISTER = RequestJob("register", STUDENT_REQUESTS, (registration.REGISTER,), registration.register)
-TRANSFER = RequestJob("transfer", STUDENT_REQUESTS, (transfers.TRANSFER,), transfers.transfer)
-SCHEDULE = RequestJob("schedule", CATALOG_REQUESTS, (timetable.SCHEDULE,), timetable.schedule)
-CANCEL = RequestJob("cancel", CATALOG_REQUESTS, (timetable.CANCEL,), timetable.cancel)
+REGISTER = RequestJob("register", STUDENT_REQUESTS, (schema.REGISTER,), registration.register)
+TRANSFER = RequestJob("transfer", STUDENT_REQUESTS, (schema.TRANSFER,), transfers.transfer)
+SCHEDULE = RequestJob("schedule", CATALOG_REQUESTS, (schema.SCHEDULE,), timetable.schedule)
+CANCEL = RequestJob("cancel", CATALOG_REQUESTS, (schema.CANCEL,), timetable.cancel)
 REVISE_TIMETABLE = RequestJob(
-    "revise-timetable", CATALOG_REQUESTS, (timetable.SCHEDULE, timetable.CANCEL), timetable.revise
+    "revise-timetable", CATALOG_REQUESTS, (schema.SCHEDULE, schema.CANCEL), timetable.revise
 )
-RENAME = RequestJob("rename", CATALOG_REQUESTS, (departments.RENAME,), departments.rename)
-CLOSE = RequestJob("close", CATALOG_REQUESTS, (departments.CLOSE,), departments.close)
+RENAME = RequestJob("rename", CATALOG_REQUESTS, (schema.RENAME,), renames.rename)
+CLOSE = RequestJob("close", CATALOG_REQUESTS, (schema.CLOSE,), closures.close)
 
 JOBS = {
     job.name: job

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rules import ROW, first_reason
-from rollbook.schema import ENROLLMENT, STUDENT_COURSES
-
-INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+from rollbook.functions.rules import ROW, first_match
+from rollbook.schema import DELETE, ENROLLMENT, INSERT, STUDENT_COURSES, UPDATE
 
 
 def adds_row() -> Column:
@@ -21,7 +19,7 @@ def removes_row() -> Column:
 
 def row_fault(row: Column) -> Column:
     """Why a struct cannot be stored as an enrollment, whatever else is stored; else null."""
-    return first_reason(
+    return first_match(
         (STUDENT_COURSES.too_wide(row), "malformed"),
         (STUDENT_COURSES.lacks_value(row), "not_null"),
         (STUDENT_COURSES.fails_check(row), "check"),
@@ -31,7 +29,7 @@ def row_fault(row: Column) -> Column:
 def change_fault() -> Column:
     """Why a change has to be skipped as a whole; null if it can be merged."""
     old = ROW.old_row
-    return first_reason(
+    return first_match(
         (~ROW.op.isin(INSERT, UPDATE, DELETE), "unknown_op"),
         (removes_row() & (old.student_id.isNull() | old.course_id.isNull()), "missing_key"),
         (adds_row(), row_fault(ROW.new_row)),

@@ -6,28 +6,29 @@ Each depends on the other, since a student's refusal leaves a seat free and a fu
 the student room, so the two are applied in turn until they agree.
 """
 
+from collections.abc import Collection
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import has_bad_year, year_of
 from rollbook.functions.numbers import CREDIT_SUM_TYPE, or_zero, whole
-from rollbook.functions.rules import ROW, RowLike, first_reason, is_true, with_verdict
-from rollbook.operators.changes import DELETE, INSERT, UPDATE, adds_row, latest_by_key, overlay, removes_row, row_fault
+from rollbook.functions.rules import ROW, VERDICT, RowLike, first_match, is_true, with_verdict
+from rollbook.operators import holdings
+from rollbook.operators.changes import adds_row, latest_by_key, overlay, removes_row, row_fault
 from rollbook.operators.reports import class_sizes, term_loads, with_credits
-from rollbook.plans.iteration import Step, settle
+from rollbook.plans.iteration import Step, in_turn, settle
 from rollbook.plans.joins import lookup
 from rollbook.plans.ledger import Ledger, Posting
 from rollbook.plans.ordering import Queues
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Decision, Records
-from rollbook.schema import ENROLLMENT, OFFERING, STUDENT_COURSES, STUDENT_TERM
+from rollbook.schema import DELETE, ENROLLMENT, INSERT, OFFERING, STUDENT_TERM, UPDATE
 from rollbook.sources.tables import of_kind
 
-# What a batch has done to one student: the credit counter (null while it is as stored), the
-# enrollments gained and still held, and the stored enrollments given up.
-_HOLDINGS = "array<struct<course_id string, term string, credits decimal(6,2)>>"
-_BALANCE = f"struct<total bigint, gained {_HOLDINGS}, given_up {_HOLDINGS}>"
+ALL_KINDS = (INSERT, UPDATE, DELETE)
 
 
 def enroll(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
@@ -35,14 +36,10 @@ def enroll(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLIC
 
     An accepted one is stored, takes a seat and has the student's credit total recounted.
     """
-    verdicts = _decide(records, of_kind(requests, INSERT), policy, {INSERT})
-    accepted = verdicts.where("accepted")
+    verdicts = decide(records, of_kind(requests, INSERT), policy, [INSERT])
     change = Change(
-        replaced={
-            "student": with_totals(records.student, accepted),
-            "course_offers": take_seats(records.course_offers, verdicts),
-        },
-        appended={"student_courses": accepted.select("new_row.*")},
+        replaced={"student": _charged(records, verdicts), "course_offers": take_seats(records.course_offers, verdicts)},
+        appended={"student_courses": verdicts.where("accepted").select("new_row.*")},
     )
     return Decision(verdicts, change)
 
@@ -52,21 +49,28 @@ def amend(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY
 
     The difference in credits goes to the new row's student only, and no seat moves.
     """
-    verdicts = _decide(records, of_kind(requests, UPDATE), policy, {UPDATE})
+    verdicts = decide(records, of_kind(requests, UPDATE), policy, [UPDATE])
     return Decision(verdicts, _rewrite(records, verdicts))
 
 
 def drop(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
     """Decide the DELETE requests. A drop refunds credits, never below zero, and frees no seat."""
-    verdicts = _decide(records, of_kind(requests, DELETE), policy, {DELETE})
+    verdicts = decide(records, of_kind(requests, DELETE), policy, [DELETE])
     return Decision(verdicts, _rewrite(records, verdicts))
 
 
 def add_and_drop(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
     """Decide inserts, updates and deletes interleaved; any other kind is an ``unknown_op``."""
-    verdicts = _decide(records, requests, policy, {INSERT, UPDATE, DELETE})
-    offerings = take_seats(records.course_offers, verdicts)
-    return Decision(verdicts, _rewrite(records, verdicts) | Change({"course_offers": offerings}))
+    verdicts = decide(records, requests, policy, ALL_KINDS)
+    seats = Change({"course_offers": take_seats(records.course_offers, verdicts)})
+    return Decision(verdicts, _rewrite(records, verdicts) | seats)
+
+
+def decide(records: Records, requests: DataFrame, policy: Policy, kinds: Collection[str]) -> DataFrame:
+    """Requests with their verdicts. ``kinds`` lists the kinds that occur, to spare needless work."""
+    requests = materialize(requests)
+    cases = settle_cases(stored_cases(records, requests, kinds), policy, kinds)
+    return materialize(requests.join(cases.select(*VERDICT, "tot_credits"), "seq"))
 
 
 def admissions(verdicts: DataFrame) -> DataFrame:
@@ -85,10 +89,8 @@ def take_seats(offerings: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def with_totals(students: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Students with the credit total that their last accepted request left."""
-    last = accepted.groupBy(charged_student().alias("student_id")).agg(
-        F.max_by("tot_credits", "seq").alias("last_total")
-    )
+    """Students with the ``tot_credits`` of the last accepted request for their ``student_id``."""
+    last = accepted.groupBy("student_id").agg(F.max_by("tot_credits", "seq").alias("last_total"))
     return (
         students.join(last, "student_id", "left")
         .withColumn("tot_credits", F.coalesce("last_total", "tot_credits"))
@@ -106,13 +108,18 @@ def free_seats() -> Column:
     return ROW.capacity.cast("bigint") - ROW.enrollments
 
 
-def first_year_fault(row: RowLike, credits: Column, policy: Policy) -> Column:
-    """``malformed`` for an unreadable year, ``first_year_only`` outside the entry year, or null."""
-    other_year = year_of(row.student_id) != year_of(row.session)
-    return first_reason(
-        (has_bad_year(row.student_id) | has_bad_year(row.session), "malformed"),
-        ((whole(credits) == policy.first_year_credits) & other_year, "first_year_only"),
-    )
+def year_findings(row: RowLike) -> dict[str, Column]:
+    """What the first-year rule needs to know about a proposed enrollment's two years."""
+    return {
+        "bad_year": has_bad_year(row.student_id) | has_bad_year(row.session),
+        "other_year": year_of(row.student_id) != year_of(row.session),
+    }
+
+
+def first_year_rule(case: RowLike, policy: Policy) -> list[tuple[Column, str]]:
+    """When and why a row with ``year_findings`` and ``credits`` fails the first-year rule."""
+    first_year_course = whole(case.credits) == policy.first_year_credits
+    return [(case.bad_year, "malformed"), (first_year_course & case.other_year, "first_year_only")]
 
 
 def exceeds_total_cap(total: Column, credits: Column, policy: Policy) -> Column:
@@ -128,208 +135,164 @@ def exceeds_term_cap(held: Column, credits: Column, policy: Policy) -> Column:
     return load > policy.max_term_credits
 
 
-def _rewrite(records: Records, verdicts: DataFrame) -> Change:
-    accepted = verdicts.where("accepted")
-    return Change(
-        {
-            "student": with_totals(records.student, accepted),
-            "student_courses": overlay(records.student_courses, latest_by_key(accepted)),
-        }
+def proposals(requests: DataFrame) -> DataFrame:
+    """Requests as flat rows: what each gives up and takes, and what is wrong with it on its face."""
+    new, old = ROW.new_row, ROW.old_row
+    used = {
+        "student_id": charged_student(),
+        "new_row": F.when(adds_row(), new),
+        "old_row": F.when(removes_row() & old.student_id.isNotNull(), old),
+    }
+    return (
+        requests.withColumns(used)
+        .withColumns({"fault": row_fault(new), **year_findings(new)})
+        .selectExpr(
+            "seq",
+            "op",
+            "student_id",
+            *(f"new_row.{name}" for name in (*OFFERING, "grade")),
+            *(f"old_row.{name} AS old_{name}" for name in ENROLLMENT),
+            "CAST(NULL AS string) AS only_term",
+            "fault",
+            "bad_year",
+            "other_year",
+        )
     )
 
 
-def _decide(records: Records, requests: DataFrame, policy: Policy, ops: set[str]) -> DataFrame:
-    """Verdicts for ``requests``. ``ops`` says which kinds occur, to spare needless work."""
-    ledger = _student_ledger(policy, between_students=UPDATE in ops)
-    cases = ledger.open(materialize(_with_stored_facts(records, requests, policy, ops)))
-    replay = ledger.replayer(cases)
-    if INSERT in ops:
-        seat = _seater(cases, policy)
-        cases = settle(cases, lambda rows: seat(replay(rows)), _watch(ops))
-    elif UPDATE in ops:
-        cases = settle(cases, replay, _watch(ops))
-    else:
-        cases = replay(cases)
-    outcomes = with_verdict(cases, _reason(ROW, ROW.full, policy), policy).select(
-        "seq",
-        "accepted",
-        "reason",
-        "message",
-        F.when(ROW.accepted, _total_after(ROW)).cast("int").alias("tot_credits"),
-    )
-    return materialize(requests.join(outcomes, "seq"))
-
+def stored_cases(records: Records, requests: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """The input of ``settle_cases`` for requests that compete for the stored offerings' seats."""
+    seats = records.course_offers.select(*OFFERING, free_seats().alias("free_seats"))
+    rows = lookup(proposals(requests), seats if INSERT in kinds else seats.limit(0), OFFERING)
+    named = requests.select(F.explode(F.array("old_row.student_id", "new_row.student_id")))
+    cases = with_stored_facts(records, rows.withColumn("seats_since", F.lit(0)), named, kinds)
+    return materialize(cases.drop("old_student_id", "session", "semester", "grade"))
 
-def _watch(ops: set[str]) -> Column:
-    """What one account learns from another: seats, and both ends of a move between students."""
-    return F.struct("full", "student", "giver") if UPDATE in ops else ROW.full
 
+def with_stored_facts(records: Records, rows: DataFrame, students: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """Add to ``proposals`` all that is stored about their courses and their ``students``.
 
-def _with_stored_facts(records: Records, requests: DataFrame, policy: Policy, ops: set[str]) -> DataFrame:
-    """One narrow row per request with all that the stored tables say about it."""
-    new, old = ROW.new_row, ROW.old_row
-    rows = requests.withColumns(
-        {"student_id": charged_student(), "new_row": F.when(adds_row(), new), "old_row": F.when(removes_row(), old)}
-    ).select(
-        "*",
-        *(new[name].alias(name) for name in OFFERING),
-        old.student_id.alias("old_student_id"),
-        F.when(old.student_id.isNotNull(), old.course_id).alias("old_course_id"),
-    )
+    Rows must bring their offering's ``free_seats`` and the ``seq`` since when those are counted,
+    as ``seats_since``. Only the enrollments of ``students``, a column of ids, are aggregated.
+    """
 
-    def if_any(kinds: set[str], table: DataFrame) -> DataFrame:
+    def needed_by(table: DataFrame, *users: str) -> DataFrame:
         """The optimizer drops a join to an empty table."""
-        return table if ops & kinds else table.limit(0)
+        return table if set(users) & set(kinds) else table.limit(0)
 
-    stored = records.student_courses
-    loads = term_loads(if_any({INSERT}, stored), records.courses)
+    stored = lookup(records.student_courses, students.toDF("student_id").distinct(), "student_id", "left_semi")
+    loads = term_loads(needed_by(stored, INSERT), records.courses)
     recounts = loads.groupBy("student_id").agg(F.sum("term_credits").alias("exact_credits"))
-    students = records.student.select("student_id", "tot_credits").join(recounts, "student_id", "left")
-    seats = if_any({INSERT}, records.course_offers).select(*OFFERING, free_seats().alias("free_seats"))
-    held = if_any({INSERT, UPDATE}, stored).select(*ENROLLMENT, F.lit(True).alias("new_is_stored"))
-    named = if_any({UPDATE, DELETE}, stored).select(*ENROLLMENT, _term(ROW))
-    old_courses = if_any({UPDATE, DELETE}, records.courses).select("course_id", "credits")
-
-    rows = with_credits(rows, records.courses, "left")
-    rows = lookup(rows, old_courses.toDF("old_course_id", "old_credits"), "old_course_id")
-    rows = lookup(rows, seats, OFFERING)
-    rows = lookup(rows, students, "student_id")
-    rows = lookup(rows, loads, STUDENT_TERM)
-    rows = lookup(rows, held, ENROLLMENT)
+    totals = records.student.selectExpr("student_id", "tot_credits AS stored_total").join(recounts, "student_id", "left")
+    held = stored.select(*ENROLLMENT, holdings.term_label(ROW).alias("stored_term"))
     old_key = ["old_student_id", "old_course_id"]
-    rows = lookup(rows, named.toDF(*old_key, "old_stored_term"), old_key)
+    old_courses = records.courses.selectExpr("course_id AS old_course_id", "credits AS old_credits")
+
+    rows = with_credits(rows, needed_by(records.courses, INSERT, UPDATE), "left")
+    rows = lookup(rows, needed_by(old_courses, UPDATE, DELETE), "old_course_id")
+    rows = lookup(lookup(rows, totals, "student_id"), loads, STUDENT_TERM)
+    rows = lookup(rows, needed_by(held, INSERT, UPDATE), ENROLLMENT)
+    rows = lookup(rows, needed_by(held, UPDATE, DELETE).toDF(*old_key, "old_stored_term"), old_key)
+    derived = {
+        "giver_id": F.nullif("old_student_id", "student_id"),
+        "term": holdings.term_label(ROW),
+        "exact_credits": or_zero("exact_credits").cast(CREDIT_SUM_TYPE),
+        "term_credits": or_zero("term_credits").cast(CREDIT_SUM_TYPE),
+        "term_courses": or_zero("term_courses"),
+        "full": is_true((ROW.op == INSERT) & (ROW.free_seats <= 0)),
+        "giver": ROW.old_stored_term,
+    }
+    return rows.withColumns(derived)
+
+
+def settle_cases(cases: DataFrame, policy: Policy, kinds: Collection[str]) -> DataFrame:
+    """Cases with their verdicts, and for accepted ones the ``tot_credits`` that they leave."""
+    ledger = _student_ledger(policy, between_students=UPDATE in kinds)
+    cases = ledger.open(cases)
+    if INSERT in kinds or UPDATE in kinds:
+        steps = [ledger.replayer(cases, only=ROW.unsettled)]
+        steps += [_seater(cases, policy)] if INSERT in kinds else []
+        # Accounts hear of each other only through seats and through moves between students.
+        shared = F.struct("full", F.when(ROW.giver_id.isNotNull(), F.struct("student", "giver")).alias("move"))
+        cases = settle(cases, in_turn(*steps), shared, where=ROW.giver_id.isNotNull() | _deserves_seat(policy))
+    else:
+        cases = ledger.replayer(cases)(cases)
+    verdicts = with_verdict(cases, _reason(ROW, ROW.full, policy), policy)
+    return verdicts.withColumn("tot_credits", F.when(ROW.accepted, _total_after(ROW)).cast("int"))
 
-    inserting = ROW.op == INSERT
-    fault = F.coalesce(F.when(inserting, first_year_fault(new, ROW.credits, policy)), row_fault(new))
-    return rows.select(
-        "seq",
-        "op",
-        "student_id",
-        F.when(ROW.old_student_id.eqNullSafe(ROW.student_id), None).otherwise(ROW.old_student_id).alias("giver_id"),
-        "course_id",
-        _term(ROW).alias("term"),
-        "credits",
-        is_true(ROW.new_is_stored).alias("new_is_stored"),
-        "old_course_id",
-        "old_stored_term",
-        ROW.old_stored_term.isNotNull().alias("giver"),
-        "old_credits",
-        "tot_credits",
-        or_zero("exact_credits").cast(CREDIT_SUM_TYPE).alias("exact_credits"),
-        or_zero("term_courses").alias("term_courses"),
-        or_zero("term_credits").alias("term_credits"),
-        "free_seats",
-        is_true(inserting & (ROW.free_seats <= 0)).alias("full"),
-        STUDENT_COURSES.too_wide(new).alias("too_wide"),
-        F.when(adds_row(), fault).alias("fault"),
-    )
 
+def _charged(records: Records, verdicts: DataFrame) -> DataFrame:
+    return with_totals(records.student, verdicts.where("accepted").withColumn("student_id", charged_student()))
 
-def _term(row: RowLike) -> Column:
-    return F.concat(row.semester.cast("string"), F.lit("/"), row.session)
+
+def _rewrite(records: Records, verdicts: DataFrame) -> Change:
+    enrollments = overlay(records.student_courses, latest_by_key(verdicts.where("accepted")))
+    return Change({"student": _charged(records, verdicts), "student_courses": enrollments})
 
 
 def _reason(case: RowLike, full: Column, policy: Policy) -> Column:
     """The first rule that a request breaks, given its student's standing just before it."""
     student = case.student
-    takes_held_course = student.holds_new & (case.giver_id.isNotNull() | ~case.course_id.eqNullSafe(case.old_course_id))
+    keeps_key = case.giver_id.isNull() & case.course_id.eqNullSafe(case.old_course_id)
     constraints = [
         (case.fault.isNotNull(), case.fault),
-        (takes_held_course, "duplicate_key"),
-        (case.tot_credits.isNull() | case.credits.isNull(), "foreign_key"),
+        (student.holds_new & ~keeps_key, "duplicate_key"),
+        (case.stored_total.isNull() | case.credits.isNull(), "foreign_key"),
     ]
-    not_found = (~F.when(case.giver_id.isNull(), student.holds_old).otherwise(case.giver), "not_found")
-    negative_total = (_total_after(case) < 0, "negative_total")
-    insert = first_reason(
-        (case.too_wide, "malformed"),
+    old_term = F.when(case.giver_id.isNull(), student.old_term).otherwise(case.giver)
+    not_found = (old_term.isNull() | (old_term != case.only_term), "not_found")
+    negative_total = (_adjusted_total(case) < 0, "negative_total")
+    insert = first_match(
+        (case.fault == "malformed", "malformed"),
         (full, "course_full"),
         (student.term_courses >= policy.max_term_courses, "term_courses"),
         (exceeds_total_cap(student.total, case.credits, policy), "total_credits"),
+        *first_year_rule(case, policy),
         *constraints,
         (exceeds_term_cap(student.term_credits, case.credits, policy), "term_credits"),
     )
-    return first_reason(
+    return first_match(
         (case.op == INSERT, insert),
-        (case.op == UPDATE, first_reason(not_found, *constraints, negative_total)),
-        (case.op == DELETE, first_reason(not_found, negative_total)),
+        (case.op == UPDATE, first_match(not_found, *constraints, negative_total)),
+        (case.op == DELETE, first_match(not_found, negative_total)),
     ).otherwise("unknown_op")
 
 
+def _adjusted_total(case: RowLike) -> Column:
+    return case.student.total + or_zero(whole(case.credits)) - or_zero(whole(case.old_credits))
+
+
 def _total_after(case: RowLike) -> Column:
     """An insert recounts the total from exact credits; the other kinds adjust the counter."""
-    adjusted = case.student.total + or_zero(whole(case.credits)) - or_zero(whole(case.old_credits))
-    return F.when(case.op == INSERT, whole(case.student.exact_credits + case.credits)).otherwise(adjusted)
+    return F.when(case.op == INSERT, whole(case.student.exact_credits + case.credits)).otherwise(_adjusted_total(case))
+
+
+@cache
+def _deserves_seat(policy: Policy) -> Column:
+    return _reason(ROW, F.lit(False), policy).isNull()
 
 
 def _seater(cases: DataFrame, policy: Policy) -> Step:
     """A step that marks as ``full`` the inserts that come after an offering's last seat went."""
     inserting = ROW.op == INSERT
-    queues = Queues.measure(cases, F.when(inserting & (ROW.free_seats > 0), F.struct("course_id", "term")))
-    wants_seat = _reason(ROW, F.lit(False), policy).isNull()
+    queues = Queues.measure(cases, F.when(inserting & (ROW.free_seats > 0), F.struct("course_id", "term", "seats_since")))
     full = is_true(inserting & (ROW.seated >= ROW.free_seats))
-    return lambda rows: queues.count_earlier(rows, "seated", wants_seat).withColumn("full", full).drop("seated")
+    return lambda rows: queues.count_earlier(rows, "seated", _deserves_seat(policy)).withColumn("full", full).drop("seated")
 
 
+@cache
 def _student_ledger(policy: Policy, between_students: bool) -> Ledger:
     """Each student's holdings. An update that changes the student also posts to the giver."""
 
-    def accepts(case: Column) -> Column:
-        return _reason(case, case.full, policy).isNull()
+    def post(balance: Column, case: Column) -> Column:
+        return holdings.exchange(balance, case, _total_after(case))
 
-    postings = [Posting("student", ROW.student_id, _standing, _apply)]
+    postings = [Posting("student", ROW.student_id, holdings.standing, post)]
     if between_students:
-        postings.append(Posting("giver", ROW.giver_id, _holds_old, _give_up))
-    return Ledger(F.struct(F.lit(None), F.array(), F.array()).cast(_BALANCE), accepts, *postings)
-
-
-def _standing(balance: Column, case: RowLike) -> Column:
-    """The stored figures of a request's student, corrected for what the batch has done so far."""
-
-    def in_term(holdings: Column) -> Column:
-        return F.filter(holdings, lambda held: held.term == case.term)
-
-    def net_credits(stored: Column, gained: Column, given_up: Column) -> Column:
-        gross = F.aggregate(gained, stored, lambda total, held: (total + held.credits).cast(CREDIT_SUM_TYPE))
-        return F.aggregate(given_up, gross, lambda total, held: (total - held.credits).cast(CREDIT_SUM_TYPE))
-
-    gained, given_up = in_term(balance.gained), in_term(balance.given_up)
-    return F.struct(
-        F.coalesce(balance.total, case.tot_credits).alias("total"),
-        net_credits(case.exact_credits, balance.gained, balance.given_up).alias("exact_credits"),
-        (case.term_courses + F.size(gained) - F.size(given_up)).alias("term_courses"),
-        net_credits(case.term_credits, gained, given_up).alias("term_credits"),
-        _holds(balance, case.course_id, case.new_is_stored).alias("holds_new"),
-        _holds_old(balance, case).alias("holds_old"),
-    )
-
-
-def _holds(balance: Column, course_id: Column, stored: Column) -> Column:
-    gained, given_up = (is_true(F.array_contains(balance[name].course_id, course_id)) for name in ("gained", "given_up"))
-    return gained | (stored & ~given_up)
-
-
-def _holds_old(balance: Column, case: RowLike) -> Column:
-    return _holds(balance, case.old_course_id, case.old_stored_term.isNotNull())
-
-
-def _holding(course_id: Column, term: Column, credits: Column) -> Column:
-    """A list of one enrollment, or an empty one if it has no term."""
-    held = F.struct(course_id.alias("course_id"), term.alias("term"), credits.alias("credits"))
-    return F.array_repeat(held, term.isNotNull().cast("int"))
-
-
-def _give_up(balance: Column, case: Column) -> Column:
-    stored = _holding(case.old_course_id, case.old_stored_term, case.old_credits)
-    return F.struct(
-        balance.total.alias("total"),
-        F.filter(balance.gained, lambda held: held.course_id != case.old_course_id).alias("gained"),
-        F.array_union(balance.given_up, stored).alias("given_up"),
+        postings.append(Posting("giver", ROW.giver_id, holdings.old_term, holdings.give_up))
+    return Ledger(
+        holdings.opening(),
+        lambda case: _reason(case, case.full, policy).isNull(),
+        *postings,
+        identity=["seq", "student_id", "old_course_id"],
     )
-
-
-def _apply(balance: Column, case: Column) -> Column:
-    gives_up = case.old_course_id.isNotNull() & case.giver_id.isNull()
-    rest = F.when(gives_up, _give_up(balance, case)).otherwise(balance)
-    gained = F.concat(rest.gained, _holding(case.course_id, case.term, case.credits))
-    # Sorted, so that a regrade leaves an equal balance.
-    return F.struct(_total_after(case).alias("total"), F.sort_array(gained).alias("gained"), rest.given_up.alias("given_up"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rules import ROW, first_reason
+from rollbook.functions.rules import ROW, first_match
 from rollbook.plans.joins import union_all
 from rollbook.records import Records
 from rollbook.schema import TABLES, Table
@@ -41,7 +41,7 @@ def require_valid(records: Records) -> None:
 
 
 def _row_violations(rows: DataFrame, table: Table) -> DataFrame:
-    rule = first_reason((table.too_wide(ROW), "type"), (table.lacks_value(ROW), "not_null"), (table.fails_check(ROW), "check"))
+    rule = first_match((table.too_wide(ROW), "type"), (table.lacks_value(ROW), "not_null"), (table.fails_check(ROW), "check"))
     return _report(rows.where(rule.isNotNull()), table, rule, row_key(table), F.lit(1))
 
 

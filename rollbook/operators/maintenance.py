@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rules import ROW, first_reason, is_true, with_reason
-from rollbook.operators.changes import INSERT, row_fault
+from rollbook.functions.rules import ROW, first_match, is_true, with_reason
+from rollbook.operators.changes import row_fault
 from rollbook.operators.reports import class_sizes, total_credits
 from rollbook.plans.joins import flag_among, lookup
 from rollbook.plans.scratch import materialize
 from rollbook.records import Change, Decision, Records
-from rollbook.schema import ENROLLMENT, OFFERING
+from rollbook.schema import ENROLLMENT, INSERT, OFFERING
 from rollbook.sources.tables import of_kind
 
 
@@ -31,7 +31,7 @@ def append_enrollments(records: Records, requests: DataFrame) -> Decision:
         .agg(F.min("seq").alias("winner"))
         .join(records.student_courses, ENROLLMENT, "left_anti")
     )
-    reason = first_reason((ROW.fault.isNotNull(), ROW.fault), (~ROW.seq.eqNullSafe(ROW.winner), "duplicate_key"))
+    reason = first_match((ROW.fault.isNotNull(), ROW.fault), (~ROW.seq.eqNullSafe(ROW.winner), "duplicate_key"))
     verdicts = with_reason(lookup(rows, winners, ENROLLMENT), reason)
     verdicts = materialize(verdicts.select(*requests.columns, "accepted", "reason"))
     return Decision(verdicts, Change(appended={"student_courses": verdicts.where("accepted").select("new_row.*")}))

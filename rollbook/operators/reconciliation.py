@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import code_of, is_unreadable_id, serial_of, year_of
 from rollbook.functions.numbers import or_zero, whole
-from rollbook.functions.rules import ROW, first_reason
+from rollbook.functions.rules import ROW, first_match
+from rollbook.operators.eligibility import logged_ids
 from rollbook.operators.reports import class_sizes, term_loads
 from rollbook.operators.timetable import teaching_loads
-from rollbook.operators.transfers import logged_ids
 from rollbook.plans.joins import flag_among, lookup, union_all
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Records
@@ -36,7 +36,7 @@ def parse_student_ids(ids: DataFrame) -> DataFrame:
 def seat_counters(records: Records) -> DataFrame:
     """Every offering's stored seat counter beside its real enrollments and its capacity."""
     capacity, stored, actual = ROW.capacity, ROW.enrollments, or_zero("class_size")
-    status = first_reason(
+    status = first_match(
         (actual > capacity, "overbooked"),
         (capacity.isNull() | stored.isNull(), "unguarded"),
         ((stored >= capacity) & (actual < capacity), "falsely_full"),
@@ -61,7 +61,7 @@ def cohort_counters(records: Records) -> DataFrame:
         .agg(F.count("*").alias("issued"), F.max("serial").alias("max_serial"))
     )
     next_free = or_zero("max_serial") + 1
-    status = first_reason(
+    status = first_match(
         (ROW.seq_number.isNull(), "missing"), (ROW.seq_number < next_free, "behind"), (ROW.seq_number > next_free, "ahead")
     ).otherwise("ok")
     return issued.join(records.valid_entry, COHORT, "full").select(
@@ -76,7 +76,7 @@ def unoffered_enrollments(records: Records) -> DataFrame:
     rows = lookup(records.student_courses.drop("grade"), offerings, OFFERING, "left_anti")
     rows = flag_among(rows, "ever_offered", ROW.course_id, offerings.select("course_id"))
     rows = flag_among(rows, "nearly_matched", near_match, offerings.select(near_match))
-    cause = first_reason((~ROW.ever_offered, "never_offered"), (ROW.nearly_matched, "session_spelling"))
+    cause = first_match((~ROW.ever_offered, "never_offered"), (ROW.nearly_matched, "session_spelling"))
     return rows.select("student_id", *OFFERING, cause.otherwise("other_term").alias("cause"))
 
 

@@ -5,46 +5,75 @@ number. Ids and emails cannot clash within a batch: a counter issues each serial
 email starts with its id. They are therefore compared with the stored students only.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import code_of, email_fault, is_unreadable_id, serial_of, year_of
 from rollbook.functions.numbers import or_zero
-from rollbook.functions.rules import ROW, RowLike, first_reason, with_verdict
-from rollbook.plans.iteration import settle
+from rollbook.functions.rules import ROW, VERDICT, RowLike, first_match, with_verdict
+from rollbook.plans.iteration import Step, in_turn, settle
 from rollbook.plans.joins import flag_among, lookup
 from rollbook.plans.ledger import Ledger, Posting
 from rollbook.plans.ordering import Queues
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Decision, Records
-from rollbook.schema import COHORT, STUDENT
+from rollbook.schema import COHORT, REGISTER, STUDENT
 from rollbook.sources.tables import of_kind
 
-REGISTER = "REGISTER"
-
 
 def register(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
     """Decide the REGISTER requests; an accepted one adds its student and moves its counter."""
     requests = of_kind(requests, REGISTER)
-    counters = Ledger(F.lit(0), lambda case: _reason(case, case.phone_claimed).isNull(), counter_posting())
-    cases = counters.open(materialize(_with_stored_facts(records, requests, policy)))
-    issue_serials = counters.replayer(cases)
-    phones = Queues.measure(cases, ROW.contact_number)
-    claims_phone = _reason(ROW, F.lit(False)).isNull()
+    cases = lookup(applications(requests, policy), records.valid_entry, COHORT)
+    for column in ("student_id", "contact_number", "email_id"):
+        cases = flag_among(cases, f"{column}_stored", ROW[column], records.student.select(column))
+    stored_clash = ROW.student_id_stored | ROW.contact_number_stored | ROW.email_id_stored
 
-    def step(rows: DataFrame) -> DataFrame:
-        claims = phones.count_earlier(issue_serials(rows), "claims", claims_phone)
-        return claims.withColumn("phone_claimed", ROW.claims > 0).drop("claims")
+    counters = _counter_ledger()
+    cases = counters.open(materialize(cases.withColumn("stored_clash", stored_clash).drop("student_id", "email_id")))
+    claim_phones = phone_claimer(cases, reason(ROW, ROW.stored_clash).isNull())
+    cases = settle(cases, in_turn(counters.replayer(cases), claim_phones), ROW.phone_claimed)
 
-    cases = settle(cases, step, ROW.phone_claimed)
-    outcomes = with_verdict(cases, _reason(ROW, ROW.phone_claimed), policy)
-    verdicts = requests.join(outcomes.select("seq", "accepted", "reason", "message"), "seq")
+    outcomes = with_verdict(cases, reason(ROW, ROW.stored_clash | ROW.phone_claimed), policy)
+    verdicts = requests.join(outcomes.select(*VERDICT), "seq")
     students = verdicts.where("accepted").select(*STUDENT.columns)
     change = Change({"valid_entry": advance_counters(records.valid_entry, students)}, {"student": students})
     return Decision(verdicts, change)
 
 
+def applications(requests: DataFrame, policy: Policy) -> DataFrame:
+    """Registrations as narrow rows: what each claims, and what is wrong with it on its face."""
+    row_fault = first_match(
+        (email_fault(ROW.email_id, ROW.student_id, policy.email_suffix).isNotNull(), "bad_email"),
+        (STUDENT.lacks_value(ROW), "not_null"),
+        (STUDENT.fails_check(ROW), "check"),
+    )
+    findings = {
+        "entry_year": year_of(ROW.student_id),
+        "serial": serial_of(ROW.student_id),
+        "malformed": STUDENT.too_wide(ROW) | is_unreadable_id(ROW.student_id),
+        "other_code": code_of(ROW.student_id) != ROW.dept_id,
+        "row_fault": row_fault,
+        "phone_claimed": F.lit(False),
+    }
+    return requests.withColumns(findings).select("seq", "op", "dept_id", "student_id", "contact_number", "email_id", *findings)
+
+
+def reason(case: RowLike, clashes: Column) -> Column:
+    """The first rule that an application breaks, given its cohort's counter just before it."""
+    return first_match(
+        (case.malformed, "malformed"),
+        (case.seq_number.isNull(), "unknown_cohort"),
+        (case.other_code, "dept_mismatch"),
+        (case.serial != case.expected_serial, "wrong_serial"),
+        (case.row_fault.isNotNull(), case.row_fault),
+        (clashes, "duplicate_key"),
+    )
+
+
 def counter_posting() -> Posting:
     """Reads ``expected_serial`` for requests that carry a cohort and its stored ``seq_number``."""
     return Posting(
@@ -55,6 +84,17 @@ def counter_posting() -> Posting:
     )
 
 
+def phone_claimer(cases: DataFrame, otherwise_accepted: Column) -> Step:
+    """A step that sets ``phone_claimed`` once an earlier request with that number has passed."""
+    phones = Queues.measure(cases, ROW.contact_number)
+
+    def step(rows: DataFrame) -> DataFrame:
+        claims = phones.count_earlier(rows, "claims", otherwise_accepted)
+        return claims.withColumn("phone_claimed", ROW.claims > 0).drop("claims")
+
+    return step
+
+
 def cohort_intake(students: DataFrame, name: str) -> DataFrame:
     """How many of these students join each cohort, by ``dept_id`` and their id's year."""
     return students.groupBy("dept_id", year_of(ROW.student_id).alias("entry_year")).agg(F.count("*").alias(name))
@@ -69,36 +109,6 @@ def advance_counters(cohorts: DataFrame, students: DataFrame) -> DataFrame:
     )
 
 
-def _with_stored_facts(records: Records, requests: DataFrame, policy: Policy) -> DataFrame:
-    """Each request's cohort, and the faults found without looking at other requests."""
-    rows = lookup(requests.withColumn("entry_year", year_of(ROW.student_id)), records.valid_entry, COHORT)
-    for column in ("student_id", "contact_number", "email_id"):
-        rows = flag_among(rows, f"{column}_taken", ROW[column], records.student.select(column))
-    return rows.select(
-        "seq",
-        *COHORT,
-        "seq_number",
-        serial_of(ROW.student_id).alias("serial"),
-        "contact_number",
-        F.lit(False).alias("phone_claimed"),
-        first_reason(
-            (STUDENT.too_wide(ROW) | is_unreadable_id(ROW.student_id), "malformed"),
-            (ROW.seq_number.isNull(), "unknown_cohort"),
-            (code_of(ROW.student_id) != ROW.dept_id, "dept_mismatch"),
-        ).alias("id_fault"),
-        first_reason(
-            (email_fault(ROW.email_id, ROW.student_id, policy.email_suffix).isNotNull(), "bad_email"),
-            (STUDENT.lacks_value(ROW), "not_null"),
-            (STUDENT.fails_check(ROW), "check"),
-            (ROW.student_id_taken | ROW.contact_number_taken | ROW.email_id_taken, "duplicate_key"),
-        ).alias("row_fault"),
-    )
-
-
-def _reason(case: RowLike, phone_claimed: Column) -> Column:
-    return F.coalesce(
-        case.id_fault,
-        F.when(case.serial != case.expected_serial, "wrong_serial"),
-        case.row_fault,
-        F.when(phone_claimed, "duplicate_key"),
-    )
+@cache
+def _counter_ledger() -> Ledger:
+    return Ledger(F.lit(0), lambda case: reason(case, case.stored_clash | case.phone_claimed).isNull(), counter_posting())

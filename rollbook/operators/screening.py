@@ -9,27 +9,24 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import code_of, email_fault, has_bad_year, is_unreadable_id, serial_of, year_of
 from rollbook.functions.numbers import CREDIT_SUM_TYPE, or_zero, whole
-from rollbook.functions.rules import ROW, first_reason, is_true, key_of, with_reason, with_verdict
+from rollbook.functions.rules import ROW, first_match, is_true, key_of, with_reason, with_verdict
 from rollbook.operators import enrollment, timetable
-from rollbook.operators.changes import INSERT
-from rollbook.operators.departments import CLOSE
-from rollbook.operators.registration import REGISTER, counter_posting
+from rollbook.operators.registration import counter_posting
 from rollbook.operators.reports import exact_credits, term_loads, with_credits
-from rollbook.operators.timetable import SCHEDULE, TEACHING
 from rollbook.plans.joins import lookup
 from rollbook.plans.ledger import Ledger, Posting
 from rollbook.plans.ordering import Queues
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Records
-from rollbook.schema import COHORT, OFFERING, STUDENT_TERM
+from rollbook.schema import CLOSE, COHORT, INSERT, OFFERING, REGISTER, SCHEDULE, STUDENT_TERM, TEACHING
 from rollbook.sources.tables import of_kind
 
 
 def check_cohort(records: Records, requests: DataFrame) -> DataFrame:
     """A registration's ``dept_id`` and the year in its id must name an open cohort."""
     rows = of_kind(requests, REGISTER).withColumn("entry_year", year_of(ROW.student_id))
-    reason = first_reason((has_bad_year(ROW.student_id), "malformed"), (ROW.seq_number.isNull(), "unknown_cohort"))
+    reason = first_match((has_bad_year(ROW.student_id), "malformed"), (ROW.seq_number.isNull(), "unknown_cohort"))
     return with_reason(lookup(rows, records.valid_entry, COHORT), reason).select("seq", "entry_year", "accepted", "reason")
 
 
@@ -43,7 +40,7 @@ def check_serial(records: Records, requests: DataFrame) -> DataFrame:
         serial_of(ROW.student_id).alias("serial"),
     )
     counters = Ledger(F.lit(0), lambda case: case.serial == case.expected_serial, counter_posting())
-    reason = first_reason((ROW.malformed, "malformed"), (ROW.serial != ROW.expected_serial, "wrong_serial"))
+    reason = first_match((ROW.malformed, "malformed"), (ROW.serial != ROW.expected_serial, "wrong_serial"))
     cases = counters.replay(lookup(rows, records.valid_entry, COHORT))
     return with_reason(cases, reason).select("seq", "expected_serial", "accepted", "reason")
 
@@ -121,7 +118,8 @@ def check_total_credits(records: Records, requests: DataFrame, policy: Policy =
 def check_first_year(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A first-year course is open only in the session that starts in the student's entry year."""
     rows = with_credits(_proposed_enrollments(requests), records.courses, "left")
-    return with_reason(rows, enrollment.first_year_fault(ROW, ROW.credits, policy)).select("seq", "accepted", "reason")
+    reason = first_match(*enrollment.first_year_rule(ROW, policy))
+    return with_reason(rows.withColumns(enrollment.year_findings(ROW)), reason).select("seq", "accepted", "reason")
 
 
 def check_term_credits(records: Records, requests: DataFrame, **policies: Policy) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.rules import ROW
 from rollbook.plans.scratch import ScratchTables, materialize
 
 logger = logging.getLogger(__name__)
@@ -32,8 +34,8 @@ def iterate(state: DataFrame, step: Step, finished: Callable[[DataFrame], bool])
             return state
 
 
-def settle(guess: DataFrame, step: Step, watch: Column) -> DataFrame:
-    """Refine ``guess`` by ``step`` until ``watch`` changes in no row.
+def settle(guess: DataFrame, step: Step, watch: Column, where: Column | None = None) -> DataFrame:
+    """Refine ``guess`` by ``step`` until ``watch`` changes in no row that meets ``where``.
 
     This is how requests that compete for several things at once are decided in parallel. A
     verdict depends only on requests with a lower ``seq``, so each pass corrects at least the
@@ -41,12 +43,18 @@ def settle(guess: DataFrame, step: Step, watch: Column) -> DataFrame:
     the verdicts of deciding one request at a time. It takes as many passes as the longest chain
     of verdicts that overturn one another, however many requests there are.
 
-    ``step`` must keep the columns that it does not know.
+    ``step`` sees which rows the pass before left ``unsettled``, and must keep columns it does not know.
     """
-    changed = ~watch.eqNullSafe(F.col("_watched"))
-    settled = iterate(
-        guess,
-        lambda rows: step(rows.withColumn("_watched", watch)),
-        lambda rows: rows.where(changed).isEmpty(),
-    )
-    return settled.drop("_watched")
+    changed = ~watch.eqNullSafe(ROW["_watched"])
+    unsettled = changed if where is None else changed & where
+
+    def refine(rows: DataFrame) -> DataFrame:
+        return step(rows.withColumn("_watched", watch)).withColumn("unsettled", unsettled).drop("_watched")
+
+    start = guess.withColumn("unsettled", F.lit(True))
+    return iterate(start, refine, lambda rows: rows.where("unsettled").isEmpty()).drop("unsettled")
+
+
+def in_turn(*steps: Step) -> Step:
+    """One step that applies several."""
+    return lambda rows: reduce(lambda result, step: step(result), steps, rows)

@@ -8,13 +8,13 @@ An account with more requests than ``spark.rollbook.maxGroupRows`` is cut into p
 size. The pages are folded in parallel, so no group or task ever holds a whole crowded account.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rules import ROW, first_reason
+from rollbook.functions.rules import ROW, first_match
 from rollbook.plans.iteration import Step, iterate
 from rollbook.plans.joins import lookup
 from rollbook.plans.ordering import Queues, group_limit
@@ -48,62 +48,73 @@ class Ledger:
     A balance holds just what the batch has changed; stored values travel on the requests.
     With several postings, each account judges a request by its own fresh reading and by the
     other readings as they stood, so the replay has to be repeated until they agree.
+    ``identity`` lists the columns that tell requests apart.
     """
 
-    def __init__(self, opening: Column, accepts: Callable[[Column], Column], *postings: Posting):
+    def __init__(
+        self,
+        opening: Column,
+        accepts: Callable[[Column], Column],
+        *postings: Posting,
+        identity: Sequence[str] = ("seq",),
+    ):
         self._opening = opening
         self._accepts = accepts
         self._postings = postings
+        self._identity = identity
         self._readers = [(role, p) for role, p in enumerate(postings) if p.read]
+        self._first_readings = {p.name: p.read(opening, ROW) for _, p in self._readers}
         self._folded = self._fold(ROW.balance, ROW.entries)
 
     def open(self, requests: DataFrame) -> DataFrame:
         """Add the readings that each request would get if it came first."""
-        return requests.withColumns({p.name: p.read(self._opening, ROW) for _, p in self._readers})
+        return requests.withColumns(self._first_readings)
 
     def replay(self, requests: DataFrame) -> DataFrame:
         """Add the readings, for a ledger whose verdicts depend on nothing but itself."""
         opened = self.open(requests)
         return self.replayer(opened)(opened)
 
-    def replayer(self, opened: DataFrame) -> Step:
-        """Size the accounts once, and return a step that refreshes the readings."""
-        queues = Queues.measure(self._entries(opened), ROW.account)
+    def replayer(self, opened: DataFrame, only: Column | None = None) -> Step:
+        """Size the accounts once, and return a step that refreshes the readings.
 
-        def refresh(requests: DataFrame) -> DataFrame:
-            entries = self._entries(requests)
+        With ``only``, accounts in which no request meets it are passed through unshuffled.
+        """
+        queues = Queues.measure(self._touches(opened), ROW["_account"])
+
+        def fold(touches: DataFrame) -> DataFrame:
             if queues.crowded:
-                pages = self._split_pages(materialize(entries), queues)
+                pages = self._split_pages(touches, queues)
             else:
-                pages = _pages(entries, F.lit(0)).withColumn("balance", self._opening)
-            return self._reunite(pages.select(F.inline(self._folded.entries)))
+                pages = _pages(touches, F.lit(0)).withColumn("balance", self._opening)
+            return pages.select(F.inline(self._folded.entries))
+
+        def refresh(requests: DataFrame) -> DataFrame:
+            touches = self._touches(requests)
+            if only is None:
+                return self._reunite(fold(touches))
+            stale = touches.where(only).select("_account").distinct()
+            folded = fold(lookup(touches, stale, "_account", "left_semi"))
+            return self._reunite(folded.unionByName(lookup(touches, stale, "_account", "left_anti").drop("_account")))
 
         return refresh
 
-    def _entries(self, requests: DataFrame) -> DataFrame:
+    def _touches(self, requests: DataFrame) -> DataFrame:
         """One row per request and account that it touches, and at least one per request."""
-        accounts = F.posexplode(F.array(*(p.account for p in self._postings)))
-        others = [name for name in requests.columns if name != "seq"]
-        return (
-            requests.select("*", accounts.alias("_role", "_account"))
-            .where((F.col("_role") == 0) | F.isnotnull("_account"))
-            .select(
-                F.col("_account").alias("account"),
-                "seq",
-                F.struct("seq", "_role", *others).alias("entry"),
-            )
-        )
+        accounts = F.posexplode(F.array(*(p.account for p in self._postings))).alias("_role", "_account")
+        return requests.select("*", accounts).where("_role = 0 OR _account IS NOT NULL")
 
-    def _reunite(self, entries: DataFrame) -> DataFrame:
+    def _reunite(self, touches: DataFrame) -> DataFrame:
         """One row per request again, with the reading from each of its accounts."""
         if len(self._postings) == 1:
-            return entries.drop("_role")
-        names = {p.name for _, p in self._readers}
-        shared = [name for name in entries.columns if name not in {"seq", "_role", *names}]
-        return entries.groupBy("seq").agg(
-            *(F.first(name).alias(name) for name in shared),
-            *(F.max_by(p.name, F.col("_role") == role).alias(p.name) for role, p in self._readers),
+            return touches.drop("_role")
+        roles = {posting.name: role for role, posting in self._readers}
+        columns = ", ".join(
+            f"max_by(`{name}`, _role = {roles[name]}) AS `{name}`" if name in roles else f"first(`{name}`) AS `{name}`"
+            for name in touches.columns
+            if name != "_role"
         )
+        return touches.groupBy(*self._identity).agg(F.expr(f"struct({columns}) AS request")).select("request.*")
 
     def _fold(self, balance: Column, entries: Column) -> Column:
         """A struct of the closing ``balance`` and the ``entries`` with fresh readings."""
@@ -140,7 +151,7 @@ class Ledger:
         return request
 
     def _balance_after(self, balance: Column, request: Column) -> Column:
-        posted = first_reason(
+        posted = first_match(
             *(
                 (request["_role"] == role, posting.post(balance, request))
                 for role, posting in enumerate(self._postings)
@@ -148,11 +159,10 @@ class Ledger:
         )
         return F.when(self._accepts(request), posted).otherwise(balance)
 
-    def _split_pages(self, entries: DataFrame, queues: Queues) -> DataFrame:
+    def _split_pages(self, touches: DataFrame, queues: Queues) -> DataFrame:
         """Pages of bounded size, each with the balance that its account has on reaching it."""
-        size = group_limit(entries.sparkSession)
-        numbered = queues.count_earlier(entries, "position")
-        pages = materialize(_pages(numbered, F.expr(f"position div {size}")))
+        numbered = queues.count_earlier(touches, "_position")
+        pages = materialize(_pages(numbered, F.expr(f"_position div {group_limit(touches.sparkSession)}")))
         crowded = pages.where(ROW.page == 1).select("account")
         heads = pages.join(crowded, "account", "left_semi").select(
             "account", "page", self._opening.alias("balance"), F.lit(False).alias("settled")
@@ -190,10 +200,13 @@ class Ledger:
         )
 
 
-def _pages(entries: DataFrame, page: Column) -> DataFrame:
-    """The sorted entries of each account and page. One without an account is its own page."""
-    page = F.when(ROW.account.isNull(), ROW.seq).otherwise(page).alias("page")
-    return entries.groupBy("account", page).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+def _pages(touches: DataFrame, page: Column) -> DataFrame:
+    """The sorted ``entries`` of each account and page. A request without an account is a page."""
+    others = ", ".join(f"`{name}`" for name in touches.columns if name not in ("seq", "_account", "_position"))
+    page = F.when(ROW["_account"].isNull(), ROW.seq).otherwise(page)
+    return touches.groupBy(ROW["_account"].alias("account"), page.alias("page")).agg(
+        F.expr(f"sort_array(collect_list(struct(seq, {others}))) AS entries")
+    )
 
 
 def _spread(pages: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
-"""Running totals in ``seq`` order that never put a crowded key into one task."""
+"""Running totals and as-of lookups in ``seq`` order that never put a crowded key into one task."""
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.rules import ROW
-from rollbook.plans.joins import lookup
+from rollbook.plans.joins import lookup, union_all
+from rollbook.plans.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 65_536
@@ -38,18 +41,19 @@ class Queues:
     """
 
     key: Column
+    order: tuple[str, ...]
     cuts: list[float]
 
     @staticmethod
-    def measure(rows: DataFrame, key: Column) -> "Queues":
-        """Find the longest queue in ``rows``, and choose slices if it is over the limit."""
-        lengths = rows.where(key.isNotNull()).groupBy(key).count()
-        longest, total = lengths.agg(or_zero(F.max("count")), F.sum("count")).first()
+    def measure(rows: DataFrame, key: Column, *tie_breakers: str) -> "Queues":
+        """Look for queues over the limit in ``rows``, and choose slices if there are any."""
+        order = ("seq", *tie_breakers)
+        queued = rows.select("seq", key.alias("key")).dropna(subset="key")
         limit = group_limit(rows.sparkSession)
-        if longest <= limit:
-            return Queues(key, [])
-        slices = min(math.ceil(total / limit), MAX_SLICES)
-        return Queues(key, cut_points(rows.where(key.isNotNull()), ROW.seq, slices))
+        if queued.groupBy("key").count().where(ROW["count"] > limit).isEmpty():
+            return Queues(key, order, [])
+        slices = min(math.ceil(queued.count() / limit), MAX_SLICES)
+        return Queues(key, order, cut_points(queued, ROW.seq, slices))
 
     @property
     def crowded(self) -> bool:
@@ -57,25 +61,61 @@ class Queues:
 
     def count_earlier(self, rows: DataFrame, name: str, where: Column | None = None) -> DataFrame:
         """Add ``name``: how many earlier rows of the same queue meet ``where`` (default: all)."""
-        counted = F.count_if(F.lit(True) if where is None else where)
+        return self.sum_earlier(rows, name, F.lit(1) if where is None else where.cast("int"))
+
+    def sum_earlier(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``: the sum of ``value`` over the earlier rows of the same queue, or 0."""
+        return self._scan(rows, name, F.sum(value), F.sum(value), F.sum, lambda near, far: or_zero(near) + or_zero(far))
+
+    def last_earlier(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add ``name``: the last non-null ``value`` among the earlier rows of the same queue."""
+        last = partial(F.last, ignorenulls=True)
+        return self._scan(rows, name, last(value), F.max_by(value, F.when(value.isNotNull(), ROW.seq)), last, F.coalesce)
+
+    def _scan(
+        self,
+        rows: DataFrame,
+        name: str,
+        over_rows: Column,
+        per_slice: Column,
+        over_slices: Callable[[str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        """Aggregate over earlier rows of the slice and over earlier slices, and combine the two."""
         keyed = rows.withColumn("_queue", self.key)
-        alone = F.when(F.isnull("_queue"), ROW.seq)
+        alone = F.when(ROW["_queue"].isNull(), ROW.seq)
         if not self.crowded:
-            return keyed.withColumn(name, counted.over(_earlier("seq", "_queue", alone))).drop("_queue")
+            near = over_rows.over(_earlier(self.order, "_queue", alone))
+            return keyed.withColumn(name, combine(near, F.lit(None))).drop("_queue")
 
         slicer = Bucketizer(splits=[-math.inf, *self.cuts, math.inf], inputCol="seq", outputCol="_slice")
-        sliced = slicer.transform(keyed)
-        totals = sliced.dropna(subset="_queue").groupBy("_queue", "_slice").agg(counted.alias("total"))
-        offsets = totals.select(
-            "_queue", "_slice", F.sum("total").over(_earlier("_slice", "_queue")).alias("_offset")
+        sliced = materialize(slicer.transform(keyed))
+        offsets = (
+            sliced.dropna(subset="_queue")
+            .groupBy("_queue", "_slice")
+            .agg(per_slice.alias("total"))
+            .select("_queue", "_slice", over_slices("total").over(_earlier(["_slice"], "_queue")).alias("_far"))
         )
-        ranked = sliced.withColumn(name, counted.over(_earlier("seq", "_queue", "_slice", alone)))
+        scanned = sliced.withColumn(name, over_rows.over(_earlier(self.order, "_queue", "_slice", alone)))
         return (
-            lookup(ranked, offsets, ["_queue", "_slice"])
-            .withColumn(name, F.col(name) + or_zero("_offset"))
-            .drop("_queue", "_slice", "_offset")
+            lookup(scanned, offsets, ["_queue", "_slice"])
+            .withColumn(name, combine(ROW[name], ROW["_far"]))
+            .drop("_queue", "_slice", "_far")
         )
 
 
-def _earlier(order: str, *keys: Column | str):
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def as_of(rows: DataFrame, name: str, key: Column, events: DataFrame) -> DataFrame:
+    """Add ``name``: the ``value`` of the last of the ``events`` with this ``key`` and a lower ``seq``.
+
+    Rows and events are sorted together rather than paired, so the work is linear however many of
+    each share a key.
+    """
+    timeline = union_all(
+        [rows.withColumn("_key", key), events.selectExpr("seq", "key AS _key", "value AS _value", "true AS _event")]
+    )
+    timeline = Queues.measure(timeline, ROW["_key"], "_event").last_earlier(timeline, name, ROW["_value"])
+    return timeline.where(ROW["_event"].isNull()).drop("_key", "_value", "_event")
+
+
+def _earlier(order: Sequence[str], *keys: Column | str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,19 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.requests import RequestJob
 from rollbook.plans.scratch import new_folder
-from rollbook.sources.extracts import parse
 from rollbook.sources.snapshots import Snapshot
 from rollbook.sources.tables import read_extract, table_path
 
-VERDICT = ["seq", "accepted", "reason", "message"]
-
 
 def extract_path(data_dir: str) -> str:
     return table_path(data_dir, "import_rows")
 
 
-def parsed_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse(read_extract(spark, extract_path(data_dir)))
+def extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_extract(spark, extract_path(data_dir))
 
 
 def trial_run(job: RequestJob, spark: SparkSession, data_dir: str) -> Snapshot:

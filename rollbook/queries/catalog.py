@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.functions.rules import VERDICT
 from rollbook.jobs.requests import CANCEL, CLOSE, RENAME, REVISE_TIMETABLE, SCHEDULE
-from rollbook.operators import departments, timetable
-from rollbook.queries._inputs import VERDICT, trial_run
+from rollbook.operators import closures, renames, timetable
+from rollbook.queries._inputs import trial_run
 from rollbook.sources.snapshots import open_snapshot
 
 
@@ -38,7 +39,7 @@ def dept_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 def dept_course_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course, offering and enrollment whose course id the renames change."""
     verdicts = trial_run(RENAME, spark, data_dir).catalog_verdicts
-    return departments.rekeyed_rows(open_snapshot(spark, data_dir), verdicts)
+    return renames.rekeyed_rows(open_snapshot(spark, data_dir), verdicts)
 
 
 def dept_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +50,4 @@ def dept_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def dept_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row that the closures would delete or change."""
     records = open_snapshot(spark, data_dir)
-    return departments.closure_effects(records, departments.close(records, CLOSE.read(spark, data_dir)).verdicts)
+    return closures.closure_effects(records, closures.close(records, CLOSE.read(spark, data_dir)).verdicts)

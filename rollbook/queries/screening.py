@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.jobs.requests import CLOSE, ENROLL, REGISTER, SCHEDULE, TRANSFER
-from rollbook.operators import screening, transfers
+from rollbook.operators import eligibility, screening
 from rollbook.policy import DEFAULT_POLICY
 from rollbook.queries._sql import LOGGED_IDS, PROPOSED_ENROLLMENTS, integer, year
 from rollbook.sources.snapshots import open_snapshot
@@ -83,7 +83,7 @@ _STANDING = f"""(
 
 def transfer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each student could change department today, and if not, why."""
-    return transfers.candidates(open_snapshot(spark, data_dir))
+    return eligibility.candidates(open_snapshot(spark, data_dir))
 
 
 TRANSFER_CANDIDATES_SQL = f"SELECT student_id, dept_id, obstacle IS NULL AS eligible, obstacle AS reason FROM {_STANDING}"
@@ -91,7 +91,7 @@ TRANSFER_CANDIDATES_SQL = f"SELECT student_id, dept_id, obstacle IS NULL AS elig
 
 def transfer_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transfer request against the only-once, entry-year and grade rules."""
-    return transfers.screen(open_snapshot(spark, data_dir), TRANSFER.read(spark, data_dir))
+    return eligibility.screen(open_snapshot(spark, data_dir), TRANSFER.read(spark, data_dir))
 
 
 TRANSFER_ELIGIBILITY_SQL = f"""
@@ -108,6 +108,45 @@ FROM (
 """
 
 
+def _one_transfer_rule(passes: str, reason: str, message: str) -> str:
+    return f"""
+    SELECT seq, coalesce({passes}, false) AS accepted,
+           if(accepted, NULL, '{reason}') AS reason, if(accepted, NULL, '{message}') AS message
+    FROM (SELECT seq, rtrim(old_student_id, ' ') AS student_id FROM student_requests WHERE op = 'TRANSFER')
+    LEFT JOIN (SELECT DISTINCT student_id, true AS logged FROM {LOGGED_IDS}) USING (student_id)
+    LEFT JOIN (SELECT student_id, sum(grade) AS points, count(*) AS n FROM student_courses GROUP BY ALL)
+        USING (student_id)
+    """
+
+
+def transfer_once_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transfer request against the rule that a department is changed only once."""
+    return eligibility.screen_by("first_transfer", open_snapshot(spark, data_dir), TRANSFER.read(spark, data_dir))
+
+
+TRANSFER_ONCE_CHECK_SQL = _one_transfer_rule(
+    "logged IS NULL", "already_transferred", "Department can be changed only once"
+)
+
+
+def transfer_year_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transfer request against the earliest entry year that may change department."""
+    return eligibility.screen_by("year_ok", open_snapshot(spark, data_dir), TRANSFER.read(spark, data_dir))
+
+
+TRANSFER_YEAR_CHECK_SQL = _one_transfer_rule(
+    f"{year('student_id')} >= 2022", "entry_year", "Entry year must be >= 2022"
+)
+
+
+def transfer_grade_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transfer request against the mean grade that a change of department needs."""
+    return eligibility.screen_by("grade_ok", open_snapshot(spark, data_dir), TRANSFER.read(spark, data_dir))
+
+
+TRANSFER_GRADE_CHECK_SQL = _one_transfer_rule("points > 8.5 * n", "low_grade", "Low Grade")
+
+
 def enroll_capacity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seats left when each request to enroll has its turn."""
     return screening.check_capacity(open_snapshot(spark, data_dir), ENROLL.read(spark, data_dir))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.rules import VERDICT
 from rollbook.jobs.requests import REGISTER, TRANSFER
 from rollbook.jobs.workflows import run_intake
 from rollbook.operators import registration, transfers
 from rollbook.plans.scratch import new_folder
-from rollbook.queries._inputs import VERDICT, trial_run
+from rollbook.queries._inputs import trial_run
 from rollbook.schema import COHORT, STUDENT_DEPT_CHANGE
 from rollbook.sources.snapshots import open_snapshot
 from rollbook.sources.tables import of_kind
@@ -45,7 +46,7 @@ def transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_counter_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cohort's next serial after the yearly intake, and who used up the ones before."""
     after = run_intake(spark, data_dir, data_dir, output_dir=new_folder(spark))
-    registered = of_kind(after.student_verdicts, registration.REGISTER).where("accepted")
+    registered = of_kind(after.student_verdicts, *REGISTER.ops).where("accepted")
     return (
         after.valid_entry.join(
             registration.cohort_intake(transfers.arrivals(after.student_verdicts), "transferred_in"), COHORT, "left"

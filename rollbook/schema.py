@@ -19,6 +19,7 @@ OFFERING = ["course_id", *TERM]
 STUDENT_TERM = ["student_id", *TERM]
 ENROLLMENT = ["student_id", "course_id"]
 COHORT = ["dept_id", "entry_year"]
+TEACHING = ["professor_id", "session"]
 
 
 def _ddl(types: dict[str, str]) -> str:
@@ -211,6 +212,12 @@ TABLES = {
 }
 
 
+# The kinds of request in each feed.
+INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
+REGISTER, TRANSFER = "REGISTER", "TRANSFER"
+SCHEDULE, CANCEL, RENAME, CLOSE = "SCHEDULE", "CANCEL", "RENAME", "CLOSE"
+
+
 @dataclass(frozen=True)
 class Feed:
     """A table of unchecked requests, ordered by ``seq``, with the kind in ``op``.
@@ -280,4 +287,6 @@ CATALOG_REQUESTS = Feed(
     },
 )
 
+FEEDS = [CATALOG_REQUESTS, STUDENT_REQUESTS, ENROLLMENT_REQUESTS]
+
 EXTRACT_DDL = "line_id bigint, table_name string, cells array<string>"

@@ -1,98 +1,119 @@
 """Text extracts, in which a line holds a table name and that table's cells as text.
 
-All eight tables are parsed in one scan. A readable cell becomes *canonical text*, the way its
-typed value prints (``' +03'`` becomes ``'3'``, ``'7.5'`` becomes ``'7.50'``), so values of any
-type and table can be compared, grouped and joined in the same column.
+The column declarations travel with the plan as one literal, so all eight tables are read in one
+scan. A readable cell becomes *canonical text*, the way its typed value prints (``' +03'`` becomes
+``'3'``, ``'7.5'`` becomes ``'7.50'``), so that values of any type and table can be compared,
+grouped and joined in the same column. A cell that is too wide or unreadable becomes null.
 """
 
-from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import INTEGER_PATTERN
-from rollbook.functions.rules import ROW, first_reason, is_true
-from rollbook.schema import DECIMAL_PLACES, TABLES, Field, Table
+from rollbook.functions.numbers import INTEGER_PATTERN, read_integer
+from rollbook.functions.rules import ROW, RowLike, constant, first_match, is_true
+from rollbook.schema import DECIMAL_PLACES, TABLES, Table
 
 DECIMAL_PATTERN = r"\A *[+-]?[0-9]+([.][0-9]+)? *\z"
 # A decimal with a non-zero digit beyond the places that are stored.
 NEEDS_ROUNDING_PATTERN = rf"[.][0-9]{{{DECIMAL_PLACES}}}0*[1-9]"
 
+_DECLARATIONS = {
+    name: [asdict(f) | {"required": f.name in table.required, "in_key": f.name in table.key} for f in table.fields]
+    for name, table in TABLES.items()
+}
+_DECLARATIONS_TYPE = (
+    "map<string, array<struct<name string, kind string, width int, "
+    "required boolean, `unique` boolean, parent string, in_key boolean>>>"
+)
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Add ``well_shaped`` and ``values``, the canonical text of each cell.
 
-    A line is well-shaped if it names a record table and has one cell per column; other lines get
-    null ``values``. A cell that is too wide or unreadable gets a null value.
-    """
-    types = by_table(lambda table: F.lit([field.kind for field in table.fields]))
-    widths = by_table(lambda table: F.lit([field.width or 0 for field in table.fields]))
-    declared = F.arrays_zip(ROW.cells.alias("text"), types.alias("kind"), widths.alias("width"))
-    well_shaped = is_true(F.array_size("cells") == by_table(lambda table: F.lit(len(table.fields))))
-    return lines.withColumn("well_shaped", well_shaped).withColumn(
-        "values", F.when(ROW.well_shaped, F.transform(declared, _canonical))
+def declarations() -> Column:
+    """The declared columns of a line's table, as structs like ``Field``; null for no such table."""
+    return constant(_DECLARATIONS, _DECLARATIONS_TYPE)[ROW.table_name]
+
+
+def is_well_shaped() -> Column:
+    """Whether a line names a record table and has one cell per column. Never null."""
+    return is_true(F.array_size("cells") == F.array_size(declarations()))
+
+
+def cells(lines: DataFrame) -> DataFrame:
+    """One row per ``cell`` of a well-shaped line, with its declaration and canonical ``value``."""
+    pairs = F.arrays_zip(ROW.cells.alias("cell"), declarations().alias("declared"))
+    return (
+        lines.where(is_well_shaped())
+        .select("line_id", "table_name", F.inline(pairs))
+        .selectExpr("line_id", "table_name", "cell", "declared.*")
+        .withColumnRenamed("name", "column_name")
+        .withColumn("value", _canonical(ROW.cell, ROW))
     )
 
 
-def by_table(expression: Callable[[Table], Column | None]) -> Column:
-    """``expression(table)`` for the table that each line names; null where there is none."""
-    cases = ((name, expression(table)) for name, table in TABLES.items())
-    return first_reason(*((ROW.table_name == name, result) for name, result in cases if result is not None))
+def line_values() -> Column:
+    """The canonical text of each of a line's cells; null unless the line is well-shaped."""
+    return F.when(is_well_shaped(), F.zip_with("cells", declarations(), _canonical))
 
 
-def cell(table: Table, column: str) -> Column:
-    """A column's original text in a well-shaped line of ``table``."""
-    return F.get("cells", table.columns.index(column))
+def line_key() -> Column:
+    """The canonical text of each of a line's key cells; null unless the line is well-shaped."""
+    pairs = F.arrays_zip(ROW.cells.alias("cell"), declarations().alias("declared"))
+    in_key = F.filter(pairs, lambda pair: pair.declared.in_key)
+    return F.when(is_well_shaped(), F.transform(in_key, lambda pair: _canonical(pair.cell, pair.declared)))
 
 
-def value(table: Table, column: str) -> Column:
-    """A column's canonical text in a parsed line of ``table``."""
-    return F.get("values", table.columns.index(column))
+def is_complete(key: Column) -> Column:
+    """Whether a ``line_key`` has all its parts."""
+    return is_true(F.forall(key, F.isnotnull))
 
 
-class TypedRow:
-    """The typed values of a parsed line of ``table``, by column name."""
+def lacks_required_cell() -> Column:
+    """Whether a well-shaped line has a null cell in a key or required column."""
+    missing = F.zip_with("cells", declarations(), lambda cell, declared: cell.isNull() & declared.required)
+    return F.array_contains(missing, True)
 
-    def __init__(self, table: Table):
-        self._table = table
 
-    def __getitem__(self, column: str) -> Column:
-        return value(self._table, column).try_cast(self._table[column].spark_type)
+def has_misfit_cell(values: Column) -> Column:
+    """Whether a line with these ``line_values`` has a cell that is too wide or unreadable."""
+    return F.array_size(F.array_compact(values)) < F.array_size(F.array_compact("cells"))
 
 
-def lines_of(parsed: DataFrame, table: Table) -> DataFrame:
-    """The well-shaped lines of one table."""
-    return parsed.where((ROW.table_name == table.name) & ROW.well_shaped)
+def misfit_problem() -> Column:
+    """What is wrong with a row of ``cells`` that has a cell but no value."""
+    return first_match(
+        (ROW.kind.isin("char", "varchar"), "too_wide"),
+        (ROW.cell.rlike(INTEGER_PATTERN), "does_not_fit"),
+        (ROW.cell.rlike(DECIMAL_PATTERN) & (ROW.kind == "decimal"), "does_not_fit"),
+    ).otherwise("not_a_number")
 
 
-def typed_columns(table: Table) -> list[Column]:
-    """The columns that turn a parsed line of ``table`` into one of its rows."""
-    row = TypedRow(table)
-    return [row[name].alias(name) for name in table.columns]
+class LineOf:
+    """A line of one table: ``line["grade"]`` is a typed value, ``line.cell("grade")`` its text."""
 
+    def __init__(self, table: Table):
+        self._table = table
 
-def line_key() -> Column:
-    """A parsed line's primary key as an array of canonical text; null unless it is complete."""
-    key = by_table(lambda table: F.array(*(value(table, name) for name in table.key)))
-    return F.when(~F.exists(key, F.isnull), key)
+    def __getitem__(self, column: str) -> Column:
+        field = self._table[column]
+        return _READERS[field.kind](self.cell(column), F.lit(field.width)).cast(field.spark_type)
 
+    def cell(self, column: str) -> Column:
+        return F.get("cells", self._table.columns.index(column))
 
-def has_unreadable_cell() -> Column:
-    """Whether a parsed line has a cell that is too wide or unreadable as its type."""
-    return F.array_size(F.array_compact("values")) < F.array_size(F.array_compact("cells"))
+    def applies(self) -> Column:
+        """Whether a line is a well-shaped one of this table."""
+        return (ROW.table_name == self._table.name) & (F.array_size("cells") == len(self._table.fields))
 
 
-def type_problem(field: Field, text: Column) -> Column:
-    """What is wrong with a cell that is given but has no value."""
-    patterns = {"integer": INTEGER_PATTERN, "decimal": DECIMAL_PATTERN}
-    if field.kind not in patterns:
-        return F.lit("too_wide")
-    return F.when(text.rlike(patterns[field.kind]), "does_not_fit").otherwise("not_a_number")
+def typed_columns(table: Table) -> list[str]:
+    """SQL for the columns of ``table``, from a line that has its ``line_values`` as ``texts``."""
+    return [f"CAST(texts[{place}] AS {f.spark_type}) AS {f.name}" for place, f in enumerate(table.fields)]
 
 
 def as_text(columns: list[str]) -> Column:
     """Typed columns as an array of canonical text."""
-    return F.array(*(ROW[name].cast("string") for name in columns))
+    return F.expr("array({})".format(", ".join(f"CAST({name} AS string)" for name in columns)))
 
 
 def row_key(table: Table) -> Column:
@@ -100,15 +121,21 @@ def row_key(table: Table) -> Column:
     return F.array_join(as_text(table.key), "|")
 
 
-def _canonical(declared: Column) -> Column:
-    text, kind, width = declared.text, declared.kind, declared.width
-    fits = F.length(F.rtrim(text)) <= width
-    number = text.try_cast(f"decimal(38,{DECIMAL_PLACES})")
+def _read_decimal(text: Column, digits: Column) -> Column:
+    number = text.try_cast(f"decimal(18,{DECIMAL_PLACES})")
     exact = text.rlike(DECIMAL_PATTERN) & ~text.rlike(NEEDS_ROUNDING_PATTERN)
-    in_range = F.abs(number) < F.pow(F.lit(10), width - DECIMAL_PLACES)
-    return first_reason(
-        (kind == "char", F.when(fits, F.rtrim(text))),
-        (kind == "varchar", F.when(fits, F.left(text, width))),
-        (kind == "integer", F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int").cast("string"))),
-        (kind == "decimal", F.when(exact & in_range, number.cast("string"))),
-    ).otherwise(text)
+    return F.when(exact & (F.abs(number) < F.pow(F.lit(10), digits - DECIMAL_PLACES)), number.cast("string"))
+
+
+# Per kind of column: from a cell and the declared width to canonical text.
+_READERS = {
+    "char": lambda text, width: F.when(F.length(F.rtrim(text)) <= width, F.rtrim(text)),
+    "varchar": lambda text, width: F.when(F.length(F.rtrim(text)) <= width, F.left(text, width)),
+    "text": lambda text, _: text,
+    "integer": lambda text, _: read_integer(text).cast("string"),
+    "decimal": _read_decimal,
+}
+
+
+def _canonical(text: Column, declared: RowLike) -> Column:
+    return first_match(*((declared.kind == kind, read(text, declared.width)) for kind, read in _READERS.items()))
