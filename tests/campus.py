@@ -80,7 +80,10 @@ def _stored_tables(rng):
     terms = [(session, semester) for session in sorted(set(SESSIONS)) for semester in (1, 2)]
     rows = {
         "department": [(code, f"Department {code}") for code in codes],
-        "student": [student(number, student_id) for number, student_id in enumerate(ids)],
+        "student": [
+            *(student(number, student_id) for number, student_id in enumerate(ids)),
+            ("2022OLD001", "Kim", None, None, "0000000099", None, 0, "AAA"),
+        ],
         "courses": [
             (course_id, f"Course {course_id}", rng.choice([None, "", "text"]), credits, dept_id)
             for course_id, credits in courses.items()

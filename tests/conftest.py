@@ -55,7 +55,7 @@ def sample():
 @pytest.fixture(scope="session")
 def campus(tmp_path_factory):
     """A small random campus whose requests are contested and full of odd values."""
-    return Dataset.write(tmp_path_factory.mktemp("campus"), random_campus(seed=16))
+    return Dataset.write(tmp_path_factory.mktemp("campus"), random_campus(seed=68))
 
 
 @pytest.fixture(params=["campus", "sample"])
