@@ -1,9 +1,9 @@
-"""Jobs that change stored tables in bulk, without admission rules. Each can safely be rerun."""
+"""Jobs that check or change stored tables in bulk, without admission rules. Each can safely be rerun."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.rules import ROW
-from rollbook.operators import changes, maintenance
+from rollbook.operators import changes, integrity, maintenance
 from rollbook.operators.loading import QUARANTINE
 from rollbook.plans.scratch import materialize, scratch_scope
 from rollbook.records import Change
@@ -15,6 +15,11 @@ from rollbook.sources.tables import read_feed, read_requests, unpad
 PROVENANCE = "enrollment_provenance"
 
 
+def check_snapshot(spark: SparkSession, snapshot_dir: str, version: int | None = None) -> DataFrame:
+    """List the declared rules that a snapshot's tables break; nothing if they are sound."""
+    return integrity.violations(open_store(spark, snapshot_dir).open(version))
+
+
 def rewrite_snapshot(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> Snapshot:
     """Write every table afresh, as a version that depends on no earlier file.
 

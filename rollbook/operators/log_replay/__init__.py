@@ -18,7 +18,7 @@ from rollbook.plans.joins import union_all
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Records
-from rollbook.schema import CANCEL, CLOSE, TRANSFER
+from rollbook.schema import CLOSE
 
 
 def replay(
@@ -30,7 +30,8 @@ def replay(
     """
     feeds = [catalog, students, materialize(enrollments)]
     positions = [ROW.seq * len(feeds) + rank for rank in range(len(feeds))]
-    history = _true_history(records, *(rows.withColumn("seq", position) for rows, position in zip(feeds, positions)), policy)
+    log = stages.Log(*(rows.withColumn("seq", position) for rows, position in zip(feeds, positions)))
+    history = _true_history(records, log, policy)
 
     def with_verdicts(rank: int, *decided: DataFrame) -> DataFrame:
         outcomes = union_all(rows.selectExpr("seq AS position", "accepted AS decided", "reason") for rows in decided)
@@ -46,23 +47,10 @@ def replay(
     return verdicts, final_tables(records, history, policy)
 
 
-def _true_history(
-    records: Records, catalog: DataFrame, students: DataFrame, enrollments: DataFrame, policy: Policy
-) -> stages.History:
-    answers = obstacles.guess(records, catalog, policy)
-    wrong = {CLOSE}
-    while wrong:
-        if CLOSE in wrong:
-            departments = stages.decide_departments(records, catalog, answers, policy)
-        if wrong & {CLOSE, CANCEL}:
-            timetable = stages.decide_timetable(records, catalog, departments, answers, policy)
-        if wrong & {CLOSE, TRANSFER}:
-            people = stages.decide_people(records, students, departments, answers, policy)
-        everyone = stages.everyone(records, students, people)
-        enrolled = stages.decide_enrollments(
-            records.after(Change({"student": everyone})), enrollments, departments, timetable, people, policy
-        )
-        history = stages.History(departments, timetable, people, enrolled, everyone)
+def _true_history(records: Records, log: stages.Log, policy: Policy) -> stages.History:
+    history, answers, overturned = None, obstacles.guess(records, log.catalog, policy), {CLOSE}
+    while overturned:
+        history = stages.run(records, log, answers, policy, history, overturned)
         answers = obstacles.find(records, history, policy)
-        wrong = {row.op for row in answers.where("overturned").select("op").distinct().collect()}
+        overturned = {row.op for row in answers.where("overturned").select("op").distinct().collect()}
     return history

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import ROW, first_match
 from rollbook.plans.iteration import Step, iterate
 from rollbook.plans.joins import lookup
-from rollbook.plans.ordering import Queues, group_limit
+from rollbook.plans.ordering import Queues, fits_one_task, group_limit
 from rollbook.plans.scratch import materialize
 
 # Appending to an array copies it, so a page is folded in blocks to keep the copies short.
@@ -67,8 +67,8 @@ class Ledger:
         self._folded = self._fold(ROW.balance, ROW.entries)
 
     def open(self, requests: DataFrame) -> DataFrame:
-        """Add the readings that each request would get if it came first."""
-        return requests.withColumns(self._first_readings)
+        """Add the readings that each request would get if it came first, unless it has a better guess."""
+        return requests.withColumns({name: first for name, first in self._first_readings.items() if name not in requests.columns})
 
     def replay(self, requests: DataFrame) -> DataFrame:
         """Add the readings, for a ledger whose verdicts depend on nothing but itself."""
@@ -81,6 +81,7 @@ class Ledger:
         With ``only``, accounts in which no request meets it are passed through unshuffled.
         """
         queues = Queues.measure(self._touches(opened), ROW["_account"])
+        fold_all = only is None or fits_one_task(opened)
 
         def fold(touches: DataFrame) -> DataFrame:
             if queues.crowded:
@@ -91,7 +92,7 @@ class Ledger:
 
         def refresh(requests: DataFrame) -> DataFrame:
             touches = self._touches(requests)
-            if only is None:
+            if fold_all:
                 return self._reunite(fold(touches))
             stale = touches.where(only).select("_account").distinct()
             folded = fold(lookup(touches, stale, "_account", "left_semi"))

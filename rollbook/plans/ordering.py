@@ -18,6 +18,8 @@ GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 65_536
 # Bounds the list of cut points only; with more rows than this many slices hold, slices grow.
 MAX_SLICES = 100_000
+# Less than a request takes in Parquet; with the default limit, one task's worth is a megabyte.
+_BYTES_PER_ROW = 16
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -25,6 +27,12 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the size estimate that Spark chooses broadcasts by is too small for skew to matter."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= group_limit(rows.sparkSession) * _BYTES_PER_ROW
+
+
 def cut_points(rows: DataFrame, value: Column, parts: int) -> list[float]:
     """Ascending values that cut ``rows`` into about ``parts`` equally large ranges."""
     shares = [part / parts for part in range(1, parts)]
@@ -50,7 +58,7 @@ class Queues:
         order = ("seq", *tie_breakers)
         queued = rows.select("seq", key.alias("key")).dropna(subset="key")
         limit = group_limit(rows.sparkSession)
-        if queued.groupBy("key").count().where(ROW["count"] > limit).isEmpty():
+        if fits_one_task(rows) or queued.groupBy("key").count().where(ROW["count"] > limit).isEmpty():
             return Queues(key, order, [])
         slices = min(math.ceil(queued.count() / limit), MAX_SLICES)
         return Queues(key, order, cut_points(queued, ROW.seq, slices))

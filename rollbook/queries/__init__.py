@@ -7,3 +7,26 @@ only read. A query that changes tables runs the real job and publishes to a new
 A constant named ``*_SQL`` states the result of the query above it in DuckDB's dialect, as an
 independent definition that the tests compare it with.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's public modules, by name."""
+    names = (info.name for info in pkgutil.iter_modules(__path__) if not info.name.startswith("_"))
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{name}") for name in names)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
+    """Run a ready-made query on the tables in a folder, which is left as it is."""
+    return all_queries()[name](spark, data_dir)

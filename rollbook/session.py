@@ -7,8 +7,14 @@ SETTINGS = {
     # Split a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every expression makes large rule sets slow to build.
+    # Jobs that take several passes reuse their generated code if it is still cached.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Nothing here is tied to a session's own jars, and isolating them slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording call sites and full plan texts makes large rule sets slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -13,13 +13,13 @@ over by path, and appended rows become one more folder of their table.
 
 import json
 import re
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rollbook.plans.concurrency import side_by_side
 from rollbook.records import Change, Records
 from rollbook.schema import TABLES
 from rollbook.sources.files import Files
@@ -99,7 +99,7 @@ class SnapshotStore:
         for name, rows in frames.items():
             kept = self._checked_paths(base, name) if name in change.appended else []
             stored[name] = StoredTable([*kept, f"{folder}/{name}"], ", ".join(map(" ".join, rows.dtypes)))
-        self._write_together(frames, folder)
+        side_by_side(self.spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in frames.items()))
 
         tables = {
             name: asdict(table) | {"paths": [self._relative(path) for path in table.paths]}
@@ -113,17 +113,6 @@ class SnapshotStore:
             raise ConcurrentWriteError(f"{self.folder} already has a version {version}") from None
         return self.open(version)
 
-    def _write_together(self, frames: dict[str, DataFrame], folder: str) -> None:
-        """Write all tables side by side, so that small ones do not leave the cluster idle."""
-
-        def write(name: str) -> None:
-            frames[name].write.parquet(f"{folder}/{name}")
-
-        with ThreadPoolExecutor() as pool:
-            writes = [pool.submit(inheritable_thread_target(self.spark)(write), name) for name in frames]
-        for finished in writes:
-            finished.result()
-
     def _initial_tables(self) -> dict[str, StoredTable]:
         if self._origin is not None:
             return SnapshotStore(self.spark, self._origin).open().stored

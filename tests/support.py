@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from rollbook.plans.scratch import materialize
 from rollbook.schema import FEEDS, STUDENT_COURSES, TABLES
 
 _ARROW_TYPES = {
@@ -68,6 +69,10 @@ def change(seq, op, old_row=None, new_row=None):
     return {"seq": seq, "op": op, "old_row": old_row, "new_row": new_row, "received_at": received_at}
 
 
+def frame_of(spark, rows):
+    return materialize(spark.createDataFrame(pa.Table.from_pylist(rows)))
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

@@ -1,20 +1,17 @@
 """Every ready-made query that has a SQL definition, against that definition in DuckDB."""
 
-import pkgutil
-from importlib import import_module
+import inspect
 
 import pytest
 
-from rollbook import queries
+from rollbook.queries import all_queries
 from tests.support import assert_same_rows
 
 
 def queries_with_sql():
-    for info in pkgutil.iter_modules(queries.__path__):
-        members = vars(import_module(f"{queries.__name__}.{info.name}"))
-        for name, query in members.items():
-            if f"{name.upper()}_SQL" in members:
-                yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
+    for name, query in all_queries().items():
+        if sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
