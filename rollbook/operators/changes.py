@@ -17,6 +17,11 @@ def removes_row() -> Column:
     return ROW.op.isin(UPDATE, DELETE)
 
 
+def charged_student() -> Column:
+    """The student whose credit total a change moves."""
+    return F.when(adds_row(), ROW.new_row.student_id).when(removes_row(), ROW.old_row.student_id)
+
+
 def row_fault(row: Column) -> Column:
     """Why a struct cannot be stored as an enrollment, whatever else is stored; else null."""
     return first_match(

@@ -1,42 +1,27 @@
-"""Enroll, amend and drop: requests decided as if one at a time, in ``seq`` order.
+"""Enroll, amend and drop: requests decided as if one at a time, and the tables they leave."""
 
-Two things tie requests together. A student's requests share that student's courses and credits,
-which a ledger tracks. An offering's requests share its seats, which a running count hands out.
-Each depends on the other, since a student's refusal leaves a seat free and a full course leaves
-the student room, so the two are applied in turn until they agree.
-"""
-
-from collections.abc import Collection
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.identifiers import has_bad_year, year_of
-from rollbook.functions.numbers import CREDIT_SUM_TYPE, or_zero, whole
-from rollbook.functions.rules import ROW, VERDICT, RowLike, first_match, is_true, with_verdict
-from rollbook.operators import holdings
-from rollbook.operators.changes import adds_row, latest_by_key, overlay, removes_row, row_fault
-from rollbook.operators.reports import class_sizes, term_loads, with_credits
-from rollbook.plans.iteration import Step, in_turn, settle
-from rollbook.plans.joins import lookup
-from rollbook.plans.ledger import Ledger, Posting
-from rollbook.plans.ordering import Queues
+from rollbook.functions.numbers import or_zero
+from rollbook.functions.rules import ROW, VERDICT
+from rollbook.operators.admission import ALL_KINDS, Admission
+from rollbook.operators.changes import charged_student, latest_by_key, overlay
+from rollbook.operators.proposals import stored_cases
+from rollbook.operators.reports import class_sizes
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Decision, Records
-from rollbook.schema import DELETE, ENROLLMENT, INSERT, OFFERING, STUDENT_TERM, UPDATE
+from rollbook.schema import DELETE, INSERT, OFFERING, UPDATE
 from rollbook.sources.tables import of_kind
 
-ALL_KINDS = (INSERT, UPDATE, DELETE)
-
 
 def enroll(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
     """Decide the INSERT requests under every admission rule.
 
     An accepted one is stored, takes a seat and has the student's credit total recounted.
     """
-    verdicts = decide(records, of_kind(requests, INSERT), policy, [INSERT])
+    verdicts = decide(records, of_kind(requests, INSERT), policy, (INSERT,))
     change = Change(
         replaced={"student": _charged(records, verdicts), "course_offers": take_seats(records.course_offers, verdicts)},
         appended={"student_courses": verdicts.where("accepted").select("new_row.*")},
@@ -49,13 +34,13 @@ def amend(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY
 
     The difference in credits goes to the new row's student only, and no seat moves.
     """
-    verdicts = decide(records, of_kind(requests, UPDATE), policy, [UPDATE])
+    verdicts = decide(records, of_kind(requests, UPDATE), policy, (UPDATE,))
     return Decision(verdicts, _rewrite(records, verdicts))
 
 
 def drop(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
     """Decide the DELETE requests. A drop refunds credits, never below zero, and frees no seat."""
-    verdicts = decide(records, of_kind(requests, DELETE), policy, [DELETE])
+    verdicts = decide(records, of_kind(requests, DELETE), policy, (DELETE,))
     return Decision(verdicts, _rewrite(records, verdicts))
 
 
@@ -66,10 +51,10 @@ def add_and_drop(records: Records, requests: DataFrame, policy: Policy = DEFAULT
     return Decision(verdicts, _rewrite(records, verdicts) | seats)
 
 
-def decide(records: Records, requests: DataFrame, policy: Policy, kinds: Collection[str]) -> DataFrame:
+def decide(records: Records, requests: DataFrame, policy: Policy, kinds: tuple[str, ...]) -> DataFrame:
     """Requests with their verdicts. ``kinds`` lists the kinds that occur, to spare needless work."""
     requests = materialize(requests)
-    cases = settle_cases(stored_cases(records, requests, kinds), policy, kinds)
+    cases = Admission(policy, kinds).decide(stored_cases(records, requests, kinds))
     return materialize(requests.join(cases.select(*VERDICT, "tot_credits"), "seq"))
 
 
@@ -98,129 +83,6 @@ def with_totals(students: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def charged_student() -> Column:
-    """The student whose credit total a request moves."""
-    return F.when(adds_row(), ROW.new_row.student_id).when(removes_row(), ROW.old_row.student_id)
-
-
-def free_seats() -> Column:
-    """An offering's seats by its stored numbers: negative if overbooked, null if either is unknown."""
-    return ROW.capacity.cast("bigint") - ROW.enrollments
-
-
-def year_findings(row: RowLike) -> dict[str, Column]:
-    """What the first-year rule needs to know about a proposed enrollment's two years."""
-    return {
-        "bad_year": has_bad_year(row.student_id) | has_bad_year(row.session),
-        "other_year": year_of(row.student_id) != year_of(row.session),
-    }
-
-
-def first_year_rule(case: RowLike, policy: Policy) -> list[tuple[Column, str]]:
-    """When and why a row with ``year_findings`` and ``credits`` fails the first-year rule."""
-    first_year_course = whole(case.credits) == policy.first_year_credits
-    return [(case.bad_year, "malformed"), (first_year_course & case.other_year, "first_year_only")]
-
-
-def exceeds_total_cap(total: Column, credits: Column, policy: Policy) -> Column:
-    """Whether a course does not fit on top of a student's credit counter."""
-    return total + whole(credits) > policy.max_total_credits
-
-
-def exceeds_term_cap(held: Column, credits: Column, policy: Policy) -> Column:
-    """Whether a course does not fit on top of the exact credits ``held`` in its term."""
-    load = whole(held + credits)
-    if policy.term_cap_counts_new_twice:
-        load += whole(credits)
-    return load > policy.max_term_credits
-
-
-def proposals(requests: DataFrame) -> DataFrame:
-    """Requests as flat rows: what each gives up and takes, and what is wrong with it on its face."""
-    new, old = ROW.new_row, ROW.old_row
-    used = {
-        "student_id": charged_student(),
-        "new_row": F.when(adds_row(), new),
-        "old_row": F.when(removes_row() & old.student_id.isNotNull(), old),
-    }
-    return (
-        requests.withColumns(used)
-        .withColumns({"fault": row_fault(new), **year_findings(new)})
-        .selectExpr(
-            "seq",
-            "op",
-            "student_id",
-            *(f"new_row.{name}" for name in (*OFFERING, "grade")),
-            *(f"old_row.{name} AS old_{name}" for name in ENROLLMENT),
-            "CAST(NULL AS string) AS only_term",
-            "fault",
-            "bad_year",
-            "other_year",
-        )
-    )
-
-
-def stored_cases(records: Records, requests: DataFrame, kinds: Collection[str]) -> DataFrame:
-    """The input of ``settle_cases`` for requests that compete for the stored offerings' seats."""
-    seats = records.course_offers.select(*OFFERING, free_seats().alias("free_seats"))
-    rows = lookup(proposals(requests), seats if INSERT in kinds else seats.limit(0), OFFERING)
-    named = requests.select(F.explode(F.array("old_row.student_id", "new_row.student_id")))
-    cases = with_stored_facts(records, rows.withColumn("seats_since", F.lit(0)), named, kinds)
-    return materialize(cases.drop("old_student_id", "session", "semester", "grade"))
-
-
-def with_stored_facts(records: Records, rows: DataFrame, students: DataFrame, kinds: Collection[str]) -> DataFrame:
-    """Add to ``proposals`` all that is stored about their courses and their ``students``.
-
-    Rows must bring their offering's ``free_seats`` and the ``seq`` since when those are counted,
-    as ``seats_since``. Only the enrollments of ``students``, a column of ids, are aggregated.
-    """
-
-    def needed_by(table: DataFrame, *users: str) -> DataFrame:
-        """The optimizer drops a join to an empty table."""
-        return table if set(users) & set(kinds) else table.limit(0)
-
-    stored = lookup(records.student_courses, students.toDF("student_id").distinct(), "student_id", "left_semi")
-    loads = term_loads(needed_by(stored, INSERT), records.courses)
-    recounts = loads.groupBy("student_id").agg(F.sum("term_credits").alias("exact_credits"))
-    totals = records.student.selectExpr("student_id", "tot_credits AS stored_total").join(recounts, "student_id", "left")
-    held = stored.select(*ENROLLMENT, holdings.term_label(ROW).alias("stored_term"))
-    old_key = ["old_student_id", "old_course_id"]
-    old_courses = records.courses.selectExpr("course_id AS old_course_id", "credits AS old_credits")
-
-    rows = with_credits(rows, needed_by(records.courses, INSERT, UPDATE), "left")
-    rows = lookup(rows, needed_by(old_courses, UPDATE, DELETE), "old_course_id")
-    rows = lookup(lookup(rows, totals, "student_id"), loads, STUDENT_TERM)
-    rows = lookup(rows, needed_by(held, INSERT, UPDATE), ENROLLMENT)
-    rows = lookup(rows, needed_by(held, UPDATE, DELETE).toDF(*old_key, "old_stored_term"), old_key)
-    derived = {
-        "giver_id": F.nullif("old_student_id", "student_id"),
-        "term": holdings.term_label(ROW),
-        "exact_credits": or_zero("exact_credits").cast(CREDIT_SUM_TYPE),
-        "term_credits": or_zero("term_credits").cast(CREDIT_SUM_TYPE),
-        "term_courses": or_zero("term_courses"),
-        "full": is_true((ROW.op == INSERT) & (ROW.free_seats <= 0)),
-        "giver": ROW.old_stored_term,
-    }
-    return rows.withColumns(derived)
-
-
-def settle_cases(cases: DataFrame, policy: Policy, kinds: Collection[str]) -> DataFrame:
-    """Cases with their verdicts, and for accepted ones the ``tot_credits`` that they leave."""
-    ledger = _student_ledger(policy, between_students=UPDATE in kinds)
-    cases = ledger.open(cases)
-    if INSERT in kinds or UPDATE in kinds:
-        steps = [ledger.replayer(cases, only=ROW.unsettled)]
-        steps += [_seater(cases, policy)] if INSERT in kinds else []
-        # Accounts hear of each other only through seats and through moves between students.
-        shared = F.struct("full", F.when(ROW.giver_id.isNotNull(), F.struct("student", "giver")).alias("move"))
-        cases = settle(cases, in_turn(*steps), shared, where=ROW.giver_id.isNotNull() | _deserves_seat(policy))
-    else:
-        cases = ledger.replayer(cases)(cases)
-    verdicts = with_verdict(cases, _reason(ROW, ROW.full, policy), policy)
-    return verdicts.withColumn("tot_credits", F.when(ROW.accepted, _total_after(ROW)).cast("int"))
-
-
 def _charged(records: Records, verdicts: DataFrame) -> DataFrame:
     return with_totals(records.student, verdicts.where("accepted").withColumn("student_id", charged_student()))
 
@@ -228,71 +90,3 @@ def _charged(records: Records, verdicts: DataFrame) -> DataFrame:
 def _rewrite(records: Records, verdicts: DataFrame) -> Change:
     enrollments = overlay(records.student_courses, latest_by_key(verdicts.where("accepted")))
     return Change({"student": _charged(records, verdicts), "student_courses": enrollments})
-
-
-def _reason(case: RowLike, full: Column, policy: Policy) -> Column:
-    """The first rule that a request breaks, given its student's standing just before it."""
-    student = case.student
-    keeps_key = case.giver_id.isNull() & case.course_id.eqNullSafe(case.old_course_id)
-    constraints = [
-        (case.fault.isNotNull(), case.fault),
-        (student.holds_new & ~keeps_key, "duplicate_key"),
-        (case.stored_total.isNull() | case.credits.isNull(), "foreign_key"),
-    ]
-    old_term = F.when(case.giver_id.isNull(), student.old_term).otherwise(case.giver)
-    not_found = (old_term.isNull() | (old_term != case.only_term), "not_found")
-    negative_total = (_adjusted_total(case) < 0, "negative_total")
-    insert = first_match(
-        (case.fault == "malformed", "malformed"),
-        (full, "course_full"),
-        (student.term_courses >= policy.max_term_courses, "term_courses"),
-        (exceeds_total_cap(student.total, case.credits, policy), "total_credits"),
-        *first_year_rule(case, policy),
-        *constraints,
-        (exceeds_term_cap(student.term_credits, case.credits, policy), "term_credits"),
-    )
-    return first_match(
-        (case.op == INSERT, insert),
-        (case.op == UPDATE, first_match(not_found, *constraints, negative_total)),
-        (case.op == DELETE, first_match(not_found, negative_total)),
-    ).otherwise("unknown_op")
-
-
-def _adjusted_total(case: RowLike) -> Column:
-    return case.student.total + or_zero(whole(case.credits)) - or_zero(whole(case.old_credits))
-
-
-def _total_after(case: RowLike) -> Column:
-    """An insert recounts the total from exact credits; the other kinds adjust the counter."""
-    return F.when(case.op == INSERT, whole(case.student.exact_credits + case.credits)).otherwise(_adjusted_total(case))
-
-
-@cache
-def _deserves_seat(policy: Policy) -> Column:
-    return _reason(ROW, F.lit(False), policy).isNull()
-
-
-def _seater(cases: DataFrame, policy: Policy) -> Step:
-    """A step that marks as ``full`` the inserts that come after an offering's last seat went."""
-    inserting = ROW.op == INSERT
-    queues = Queues.measure(cases, F.when(inserting & (ROW.free_seats > 0), F.struct("course_id", "term", "seats_since")))
-    full = is_true(inserting & (ROW.seated >= ROW.free_seats))
-    return lambda rows: queues.count_earlier(rows, "seated", _deserves_seat(policy)).withColumn("full", full).drop("seated")
-
-
-@cache
-def _student_ledger(policy: Policy, between_students: bool) -> Ledger:
-    """Each student's holdings. An update that changes the student also posts to the giver."""
-
-    def post(balance: Column, case: Column) -> Column:
-        return holdings.exchange(balance, case, _total_after(case))
-
-    postings = [Posting("student", ROW.student_id, holdings.standing, post)]
-    if between_students:
-        postings.append(Posting("giver", ROW.giver_id, holdings.old_term, holdings.give_up))
-    return Ledger(
-        holdings.opening(),
-        lambda case: _reason(case, case.full, policy).isNull(),
-        *postings,
-        identity=["seq", "student_id", "old_course_id"],
-    )

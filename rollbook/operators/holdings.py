@@ -1,23 +1,37 @@
 """What a batch has done to one student's courses and credits, as a ledger balance.
 
-The balance holds the credit counter (null while it is as stored), the enrollments gained and still
-held, and the stored enrollments given up. It grows only with accepted requests; the student's
-stored enrollments are summed beforehand and never gathered.
+The balance holds the credit counter (null while it is as stored), the exact credits gained, the
+courses and credits gained in each term, and the term in which each course that the batch touched
+is held now. The student's stored enrollments are summed beforehand and never gathered.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import CREDIT_SUM_TYPE
+from rollbook.functions.numbers import CREDIT_SUM_TYPE, or_zero
 from rollbook.functions.rules import RowLike
 
-_ENROLLMENTS = "array<struct<course_id string, term string, credits decimal(6,2)>>"
-_BALANCE = f"struct<total bigint, gained {_ENROLLMENTS}, given_up {_ENROLLMENTS}>"
+_LOAD = f"struct<courses bigint, credits {CREDIT_SUM_TYPE}>"
+_BALANCE = (
+    f"struct<total bigint, credits {CREDIT_SUM_TYPE}, "
+    f"loads map<string, {_LOAD}>, touched map<string, struct<term string>>>"
+)
+
+
+class Move(NamedTuple):
+    """A course that a student gains (``sign`` 1) or loses (-1); nothing if ``term`` is null."""
+
+    sign: int
+    course_id: Column
+    credits: Column
+    term: Column
 
 
 def opening() -> Column:
     """The balance of a student whom the batch has not changed."""
-    return F.expr(f"CAST(struct(NULL, array(), array()) AS {_BALANCE})")
+    return F.expr(f"CAST(struct(NULL, 0, map(), map()) AS {_BALANCE})")
 
 
 def term_label(row: RowLike) -> Column:
@@ -27,20 +41,12 @@ def term_label(row: RowLike) -> Column:
 
 def standing(balance: Column, case: RowLike) -> Column:
     """The stored figures of a request's student, corrected for what the batch has done so far."""
-
-    def in_term(enrollments: Column) -> Column:
-        return F.filter(enrollments, lambda held: held.term == case.term)
-
-    def net_credits(stored: Column, gained: Column, given_up: Column) -> Column:
-        gross = F.aggregate(gained, stored, lambda total, held: (total + held.credits).cast(CREDIT_SUM_TYPE))
-        return F.aggregate(given_up, gross, lambda total, held: (total - held.credits).cast(CREDIT_SUM_TYPE))
-
-    gained, given_up = in_term(balance.gained), in_term(balance.given_up)
+    gained = balance.loads[case.term]
     return F.struct(
         F.coalesce(balance.total, case.stored_total).alias("total"),
-        net_credits(case.exact_credits, balance.gained, balance.given_up).alias("exact_credits"),
-        (case.term_courses + F.size(gained) - F.size(given_up)).alias("term_courses"),
-        net_credits(case.term_credits, gained, given_up).alias("term_credits"),
+        (case.exact_credits + balance.credits).alias("exact_credits"),
+        (case.term_courses + or_zero(gained.courses)).alias("term_courses"),
+        (case.term_credits + or_zero(gained.credits)).alias("term_credits"),
         _term_held(balance, case.course_id, case.stored_term).isNotNull().alias("holds_new"),
         old_term(balance, case).alias("old_term"),
     )
@@ -51,35 +57,37 @@ def old_term(balance: Column, case: RowLike) -> Column:
     return _term_held(balance, case.old_course_id, case.old_stored_term)
 
 
-def give_up(balance: Column, case: Column) -> Column:
-    """The balance without the request's old course."""
-    stored = _listed(case.old_course_id, case.old_stored_term, case.old_credits)
-    return _balance(
-        balance.total,
-        F.filter(balance.gained, lambda held: held.course_id != case.old_course_id),
-        F.array_union(balance.given_up, stored),
-    )
+def after(balance: Column, total: Column, *moves: Move) -> Column:
+    """The balance with a new credit counter and these moves."""
+    credits, loads, touched = balance.credits, balance.loads, balance.touched
+    for move in moves:
+        happens = move.term.isNotNull()
+        amount = or_zero(F.when(happens, move.credits * move.sign))
+        credits += amount
+        loads = F.map_zip_with(loads, _entry(happens, move.term, _load(F.lit(move.sign), amount)), _add_loads)
+        touched = _put(touched, happens, move.course_id, _held(move.term if move.sign > 0 else F.lit(None)))
+    return F.struct(total, credits, loads, touched).cast(_BALANCE)
+
 
+def _term_held(balance: Column, course_id: Column, stored_term: Column) -> Column:
+    return F.coalesce(balance.touched[course_id], _held(stored_term)).term
 
-def exchange(balance: Column, case: Column, total: Column) -> Column:
-    """The balance with a new ``total``, the new course, and without the old one if it was theirs."""
-    rest = F.when(case.old_course_id.isNotNull() & case.giver_id.isNull(), give_up(balance, case)).otherwise(balance)
-    # Sorted, so that a regrade leaves an equal balance.
-    gained = F.sort_array(F.concat(rest.gained, _listed(case.course_id, case.term, case.credits)))
-    return _balance(total, gained, rest.given_up)
 
+def _held(term: Column) -> Column:
+    return F.struct(term.cast("string").alias("term"))
 
-def _balance(total: Column, gained: Column, given_up: Column) -> Column:
-    return F.struct(total.alias("total"), gained.alias("gained"), given_up.alias("given_up"))
 
+def _load(courses: Column, credits: Column) -> Column:
+    return F.struct(courses, credits).cast(_LOAD)
 
-def _term_held(balance: Column, course_id: Column, stored_term: Column) -> Column:
-    place = F.array_position(balance.gained.course_id, course_id).cast("int")
-    still_stored = F.when(~F.array_contains(balance.given_up.course_id, course_id), stored_term)
-    return F.coalesce(F.get(balance.gained, place - 1).term, still_stored)
+
+def _add_loads(_term: Column, left: Column, right: Column) -> Column:
+    return _load(or_zero(left.courses) + or_zero(right.courses), or_zero(left.credits) + or_zero(right.credits))
+
+
+def _entry(wanted: Column, key: Column, value: Column) -> Column:
+    return F.when(wanted, F.create_map(key, value)).otherwise(F.create_map())
 
 
-def _listed(course_id: Column, term: Column, credits: Column) -> Column:
-    """A list of one enrollment, or an empty one if it has no term."""
-    held = F.struct(course_id.alias("course_id"), term.alias("term"), credits.alias("credits"))
-    return F.array_repeat(held, term.isNotNull().cast("int"))
+def _put(entries: Column, wanted: Column, key: Column, value: Column) -> Column:
+    return F.map_concat(F.map_filter(entries, lambda other, _: ~wanted | (other != key)), _entry(wanted, key, value))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rollbook.functions.identifiers import code_of, email_fault, has_bad_year, is_unreadable_id, serial_of, year_of
 from rollbook.functions.numbers import CREDIT_SUM_TYPE, or_zero, whole
 from rollbook.functions.rules import ROW, first_match, is_true, key_of, with_reason, with_verdict
-from rollbook.operators import enrollment, timetable
+from rollbook.operators import admission, timetable
+from rollbook.operators.proposals import free_seats, year_findings
 from rollbook.operators.registration import counter_posting
 from rollbook.operators.reports import exact_credits, term_loads, with_credits
 from rollbook.plans.joins import lookup
@@ -53,7 +54,7 @@ def check_email(requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 def check_capacity(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """An offering's free seats go first come, first served; unknown numbers refuse nobody."""
-    seats = records.course_offers.select(*OFFERING, enrollment.free_seats().alias("free_seats"))
+    seats = records.course_offers.select(*OFFERING, free_seats().alias("free_seats"))
     rows = _proposed_enrollments(requests).select("seq", *OFFERING)
     rows = lookup(Queues.measure(rows, key_of(OFFERING)).count_earlier(rows, "ahead"), seats, OFFERING)
     rows = rows.withColumn("seats_left", F.when(ROW.ahead > ROW.free_seats, 0).otherwise(ROW.free_seats - ROW.ahead))
@@ -94,7 +95,7 @@ def check_total_credits(records: Records, requests: DataFrame, policy: Policy =
     rows = lookup(with_credits(_proposed_enrollments(requests), records.courses, "left"), students, "student_id")
 
     def fits(case) -> Column:
-        return ~is_true(enrollment.exceeds_total_cap(case.total_before, case.credits, policy))
+        return ~is_true(admission.exceeds_total_cap(case.total_before, case.credits, policy))
 
     def total(added: Column, case) -> Column:
         current = F.coalesce(whole(or_zero(case.exact_credits) + added), case.tot_credits)
@@ -118,8 +119,8 @@ def check_total_credits(records: Records, requests: DataFrame, policy: Policy =
 def check_first_year(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """A first-year course is open only in the session that starts in the student's entry year."""
     rows = with_credits(_proposed_enrollments(requests), records.courses, "left")
-    reason = first_match(*enrollment.first_year_rule(ROW, policy))
-    return with_reason(rows.withColumns(enrollment.year_findings(ROW)), reason).select("seq", "accepted", "reason")
+    reason = first_match(*admission.first_year_rule(ROW, policy))
+    return with_reason(rows.withColumns(year_findings(ROW)), reason).select("seq", "accepted", "reason")
 
 
 def check_term_credits(records: Records, requests: DataFrame, **policies: Policy) -> DataFrame:
@@ -137,7 +138,7 @@ def check_term_credits(records: Records, requests: DataFrame, **policies: Policy
 
     def verdicts(added: Column, case) -> Column:
         def fits(name: str, policy: Policy) -> Column:
-            return case.term.isNull() | ~enrollment.exceeds_term_cap(case.stored + added[name], case.credits, policy)
+            return case.term.isNull() | ~admission.exceeds_term_cap(case.stored + added[name], case.credits, policy)
 
         return F.struct(*(fits(name, policy).alias(name) for name, policy in policies.items()))
 

@@ -187,8 +187,10 @@ class Ledger:
         closings = materialize(
             trials.select("account", "page", "balance", self._folded.balance.alias("closing"))
         )
+        # Compared as text, because a balance may hold maps.
+        moved = F.to_json(F.array("closing")) != F.to_json(F.array("balance"))
         turns = (
-            closings.where(~ROW.closing.eqNullSafe(ROW.balance))
+            closings.where(moved)
             .groupBy("account")
             .agg(F.min("page").alias("turn"), F.min_by("closing", "page").alias("closing"))
         )

@@ -9,7 +9,7 @@ from rollbook.functions.identifiers import prefix_of, year_of
 from rollbook.functions.numbers import CREDIT_SUM_TYPE, mean, ratio, whole
 from rollbook.functions.rules import ROW, is_true
 from rollbook.jobs.requests import ENROLL
-from rollbook.operators.enrollment import free_seats
+from rollbook.operators.proposals import free_seats
 from rollbook.operators.reports import is_pass
 from rollbook.plans.joins import lookup
 from rollbook.policy import DEFAULT_POLICY

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.functions.numbers import or_zero, whole
 from rollbook.functions.rules import ROW
 from rollbook.jobs.requests import not_yet_in
-from rollbook.operators.changes import adds_row, removes_row
-from rollbook.operators.enrollment import charged_student
+from rollbook.operators.changes import adds_row, charged_student, removes_row
 from rollbook.plans.joins import lookup_by
 from rollbook.plans.scratch import materialize
 from rollbook.records import Change

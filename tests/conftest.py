@@ -16,7 +16,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "2g",
+        "spark.driver.memory": "1500m",
+        # On small tables the time goes into planning, for which the quick compiler is enough.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)
