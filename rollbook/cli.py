@@ -22,6 +22,7 @@ COMMANDS: dict[str, Callable] = {
     "restructure": workflows.restructure,
     "replay-log": log_replay.replay_log,
     "load-extract": imports.load_extract,
+    "append-extract": imports.append_extract,
     "screen-extract": imports.screen_extract,
     "upsert-students": imports.upsert_students,
     "backload": maintenance.backload_enrollments,

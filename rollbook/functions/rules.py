@@ -63,7 +63,8 @@ def with_reason(requests: DataFrame, reason: Column) -> DataFrame:
 
 def with_verdict(requests: DataFrame, reason: Column, policy: Policy) -> DataFrame:
     """Add ``reason``, ``accepted`` and the applicant's ``message``."""
-    return with_reason(requests, reason).withColumn("message", constant(policy.messages, "map<string,string>")[ROW.reason])
+    messages = constant(policy.messages, "map<string,string>")
+    return with_reason(requests, reason).withColumn("message", messages[ROW.reason])
 
 
 def constant(value: dict | list, spark_type: str) -> Column:

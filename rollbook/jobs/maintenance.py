@@ -30,7 +30,9 @@ def rewrite_snapshot(spark: SparkSession, snapshot_dir: str, output_dir: str | N
     return store.publish(base, Change({name: base[name] for name in base.stored}), "rewrite")
 
 
-def backload_enrollments(spark: SparkSession, snapshot_dir: str, request_dir: str, output_dir: str | None = None) -> Snapshot:
+def backload_enrollments(
+    spark: SparkSession, snapshot_dir: str, request_dir: str, output_dir: str | None = None
+) -> Snapshot:
     """Append proposed enrollments under the table's constraints, quarantining the others."""
     store = open_store(spark, snapshot_dir, output_dir)
     base = store.open()
@@ -44,7 +46,9 @@ def backload_enrollments(spark: SparkSession, snapshot_dir: str, request_dir: st
         return store.publish(base, decision.change | Change(notes), "backload")
 
 
-def merge_enrollments(spark: SparkSession, snapshot_dir: str, request_dir: str, output_dir: str | None = None) -> Snapshot:
+def merge_enrollments(
+    spark: SparkSession, snapshot_dir: str, request_dir: str, output_dir: str | None = None
+) -> Snapshot:
     """Merge a feed of decided changes into the enrollments, quarantining those that cannot be."""
     store = open_store(spark, snapshot_dir, output_dir)
     base = store.open()

@@ -52,15 +52,21 @@ class RequestJob:
         """Decide those of ``requests`` that have no verdict yet; with none, publish nothing."""
         base = store.open()
         with scratch_scope(store.spark):
-            if self.feed.verdicts in base:
-                requests = materialize(not_yet_in(base[self.feed.verdicts], requests))
-                if requests.isEmpty():
-                    return base
+            requests = undecided(requests, self.feed, base)
+            if self.feed.verdicts in base and requests.isEmpty():
+                return base
             decision = self.decide(base, requests, policy)
             verdicts = Change(appended={self.feed.verdicts: verdict_rows(decision.verdicts, self.feed)})
             return store.publish(base, decision.change | verdicts, self.name)
 
 
+def undecided(requests: DataFrame, feed: Feed, snapshot: Snapshot) -> DataFrame:
+    """The requests without a verdict; written down if that took a shuffle, as they are read often."""
+    if feed.verdicts in snapshot:
+        return materialize(not_yet_in(snapshot[feed.verdicts], requests))
+    return materialize(requests) if feed.redelivers else requests
+
+
 def not_yet_in(history: DataFrame, requests: DataFrame) -> DataFrame:
     """The requests whose ``seq`` is not in ``history``, of which only their range is read."""
     lowest, highest = requests.agg(F.min("seq"), F.max("seq")).first()
@@ -90,7 +96,5 @@ REVISE_TIMETABLE = RequestJob(
 RENAME = RequestJob("rename", CATALOG_REQUESTS, (schema.RENAME,), renames.rename)
 CLOSE = RequestJob("close", CATALOG_REQUESTS, (schema.CLOSE,), closures.close)
 
-JOBS = {
-    job.name: job
-    for job in (ENROLL, AMEND, DROP, ADD_AND_DROP, REGISTER, TRANSFER, SCHEDULE, CANCEL, REVISE_TIMETABLE, RENAME, CLOSE)
-}
+_ALL = [ENROLL, AMEND, DROP, ADD_AND_DROP, REGISTER, TRANSFER, SCHEDULE, CANCEL, REVISE_TIMETABLE, RENAME, CLOSE]
+JOBS = {job.name: job for job in _ALL}

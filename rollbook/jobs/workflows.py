@@ -4,15 +4,22 @@ A stage that has finished has no undecided requests left, so a restart passes ov
 with the first one that has not.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from rollbook.jobs.requests import CANCEL, CLOSE, ENROLL, REGISTER, RENAME, SCHEDULE, TRANSFER, RequestJob
-from rollbook.operators.integrity import require_valid
+from rollbook.operators.integrity import violations
 from rollbook.policy import DEFAULT_POLICY, Policy
+from rollbook.records import Change
 from rollbook.sources.snapshots import Snapshot, SnapshotStore, open_store
 
+logger = logging.getLogger(__name__)
+
+BROKEN_RULES = "broken_rules"
+_CHECK = "check"
+
 
 def open_term(
     spark: SparkSession,
@@ -23,9 +30,7 @@ def open_term(
 ) -> Snapshot:
     """Schedule offerings, register students, enroll everyone, and check the resulting tables."""
     store = open_store(spark, snapshot_dir, output_dir)
-    snapshot = run_stages([SCHEDULE, REGISTER, ENROLL], store, request_dir, policy)
-    require_valid(snapshot)
-    return snapshot
+    return _checked(store, run_stages([SCHEDULE, REGISTER, ENROLL], store, request_dir, policy))
 
 
 def restructure(
@@ -40,9 +45,7 @@ def restructure(
     In this order a cancellation can unblock a closure, and a closure frees a code.
     """
     store = open_store(spark, snapshot_dir, output_dir)
-    snapshot = run_stages([CANCEL, CLOSE, RENAME], store, request_dir, policy)
-    require_valid(snapshot)
-    return snapshot
+    return _checked(store, run_stages([CANCEL, CLOSE, RENAME], store, request_dir, policy))
 
 
 def run_intake(
@@ -63,3 +66,15 @@ def run_stages(
     for job in stages:
         job.apply(store, job.read(store.spark, request_dir), policy)
     return store.open()
+
+
+def _checked(store: SnapshotStore, snapshot: Snapshot) -> Snapshot:
+    """Publish, as a last stage, the declared rules that the tables break.
+
+    The stages keep valid tables valid, so a finding was there before and does not undo their work.
+    """
+    if snapshot.job != _CHECK:
+        snapshot = store.publish(snapshot, Change({BROKEN_RULES: violations(snapshot)}), _CHECK)
+    if not snapshot[BROKEN_RULES].isEmpty():
+        logger.warning("version %d breaks declared rules; see its table %s", snapshot.version, BROKEN_RULES)
+    return snapshot

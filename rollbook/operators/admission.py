@@ -127,7 +127,7 @@ def _deserves_seat(admission: Admission) -> Column:
 def _student_ledger(admission: Admission) -> Ledger:
     """Each student's holdings. An update that changes the student also posts to the giver."""
 
-    def post(balance: Column, case: Column) -> Column:
+    def post(balance: Column, case: RowLike) -> Column:
         own_old_term = F.when(case.giver_id.isNull(), case.student.old_term)
         moves = [holdings.Move(1, case.course_id, case.credits, case.term)]
         if admission.kinds == (INSERT,):
@@ -137,8 +137,9 @@ def _student_ledger(admission: Admission) -> Ledger:
         moves.insert(0, holdings.Move(-1, case.old_course_id, case.old_credits, own_old_term))
         return F.when(regrade, balance).otherwise(holdings.after(balance, _total_after(case), *moves))
 
-    def give_up(balance: Column, case: Column) -> Column:
-        return holdings.after(balance, balance.total, holdings.Move(-1, case.old_course_id, case.old_credits, case.giver))
+    def give_up(balance: Column, case: RowLike) -> Column:
+        move = holdings.Move(-1, case.old_course_id, case.old_credits, case.giver)
+        return holdings.after(balance, balance.total, move)
 
     postings = [Posting("student", ROW.student_id, holdings.standing, post)]
     if UPDATE in admission.kinds:

@@ -53,7 +53,6 @@ def add_and_drop(records: Records, requests: DataFrame, policy: Policy = DEFAULT
 
 def decide(records: Records, requests: DataFrame, policy: Policy, kinds: tuple[str, ...]) -> DataFrame:
     """Requests with their verdicts. ``kinds`` lists the kinds that occur, to spare needless work."""
-    requests = materialize(requests)
     cases = Admission(policy, kinds).decide(stored_cases(records, requests, kinds))
     return materialize(requests.join(cases.select(*VERDICT, "tot_credits"), "seq"))
 

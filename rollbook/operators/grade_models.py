@@ -21,9 +21,7 @@ def course_difficulty(enrollments: DataFrame, penalty: float = 5.0, tolerance: f
     overall = _overall_mean(enrollments)
     solver = _EaseSolver(enrollments, overall, penalty, tolerance)
     fitted = iterate(solver.start(), solver.step, solver.converged)
-    return solver.advance(fitted).select(
-        "course_id", "enrollments", "average_grade", (overall + ROW.ease).alias("adjusted_grade")
-    )
+    return fitted.select("course_id", "enrollments", "average_grade", (overall + ROW.ease).alias("adjusted_grade"))
 
 
 def forecast_grades(
@@ -88,7 +86,7 @@ class _EaseSolver:
         )
         return materialize(courses.withColumns(dict.fromkeys(["ease", "direction", "image", "product"], F.lit(0.0))))
 
-    def advance(self, courses: DataFrame) -> DataFrame:
+    def _advance(self, courses: DataFrame) -> DataFrame:
         """Move the eases along the next conjugate direction."""
         return courses.withColumns(
             {
@@ -101,14 +99,16 @@ class _EaseSolver:
 
     def step(self, courses: DataFrame) -> DataFrame:
         """Advance, then multiply the preconditioned residual by the system's matrix."""
-        courses = self.advance(courses)
+        courses = self._advance(courses)
         corrections = courses.select("course_id", self._correction.alias("correction"))
         absorbed = (
             lookup(self._enrollments, corrections, "course_id")
             .groupBy("student_id")
             .agg((F.sum("correction") / (F.count("*") + self._penalty)).alias("absorbed"))
         )
-        echoes = lookup(self._enrollments, absorbed, "student_id").groupBy("course_id").agg(F.sum("absorbed").alias("echo"))
+        echoes = (
+            lookup(self._enrollments, absorbed, "student_id").groupBy("course_id").agg(F.sum("absorbed").alias("echo"))
+        )
         return courses.join(echoes, "course_id").withColumn("product", ROW.residual - ROW.echo).drop("echo")
 
     def converged(self, courses: DataFrame) -> bool:
@@ -119,7 +119,6 @@ class _EaseSolver:
             or_zero(F.max(F.abs("residual") / ROW.margin)),
         ).first()
         if error <= self._tolerance:
-            self._stride = 0.0
             return True
         if self._energy:
             self._momentum = energy / self._energy

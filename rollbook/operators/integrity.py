@@ -10,10 +10,6 @@ from rollbook.schema import TABLES, Table
 from rollbook.sources.extracts import row_key
 
 
-class IntegrityError(RuntimeError):
-    """The record tables break a declared rule."""
-
-
 def violations(records: Records) -> DataFrame:
     """One row per broken rule and offending ``value``, with the number of ``rows`` involved.
 
@@ -33,15 +29,12 @@ def violations(records: Records) -> DataFrame:
     return union_all(found)
 
 
-def require_valid(records: Records) -> None:
-    """Raise ``IntegrityError``, with a count per table and rule, if any rule is broken."""
-    broken = violations(records).groupBy("table_name", "rule").agg(F.sum("rows").alias("rows")).collect()
-    if broken:
-        raise IntegrityError("; ".join(sorted(f"{table} breaks {rule} in {rows} rows" for table, rule, rows in broken)))
-
-
 def _row_violations(rows: DataFrame, table: Table) -> DataFrame:
-    rule = first_match((table.too_wide(ROW), "type"), (table.lacks_value(ROW), "not_null"), (table.fails_check(ROW), "check"))
+    rule = first_match(
+        (table.too_wide(ROW), "type"),
+        (table.lacks_value(ROW), "not_null"),
+        (table.fails_check(ROW), "check"),
+    )
     return _report(rows.where(rule.isNotNull()), table, rule, row_key(table), F.lit(1))
 
 

@@ -15,7 +15,6 @@ from rollbook.functions.rules import ROW, with_verdict
 from rollbook.operators.log_replay import obstacles, stages
 from rollbook.operators.log_replay.outcome import final_tables
 from rollbook.plans.joins import union_all
-from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Records
 from rollbook.schema import CLOSE
@@ -28,7 +27,7 @@ def replay(
 
     Requests of different feeds with the same ``seq`` are taken in that order too.
     """
-    feeds = [catalog, students, materialize(enrollments)]
+    feeds = [catalog, students, enrollments]
     positions = [ROW.seq * len(feeds) + rank for rank in range(len(feeds))]
     log = stages.Log(*(rows.withColumn("seq", position) for rows, position in zip(feeds, positions)))
     history = _true_history(records, log, policy)

@@ -84,7 +84,8 @@ def with_stored_facts(records: Records, rows: DataFrame, students: DataFrame, ki
     stored = lookup(records.student_courses, students.toDF("student_id").distinct(), "student_id", "left_semi")
     loads = term_loads(needed_by(stored, INSERT), records.courses)
     recounts = loads.groupBy("student_id").agg(F.sum("term_credits").alias("exact_credits"))
-    totals = records.student.selectExpr("student_id", "tot_credits AS stored_total").join(recounts, "student_id", "left")
+    counters = records.student.selectExpr("student_id", "tot_credits AS stored_total")
+    totals = counters.join(recounts, "student_id", "left")
     held = stored.select(*ENROLLMENT, holdings.term_label(ROW).alias("stored_term"))
     old_key = ["old_student_id", "old_course_id"]
     old_courses = records.courses.selectExpr("course_id AS old_course_id", "credits AS old_credits")

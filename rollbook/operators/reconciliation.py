@@ -10,9 +10,10 @@ from rollbook.operators.eligibility import logged_ids
 from rollbook.operators.reports import class_sizes, term_loads
 from rollbook.operators.timetable import teaching_loads
 from rollbook.plans.joins import flag_among, lookup, union_all
+from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Records
-from rollbook.schema import COHORT, OFFERING, STUDENT, TERM
+from rollbook.schema import COHORT, OFFERING, STUDENT, STUDENT_TERM, TEACHING
 
 
 def parse_student_ids(ids: DataFrame) -> DataFrame:
@@ -62,7 +63,9 @@ def cohort_counters(records: Records) -> DataFrame:
     )
     next_free = or_zero("max_serial") + 1
     status = first_match(
-        (ROW.seq_number.isNull(), "missing"), (ROW.seq_number < next_free, "behind"), (ROW.seq_number > next_free, "ahead")
+        (ROW.seq_number.isNull(), "missing"),
+        (ROW.seq_number < next_free, "behind"),
+        (ROW.seq_number > next_free, "ahead"),
     ).otherwise("ok")
     return issued.join(records.valid_entry, COHORT, "full").select(
         *COHORT, or_zero("issued").alias("issued"), "max_serial", "seq_number", status.alias("status")
@@ -83,29 +86,27 @@ def unoffered_enrollments(records: Records) -> DataFrame:
 def limit_breaches(records: Records, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stored records that an admission rule would not have let in, with the ``observed`` figure."""
 
-    def breaches(rule: str, rows: DataFrame, person: str, scope: list[str], observed: Column) -> DataFrame:
-        return rows.select(
-            F.lit(rule).alias("rule"), ROW[person].alias("person_id"), *scope, observed.cast("bigint").alias("observed")
-        )
+    def observe(rule: str, rows: DataFrame, key: list[str], figure: Column) -> DataFrame:
+        person, *scope = key
+        observed = figure.cast("bigint").alias("observed")
+        return rows.select(F.lit(rule).alias("rule"), ROW[person].alias("person_id"), *scope, observed)
 
-    def above(limit: int, found: DataFrame) -> DataFrame:
-        return found.where(ROW.observed > limit)
+    session_year = year_of(ROW.session)
+    first_year_courses = records.courses.where(whole(ROW.credits) == policy.first_year_credits)
+    restricted = lookup(records.student_courses, first_year_courses, "course_id", "left_semi")
+    taken_late = restricted.where(session_year != year_of(ROW.student_id))
+    taught = lookup(records.course_offers, records.professor.select("professor_id", "resign_year"), "professor_id")
+    out_of_time = [
+        observe("first_year_only", taken_late, ["student_id", *OFFERING], session_year),
+        observe("resigned", taught.where(session_year >= ROW.resign_year), ["professor_id", *OFFERING], session_year),
+    ]
 
-    terms = term_loads(records.student_courses, records.courses)
+    terms = materialize(term_loads(records.student_courses, records.courses))
     totals = terms.groupBy("student_id").agg(F.sum("term_credits").alias("credits"))
-    first_year_courses = records.courses.where(whole(ROW.credits) == policy.first_year_credits)
-    taken_late = lookup(records.student_courses, first_year_courses, "course_id", "left_semi").where(
-        year_of(ROW.session) != year_of(ROW.student_id)
-    )
-    resignations = records.professor.select("professor_id", "resign_year")
-    taught_late = lookup(records.course_offers, resignations, "professor_id").where(year_of(ROW.session) >= ROW.resign_year)
-    loads = teaching_loads(records.course_offers)
-    found = [
-        breaches("first_year_only", taken_late, "student_id", OFFERING, year_of(ROW.session)),
-        breaches("resigned", taught_late, "professor_id", OFFERING, year_of(ROW.session)),
-        above(policy.max_term_courses, breaches("term_courses", terms, "student_id", TERM, ROW.term_courses)),
-        above(policy.max_term_credits, breaches("term_credits", terms, "student_id", TERM, whole(ROW.term_credits))),
-        above(policy.max_total_credits, breaches("total_credits", totals, "student_id", [], whole(ROW.credits))),
-        above(policy.max_session_offerings, breaches("teaching_load", loads, "professor_id", ["session"], ROW.stored_load)),
+    capped = [
+        (observe("term_courses", terms, STUDENT_TERM, ROW.term_courses), policy.max_term_courses),
+        (observe("term_credits", terms, STUDENT_TERM, whole(ROW.term_credits)), policy.max_term_credits),
+        (observe("total_credits", totals, ["student_id"], whole(ROW.credits)), policy.max_total_credits),
+        (observe("teaching_load", teaching_loads(taught), TEACHING, ROW.stored_load), policy.max_session_offerings),
     ]
-    return union_all(found)
+    return union_all([*out_of_time, *(rows.where(ROW.observed > limit) for rows, limit in capped)])

@@ -59,7 +59,8 @@ def applications(requests: DataFrame, policy: Policy) -> DataFrame:
         "row_fault": row_fault,
         "phone_claimed": F.lit(False),
     }
-    return requests.withColumns(findings).select("seq", "op", "dept_id", "student_id", "contact_number", "email_id", *findings)
+    claims = ["student_id", "contact_number", "email_id"]
+    return requests.withColumns(findings).select("seq", "op", "dept_id", *claims, *findings)
 
 
 def reason(case: RowLike, clashes: Column) -> Column:
@@ -111,4 +112,7 @@ def advance_counters(cohorts: DataFrame, students: DataFrame) -> DataFrame:
 
 @cache
 def _counter_ledger() -> Ledger:
-    return Ledger(F.lit(0), lambda case: reason(case, case.stored_clash | case.phone_claimed).isNull(), counter_posting())
+    def accepts(case: RowLike) -> Column:
+        return reason(case, case.stored_clash | case.phone_claimed).isNull()
+
+    return Ledger(F.lit(0), accepts, counter_posting())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import code_of, email_fault, has_bad_year, is_unreadable_id, serial_of, year_of
 from rollbook.functions.numbers import CREDIT_SUM_TYPE, or_zero, whole
-from rollbook.functions.rules import ROW, first_match, is_true, key_of, with_reason, with_verdict
+from rollbook.functions.rules import ROW, RowLike, first_match, is_true, key_of, with_reason, with_verdict
 from rollbook.operators import admission, timetable
 from rollbook.operators.proposals import free_seats, year_findings
 from rollbook.operators.registration import counter_posting
@@ -28,7 +28,8 @@ def check_cohort(records: Records, requests: DataFrame) -> DataFrame:
     """A registration's ``dept_id`` and the year in its id must name an open cohort."""
     rows = of_kind(requests, REGISTER).withColumn("entry_year", year_of(ROW.student_id))
     reason = first_match((has_bad_year(ROW.student_id), "malformed"), (ROW.seq_number.isNull(), "unknown_cohort"))
-    return with_reason(lookup(rows, records.valid_entry, COHORT), reason).select("seq", "entry_year", "accepted", "reason")
+    verdicts = with_reason(lookup(rows, records.valid_entry, COHORT), reason)
+    return verdicts.select("seq", "entry_year", "accepted", "reason")
 
 
 def check_serial(records: Records, requests: DataFrame) -> DataFrame:
@@ -94,10 +95,10 @@ def check_total_credits(records: Records, requests: DataFrame, policy: Policy =
     students = records.student.select("student_id", "tot_credits").join(recounts, "student_id", "left")
     rows = lookup(with_credits(_proposed_enrollments(requests), records.courses, "left"), students, "student_id")
 
-    def fits(case) -> Column:
+    def fits(case: RowLike) -> Column:
         return ~is_true(admission.exceeds_total_cap(case.total_before, case.credits, policy))
 
-    def total(added: Column, case) -> Column:
+    def total(added: Column, case: RowLike) -> Column:
         current = F.coalesce(whole(or_zero(case.exact_credits) + added), case.tot_credits)
         return F.when(case.counts, current).cast("int")
 
@@ -136,13 +137,13 @@ def check_term_credits(records: Records, requests: DataFrame, **policies: Policy
         or_zero("term_credits").alias("stored"),
     )
 
-    def verdicts(added: Column, case) -> Column:
+    def verdicts(added: Column, case: RowLike) -> Column:
         def fits(name: str, policy: Policy) -> Column:
             return case.term.isNull() | ~admission.exceeds_term_cap(case.stored + added[name], case.credits, policy)
 
         return F.struct(*(fits(name, policy).alias(name) for name, policy in policies.items()))
 
-    def post(added: Column, case: Column) -> Column:
+    def post(added: Column, case: RowLike) -> Column:
         sums = {name: added[name] + F.when(case.verdicts[name], case.credits).otherwise(0) for name in policies}
         return F.struct(*(total.cast(CREDIT_SUM_TYPE).alias(name) for name, total in sums.items()))
 

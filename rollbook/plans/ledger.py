@@ -14,17 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.rules import ROW, first_match
+from rollbook.functions.rules import ROW, RowLike, first_match
 from rollbook.plans.iteration import Step, iterate
 from rollbook.plans.joins import lookup
 from rollbook.plans.ordering import Queues, fits_one_task, group_limit
 from rollbook.plans.scratch import materialize
 
-# Appending to an array copies it, so a page is folded in blocks to keep the copies short.
+# ``aggregate`` copies its accumulator at every step, so a page is folded in blocks to keep it short.
 _BLOCK = 256
 
-# Called with an account's balance and the request, as a struct of all its columns.
-BalanceRule = Callable[[Column, Column], Column]
+# Called with an account's balance and the request.
+BalanceRule = Callable[[Column, RowLike], Column]
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class Ledger:
     def __init__(
         self,
         opening: Column,
-        accepts: Callable[[Column], Column],
+        accepts: Callable[[RowLike], Column],
         *postings: Posting,
         identity: Sequence[str] = ("seq",),
     ):
@@ -68,7 +68,8 @@ class Ledger:
 
     def open(self, requests: DataFrame) -> DataFrame:
         """Add the readings that each request would get if it came first, unless it has a better guess."""
-        return requests.withColumns({name: first for name, first in self._first_readings.items() if name not in requests.columns})
+        missing = {name: reading for name, reading in self._first_readings.items() if name not in requests.columns}
+        return requests.withColumns(missing)
 
     def replay(self, requests: DataFrame) -> DataFrame:
         """Add the readings, for a ledger whose verdicts depend on nothing but itself."""
@@ -80,7 +81,7 @@ class Ledger:
 
         With ``only``, accounts in which no request meets it are passed through unshuffled.
         """
-        queues = Queues.measure(self._touches(opened), ROW["_account"])
+        queues = Queues.measure(self._touches(opened), ROW["_account"], *self._identity, "_role")
         fold_all = only is None or fits_one_task(opened)
 
         def fold(touches: DataFrame) -> DataFrame:
@@ -88,7 +89,9 @@ class Ledger:
                 pages = self._split_pages(touches, queues)
             else:
                 pages = _pages(touches, F.lit(0)).withColumn("balance", self._opening)
-            return pages.select(F.inline(self._folded.entries))
+            pairs = pages.select(F.inline(F.arrays_zip("entries", self._folded.readings.alias("readings"))))
+            sides = {name: "readings" if name in self._first_readings else "entries" for name in touches.columns}
+            return pairs.selectExpr(*(f"{side}.`{name}`" for name, side in sides.items() if name != "_account"))
 
         def refresh(requests: DataFrame) -> DataFrame:
             touches = self._touches(requests)
@@ -118,47 +121,43 @@ class Ledger:
         return touches.groupBy(*self._identity).agg(F.expr(f"struct({columns}) AS request")).select("request.*")
 
     def _fold(self, balance: Column, entries: Column) -> Column:
-        """A struct of the closing ``balance`` and the ``entries`` with fresh readings."""
-        nothing = F.slice(entries, 1, 0)
+        """A struct of the closing ``balance`` and each entry's fresh ``readings``."""
+        names = [posting.name for _, posting in self._readers]
 
-        def state(balance: Column, done: Column) -> Column:
-            return F.struct(balance.alias("balance"), done.alias("entries"))
+        def state(balance: Column, readings: Column) -> Column:
+            return F.struct(balance.alias("balance"), readings.alias("readings"))
 
         def take(before: Column, entry: Column) -> Column:
-            return _let(
-                self._with_reading(before.balance, entry),
-                lambda request: state(
-                    self._balance_after(before.balance, request),
-                    F.concat(before.entries, F.array(request)),
-                ),
-            )
+            def judge(readings: Column) -> Column:
+                request = _Request(entry, {name: readings[name] for name in names})
+                return state(self._balance_after(before.balance, request), F.concat(before.readings, F.array(readings)))
+
+            return _let(self._read(before.balance, entry), judge)
 
         def take_block(before: Column, start: Column) -> Column:
             return F.aggregate(
                 F.slice(entries, start, _BLOCK),
-                state(before.balance, nothing),
+                state(before.balance, F.slice(before.readings, 1, 0)),
                 take,
-                lambda block: state(block.balance, F.concat(before.entries, block.entries)),
+                lambda block: state(block.balance, F.concat(before.readings, block.readings)),
             )
 
+        no_readings = F.array_repeat(F.struct(*(F.get(entries, 0)[name].alias(name) for name in names)), 0)
         starts = F.sequence(F.lit(1), F.size(entries), F.lit(_BLOCK))
-        return F.aggregate(starts, state(balance, nothing), take_block)
-
-    def _with_reading(self, balance: Column, entry: Column) -> Column:
-        request = entry
-        for role, posting in self._readers:
-            fresh = F.when(entry["_role"] == role, posting.read(balance, entry))
-            request = request.withField(posting.name, fresh.otherwise(entry[posting.name]))
-        return request
+        return F.aggregate(starts, state(balance, no_readings), take_block)
 
-    def _balance_after(self, balance: Column, request: Column) -> Column:
-        posted = first_match(
+    def _read(self, balance: Column, entry: Column) -> Column:
+        """An entry's readings, of which the one from its own account is fresh."""
+        return F.struct(
             *(
-                (request["_role"] == role, posting.post(balance, request))
-                for role, posting in enumerate(self._postings)
+                F.when(entry["_role"] == role, p.read(balance, entry)).otherwise(entry[p.name]).alias(p.name)
+                for role, p in self._readers
             )
         )
-        return F.when(self._accepts(request), posted).otherwise(balance)
+
+    def _balance_after(self, balance: Column, request: RowLike) -> Column:
+        posts = ((request["_role"] == role, p.post(balance, request)) for role, p in enumerate(self._postings))
+        return F.when(self._accepts(request), first_match(*posts)).otherwise(balance)
 
     def _split_pages(self, touches: DataFrame, queues: Queues) -> DataFrame:
         """Pages of bounded size, each with the balance that its account has on reaching it."""
@@ -203,6 +202,19 @@ class Ledger:
         )
 
 
+class _Request:
+    """A request inside the fold: the fields of its entry, with fresh readings in place of the old."""
+
+    def __init__(self, entry: Column, readings: dict[str, Column]):
+        self._entry = entry
+        self._readings = readings
+
+    def __getitem__(self, name: str) -> Column:
+        return self._readings[name] if name in self._readings else self._entry[name]
+
+    __getattr__ = __getitem__
+
+
 def _pages(touches: DataFrame, page: Column) -> DataFrame:
     """The sorted ``entries`` of each account and page. A request without an account is a page."""
     others = ", ".join(f"`{name}`" for name in touches.columns if name not in ("seq", "_account", "_position"))

@@ -78,7 +78,8 @@ class Queues:
     def last_earlier(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``name``: the last non-null ``value`` among the earlier rows of the same queue."""
         last = partial(F.last, ignorenulls=True)
-        return self._scan(rows, name, last(value), F.max_by(value, F.when(value.isNotNull(), ROW.seq)), last, F.coalesce)
+        latest = F.max_by(value, F.when(value.isNotNull(), ROW.seq))
+        return self._scan(rows, name, last(value), latest, last, F.coalesce)
 
     def _scan(
         self,

@@ -89,8 +89,8 @@ FROM courses GROUP BY ALL
 
 def fractional_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courses that limits and refunds count differently from the grade reports."""
-    courses = open_snapshot(spark, data_dir).courses.select("course_id", "credits", whole(ROW.credits).alias("counted_as"))
-    return courses.where(ROW.credits != ROW.counted_as)
+    courses = open_snapshot(spark, data_dir).courses.withColumn("counted_as", whole(ROW.credits))
+    return courses.where(ROW.credits != ROW.counted_as).select("course_id", "credits", "counted_as")
 
 
 FRACTIONAL_COURSES_SQL = """
@@ -125,7 +125,8 @@ GRADE_SHEET_SQL = "SELECT e.*, course_name, credits FROM student_courses e JOIN
 def course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course with the name of its department, null if it has none."""
     records = open_snapshot(spark, data_dir)
-    return lookup(records.courses, records.department, "dept_id").select("course_id", "course_name", "credits", "dept_name")
+    catalog = lookup(records.courses, records.department, "dept_id")
+    return catalog.select("course_id", "course_name", "credits", "dept_name")
 
 
 COURSE_CATALOG_SQL = """
@@ -178,7 +179,9 @@ def term_head_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.agg(F.count_distinct("student_id").alias("students"))
 
 
-TERM_HEAD_COUNTS_SQL = "SELECT session, semester, count(DISTINCT student_id) AS students FROM student_courses GROUP BY ALL"
+TERM_HEAD_COUNTS_SQL = """
+SELECT session, semester, count(DISTINCT student_id) AS students FROM student_courses GROUP BY ALL
+"""
 
 
 def catalog_credits(spark: SparkSession, data_dir: str) -> DataFrame:

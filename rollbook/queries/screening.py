@@ -86,7 +86,9 @@ def transfer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligibility.candidates(open_snapshot(spark, data_dir))
 
 
-TRANSFER_CANDIDATES_SQL = f"SELECT student_id, dept_id, obstacle IS NULL AS eligible, obstacle AS reason FROM {_STANDING}"
+TRANSFER_CANDIDATES_SQL = f"""
+SELECT student_id, dept_id, obstacle IS NULL AS eligible, obstacle AS reason FROM {_STANDING}
+"""
 
 
 def transfer_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +215,8 @@ def enroll_first_year_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 ENROLL_FIRST_YEAR_RULE_SQL = f"""
 SELECT seq, reason IS NULL AS accepted, reason FROM (
     SELECT seq, {year("student_id")} AS entered, {year("session")} AS taken,
-           CASE WHEN student_id IS NOT NULL AND entered IS NULL OR session IS NOT NULL AND taken IS NULL THEN 'malformed'
+           CASE WHEN student_id IS NOT NULL AND entered IS NULL THEN 'malformed'
+                WHEN session IS NOT NULL AND taken IS NULL THEN 'malformed'
                 WHEN round(credits) = 5 AND entered <> taken THEN 'first_year_only' END AS reason
     FROM {PROPOSED_ENROLLMENTS} LEFT JOIN courses USING (course_id)
 )
@@ -264,7 +267,8 @@ SELECT seq, reason IS NULL AS accepted, reason FROM (
     SELECT seq, CASE WHEN c.course_id IS NULL THEN 'unknown_course'
                      WHEN p.professor_id IS NULL THEN 'unknown_professor' END AS reason
     FROM catalog_requests r
-    LEFT JOIN courses c ON c.course_id = rtrim(r.course_id, ' ') LEFT JOIN professor p ON p.professor_id = r.professor_id
+    LEFT JOIN courses c ON c.course_id = rtrim(r.course_id, ' ')
+    LEFT JOIN professor p ON p.professor_id = r.professor_id
     WHERE op = 'SCHEDULE'
 )
 """
@@ -278,7 +282,8 @@ def offer_teaching_load(spark: SparkSession, data_dir: str) -> DataFrame:
 OFFER_TEACHING_LOAD_SQL = """
 SELECT seq, if(kept >= 4, kept, least(kept + ahead, 4)) AS prior_load, kept + ahead < 4 AS accepted FROM (
     SELECT seq,
-           (SELECT count(*) FROM course_offers o WHERE o.professor_id = r.professor_id AND o.session = r.session) AS kept,
+           (SELECT count(*) FROM course_offers o
+            WHERE o.professor_id = r.professor_id AND o.session = r.session) AS kept,
            (SELECT count(*) FROM catalog_requests e WHERE e.op = 'SCHEDULE' AND e.seq < r.seq
             AND e.professor_id = r.professor_id AND e.session = r.session) AS ahead
     FROM catalog_requests r WHERE op = 'SCHEDULE'

@@ -93,7 +93,11 @@ SELECT *, student_id IN (SELECT student_id FROM student) AS known FROM (
 def credit_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many more credits each student's counter allows, and whether a full term still fits."""
     room = DEFAULT_POLICY.max_total_credits - ROW.tot_credits.cast("bigint")
-    standing = first_match((room < 0, "over_cap"), (room == 0, "at_cap"), (room < DEFAULT_POLICY.max_term_credits, "near_cap"))
+    standing = first_match(
+        (room < 0, "over_cap"),
+        (room == 0, "at_cap"),
+        (room < DEFAULT_POLICY.max_term_credits, "near_cap"),
+    )
     students = open_snapshot(spark, data_dir).student
     return students.select("student_id", room.alias("room"), standing.otherwise("clear").alias("standing"))
 
@@ -122,7 +126,8 @@ FROM (SELECT *, {integer("right(student_id, 3)")} AS serial FROM student) GROUP
 def transferred_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students who have used up their one change of department."""
     records = open_snapshot(spark, data_dir)
-    return records.student.join(logged_ids(records).distinct(), "student_id", "left_semi").select("student_id", "dept_id")
+    students = records.student.select("student_id", "dept_id")
+    return students.join(logged_ids(records).distinct(), "student_id", "left_semi")
 
 
 TRANSFERRED_STUDENTS_SQL = f"SELECT student_id, dept_id FROM student WHERE student_id IN {LOGGED_IDS}"
@@ -193,7 +198,9 @@ def grade_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.agg(F.min("grade").alias("worst_grade"), F.max("grade").alias("best_grade"))
 
 
-GRADE_RANGES_SQL = "SELECT student_id, min(grade) AS worst_grade, max(grade) AS best_grade FROM student_courses GROUP BY ALL"
+GRADE_RANGES_SQL = """
+SELECT student_id, min(grade) AS worst_grade, max(grade) AS best_grade FROM student_courses GROUP BY ALL
+"""
 
 
 def overall_averages(spark: SparkSession, data_dir: str) -> DataFrame:

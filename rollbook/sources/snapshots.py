@@ -43,11 +43,12 @@ class StoredTable:
 class Snapshot(Records):
     """One version: the record tables, and whatever verdicts and reports were stored with them."""
 
-    def __init__(self, spark: SparkSession, version: int, stored: dict[str, StoredTable]):
+    def __init__(self, spark: SparkSession, version: int, stored: dict[str, StoredTable], job: str | None = None):
         super().__init__(self._read)
         self.spark = spark
         self.version = version
         self.stored = stored
+        self.job = job
 
     def __contains__(self, name: str) -> bool:
         return name in self.stored
@@ -88,7 +89,7 @@ class SnapshotStore:
             name: StoredTable([self._absolute(path) for path in table["paths"]], table["ddl"])
             for name, table in manifest["tables"].items()
         }
-        return Snapshot(self.spark, version, stored)
+        return Snapshot(self.spark, version, stored, manifest["job"])
 
     def publish(self, base: Snapshot, change: Change, job: str) -> Snapshot:
         """Write ``change`` as the version after ``base``, noting which ``job`` made it."""

@@ -64,18 +64,22 @@ def _stored_tables(rng):
     # ORP is a course prefix without a department.
     courses = {f"{code}10{n}": Decimal(rng.choice(CREDITS)) for code in [*codes, "ORP"] for n in range(3)}
     cohorts = [(code, year) for code in WITH_STUDENTS for year in (2021, 2022, 2023)]
-    ids = [f"{year}{code}00{serial}" for code, year in cohorts for serial in range(1, 5)] + ["20x2AAA001", "2022AAA0001"]
+    ids = [f"{year}{code}00{serial}" for code, year in cohorts for serial in range(1, 5)]
+    ids += ["20x2AAA001", "2022AAA0001"]
     held = {student_id: rng.sample(sorted(courses), rng.choice([0, 2, 3, 5, 12])) for student_id in ids}
 
     def student(number, student_id):
         total = rng.choice([rounded(sum(map(courses.get, held[student_id])))] * 16 + [0, 7, 58, 58])
-        email = rng.choice([f"{student_id}@{student_id[4:7]}.example.edu"] * 4 + [None, f"2022BBB{number + 5:03}@BBB.example.edu"])
+        own, coveted = f"{student_id}@{student_id[4:7]}.example.edu", f"2022BBB{number + 5:03}@BBB.example.edu"
+        email = rng.choice([own] * 4 + [None, coveted])
         dept_id = student_id[4:7] if rng.random() > 0.08 else None
         return student_id, "Zoë", rng.choice([None, ""]), 'Hall "7"\nRoom 1', f"{number:010}", email, total, dept_id
 
     def offering(course_id, session, semester):
-        teacher = course_id[:3] if course_id[:3] in codes and rng.random() > 0.15 else rng.choice(codes + WITH_STUDENTS * 4)
-        return course_id, session, semester, f"P{teacher}", rng.choice([None, 0, 2, 3, 4, 50]), rng.choice([None, 0, 0, 1, 3])
+        in_house = course_id[:3] in codes and rng.random() > 0.15
+        teacher = course_id[:3] if in_house else rng.choice(codes + WITH_STUDENTS * 4)
+        capacity, taken = rng.choice([None, 0, 2, 3, 4, 50]), rng.choice([None, 0, 0, 1, 3])
+        return course_id, session, semester, f"P{teacher}", capacity, taken
 
     terms = [(session, semester) for session in sorted(set(SESSIONS)) for semester in (1, 2)]
     rows = {
@@ -94,7 +98,9 @@ def _stored_tables(rng):
             for student_id in ids
             for course_id in held[student_id]
         ],
-        "professor": [(f"P{code}", "Pat", "Doe", None, "0000000000", 2001, rng.choice([2023, 2030, 2030]), code) for code in codes],
+        "professor": [
+            (f"P{code}", "Pat", "Doe", None, "0000000000", 2001, rng.choice([2023, 2030, 2030]), code) for code in codes
+        ],
         "course_offers": [offering(course_id, *term) for course_id in courses for term in terms if rng.random() < 0.35],
         "valid_entry": [(*cohort, rng.choice([5, 5, 5, 4, 7])) for cohort in [*cohorts[1:], ("DDD", 2022)]],
         "student_dept_change": [
@@ -126,7 +132,8 @@ class _RequestWriter:
         name = self._pick(name for name in fields if fields[name] is not None)
         value = fields[name]
         if isinstance(value, str):
-            return fields | {name: self.rng.choice([None, "", value + " ", value.swapcase(), value * 21, "x" + value[1:]])}
+            odd = [None, "", value + " ", value.swapcase(), value * 21, "x" + value[1:]]
+            return fields | {name: self.rng.choice(odd)}
         return fields | {name: self.rng.choice([None, Decimal("10.5") if name == "grade" else -3])}
 
     def _new_row(self):
@@ -139,7 +146,9 @@ class _RequestWriter:
         return dict(self.rng.choice(self._state().enrollments()))
 
     def _change(self, old_row=None, new_row=None):
-        old_row, new_row = (self._corrupt(row) if row and self.rng.random() > 0.02 else None for row in (old_row, new_row))
+        old_row, new_row = (
+            self._corrupt(row) if row and self.rng.random() > 0.02 else None for row in (old_row, new_row)
+        )
         return "enrollment_requests", change(None, None, old_row, new_row)
 
     def insert(self):
@@ -161,11 +170,12 @@ class _RequestWriter:
         code, year = self._pick(state.cohorts)
         serial = state.cohorts[code, year]["seq_number"] + rng.choice([0, 0, 0, 0, 1, -1])
         student_id = f"{year}{rng.choice([code] * 15 + ['BBB'])}{serial:03}"
+        email = f"{student_id}@{code}.example.edu"
         return self._student_request(
             student_id=student_id,
             first_name=rng.choice(["Sam"] * 12 + [None]),
             contact_number=f"{rng.randrange(34, 70):010}",
-            email_id=rng.choice([f"{student_id}@{code}.example.edu"] * 6 + [None, f"{student_id}x@{code}.example.edu", "nobody"]),
+            email_id=rng.choice([email] * 6 + [None, email.replace("@", "x@"), "nobody"]),
             tot_credits=rng.choice([0, 0, 0, 4, 59, -1]),
             dept_id=code,
         )
@@ -173,7 +183,8 @@ class _RequestWriter:
     def transfer(self):
         state, rng = self._state(), self.rng
         old_id = self._pick(state.students)
-        dept_id = rng.choice([state.students[old_id]["dept_id"], self._pick(sorted(state.departments)[:3]), "BBB", "nil"])
+        nearby = self._pick(sorted(state.departments)[:3])
+        dept_id = rng.choice([state.students[old_id]["dept_id"], nearby, "BBB", "nil"])
         fresh = f"2022BBB{rng.randrange(5, 25):03}"
         new_id = rng.choice([fresh, fresh, fresh, old_id, self._pick(self.stored.students)])
         return self._student_request(old_student_id=old_id, new_student_id=new_id, new_dept_id=dept_id)
@@ -186,7 +197,8 @@ class _RequestWriter:
         state, rng = self._state(), self.rng
         fresh = (self._pick(state.courses), rng.choice([*SESSIONS, "2024-2025"]), rng.choice([1, 2]))
         course_id, session, semester = rng.choice([fresh, fresh, self._pick(self.stored.offerings)])
-        teacher = rng.choice([f"P{course_id[:3]}", f"P{rng.choice(WITH_STUDENTS)}"] * 8 + [self._pick(state.professors)])
+        likely = [f"P{course_id[:3]}", f"P{rng.choice(WITH_STUDENTS)}"]
+        teacher = rng.choice(likely * 8 + [self._pick(state.professors)])
         return self._catalog_request(
             course_id=course_id, session=session, semester=semester, professor_id=teacher, capacity=2, enrollments=0
         )
@@ -214,7 +226,14 @@ def _extract(rng, tables):
                 place = rng.randrange(len(cells))
                 odd = rng.choice([rng.choice(ODD_CELLS)] * 3 + [f"{cells[place]}{' ' * rng.choice([1, 120])}"])
                 lines.append((name, [*cells[:place], odd, *cells[place + 1 :]]))
-    lines += [(None, ["AAA", "x"]), ("Department", ["AAA", "x"]), ("department", None), ("department", []), ("student", ["x"])]
-    lines += [("professor", [None, "Pat", "Doe", None, "1", " 2020", "+2019", "AAA"]), ("courses", ["BBB109", "y", "", "0", "AAA"])]
+    lines += [
+        (None, ["AAA", "x"]),
+        ("Department", ["AAA", "x"]),
+        ("department", None),
+        ("department", []),
+        ("student", ["x"]),
+        ("professor", [None, "Pat", "Doe", None, "1", " 2020", "+2019", "AAA"]),
+        ("courses", ["BBB109", "y", "", "0", "AAA"]),
+    ]
     rng.shuffle(lines)
     return [(3 * number, name, cells) for number, (name, cells) in enumerate(lines)]

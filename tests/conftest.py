@@ -9,6 +9,15 @@ from tests.campus import random_campus
 from tests.support import Dataset
 
 
+def pytest_addoption(parser):
+    parser.addoption("--slow", action="store_true", help="also run the tests that take minutes")
+
+
+def pytest_runtest_setup(item):
+    if item.get_closest_marker("slow") and not item.config.getoption("slow"):
+        pytest.skip("needs --slow")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -60,6 +69,6 @@ def campus(tmp_path_factory):
     return Dataset.write(tmp_path_factory.mktemp("campus"), random_campus(seed=68))
 
 
-@pytest.fixture(params=["campus", "sample"])
+@pytest.fixture(params=["campus", pytest.param("sample", marks=pytest.mark.slow)])
 def data(request):
     return request.getfixturevalue(request.param)

@@ -251,7 +251,8 @@ class Registrar:
 
         self.emails[student["email_id"]] -= 1
         self.emails[email] += 1
-        self.students[new_id] = self.students.pop(old_id) | {"student_id": new_id, "dept_id": new_dept, "email_id": email}
+        self.students[new_id] = self.students.pop(old_id)
+        student.update(student_id=new_id, dept_id=new_dept, email_id=email)
         self.stored_ids[new_id] = self.stored_ids.pop(old_id)
         self.held[new_id] = {course: row | {"student_id": new_id} for course, row in self.held.pop(old_id, {}).items()}
         if old_dept != new_dept:
@@ -268,7 +269,8 @@ class Registrar:
         reject_if(too_wide, "malformed")
         reject_if(request["course_id"] not in self.courses, "unknown_course")
         reject_if(not professor, "unknown_professor")
-        load = sum(o["professor_id"] == request["professor_id"] and o["session"] == session for o in self.offerings.values())
+        taught = [o for o in self.offerings.values() if o["professor_id"] == request["professor_id"]]
+        load = sum(o["session"] == session for o in taught)
         reject_if(load >= self.policy.max_session_offerings, "teaching_load")
         reject_if(bad_year(session), "malformed")
         reject_if(session is not None and year(session) >= professor["resign_year"], "resigned")
@@ -298,7 +300,7 @@ class Registrar:
         tables = self.tables()
         for name, rows in tables.items():
             for row in rows:
-                updates = {column: new for column in ("dept_id", "old_dept_id", "new_dept_id") if row.get(column) == old}
+                updates = {column: new for column in row if column.endswith("dept_id") and row[column] == old}
                 if row.get("course_id", "")[:3] == old:
                     updates["course_id"] = new + row["course_id"][3:]
                 row.update(updates)

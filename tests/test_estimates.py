@@ -34,7 +34,8 @@ def test_student_estimates_are_within_five_percent(spark, data):
 
 
 def test_student_estimates_hold_for_a_very_large_department(spark):
-    enrollments = spark.range(900_000).selectExpr("string(id % 400000) AS student_id", "'AAA101' AS course_id", "'s' AS session")
+    columns = "string(id % 400000) AS student_id", "'AAA101' AS course_id", "'2022-2023' AS session"
+    enrollments = spark.range(900_000).selectExpr(*columns)
 
     for row in rows_of(students_taught(enrollments)):
         assert row["approx_students"] == pytest.approx(400_000, rel=0.05)

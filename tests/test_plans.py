@@ -117,7 +117,9 @@ def test_iteration_keeps_one_pass_and_a_scope_removes_only_its_own_tables(spark)
     before = set(os.listdir(root))
 
     with scratch_scope(spark):
-        result = iterate(outside, lambda rows: rows.selectExpr("id + 1 AS id"), lambda rows: rows.where("id < 4").isEmpty())
+        result = iterate(
+            outside, lambda rows: rows.selectExpr("id + 1 AS id"), lambda rows: rows.where("id < 4").isEmpty()
+        )
         assert_same_rows(result, [{"id": 4}, {"id": 5}, {"id": 6}])
         assert len(set(os.listdir(root)) - before) == 1
 

@@ -1,11 +1,12 @@
 """Every ready-made query that has a SQL definition, against that definition in DuckDB."""
 
 import inspect
+import re
 
 import pytest
 
 from rollbook.queries import all_queries
-from tests.support import assert_same_rows
+from tests.support import Dataset, assert_same_rows
 
 
 def queries_with_sql():
@@ -23,3 +24,11 @@ def test_query_equals_its_sql(spark, data, query, sql):
 
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", all_queries())
+def test_empty_tables_give_an_empty_result(spark, name, tmp_path):
+    assert all_queries()[name](spark, Dataset.write(tmp_path, {}).folder).collect() == []

@@ -59,7 +59,9 @@ def test_job_follows_its_policy(spark, campus, job, tmp_path):
     check_against_registrar(spark, job, campus, tmp_path, STRICT)
 
 
-@pytest.mark.parametrize(("name", "limit"), [("add-and-drop", 8), ("register", 2), ("revise-timetable", 3), ("transfer", 2)])
+@pytest.mark.parametrize(
+    ("name", "limit"), [("add-and-drop", 8), ("register", 2), ("revise-timetable", 3), ("transfer", 2), ("rename", 1)]
+)
 def test_job_is_exact_when_crowded_keys_are_split(spark, group_limit, name, limit, tmp_path):
     data = Dataset.write(tmp_path / "in", random_campus(seed=2, requests=240))
     group_limit(limit)

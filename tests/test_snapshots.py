@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.jobs import imports, maintenance
 from rollbook.jobs.requests import DROP
 from rollbook.jobs.views import run_sql
-from rollbook.operators.integrity import IntegrityError, require_valid, violations
+from rollbook.operators.integrity import violations
 from rollbook.operators.loading import as_lines
 from rollbook.records import Change
 from rollbook.schema import ENROLLMENT_REQUESTS, TABLES
@@ -111,7 +111,7 @@ def test_a_loaded_extract_is_valid_complete_and_not_doubled_by_a_rerun(spark, ca
     imports.load_extract(spark, extract, tmp_path)
     loaded = imports.load_extract(spark, extract, tmp_path)
 
-    require_valid(loaded)
+    assert violations(loaded).isEmpty()
     lines = {line["line_id"]: line for line in campus.rows["import_rows"]}
     quarantined = rows_of(loaded.quarantine)
     assert all(row["cells"] == lines[row["line_id"]]["cells"] and row["reason"] for row in quarantined)
@@ -119,6 +119,14 @@ def test_a_loaded_extract_is_valid_complete_and_not_doubled_by_a_rerun(spark, ca
     assert all(dict(loaded[name].dtypes) == table.types for name, table in TABLES.items())
 
 
+def test_an_appended_extract_keeps_the_stored_rows_and_every_rule(spark, campus, tmp_path):
+    after = imports.append_extract(spark, campus.folder, f"{campus.folder}/import_rows.parquet", tmp_path)
+
+    added = as_lines(after).count() - sum(len(campus.rows[name]) for name in TABLES)
+    assert added == after.line_verdicts.where("loaded").count() > 0
+    assert violations(after).isEmpty()
+
+
 @pytest.mark.parametrize("job", [imports.load_extract, imports.screen_extract])
 def test_tables_survive_being_exported_as_text_and_taken_in_again(spark, campus, job, tmp_path):
     lines = as_lines(open_snapshot(spark, campus.folder)).withColumn("line_id", F.monotonically_increasing_id())
@@ -155,5 +163,3 @@ def test_every_kind_of_broken_rule_is_found_in_stored_tables(spark, tmp_path):
         ("student_courses", "foreign_key", "2022AAA001", 2),
         ("student_courses", "primary_key", "2022AAA001|AAA101", 2),
     ]
-    with pytest.raises(IntegrityError, match="department breaks unique in 2 rows"):
-        require_valid(records)

@@ -79,7 +79,8 @@ def test_reports_retract_extremes_drop_empty_groups_and_ignore_outdated_changes(
 
     inbox.deliver([change(10, "UPDATE", other, other | {"grade": 6})])
     crash_after_publishing(monkeypatch, lambda: follow_reports(spark, **inbox.options))
-    inbox.deliver([change(5, "UPDATE", other, other | {"grade": 9}), change(11, "DELETE", best), change(12, "DELETE", alone)])
+    outdated = change(5, "UPDATE", other, other | {"grade": 9})
+    inbox.deliver([outdated, change(11, "DELETE", best), change(12, "DELETE", alone)])
     follow_reports(spark, **inbox.options).awaitTermination()
 
     first, last = (open_snapshot(spark, inbox.output, version) for version in (1, None))
@@ -90,7 +91,10 @@ def test_reports_retract_extremes_drop_empty_groups_and_ignore_outdated_changes(
 
 @pytest.mark.parametrize(
     ("query", "feed", "op"),
-    [(streams.stream_enrollment, "enrollment_requests", "INSERT"), (streams.stream_registration, "student_requests", "REGISTER")],
+    [
+        (streams.stream_enrollment, "enrollment_requests", "INSERT"),
+        (streams.stream_registration, "student_requests", "REGISTER"),
+    ],
 )
 def test_streamed_verdicts_equal_one_request_at_a_time(spark, campus, query, feed, op):
     assert_same_rows(query(spark, campus.folder), Registrar(campus.rows).run(campus.rows[feed], op))
