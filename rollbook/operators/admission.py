@@ -23,6 +23,8 @@ from rollbook.policy import Policy
 from rollbook.schema import DELETE, INSERT, UPDATE
 
 ALL_KINDS = (INSERT, UPDATE, DELETE)
+# The drops that one cancellation or closure implies all have its ``seq``.
+_IDENTITY = ["seq", "student_id", "old_course_id"]
 
 
 def first_year_rule(case: RowLike, policy: Policy) -> list[tuple[Column, str]]:
@@ -99,7 +101,7 @@ class Admission:
         """A step that marks as ``full`` the inserts that come after an offering's last seat went."""
         inserting = ROW.op == INSERT
         offering = F.struct("course_id", "term", "seats_since")
-        queues = Queues.measure(cases, F.when(inserting & (ROW.free_seats > 0), offering))
+        queues = Queues.measure(cases, F.when(inserting & (ROW.free_seats > 0), offering), *_IDENTITY)
         full = is_true(inserting & (ROW.seated >= ROW.free_seats))
 
         def step(rows: DataFrame) -> DataFrame:
@@ -148,5 +150,5 @@ def _student_ledger(admission: Admission) -> Ledger:
         holdings.opening(),
         lambda case: admission.reason(case, case.full).isNull(),
         *postings,
-        identity=["seq", "student_id", "old_course_id"],
+        identity=_IDENTITY,
     )

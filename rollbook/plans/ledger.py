@@ -88,7 +88,7 @@ class Ledger:
             if queues.crowded:
                 pages = self._split_pages(touches, queues)
             else:
-                pages = _pages(touches, F.lit(0)).withColumn("balance", self._opening)
+                pages = self._pages(touches, F.lit(0)).withColumn("balance", self._opening)
             pairs = pages.select(F.inline(F.arrays_zip("entries", self._folded.readings.alias("readings"))))
             sides = {name: "readings" if name in self._first_readings else "entries" for name in touches.columns}
             return pairs.selectExpr(*(f"{side}.`{name}`" for name, side in sides.items() if name != "_account"))
@@ -159,10 +159,17 @@ class Ledger:
         posts = ((request["_role"] == role, p.post(balance, request)) for role, p in enumerate(self._postings))
         return F.when(self._accepts(request), first_match(*posts)).otherwise(balance)
 
+    def _pages(self, touches: DataFrame, page: Column) -> DataFrame:
+        """The sorted ``entries`` of each account and page. A request without an account is a page."""
+        others = ", ".join(f"`{name}`" for name in touches.columns if name not in ("seq", "_account", "_position"))
+        entries = F.expr(f"sort_array(collect_list(struct(seq, {others}))) AS entries")
+        alone = F.when(ROW["_account"].isNull(), F.struct(*self._identity)).alias("alone")
+        return touches.groupBy(ROW["_account"].alias("account"), page.alias("page"), alone).agg(entries).drop("alone")
+
     def _split_pages(self, touches: DataFrame, queues: Queues) -> DataFrame:
         """Pages of bounded size, each with the balance that its account has on reaching it."""
         numbered = queues.count_earlier(touches, "_position")
-        pages = materialize(_pages(numbered, F.expr(f"_position div {group_limit(touches.sparkSession)}")))
+        pages = materialize(self._pages(numbered, F.expr(f"_position div {group_limit(touches.sparkSession)}")))
         crowded = pages.where(ROW.page == 1).select("account")
         heads = pages.join(crowded, "account", "left_semi").select(
             "account", "page", self._opening.alias("balance"), F.lit(False).alias("settled")
@@ -215,15 +222,6 @@ class _Request:
     __getattr__ = __getitem__
 
 
-def _pages(touches: DataFrame, page: Column) -> DataFrame:
-    """The sorted ``entries`` of each account and page. A request without an account is a page."""
-    others = ", ".join(f"`{name}`" for name in touches.columns if name not in ("seq", "_account", "_position"))
-    page = F.when(ROW["_account"].isNull(), ROW.seq).otherwise(page)
-    return touches.groupBy(ROW["_account"].alias("account"), page.alias("page")).agg(
-        F.expr(f"sort_array(collect_list(struct(seq, {others}))) AS entries")
-    )
-
-
 def _spread(pages: DataFrame) -> DataFrame:
     """Deal pages out evenly; they compress so well that one input split can hold very many."""
     return pages.repartition("account", "page")

@@ -55,7 +55,7 @@ class Queues:
     @staticmethod
     def measure(rows: DataFrame, key: Column, *tie_breakers: str) -> "Queues":
         """Look for queues over the limit in ``rows``, and choose slices if there are any."""
-        order = ("seq", *tie_breakers)
+        order = tuple(dict.fromkeys(["seq", *tie_breakers]))
         queued = rows.select("seq", key.alias("key")).dropna(subset="key")
         limit = group_limit(rows.sparkSession)
         if fits_one_task(rows) or queued.groupBy("key").count().where(ROW["count"] > limit).isEmpty():
@@ -92,7 +92,7 @@ class Queues:
     ) -> DataFrame:
         """Aggregate over earlier rows of the slice and over earlier slices, and combine the two."""
         keyed = rows.withColumn("_queue", self.key)
-        alone = F.when(ROW["_queue"].isNull(), ROW.seq)
+        alone = F.when(ROW["_queue"].isNull(), F.struct(*self.order))
         if not self.crowded:
             near = over_rows.over(_earlier(self.order, "_queue", alone))
             return keyed.withColumn(name, combine(near, F.lit(None))).drop("_queue")
