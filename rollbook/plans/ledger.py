@@ -6,6 +6,15 @@ folds each group in ``seq`` order with Spark's ``aggregate`` function, inside th
 
 An account with more requests than ``spark.rollbook.maxGroupRows`` is cut into pages of that
 size. The pages are folded in parallel, so no group or task ever holds a whole crowded account.
+
+Payments against a budget of 100 per customer, for example::
+
+    ledger = Ledger(
+        F.lit(0),
+        lambda payment: payment.spent + payment.amount <= 100,
+        Posting("spent", ROW.customer, lambda spent, _: spent, lambda spent, payment: spent + payment.amount),
+    )
+    ledger.replay(payments)  # adds ``spent``, as it stood just before each payment
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import ROW, RowLike, first_match
-from rollbook.plans.iteration import Step, iterate
+from rollbook.plans.iteration import Step
 from rollbook.plans.joins import lookup
-from rollbook.plans.ordering import Queues, fits_one_task, group_limit
+from rollbook.plans.ordering import Queues, crowded_keys, fits_one_task, group_limit
+from rollbook.plans.paging import with_opening_balances
 from rollbook.plans.scratch import materialize
 
 # ``aggregate`` copies its accumulator at every step, so a page is folded in blocks to keep it short.
@@ -33,7 +43,8 @@ class Posting:
 
     ``account`` picks the account; a request with a null one meets the opening balance.
     ``read`` says what the request learns from the balance just before it, which becomes its
-    column ``name``. ``post`` gives the balance after the request, if it is accepted.
+    column ``name``; None if it learns nothing. ``post`` gives the balance after the request, if it is
+    accepted.
     """
 
     name: str
@@ -81,25 +92,23 @@ class Ledger:
 
         With ``only``, accounts in which no request meets it are passed through unshuffled.
         """
-        queues = Queues.measure(self._touches(opened), ROW["_account"], *self._identity, "_role")
-        fold_all = only is None or fits_one_task(opened)
+        touches = self._touches(opened)
+        queues = Queues.measure(touches, ROW["_account"], *self._identity, "_role")
+        crowded = materialize(crowded_keys(touches, ROW["_account"]).toDF("_account")) if queues.crowded else None
+        refresh_all = only is None or fits_one_task(opened)
 
         def fold(touches: DataFrame) -> DataFrame:
-            if queues.crowded:
-                pages = self._split_pages(touches, queues)
-            else:
-                pages = self._pages(touches, F.lit(0)).withColumn("balance", self._opening)
-            pairs = pages.select(F.inline(F.arrays_zip("entries", self._folded.readings.alias("readings"))))
-            sides = {name: "readings" if name in self._first_readings else "entries" for name in touches.columns}
-            return pairs.selectExpr(*(f"{side}.`{name}`" for name, side in sides.items() if name != "_account"))
+            if crowded is None:
+                return self._fresh(self._whole_pages(touches), touches.columns)
+            long, short = _split(touches, crowded)
+            return self._fresh(self._whole_pages(short).unionByName(self._cut_pages(long, queues)), touches.columns)
 
         def refresh(requests: DataFrame) -> DataFrame:
             touches = self._touches(requests)
-            if fold_all:
+            if refresh_all:
                 return self._reunite(fold(touches))
-            stale = touches.where(only).select("_account").distinct()
-            folded = fold(lookup(touches, stale, "_account", "left_semi"))
-            return self._reunite(folded.unionByName(lookup(touches, stale, "_account", "left_anti").drop("_account")))
+            stale, current = _split(touches, touches.where(only).select("_account").distinct())
+            return self._reunite(fold(stale).unionByName(current.drop("_account")))
 
         return refresh
 
@@ -166,47 +175,21 @@ class Ledger:
         alone = F.when(ROW["_account"].isNull(), F.struct(*self._identity)).alias("alone")
         return touches.groupBy(ROW["_account"].alias("account"), page.alias("page"), alone).agg(entries).drop("alone")
 
-    def _split_pages(self, touches: DataFrame, queues: Queues) -> DataFrame:
-        """Pages of bounded size, each with the balance that its account has on reaching it."""
+    def _whole_pages(self, touches: DataFrame) -> DataFrame:
+        """One page per account, with the opening ``balance``."""
+        return self._pages(touches, F.lit(0)).withColumn("balance", self._opening)
+
+    def _cut_pages(self, touches: DataFrame, queues: Queues) -> DataFrame:
+        """Pages of bounded size, each with the ``balance`` that its account has on reaching it."""
         numbered = queues.count_earlier(touches, "_position")
         pages = materialize(self._pages(numbered, F.expr(f"_position div {group_limit(touches.sparkSession)}")))
-        crowded = pages.where(ROW.page == 1).select("account")
-        heads = pages.join(crowded, "account", "left_semi").select(
-            "account", "page", self._opening.alias("balance"), F.lit(False).alias("settled")
-        )
-        heads = iterate(
-            heads,
-            lambda heads: self._carry_forward(pages, heads),
-            lambda heads: heads.where(~ROW.settled).isEmpty(),
-        )
-        balance = F.when(ROW.settled, ROW.balance).otherwise(self._opening)
-        return _spread(pages.join(heads, ["account", "page"], "left")).withColumn("balance", balance)
+        return with_opening_balances(pages, self._opening, self._folded.balance)
 
-    def _carry_forward(self, pages: DataFrame, heads: DataFrame) -> DataFrame:
-        """Settle each account's pages up to the first one that moves its balance.
-
-        All open pages are tried at once from the balance reached so far. That balance is right
-        for every page up to the first that changes it; the later ones are tried again from
-        there. The limits let an account accept few requests, so few pages ever change it.
-        """
-        trials = _spread(pages.join(heads.where(~ROW.settled), ["account", "page"]))
-        closings = materialize(
-            trials.select("account", "page", "balance", self._folded.balance.alias("closing"))
-        )
-        # Compared as text, because a balance may hold maps.
-        moved = F.to_json(F.array("closing")) != F.to_json(F.array("balance"))
-        turns = (
-            closings.where(moved)
-            .groupBy("account")
-            .agg(F.min("page").alias("turn"), F.min_by("closing", "page").alias("closing"))
-        )
-        later = ROW.turn.isNotNull() & (ROW.page > ROW.turn)
-        return lookup(heads, turns, "account").select(
-            "account",
-            "page",
-            F.when(later, ROW.closing).otherwise(ROW.balance).alias("balance"),
-            (~later).alias("settled"),
-        )
+    def _fresh(self, pages: DataFrame, columns: list[str]) -> DataFrame:
+        """The pages' entries as rows again, with the readings that folding gives."""
+        pairs = pages.select(F.inline(F.arrays_zip("entries", self._folded.readings.alias("readings"))))
+        sides = {name: "readings" if name in self._first_readings else "entries" for name in columns}
+        return pairs.selectExpr(*(f"{side}.`{name}`" for name, side in sides.items() if name != "_account"))
 
 
 class _Request:
@@ -222,9 +205,9 @@ class _Request:
     __getattr__ = __getitem__
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Deal pages out evenly; they compress so well that one input split can hold very many."""
-    return pages.repartition("account", "page")
+def _split(touches: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The touches of these accounts, and all others."""
+    return lookup(touches, accounts, "_account", "left_semi"), lookup(touches, accounts, "_account", "left_anti")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -33,6 +33,12 @@ def fits_one_task(rows: DataFrame) -> bool:
     return int(str(estimate)) <= group_limit(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def crowded_keys(rows: DataFrame, key: Column) -> DataFrame:
+    """The values of ``key`` that have more rows than the limit."""
+    sizes = rows.select(key.alias("key")).dropna().groupBy("key").count()
+    return sizes.where(ROW["count"] > group_limit(rows.sparkSession)).select("key")
+
+
 def cut_points(rows: DataFrame, value: Column, parts: int) -> list[float]:
     """Ascending values that cut ``rows`` into about ``parts`` equally large ranges."""
     shares = [part / parts for part in range(1, parts)]
@@ -56,11 +62,10 @@ class Queues:
     def measure(rows: DataFrame, key: Column, *tie_breakers: str) -> "Queues":
         """Look for queues over the limit in ``rows``, and choose slices if there are any."""
         order = tuple(dict.fromkeys(["seq", *tie_breakers]))
-        queued = rows.select("seq", key.alias("key")).dropna(subset="key")
-        limit = group_limit(rows.sparkSession)
-        if fits_one_task(rows) or queued.groupBy("key").count().where(ROW["count"] > limit).isEmpty():
+        if fits_one_task(rows) or crowded_keys(rows, key).isEmpty():
             return Queues(key, order, [])
-        slices = min(math.ceil(queued.count() / limit), MAX_SLICES)
+        queued = rows.where(key.isNotNull())
+        slices = min(math.ceil(queued.count() / group_limit(rows.sparkSession)), MAX_SLICES)
         return Queues(key, order, cut_points(queued, ROW.seq, slices))
 
     @property

@@ -57,7 +57,7 @@ def test_as_of_finds_the_last_strictly_earlier_event(spark, group_limit, payment
     assert column(found, "found") == expected
 
 
-@LIMITS
+@pytest.mark.parametrize("limit", [DEFAULT_GROUP_LIMIT, 300, 20], ids=["whole", "few pages", "many pages"])
 def test_ledger_lets_a_rejected_request_consume_nothing(spark, group_limit, payments, limit):
     group_limit(limit)
     budget, spent, expected = 3000, Counter(), []
