@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.rules import ROW, with_verdict
 from rollbook.operators.log_replay import obstacles, stages
+from rollbook.operators.log_replay.history import History, Log
 from rollbook.operators.log_replay.outcome import final_tables
 from rollbook.plans.joins import union_all
 from rollbook.policy import DEFAULT_POLICY, Policy
@@ -29,7 +30,7 @@ def replay(
     """
     feeds = [catalog, students, enrollments]
     positions = [ROW.seq * len(feeds) + rank for rank in range(len(feeds))]
-    log = stages.Log(*(rows.withColumn("seq", position) for rows, position in zip(feeds, positions)))
+    log = Log(*(rows.withColumn("seq", position) for rows, position in zip(feeds, positions)))
     history = _true_history(records, log, policy)
 
     def with_verdicts(rank: int, *decided: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def replay(
     return verdicts, final_tables(records, history, policy)
 
 
-def _true_history(records: Records, log: stages.Log, policy: Policy) -> stages.History:
+def _true_history(records: Records, log: Log, policy: Policy) -> History:
     history, answers, overturned = None, obstacles.guess(records, log.catalog, policy), {CLOSE}
     while overturned:
         history = stages.run(records, log, answers, policy, history, overturned)

@@ -18,7 +18,7 @@ GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 65_536
 # Bounds the list of cut points only; with more rows than this many slices hold, slices grow.
 MAX_SLICES = 100_000
-# Less than a request takes in Parquet; with the default limit, one task's worth is a megabyte.
+# Roughly what a request takes in Parquet; with the default limit, one task's worth is a megabyte.
 _BYTES_PER_ROW = 16
 
 

@@ -25,6 +25,9 @@ from rollbook.schema import TABLES
 from rollbook.sources.files import Files
 from rollbook.sources.tables import read_declared, table_path
 
+# How many folders a table may be spread over.
+MAX_FOLDERS = 32
+
 _MANIFEST_NAME = re.compile(r"([0-9]+)\.json")
 
 
@@ -95,12 +98,14 @@ class SnapshotStore:
         """Write ``change`` as the version after ``base``, noting which ``job`` made it."""
         version = base.version + 1
         folder = f"{self.folder}/data/{version:08d}-{uuid4().hex}"
-        frames = {name: _conform(name, rows) for name, rows in (change.replaced | change.appended).items()}
-        stored = dict(base.stored)
-        for name, rows in frames.items():
-            kept = self._checked_paths(base, name) if name in change.appended else []
+        stored, writes = dict(base.stored), []
+        for name, rows in (change.replaced | change.appended).items():
+            kept, rows = [], _conform(name, rows)
+            if name in change.appended and name in base:
+                kept, rows = self._append(base, name, rows)
             stored[name] = StoredTable([*kept, f"{folder}/{name}"], ", ".join(map(" ".join, rows.dtypes)))
-        side_by_side(self.spark, *(partial(rows.write.parquet, f"{folder}/{name}") for name, rows in frames.items()))
+            writes.append(partial(rows.write.parquet, f"{folder}/{name}"))
+        side_by_side(self.spark, *writes)
 
         tables = {
             name: asdict(table) | {"paths": [self._relative(path) for path in table.paths]}
@@ -119,10 +124,12 @@ class SnapshotStore:
             return SnapshotStore(self.spark, self._origin).open().stored
         return {name: StoredTable([table_path(self.folder, name)]) for name in TABLES}
 
-    @staticmethod
-    def _checked_paths(base: Snapshot, name: str) -> list[str]:
-        """The folders that rows are appended to. Opening the table checks its columns."""
-        return base.stored[name].paths if name in base and base[name].columns else []
+    def _append(self, base: Snapshot, name: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """The folders to keep and the rows to write. Earlier appends are merged once they pile up."""
+        paths, schema = base.stored[name].paths, base[name].schema
+        if len(paths) < MAX_FOLDERS:
+            return paths, rows
+        return paths[:1], self.spark.read.schema(schema).parquet(*paths[1:]).unionByName(rows)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version:08d}.json"

@@ -37,6 +37,17 @@ def test_earlier_versions_stay_readable_and_untouched_tables_are_not_copied(stor
     assert third.stored["student"] == first.stored["student"]
 
 
+def test_appends_that_pile_up_are_merged_without_rewriting_the_table(store, campus, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.snapshots.MAX_FOLDERS", 3)
+    first = store.open()
+    for _ in range(4):
+        last = store.publish(store.open(), Change(appended={"department": first.department}), "add")
+
+    assert len(last.stored["department"].paths) <= 3
+    assert last.stored["department"].paths[0] == first.stored["department"].paths[0]
+    assert_same_rows(last.department, campus.rows["department"] * 5)
+
+
 def test_a_write_that_stops_midway_is_invisible_and_a_rerun_completes_it(store, campus):
     base = store.open()
     failing = base.student.withColumn("first_name", F.raise_error("disk full"))
