@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.rules import ROW, RowLike, first_match
 from rollbook.plans.iteration import Step
 from rollbook.plans.joins import lookup
-from rollbook.plans.ordering import Queues, crowded_keys, fits_one_task, group_limit
+from rollbook.plans.ordering import Queues, crowded_keys, group_limit
 from rollbook.plans.paging import with_opening_balances
 from rollbook.plans.scratch import materialize
 
@@ -44,13 +44,14 @@ class Posting:
     ``account`` picks the account; a request with a null one meets the opening balance.
     ``read`` says what the request learns from the balance just before it, which becomes its
     column ``name``; None if it learns nothing. ``post`` gives the balance after the request, if it is
-    accepted.
+    accepted. ``shifts`` says that the account depends on a reading, and so can change from pass to pass.
     """
 
     name: str
     account: Column
     read: BalanceRule | None
     post: BalanceRule
+    shifts: bool = False
 
 
 class Ledger:
@@ -88,30 +89,39 @@ class Ledger:
         return self.replayer(opened)(opened)
 
     def replayer(self, opened: DataFrame, only: Column | None = None) -> Step:
-        """Size the accounts once, and return a step that refreshes the readings.
+        """A step that refreshes the readings. Accounts are sized once, or in every pass if any can shift.
 
         With ``only``, accounts in which no request meets it are passed through unshuffled.
         """
-        touches = self._touches(opened)
-        queues = Queues.measure(touches, ROW["_account"], *self._identity, "_role")
-        crowded = materialize(crowded_keys(touches, ROW["_account"]).toDF("_account")) if queues.crowded else None
-        refresh_all = only is None or fits_one_task(opened)
+        shifting = any(posting.shifts for posting in self._postings)
+        lasting_pager = None if shifting else self._pager(self._touches(opened))
 
         def fold(touches: DataFrame) -> DataFrame:
-            if crowded is None:
-                return self._fresh(self._whole_pages(touches), touches.columns)
-            long, short = _split(touches, crowded)
-            return self._fresh(self._whole_pages(short).unionByName(self._cut_pages(long, queues)), touches.columns)
+            pager = lasting_pager or self._pager(touches)
+            return self._fresh(pager(touches), touches.columns)
 
         def refresh(requests: DataFrame) -> DataFrame:
             touches = self._touches(requests)
-            if refresh_all:
+            if only is None:
                 return self._reunite(fold(touches))
             stale, current = _split(touches, touches.where(only).select("_account").distinct())
             return self._reunite(fold(stale).unionByName(current.drop("_account")))
 
         return refresh
 
+    def _pager(self, measured: DataFrame) -> Step:
+        """Find the crowded accounts, and return the step that gathers touches into pages of bounded size."""
+        queues = Queues.measure(measured, ROW["_account"], *self._identity, "_role")
+        if not queues.crowded:
+            return self._whole_pages
+        crowded = materialize(crowded_keys(measured, ROW["_account"]).toDF("_account"))
+
+        def gather(touches: DataFrame) -> DataFrame:
+            long, short = _split(touches, crowded)
+            return self._whole_pages(short).unionByName(self._cut_pages(long, queues))
+
+        return gather
+
     def _touches(self, requests: DataFrame) -> DataFrame:
         """One row per request and account that it touches, and at least one per request."""
         accounts = F.posexplode(F.array(*(p.account for p in self._postings))).alias("_role", "_account")

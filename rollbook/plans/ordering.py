@@ -18,8 +18,6 @@ GROUP_LIMIT_SETTING = "spark.rollbook.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 65_536
 # Bounds the list of cut points only; with more rows than this many slices hold, slices grow.
 MAX_SLICES = 100_000
-# Roughly what a request takes in Parquet; with the default limit, one task's worth is a megabyte.
-_BYTES_PER_ROW = 16
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -27,12 +25,6 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether the size estimate that Spark chooses broadcasts by is too small for skew to matter."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= group_limit(rows.sparkSession) * _BYTES_PER_ROW
-
-
 def crowded_keys(rows: DataFrame, key: Column) -> DataFrame:
     """The values of ``key`` that have more rows than the limit."""
     sizes = rows.select(key.alias("key")).dropna().groupBy("key").count()
@@ -62,7 +54,7 @@ class Queues:
     def measure(rows: DataFrame, key: Column, *tie_breakers: str) -> "Queues":
         """Look for queues over the limit in ``rows``, and choose slices if there are any."""
         order = tuple(dict.fromkeys(["seq", *tie_breakers]))
-        if fits_one_task(rows) or crowded_keys(rows, key).isEmpty():
+        if crowded_keys(rows, key).isEmpty():
             return Queues(key, order, [])
         queued = rows.where(key.isNotNull())
         slices = min(math.ceil(queued.count() / group_limit(rows.sparkSession)), MAX_SLICES)
