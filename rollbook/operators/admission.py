@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.numbers import or_zero, whole
 from rollbook.functions.rules import ROW, RowLike, first_match, is_true, with_verdict
 from rollbook.operators import holdings
+from rollbook.plans.chains import with_inheritance
 from rollbook.plans.iteration import Step, in_turn, settle
 from rollbook.plans.ledger import Ledger, Posting
 from rollbook.plans.ordering import Queues
@@ -65,7 +66,8 @@ class Admission:
             # Students hear of each other only through seats and through moves between them.
             is_move = ROW.giver_id.isNotNull()
             shared = F.struct("full", F.when(is_move, F.struct("student", "giver")).alias("move"))
-            cases = settle(cases, in_turn(*steps), shared, where=is_move | _deserves_seat(self))
+            leap = self._follow_chains if UPDATE in self.kinds else None
+            cases = settle(cases, in_turn(*steps), shared, where=is_move | _deserves_seat(self), leap=leap)
         verdicts = with_verdict(cases, self.reason(ROW, ROW.full), self.policy)
         return verdicts.withColumn("tot_credits", F.when(ROW.accepted, _total_after(ROW)).cast("int"))
 
@@ -97,6 +99,23 @@ class Admission:
         by_kind = ((case.op == kind, first_match(*rules[kind])) for kind in self.kinds)
         return first_match(*by_kind).otherwise("unknown_op")
 
+    def _follow_chains(self, cases: DataFrame) -> DataFrame:
+        """Guess that a move between students finds the enrollment which the last request for it has stored."""
+        reason = self.reason(ROW, ROW.full)
+        source = F.when(ROW.op == UPDATE, F.array(F.coalesce("giver_id", "student_id"), "old_course_id"))
+        storable = ROW.fault.isNull() & ROW.stored_total.isNotNull() & ROW.credits.isNotNull()
+        target = F.when(storable, F.array("student_id", "course_id"))
+        legacy = F.struct("term", F.when(ROW.previous.isNull(), reason.isNull()).alias("stored"))
+        giver = F.when(ROW.inherited.stored, ROW.inherited.term)
+        chained = ROW.giver_id.isNotNull() & ROW.previous.isNotNull()
+        revised = chained & (ROW.unsettled | ~giver.eqNullSafe(ROW.giver))
+        guesses = {
+            "giver": F.when(revised, giver).otherwise(ROW.giver),
+            "student": ROW.student.withField("holds_new", ROW.student.holds_new & ~revised),
+            "unsettled": ROW.unsettled | revised,
+        }
+        return with_inheritance(cases, source, target, reason, legacy).withColumns(guesses).select(cases.columns)
+
     def _seater(self, cases: DataFrame) -> Step:
         """A step that marks as ``full`` the inserts that come after an offering's last seat went."""
         inserting = ROW.op == INSERT

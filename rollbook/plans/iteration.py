@@ -15,6 +15,9 @@ logger = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Ordinary batches settle within this many passes, and never pay for a leap.
+_PASSES_BEFORE_LEAP = 6
+
 
 def iterate(state: DataFrame, step: Step, finished: Callable[[DataFrame], bool]) -> DataFrame:
     """Apply ``step`` at least once, until ``finished`` holds for its result.
@@ -34,7 +37,9 @@ def iterate(state: DataFrame, step: Step, finished: Callable[[DataFrame], bool])
             return state
 
 
-def settle(guess: DataFrame, step: Step, watch: Column, where: Column | None = None) -> DataFrame:
+def settle(
+    guess: DataFrame, step: Step, watch: Column, where: Column | None = None, leap: Step | None = None
+) -> DataFrame:
     """Refine ``guess`` by ``step`` until ``watch`` changes in no row that meets ``where``.
 
     This is how requests that compete for several things at once are decided in parallel. A
@@ -43,12 +48,21 @@ def settle(guess: DataFrame, step: Step, watch: Column, where: Column | None = N
     the verdicts of deciding one request at a time. It takes as many passes as the longest chain
     of verdicts that overturn one another, however many requests there are.
 
+    ``leap`` shortens long chains by guessing far ahead. It is tried after 6, 12, 24, ... passes,
+    so however wrong it is, the passes between two leaps are at last enough. Every second leap is
+    told that all rows are unsettled, in case a verdict that only seemed stable misled the one before.
+
     ``step`` sees which rows the pass before left ``unsettled``, and must keep columns it does not know.
     """
     changed = ~watch.eqNullSafe(ROW["_watched"])
     unsettled = changed if where is None else changed & where
+    passes_done = count()
 
     def refine(rows: DataFrame) -> DataFrame:
+        multiple, rest = divmod(next(passes_done), _PASSES_BEFORE_LEAP)
+        if leap and not rest and multiple.bit_count() == 1:
+            doubt_all = multiple.bit_length() % 2 == 0
+            rows = materialize(leap(rows.withColumn("unsettled", ROW.unsettled | doubt_all)))
         return step(rows.withColumn("_watched", watch)).withColumn("unsettled", unsettled).drop("_watched")
 
     start = guess.withColumn("unsettled", F.lit(True))
