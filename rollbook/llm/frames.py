@@ -1,6 +1,7 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,18 @@ def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
         steps.discard()
 
 
+@contextmanager
+def stored_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows`` until the block is left."""
+    table = ScratchTables(rows.sparkSession)
+    try:
+        with table.tracking():
+            stored = store(rows)
+        yield stored
+    finally:
+        table.discard()
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as keep it apart from the columns of ``rows``."""
     taken = {column.lower() for column in rows.columns}

@@ -2,6 +2,7 @@
 
 1. The texts are packed into shards of bounded size (see ``text_shards`` for windows and anchors).
 2. Shards exchange their anchors, a few bytes for every dozen windows, and learn which ones they share.
+   Anchors are compared in *buckets*, and answered to the *team* of shards that one task searches.
 3. Each shard builds its suffix array and common prefixes. They settle the repeats inside it, and
    leave the first owner of each window. Where such windows have a shared anchor, they are sent off as
    runs in suffix-array order.
@@ -13,27 +14,28 @@ task are spread by their own bytes, and Spark's partial aggregation finds their
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import binary_array, byte_view, cut_up, ranges, runs, scramble, whole_groups
-from rollbook.llm.frames import identity, spare_name, store, store_result, utf8
+from rollbook.llm.frames import identity, spare_name, store, store_result, stored_for_now, utf8
+from rollbook.llm.packets import PACKET_DDL, Courier, unpack
 from rollbook.llm.suffix_array import MAX_TEXT_BYTES, merge_sorted_runs, suffix_ranks
 from rollbook.llm.text_shards import SHARD_DDL, Shard, pack_shards
 from rollbook.plans.joins import lookup
 
 _SPANS_DDL = "array<struct<start: long, end: long>>"
 _REPEAT_DDL = "doc_id long, content long, start long, windows long"
-_RUN_DDL = f"{_REPEAT_DDL}, anchor long, crowded boolean, text binary, sorted binary"
-# The most windows in one run, which bounds the windows in a batch of runs.
-_RUN_WINDOWS = 32
-# How many shards' worth of anchors one task compares.
-_SHARDS_PER_BUCKET = 32
+# The most windows in one run, and about how many runs are merged at once.
+_RUN_WINDOWS, _MERGE_RUNS = 32, 1024
+# How many shards a task searches together, and how many shards' worth of anchors or runs it compares.
+_SHARDS_PER_TEAM, _SHARDS_PER_BUCKET = 8, 16
 
 
 @dataclass(frozen=True)
@@ -91,50 +93,59 @@ def _with_spans(docs: DataFrame, name: str, search: RepeatSearch) -> DataFrame:
 def _removed_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     length = search.min_bytes
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_merge_runs(batch, length) for batch in whole_groups(batches, "anchor"))
-
-    found = store_result(docs.sparkSession, lambda: _search_shards(docs, search))
-    within = found.where(F.isnull("anchor")).select("doc_id", "content", "start", "windows")
-    by_anchor = found.where(~F.col("crowded")).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    across = by_anchor.drop("crowded").mapInArrow(merge, _REPEAT_DDL)
-    repeats = within.union(across).union(_crowded_repeats(found.where("crowded"), length))
-    span = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    listed = repeats.repartition("doc_id", "content").groupBy("doc_id", "content").agg(F.collect_list(span).alias("all"))
-    return listed.select(F.struct("doc_id", "content").alias("key"), F.arrow_udf(_unite, _SPANS_DDL)("all").alias("spans"))
-
-
-def _search_shards(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Stretches of windows: repeats within a shard, which have no ``anchor``, and runs to be merged."""
-    length = search.min_bytes
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pack_shards(batch, length, search.shard_bytes)
 
+    def merge(packets: pa.Table) -> pa.Table:
+        return _merge_bucket(pa.concat_tables(unpack(packets)), length)
+
     texts = docs.where(F.isnotnull("doc_id")).select(identity("text").alias("key"), utf8("text").alias("text"))
     packed = texts.select("key.*", "text").mapInArrow(pack, SHARD_DDL)
-    shards = store(packed.withColumn("shard", F.monotonically_increasing_id()))
-    buckets = max(1, math.ceil(shards.count() / _SHARDS_PER_BUCKET))
+    with stored_for_now(packed.withColumn("draw", F.rand(seed=0))) as shards:
+        count = max(shards.count(), 1)
+        teams, buckets = (Courier(math.ceil(count / size)) for size in (_SHARDS_PER_TEAM, _SHARDS_PER_BUCKET))
+        found = store_result(docs.sparkSession, lambda: _search_shards(shards, teams, buckets, search))
+
+    within = found.where("packet IS NULL AND text IS NULL").select("doc_id", "content", "start", "windows")
+    across = buckets.deliver(found.select("route", "packet").dropna()).applyInArrow(merge, _REPEAT_DDL)
+    repeats = within.union(across).union(_crowded_repeats(found.dropna(subset="text"), length))
+    span = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+    by_document = repeats.repartition("doc_id", "content").groupBy("doc_id", "content")
+    listed = by_document.agg(F.collect_list(span).alias("spans"))
+    united = F.arrow_udf(_unite, _SPANS_DDL)("spans")
+    return listed.select(F.struct("doc_id", "content").alias("key"), united.alias("spans"))
+
+
+def _search_shards(shards: DataFrame, teams: Courier, buckets: Courier, search: RepeatSearch) -> DataFrame:
+    """Three kinds of row: repeats within a shard, crowded runs with their ``text``, and packets of other runs."""
+
+    def opened(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[Shard, int]]:
+        for index, team in enumerate(rows["team"].to_pylist()):
+            yield Shard.unpack(rows, index, search.min_bytes), team
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index, number in enumerate(batch["shard"].to_pylist()):
-                yield _list_anchors(Shard.unpack(batch, index, length), number, buckets)
+        return buckets.pack(_list_anchors(*shard, buckets.destinations) for rows in batches for shard in opened(rows))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _shared_anchors(batches, search.merge_windows)
+        return teams.pack(_shared_anchors((pa.concat_tables(unpack(rows)) for rows in batches), search.merge_windows))
 
-    def index(shard: pa.Table, shared: pa.Table) -> pa.Table:
-        return _search_shard(Shard.unpack(shard, 0, length), shared, buckets)
+    def index(members: pa.Table, answers: pa.Table) -> pa.Table:
+        shared = pa.concat_tables([_answers(*np.empty((2, 0), np.int64), crowded=False), *unpack(answers)])
+        within, outgoing = zip(*(_search_shard(shard, shared, buckets.destinations) for shard, _ in opened(members)))
+        crowded = (rows.filter(pc.field("crowded")).select([*within[0].column_names, "text"]) for rows in outgoing)
+        packets = map(pa.table, buckets.pack(rows.filter(~pc.field("crowded")) for rows in outgoing))
+        blank = pa.table({"route": pa.array([], pa.int64()), "packet": pa.array([], pa.binary())})
+        return pa.concat_tables([*within, *crowded, blank, *packets], promote_options="default")
 
-    anchors = shards.mapInArrow(announce, "bucket long, shard long, tags binary, windows binary")
-    shared = store(anchors.groupBy("bucket").applyInArrow(compare, "shard long, crowded boolean, anchors binary"))
-    return shards.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(index, _RUN_DDL)
+    shards = shards.withColumn("team", F.floor(F.col("draw") * teams.destinations))
+    answers = store(buckets.deliver(shards.mapInArrow(announce, PACKET_DDL)).applyInArrow(compare, PACKET_DDL))
+    informed = shards.groupBy("team").cogroup(teams.deliver(answers))
+    return informed.applyInArrow(index, f"{_REPEAT_DDL}, text binary, {PACKET_DDL}")
 
 
 def _anchored(shard: Shard, chosen: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``chosen`` windows as stretches with one anchor, which is shortened to a bucket and a 32-bit tag."""
+    """The ``chosen`` windows as stretches with one anchor, which is shortened to its bucket and 32 more bits."""
     anchors = shard.anchors()
     starts, windows = runs(anchors, chosen)
     starts, windows = starts[chosen[starts]], windows[chosen[starts]]
@@ -142,71 +153,57 @@ def _anchored(shard: Shard, chosen: np.ndarray, buckets: int) -> tuple[np.ndarra
     return starts, windows, ((hashes >> 32) % buckets << 32 | hashes & 0xFFFFFFFF).astype(np.int64)
 
 
-def _list_anchors(shard: Shard, number: int, buckets: int) -> pa.RecordBatch:
-    """A shard's distinct anchors and how many windows each has, in one row per bucket."""
+def _list_anchors(shard: Shard, team: int, buckets: int) -> pa.Table:
+    """A shard's distinct anchors, and how many windows each has."""
     _, windows, anchors = _anchored(shard, shard.windows(), buckets)
     anchors, which = np.unique(anchors, return_inverse=True)
-    starts, sizes = runs(anchors >> 32)
-    return pa.record_batch(
-        {
-            "bucket": anchors[starts] >> 32,
-            "shard": np.full(len(starts), number),
-            "tags": binary_array(anchors.astype(np.uint32), sizes),
-            "windows": binary_array(np.bincount(which, windows).astype(np.uint32), sizes),
-        }
-    )
+    windows = np.bincount(which, windows).astype(np.int32)
+    return pa.table({"to": anchors >> 32, "anchor": anchors, "team": np.full(len(anchors), team), "windows": windows})
 
 
-def _shared_anchors(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Tell each shard which of its anchors in one bucket others have too, and which are crowded.
+def _shared_anchors(lists: Iterable[pa.Table], limit: int) -> Iterator[pa.Table]:
+    """Tell each team which of its anchors in one bucket several shards have, and which are crowded.
 
     An anchor is answered and forgotten once it is over the limit, so a common one never piles up.
     """
-    anchors = shards = windows = crowded = np.empty(0, np.int64)
+    anchors = teams = windows = crowded = np.empty(0, np.int64)
     shared = np.empty(0, bool)
-    for batch in batches:
-        tags, bounds = byte_view(batch["tags"])
-        anchors = np.concatenate([anchors, tags.view(np.uint32).astype(np.int64) | batch["bucket"][0].as_py() << 32])
-        shards = np.concatenate([shards, np.repeat(batch["shard"].to_numpy(), np.diff(bounds) // 4)])
-        windows = np.concatenate([windows, byte_view(batch["windows"])[0].view(np.uint32)])
+    for listed in lists:
+        held = {"anchor": anchors, "team": teams, "windows": windows}
+        anchors, teams, windows = (np.concatenate([values, listed[name].to_numpy()]) for name, values in held.items())
         distinct, which, holders = np.unique(anchors, return_inverse=True, return_counts=True)
         crowded = np.union1d(crowded, distinct[np.bincount(which, windows) > limit])
         over = np.isin(distinct, crowded)[which]
-        yield _answers(shards[over], anchors[over], crowded=True)
-        anchors, shards, windows, shared = anchors[~over], shards[~over], windows[~over], (holders > 1)[which[~over]]
-    yield _answers(shards[shared], anchors[shared], crowded=False)
+        yield _answers(teams[over], anchors[over], crowded=True)
+        anchors, teams, windows, shared = anchors[~over], teams[~over], windows[~over], (holders > 1)[which[~over]]
+    yield _answers(teams[shared], anchors[shared], crowded=False)
 
 
-def _answers(shards: np.ndarray, anchors: np.ndarray, crowded: bool) -> pa.RecordBatch:
-    starts, sizes = runs(shards)
-    return pa.record_batch(
-        {"shard": shards[starts], "crowded": np.full(len(starts), crowded), "anchors": binary_array(anchors, sizes)}
-    )
+def _answers(teams: np.ndarray, anchors: np.ndarray, crowded: bool) -> pa.Table:
+    return pa.table({"to": teams, "anchor": anchors, "crowded": np.full(len(anchors), crowded)})
 
 
-def _search_shard(shard: Shard, answers: pa.Table, buckets: int) -> pa.Table:
+def _search_shard(shard: Shard, shared: pa.Table, buckets: int) -> tuple[pa.Table, pa.Table]:
     """The repeats within a shard, and sorted runs of those other windows that another shard may have."""
     ranks = suffix_ranks(shard.text)
     repeated = shard.repeated(ranks)
     starts, windows = _marked_stretches(repeated)
     within = pa.table(shard.locate(starts) | {"windows": windows})
 
-    shared, crowded = (
-        byte_view(rows["anchors"].combine_chunks())[0].view(np.int64)
-        for rows in (answers, answers.filter(answers["crowded"]))
-    )
     starts, windows, anchors = _anchored(shard, shard.windows() & ~repeated, buckets)
-    stretch, offsets, windows = cut_up(windows * np.isin(anchors, shared), _RUN_WINDOWS)
-    starts, anchors, sizes = starts[stretch] + offsets, anchors[stretch], windows + shard.length - 1
-    by_rank = np.argsort(np.repeat(starts, windows) * len(ranks) + ranks[ranges(starts, windows)])
+    answer = pc.index_in(anchors, shared["anchor"]).fill_null(-1).to_numpy()
+    stretch, offsets, windows = cut_up(windows * (answer >= 0), _RUN_WINDOWS)
+    starts, sizes = starts[stretch] + offsets, windows + shard.length - 1
+    by_rank = np.argsort(np.repeat(starts, windows) * len(ranks) + ranks[ranges(starts, windows)], kind="stable")
     outgoing = shard.locate(starts) | {
         "windows": windows,
-        "anchor": anchors,
-        "crowded": np.isin(anchors, crowded),
+        "to": anchors[stretch] >> 32,
+        "anchor": anchors[stretch],
+        "crowded": shared["crowded"].take(answer[stretch]),
         "text": binary_array(shard.text[ranges(starts, sizes)], sizes),
         "sorted": binary_array(ranges(0, windows)[by_rank].astype(np.uint8), windows),
     }
-    return pa.concat_tables([within, pa.table(outgoing)], promote_options="default")
+    return within, pa.table(outgoing)
 
 
 def _marked_stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,6 +211,14 @@ def _marked_stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[marked[starts]], lengths[marked[starts]]
 
 
+def _merge_bucket(bucket: pa.Table, length: int) -> pa.Table:
+    """The repeats among all the runs of one bucket, merged a few anchors at a time."""
+    (rows,) = bucket.combine_chunks().to_batches()
+    order = np.lexsort([rows["doc_id"].to_numpy(), rows["anchor"].to_numpy()])
+    parts = (rows.take(order[start : start + _MERGE_RUNS]) for start in range(0, len(order), _MERGE_RUNS))
+    return pa.Table.from_batches(_merge_runs(part, length) for part in whole_groups(parts, "anchor")).combine_chunks()
+
+
 def _merge_runs(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """The repeats among runs that are sorted by anchor and document."""
     text, bounds = byte_view(batch["text"])

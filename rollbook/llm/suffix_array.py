@@ -62,7 +62,7 @@ def suffix_array(ranks: np.ndarray) -> np.ndarray:
 def words_at(text: np.ndarray, beyond: int = 1) -> np.ndarray:
     """The eight bytes at every position, and at ``beyond`` more, as one number. Zeros follow the text."""
     padded = np.concatenate([text, np.zeros(beyond + 7, np.uint8)])
-    return np.ndarray(len(text) + beyond, "<u8", padded, strides=1).copy()
+    return np.ndarray(len(text) + beyond, "<u8", padded, strides=1)
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
@@ -95,7 +95,7 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 def _equal_bytes(words: np.ndarray, here: np.ndarray, there: np.ndarray) -> np.ndarray:
     """How many of the next eight bytes at two positions agree before the first that differs."""
-    difference = words.take(here) ^ words.take(there)
+    difference = words[here] ^ words[there]
     return np.bitwise_count(~difference & (difference - 1)) >> 3
 
 

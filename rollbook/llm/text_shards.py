@@ -56,7 +56,7 @@ class Shard:
 
     def anchors(self) -> np.ndarray:
         """The anchor of the window at each position."""
-        words = scramble(words_at(self.text, self.length))
+        words = scramble(words_at(self.text, self.length).copy())
         hashes, covered = words, 8
         while covered + 8 <= self.length // 2:
             hashes = hashes[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[covered:]

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import queries
+from rollbook.llm.packets import PACKET_DDL, Courier, unpack
 from rollbook.llm.substring_dedup import RepeatSearch, _shared_anchors, mark_repeats, strip_repeats
 from rollbook.llm.suffix_array import common_prefixes, suffix_array, suffix_ranks
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
@@ -62,17 +63,32 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(text, limit):
     assert common_prefixes(data, order, limit).tolist() == shared
 
 
-def test_an_anchor_that_turns_out_crowded_is_crowded_for_every_shard():
-    def announcement(shard, windows):
-        tags, counts = (np.array(list(values), np.uint32).tobytes() for values in (windows, windows.values()))
-        return pa.record_batch({"bucket": [0], "shard": [shard], "tags": [tags], "windows": [counts]})
-
-    batches = [announcement(0, {7: 6, 8: 1, 9: 1}), announcement(1, {7: 6}), announcement(2, {7: 1, 8: 1})]
-    answers = pa.Table.from_batches(_shared_anchors(iter(batches), limit=10)).to_pylist()
-    told = {(row["shard"], int(tag), row["crowded"]) for row in answers for tag in np.frombuffer(row["anchors"], np.int64)}
+def test_an_anchor_that_turns_out_crowded_is_crowded_for_every_team():
+    announced = [{7: 6, 8: 1, 9: 1}, {7: 6}, {7: 1, 8: 1}]
+    lists = (
+        pa.Table.from_pylist([{"team": team, "anchor": anchor, "windows": count} for anchor, count in windows.items()])
+        for team, windows in enumerate(announced)
+    )
+    told = {tuple(row.values()) for row in pa.concat_tables(_shared_anchors(lists, limit=10)).to_pylist()}
     assert told == {(0, 7, True), (1, 7, True), (2, 7, True), (0, 8, False), (2, 8, False)}
 
 
+@pytest.mark.parametrize("fan_out", [1024, 3], ids=["one hop", "four hops"])
+def test_every_record_reaches_its_destination_once(spark, fan_out):
+    courier = Courier(50, fan_out)
+
+    def send(batches):
+        return courier.pack(pa.table({"to": batch["id"].to_numpy() % 50, "id": batch["id"]}) for batch in batches)
+
+    def receive(packets):
+        ids = sorted(pa.concat_tables(unpack(packets))["id"].to_pylist())
+        return pa.table({"route": packets["route"][:1], "ids": [ids]})
+
+    sent = spark.range(1000, numPartitions=3).mapInArrow(send, PACKET_DDL)
+    received = courier.deliver(sent).applyInArrow(receive, "route long, ids array<long>")
+    assert sorted(received.collect()) == [(to, list(range(to, 1000, 50))) for to in range(50)]
+
+
 @pytest.mark.parametrize(
     "search",
     [RepeatSearch(), RepeatSearch(shard_bytes=200), RepeatSearch(shard_bytes=900, merge_windows=100), RepeatSearch(9, 700)],
