@@ -9,7 +9,7 @@ from decimal import InvalidOperation
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.jobs import imports, log_replay, maintenance, streams, views, workflows
+from rollbook.jobs import corrections, imports, log_replay, maintenance, streams, views, workflows
 from rollbook.jobs.requests import JOBS
 from rollbook.policy import Policy
 from rollbook.queries import all_queries, run_query
@@ -25,11 +25,15 @@ COMMANDS: dict[str, Callable] = {
     "append-extract": imports.append_extract,
     "screen-extract": imports.screen_extract,
     "upsert-students": imports.upsert_students,
+    "edit-records": corrections.edit_records,
+    "delete-records": corrections.delete_records,
     "backload": maintenance.backload_enrollments,
     "merge": maintenance.merge_enrollments,
     "repair-credits": maintenance.repair_credit_totals,
+    "repair-counters": maintenance.repair_counters,
     "prune-offerings": maintenance.prune_offerings,
     "rewrite": maintenance.rewrite_snapshot,
+    "unused-folders": maintenance.list_unused_folders,
     "check": maintenance.check_snapshot,
     "follow-requests": streams.follow_requests,
     "follow-reports": streams.follow_reports,
@@ -53,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     special = {
         "policy": {"type": parse_policy, "metavar": "NAME=VALUE,..."},
         "version": {"type": int},
+        "keep": {"type": int},
         "job": {"choices": list(JOBS)},
         "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     }

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
+MAX_INTEGER = 2**31 - 1
 CREDIT_SUM_TYPE = "decimal(16,2)"
 
 

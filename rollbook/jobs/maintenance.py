@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.rules import ROW
+from rollbook.jobs.requests import not_yet_in
 from rollbook.operators import changes, integrity, maintenance
 from rollbook.operators.loading import QUARANTINE
 from rollbook.plans.scratch import materialize, scratch_scope
@@ -11,8 +12,12 @@ from rollbook.schema import ENROLLMENT_REQUESTS, INSERT
 from rollbook.sources.snapshots import Snapshot, open_store
 from rollbook.sources.tables import read_feed, read_requests, unpad
 
-# The ``seq`` of the request behind each enrollment that the last back-load or merge stored.
+# The ``seq`` of the request behind each enrollment that the last merge stored.
 PROVENANCE = "enrollment_provenance"
+# Every request that any back-load has seen, with its verdict.
+BACKLOAD_VERDICTS = "backload_verdicts"
+# The old and new value of each counter that the last repair changed.
+COUNTER_CORRECTIONS = "counter_corrections"
 
 
 def check_snapshot(spark: SparkSession, snapshot_dir: str, version: int | None = None) -> DataFrame:
@@ -23,27 +28,38 @@ def check_snapshot(spark: SparkSession, snapshot_dir: str, version: int | None =
 def rewrite_snapshot(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> Snapshot:
     """Write every table afresh, as a version that depends on no earlier file.
 
-    This also compacts tables that many appends have spread over many folders.
+    This also merges each table's layers and partitions a large one into buckets. Run it before
+    streaming onto plain inputs, so that a batch reads only the buckets that it names.
     """
     store = open_store(spark, snapshot_dir, output_dir)
     base = store.open()
     return store.publish(base, Change({name: base[name] for name in base.stored}), "rewrite")
 
 
+def list_unused_folders(spark: SparkSession, snapshot_dir: str, keep: int = 1) -> DataFrame:
+    """List the data folders that none of the newest ``keep`` versions needs. Nothing is deleted."""
+    return spark.createDataFrame(zip(open_store(spark, snapshot_dir).unused_folders(keep)), "path string")
+
+
 def backload_enrollments(
     spark: SparkSession, snapshot_dir: str, request_dir: str, output_dir: str | None = None
 ) -> Snapshot:
-    """Append proposed enrollments under the table's constraints, quarantining the others."""
+    """Append proposed enrollments under the table's constraints, quarantining the others.
+
+    Requests that an earlier back-load stored or quarantined are skipped; with no others, nothing is published.
+    """
     store = open_store(spark, snapshot_dir, output_dir)
     base = store.open()
     with scratch_scope(spark):
         requests = read_requests(spark, request_dir, ENROLLMENT_REQUESTS, INSERT)
+        if BACKLOAD_VERDICTS in base:
+            requests = not_yet_in(base[BACKLOAD_VERDICTS], requests)
+            if requests.isEmpty():
+                return base
         decision = maintenance.append_enrollments(base, requests)
-        notes = {
-            PROVENANCE: decision.verdicts.where("accepted").select("new_row.student_id", "new_row.course_id", "seq"),
-            QUARANTINE: decision.verdicts.where(~ROW.accepted).drop("accepted"),
-        }
-        return store.publish(base, decision.change | Change(notes), "backload")
+        left_out = decision.verdicts.where(~ROW.accepted).drop("accepted")
+        notes = Change({QUARANTINE: left_out}, appended={BACKLOAD_VERDICTS: decision.verdicts})
+        return store.publish(base, decision.change | notes, "backload")
 
 
 def merge_enrollments(
@@ -57,11 +73,10 @@ def merge_enrollments(
     with scratch_scope(spark):
         latest = materialize(changes.latest_by_key(feed.where(ROW.reason.isNull())))
         tables = {
-            "student_courses": changes.overlay(base.student_courses, latest),
             PROVENANCE: latest.dropna(subset="grade").select("student_id", "course_id", ROW.last_seq.alias("seq")),
             QUARANTINE: feed.dropna(subset="reason").dropDuplicates(["seq"]),
         }
-        return store.publish(base, Change(tables), "merge")
+        return store.publish(base, Change(tables, patched={"student_courses": changes.as_patch(latest)}), "merge")
 
 
 def repair_credit_totals(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> Snapshot:
@@ -71,6 +86,15 @@ def repair_credit_totals(spark: SparkSession, snapshot_dir: str, output_dir: str
     return store.publish(base, Change({"student": maintenance.recount_credits(base)}), "repair-credits")
 
 
+def repair_counters(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> Snapshot:
+    """Recount drifted seat counters and raise lagging cohort counters, listing every correction."""
+    store = open_store(spark, snapshot_dir, output_dir)
+    base = store.open()
+    with scratch_scope(spark):
+        corrections, change = maintenance.repaired_counters(base)
+        return store.publish(base, change | Change({COUNTER_CORRECTIONS: corrections}), "repair-counters")
+
+
 def prune_offerings(spark: SparkSession, snapshot_dir: str, output_dir: str | None = None) -> Snapshot:
     """Delete the offerings that nobody took."""
     store = open_store(spark, snapshot_dir, output_dir)

@@ -1,7 +1,8 @@
 """Jobs that decide a batch of requests and publish the outcome as one snapshot version.
 
 The verdicts are stored in the same version as the tables they changed, and a request that has a
-verdict is never decided again. A job can therefore be rerun after a stop at any point.
+verdict is never decided again. A job can therefore be rerun after a stop at any point. A new
+request under an old ``seq`` stops the job, since it could get no verdict of its own.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook import schema
 from rollbook.functions.rules import ROW
-from rollbook.operators import closures, enrollment, registration, renames, timetable, transfers
+from rollbook.operators import closures, enrollment, intake, registration, renames, timetable, transfers
 from rollbook.plans.scratch import materialize, scratch_scope
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Decision, Records
@@ -21,6 +22,10 @@ from rollbook.sources.snapshots import Snapshot, SnapshotStore, open_store
 from rollbook.sources.tables import read_requests
 
 
+class ReusedNumberError(ValueError):
+    """A request has the number of a different one that was decided before. Nothing has been published."""
+
+
 @dataclass(frozen=True)
 class RequestJob:
     """Decides the requests of ``feed`` whose kind is in ``ops``, or all of them if that is empty."""
@@ -63,14 +68,24 @@ class RequestJob:
 def undecided(requests: DataFrame, feed: Feed, snapshot: Snapshot) -> DataFrame:
     """The requests without a verdict; written down if that took a shuffle, as they are read often."""
     if feed.verdicts in snapshot:
-        return materialize(not_yet_in(snapshot[feed.verdicts], requests))
+        return not_yet_in(snapshot[feed.verdicts], requests)
     return materialize(requests) if feed.redelivers else requests
 
 
-def not_yet_in(history: DataFrame, requests: DataFrame) -> DataFrame:
-    """The requests whose ``seq`` is not in ``history``, of which only their range is read."""
-    lowest, highest = requests.agg(F.min("seq"), F.max("seq")).first()
-    return requests.join(history.where(ROW.seq.between(lowest, highest)), "seq", "left_anti")
+def not_yet_in(history: DataFrame, requests: DataFrame, number: str = "seq") -> DataFrame:
+    """The requests whose ``number`` is not in ``history``, of which only their range is read.
+
+    Raises ``ReusedNumberError`` if ``history`` has a different request under one of the numbers.
+    """
+    lowest, highest = requests.agg(F.min(number), F.max(number)).first()
+    content = F.struct(*(name for name in requests.columns if name != "received_at"))
+    known = history.where(ROW[number].between(lowest, highest)).select(number, content.alias("_known"))
+    if known.isEmpty():
+        return materialize(requests)
+    compared = materialize(requests.join(known, number, "left"))
+    if clash := compared.where(ROW["_known"] != content).select(number).first():
+        raise ReusedNumberError(f"{number} {clash[0]} was already used by a different request")
+    return compared.where(ROW["_known"].isNull()).drop("_known")
 
 
 def verdict_rows(verdicts: DataFrame, feed: Feed) -> DataFrame:
@@ -88,6 +103,7 @@ DROP = RequestJob("drop", ENROLLMENT_REQUESTS, (schema.DELETE,), enrollment.drop
 ADD_AND_DROP = RequestJob("add-and-drop", ENROLLMENT_REQUESTS, (), enrollment.add_and_drop)
 REGISTER = RequestJob("register", STUDENT_REQUESTS, (schema.REGISTER,), registration.register)
 TRANSFER = RequestJob("transfer", STUDENT_REQUESTS, (schema.TRANSFER,), transfers.transfer)
+REGISTER_AND_TRANSFER = RequestJob("register-and-transfer", STUDENT_REQUESTS, (), intake.register_and_transfer)
 SCHEDULE = RequestJob("schedule", CATALOG_REQUESTS, (schema.SCHEDULE,), timetable.schedule)
 CANCEL = RequestJob("cancel", CATALOG_REQUESTS, (schema.CANCEL,), timetable.cancel)
 REVISE_TIMETABLE = RequestJob(
@@ -96,5 +112,12 @@ REVISE_TIMETABLE = RequestJob(
 RENAME = RequestJob("rename", CATALOG_REQUESTS, (schema.RENAME,), renames.rename)
 CLOSE = RequestJob("close", CATALOG_REQUESTS, (schema.CLOSE,), closures.close)
 
-_ALL = [ENROLL, AMEND, DROP, ADD_AND_DROP, REGISTER, TRANSFER, SCHEDULE, CANCEL, REVISE_TIMETABLE, RENAME, CLOSE]
-JOBS = {job.name: job for job in _ALL}
+JOBS = {
+    job.name: job
+    for jobs_of_feed in (
+        (ENROLL, AMEND, DROP, ADD_AND_DROP),
+        (REGISTER, TRANSFER, REGISTER_AND_TRANSFER),
+        (SCHEDULE, CANCEL, REVISE_TIMETABLE, RENAME, CLOSE),
+    )
+    for job in jobs_of_feed
+}

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.numbers import or_zero, whole
+from rollbook.functions.numbers import MAX_INTEGER, or_zero, whole
 from rollbook.functions.rules import ROW, RowLike, first_match, is_true, with_verdict
 from rollbook.operators import holdings
 from rollbook.plans.chains import with_inheritance
@@ -83,6 +83,7 @@ class Admission:
         old_term = F.when(case.giver_id.isNull(), student.old_term).otherwise(case.giver)
         not_found = (old_term.isNull() | (old_term != case.only_term), "not_found")
         negative_total = (_adjusted_total(case) < 0, "negative_total")
+        overflow = (_total_after(case) > MAX_INTEGER, "overflow")
         rules = {
             INSERT: [
                 (case.fault == "malformed", "malformed"),
@@ -92,8 +93,9 @@ class Admission:
                 *first_year_rule(case, policy),
                 *constraints,
                 (exceeds_term_cap(student.term_credits, case.credits, policy), "term_credits"),
+                overflow,
             ],
-            UPDATE: [not_found, *constraints, negative_total],
+            UPDATE: [not_found, *constraints, negative_total, overflow],
             DELETE: [not_found, negative_total],
         }
         by_kind = ((case.op == kind, first_match(*rules[kind])) for kind in self.kinds)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import ROW, first_match
+from rollbook.records import REMOVED, Patch
 from rollbook.schema import DELETE, ENROLLMENT, INSERT, STUDENT_COURSES, UPDATE
 
 
@@ -22,6 +23,11 @@ def charged_student() -> Column:
     return F.when(adds_row(), ROW.new_row.student_id).when(removes_row(), ROW.old_row.student_id)
 
 
+def named(changes: DataFrame, column: str) -> DataFrame:
+    """The values of ``column`` in every old and new row, repeats and nulls included."""
+    return changes.select(F.explode(F.array(f"old_row.{column}", f"new_row.{column}")).alias(column))
+
+
 def row_fault(row: Column) -> Column:
     """Why a struct cannot be stored as an enrollment, whatever else is stored; else null."""
     return first_match(
@@ -63,7 +69,6 @@ def latest_by_key(changes: DataFrame) -> DataFrame:
     )
 
 
-def overlay(enrollments: DataFrame, latest: DataFrame) -> DataFrame:
-    """The enrollments with the rows of ``latest_by_key`` put in their place."""
-    untouched = enrollments.join(latest, ENROLLMENT, "left_anti")
-    return untouched.unionByName(latest.dropna(subset="grade").drop("last_seq"))
+def as_patch(latest: DataFrame) -> Patch:
+    """What the rows of ``latest_by_key`` do to the enrollments."""
+    return Patch(ENROLLMENT, latest.select(*STUDENT_COURSES.columns, ROW.grade.isNull().alias(REMOVED)))

@@ -1,17 +1,19 @@
 """Enroll, amend and drop: requests decided as if one at a time, and the tables they leave."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import or_zero
 from rollbook.functions.rules import ROW, VERDICT
 from rollbook.operators.admission import ALL_KINDS, Admission
-from rollbook.operators.changes import charged_student, latest_by_key, overlay
+from rollbook.operators.changes import as_patch, charged_student, latest_by_key, named
 from rollbook.operators.proposals import stored_cases
 from rollbook.operators.reports import class_sizes
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
-from rollbook.records import Change, Decision, Records
+from rollbook.records import Change, Decision, Records, patches
 from rollbook.schema import DELETE, INSERT, OFFERING, UPDATE
 from rollbook.sources.tables import of_kind
 
@@ -21,12 +23,7 @@ def enroll(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLIC
 
     An accepted one is stored, takes a seat and has the student's credit total recounted.
     """
-    verdicts = decide(records, of_kind(requests, INSERT), policy, (INSERT,))
-    change = Change(
-        replaced={"student": _charged(records, verdicts), "course_offers": take_seats(records.course_offers, verdicts)},
-        appended={"student_courses": verdicts.where("accepted").select("new_row.*")},
-    )
-    return Decision(verdicts, change)
+    return _carried_out(records, of_kind(requests, INSERT), policy, (INSERT,))
 
 
 def amend(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
@@ -34,21 +31,17 @@ def amend(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY
 
     The difference in credits goes to the new row's student only, and no seat moves.
     """
-    verdicts = decide(records, of_kind(requests, UPDATE), policy, (UPDATE,))
-    return Decision(verdicts, _rewrite(records, verdicts))
+    return _carried_out(records, of_kind(requests, UPDATE), policy, (UPDATE,))
 
 
 def drop(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
     """Decide the DELETE requests. A drop refunds credits, never below zero, and frees no seat."""
-    verdicts = decide(records, of_kind(requests, DELETE), policy, (DELETE,))
-    return Decision(verdicts, _rewrite(records, verdicts))
+    return _carried_out(records, of_kind(requests, DELETE), policy, (DELETE,))
 
 
 def add_and_drop(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POLICY) -> Decision:
     """Decide inserts, updates and deletes interleaved; any other kind is an ``unknown_op``."""
-    verdicts = decide(records, requests, policy, ALL_KINDS)
-    seats = Change({"course_offers": take_seats(records.course_offers, verdicts)})
-    return Decision(verdicts, _rewrite(records, verdicts) | seats)
+    return _carried_out(records, requests, policy, ALL_KINDS)
 
 
 def decide(records: Records, requests: DataFrame, policy: Policy, kinds: tuple[str, ...]) -> DataFrame:
@@ -82,10 +75,17 @@ def with_totals(students: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _charged(records: Records, verdicts: DataFrame) -> DataFrame:
-    return with_totals(records.student, verdicts.where("accepted").withColumn("student_id", charged_student()))
-
-
-def _rewrite(records: Records, verdicts: DataFrame) -> Change:
-    enrollments = overlay(records.student_courses, latest_by_key(verdicts.where("accepted")))
-    return Change({"student": _charged(records, verdicts), "student_courses": enrollments})
+def _carried_out(records: Records, requests: DataFrame, policy: Policy, kinds: tuple[str, ...]) -> Decision:
+    students, courses = named(requests, "student_id"), named(requests, "course_id")
+    records = records.narrowed(student=students, student_courses=students, courses=courses, course_offers=courses)
+    verdicts = decide(records, requests, policy, kinds)
+    accepted = verdicts.where("accepted")
+    charges = accepted.withColumn("student_id", charged_student())
+    counters = {"student": partial(with_totals, accepted=charges)}
+    if INSERT in kinds:
+        counters["course_offers"] = partial(take_seats, verdicts=verdicts)
+    if kinds == (INSERT,):
+        enrollments = Change(appended={"student_courses": accepted.select("new_row.*")})
+    else:
+        enrollments = Change(patched={"student_courses": as_patch(latest_by_key(accepted))})
+    return Decision(verdicts, enrollments | patches(records, counters))

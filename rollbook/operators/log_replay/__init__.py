@@ -8,6 +8,8 @@ stored tables, the stages are run, and the answers are worked out from the resul
 Each repetition corrects at least the earliest wrong answer, so this ends with the true history.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,10 @@ from rollbook.functions.rules import ROW, with_verdict
 from rollbook.operators.log_replay import obstacles, stages
 from rollbook.operators.log_replay.history import History, Log
 from rollbook.operators.log_replay.outcome import final_tables
+from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import union_all
+from rollbook.plans.ordering import Queues
+from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Change, Records
 from rollbook.schema import CLOSE
@@ -28,14 +33,13 @@ def replay(
 
     Requests of different feeds with the same ``seq`` are taken in that order too.
     """
-    feeds = [catalog, students, enrollments]
-    positions = [ROW.seq * len(feeds) + rank for rank in range(len(feeds))]
-    log = Log(*(rows.withColumn("seq", position) for rows, position in zip(feeds, positions)))
+    feeds = _with_positions([catalog, students, enrollments])
+    log = Log(*(rows.withColumn("seq", ROW.position).drop("position") for rows in feeds))
     history = _true_history(records, log, policy)
 
     def with_verdicts(rank: int, *decided: DataFrame) -> DataFrame:
         outcomes = union_all(rows.selectExpr("seq AS position", "accepted AS decided", "reason") for rows in decided)
-        rows = feeds[rank].withColumn("position", positions[rank]).join(outcomes, "position", "left")
+        rows = feeds[rank].join(outcomes, "position", "left")
         reason = F.when(ROW.decided.isNull(), "unknown_op").otherwise(ROW.reason)
         return with_verdict(rows, reason, policy).drop("position", "decided")
 
@@ -47,6 +51,14 @@ def replay(
     return verdicts, final_tables(records, history, policy)
 
 
+def _with_positions(feeds: list[DataFrame]) -> list[DataFrame]:
+    """Add each request's ``position`` in the order of ``seq`` and then feed, counted from 0."""
+    numbers = union_all(rows.select("seq", F.lit(rank).alias("feed")) for rank, rows in enumerate(feeds))
+    positions = materialize(Queues.measure(numbers, F.lit(True), "feed").count_earlier(numbers, "position"))
+    placed = (rows.join(positions.where(ROW.feed == rank).drop("feed"), "seq") for rank, rows in enumerate(feeds))
+    return side_by_side(numbers.sparkSession, *(partial(materialize, rows) for rows in placed))
+
+
 def _true_history(records: Records, log: Log, policy: Policy) -> History:
     history, answers, overturned = None, obstacles.guess(records, log.catalog, policy), {CLOSE}
     while overturned:

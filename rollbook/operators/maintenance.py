@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.numbers import or_zero
 from rollbook.functions.rules import ROW, first_match, is_true, with_reason
 from rollbook.operators.changes import row_fault
+from rollbook.operators.reconciliation import cohort_counters
 from rollbook.operators.reports import class_sizes, total_credits
-from rollbook.plans.joins import flag_among, lookup
+from rollbook.plans.joins import flag_among, lookup, union_all
 from rollbook.plans.scratch import materialize
-from rollbook.records import Change, Decision, Records
-from rollbook.schema import ENROLLMENT, INSERT, OFFERING
+from rollbook.records import Change, Decision, Patch, Records
+from rollbook.schema import COURSE_OFFERS, ENROLLMENT, INSERT, OFFERING, VALID_ENTRY
+from rollbook.sources.extracts import row_key
 from rollbook.sources.tables import of_kind
 
 
@@ -50,6 +53,27 @@ def recount_credits(records: Records) -> DataFrame:
     )
 
 
+def repaired_counters(records: Records) -> tuple[DataFrame, Change]:
+    """The corrections that the seat and cohort counters need, and the change that makes them.
+
+    A seat counter becomes its offering's number of enrollments. A cohort counter that would reissue
+    a serial is raised to the first unused one; none is lowered and no cohort is opened.
+    """
+    seats = records.course_offers.join(class_sizes(records.student_courses), OFFERING, "left")
+    lagging = cohort_counters(records).where(ROW.status == "behind")
+    corrections, patches = [], {}
+    for table, counter, rows, value in (
+        (COURSE_OFFERS, "enrollments", seats, or_zero("class_size")),
+        (VALID_ENTRY, "seq_number", lagging, or_zero("max_serial") + 1),
+    ):
+        repaired = rows.withColumns({"old_value": ROW[counter], counter: value.cast("int")})
+        repaired = materialize(repaired.where(~ROW.old_value.eqNullSafe(ROW[counter])))
+        patches[table.name] = Patch.of(table.key, repaired.select(*table.columns))
+        correction = repaired.select(F.lit(table.name), row_key(table), "old_value", counter)
+        corrections.append(correction.toDF("table_name", "row_key", "old_value", "new_value"))
+    return union_all(corrections), Change(patched=patches)
+
+
 def offerings_in_use(records: Records) -> DataFrame:
     """The offerings without those that have a seat counter of 0 and no enrollment."""
     unused = (ROW.enrollments == 0) & ROW.class_size.isNull()

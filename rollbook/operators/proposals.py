@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import has_bad_year, year_of
-from rollbook.functions.numbers import CREDIT_SUM_TYPE, or_zero
+from rollbook.functions.numbers import CREDIT_SUM_TYPE, MAX_INTEGER, or_zero
 from rollbook.functions.rules import ROW, RowLike, is_true
 from rollbook.operators import holdings
-from rollbook.operators.changes import adds_row, charged_student, removes_row, row_fault
+from rollbook.operators.changes import adds_row, charged_student, named, removes_row, row_fault
 from rollbook.operators.reports import term_loads, with_credits
 from rollbook.plans.joins import lookup
 from rollbook.plans.scratch import materialize
@@ -25,6 +25,11 @@ def free_seats() -> Column:
     return ROW.capacity.cast("bigint") - ROW.enrollments
 
 
+def grantable_seats() -> Column:
+    """``free_seats``, except that an offering without a capacity is full once its counter can go no higher."""
+    return F.coalesce(free_seats(), MAX_INTEGER - ROW.enrollments.cast("bigint"))
+
+
 def year_findings(row: RowLike) -> dict[str, Column]:
     """What the first-year rule needs to know about a proposed enrollment's two years."""
     return {
@@ -63,10 +68,9 @@ def proposals(requests: DataFrame) -> DataFrame:
 
 def stored_cases(records: Records, requests: DataFrame, kinds: Collection[str]) -> DataFrame:
     """The cases of requests that compete for the stored offerings' seats."""
-    seats = records.course_offers.select(*OFFERING, free_seats().alias("free_seats"))
+    seats = records.course_offers.select(*OFFERING, grantable_seats().alias("free_seats"))
     rows = lookup(proposals(requests), seats if INSERT in kinds else seats.limit(0), OFFERING)
-    named = requests.select(F.explode(F.array("old_row.student_id", "new_row.student_id")))
-    cases = with_stored_facts(records, rows.withColumn("seats_since", F.lit(0)), named, kinds)
+    cases = with_stored_facts(records, rows.withColumn("seats_since", F.lit(0)), named(requests, "student_id"), kinds)
     return materialize(cases.drop("old_student_id", "session", "semester", "grade"))
 
 

@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import code_of, email_fault, is_unreadable_id, serial_of, year_of
-from rollbook.functions.numbers import or_zero
+from rollbook.functions.numbers import MAX_INTEGER, or_zero
 from rollbook.functions.rules import ROW, VERDICT, RowLike, first_match, with_verdict
 from rollbook.plans.iteration import Step, in_turn, settle
-from rollbook.plans.joins import flag_among, lookup
+from rollbook.plans.joins import among, flag_among, lookup
 from rollbook.plans.ledger import Ledger, Posting
 from rollbook.plans.ordering import Queues
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
-from rollbook.records import Change, Decision, Records
+from rollbook.records import Change, Decision, Patch, Records
 from rollbook.schema import COHORT, REGISTER, STUDENT
 from rollbook.sources.tables import of_kind
 
@@ -29,19 +29,20 @@ def register(records: Records, requests: DataFrame, policy: Policy = DEFAULT_POL
     requests = of_kind(requests, REGISTER)
     cases = lookup(applications(requests, policy), records.valid_entry, COHORT)
     for column in ("student_id", "contact_number", "email_id"):
-        cases = flag_among(cases, f"{column}_stored", ROW[column], records.student.select(column))
+        claimed = among(records.student.select(column), requests.select(column))
+        cases = flag_among(cases, f"{column}_stored", ROW[column], claimed)
     stored_clash = ROW.student_id_stored | ROW.contact_number_stored | ROW.email_id_stored
 
-    counters = _counter_ledger()
-    cases = counters.open(materialize(cases.withColumn("stored_clash", stored_clash).drop("student_id", "email_id")))
+    serials = _counter_ledger()
+    cases = serials.open(materialize(cases.withColumn("stored_clash", stored_clash).drop("student_id", "email_id")))
     claim_phones = phone_claimer(cases, reason(ROW, ROW.stored_clash).isNull())
-    cases = settle(cases, in_turn(counters.replayer(cases), claim_phones), ROW.phone_claimed)
+    cases = settle(cases, in_turn(serials.replayer(cases), claim_phones), ROW.phone_claimed)
 
     outcomes = with_verdict(cases, reason(ROW, ROW.stored_clash | ROW.phone_claimed), policy)
     verdicts = requests.join(outcomes.select(*VERDICT), "seq")
     students = verdicts.where("accepted").select(*STUDENT.columns)
-    change = Change({"valid_entry": advance_counters(records.valid_entry, students)}, {"student": students})
-    return Decision(verdicts, change)
+    counters = Patch.rewriting(COHORT, records.valid_entry, lambda cohorts: advance_counters(cohorts, students))
+    return Decision(verdicts, Change(appended={"student": students}, patched={"valid_entry": counters}))
 
 
 def applications(requests: DataFrame, policy: Policy) -> DataFrame:
@@ -80,7 +81,7 @@ def counter_posting() -> Posting:
     return Posting(
         "expected_serial",
         account=F.when(ROW.seq_number.isNotNull(), F.struct(*COHORT)),
-        read=lambda issued, case: case.seq_number + issued,
+        read=lambda issued, case: case.seq_number.cast("bigint") + issued,
         post=lambda issued, case: issued + 1,
     )
 
@@ -102,10 +103,10 @@ def cohort_intake(students: DataFrame, name: str) -> DataFrame:
 
 
 def advance_counters(cohorts: DataFrame, students: DataFrame) -> DataFrame:
-    """Cohorts with one serial used up per joining student. No cohort is created."""
+    """Cohorts with one serial used up per joining student. No cohort is created, and no counter overflows."""
     return (
         cohorts.join(cohort_intake(students, "joined"), COHORT, "left")
-        .withColumn("seq_number", (ROW.seq_number + or_zero("joined")).cast("int"))
+        .withColumn("seq_number", F.least(ROW.seq_number + or_zero("joined"), F.lit(MAX_INTEGER)).cast("int"))
         .drop("joined")
     )
 

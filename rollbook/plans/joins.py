@@ -27,6 +27,12 @@ def lookup_by(rows: DataFrame, value: Column, table: DataFrame, key: str) -> Dat
     return lookup(rows.withColumn("_key", value), keyed, "_key").drop("_key")
 
 
+def among(table: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows whose first column is in the single column of ``values``. Few values spare ``table`` a shuffle."""
+    key = table.columns[0]
+    return lookup(table, values.toDF(key).distinct(), key, "left_semi")
+
+
 def flag_among(rows: DataFrame, name: str, value: Column, values: DataFrame) -> DataFrame:
     """Add ``name``: whether ``value`` occurs in the single column of ``values``."""
     present = values.toDF("value").distinct().withColumn(name, F.lit(True))

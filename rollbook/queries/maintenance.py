@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.functions.rules import ROW
 from rollbook.jobs import maintenance
-from rollbook.jobs.maintenance import PROVENANCE
+from rollbook.jobs.maintenance import BACKLOAD_VERDICTS, PROVENANCE
 from rollbook.operators.loading import as_lines
 from rollbook.plans.scratch import new_folder
 from rollbook.queries._sql import PROPOSED_ENROLLMENTS, RECORDS_AS_TEXT, valid_enrollment
@@ -29,7 +29,8 @@ SNAPSHOT_WRITE_SQL = STORED_RECORDS_SQL
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrollments after a back-load, with the ``seq`` that appended each new one."""
     after = maintenance.backload_enrollments(spark, data_dir, data_dir, new_folder(spark))
-    return after.student_courses.join(after[PROVENANCE], ENROLLMENT, "left")
+    appended = after[BACKLOAD_VERDICTS].where("accepted").select("new_row.student_id", "new_row.course_id", "seq")
+    return after.student_courses.join(appended, ENROLLMENT, "left")
 
 
 APPEND_ROWS_SQL = f"""

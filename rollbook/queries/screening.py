@@ -112,9 +112,13 @@ FROM (
 
 def _one_transfer_rule(passes: str, reason: str, message: str) -> str:
     return f"""
-    SELECT seq, coalesce({passes}, false) AS accepted,
+    SELECT seq, coalesce(stored AND dept_id IS NOT DISTINCT FROM new_dept_id OR {passes}, false) AS accepted,
            if(accepted, NULL, '{reason}') AS reason, if(accepted, NULL, '{message}') AS message
-    FROM (SELECT seq, rtrim(old_student_id, ' ') AS student_id FROM student_requests WHERE op = 'TRANSFER')
+    FROM (
+        SELECT seq, rtrim(old_student_id, ' ') AS student_id, rtrim(new_dept_id, ' ') AS new_dept_id
+        FROM student_requests WHERE op = 'TRANSFER'
+    )
+    LEFT JOIN (SELECT student_id, dept_id, true AS stored FROM student) USING (student_id)
     LEFT JOIN (SELECT DISTINCT student_id, true AS logged FROM {LOGGED_IDS}) USING (student_id)
     LEFT JOIN (SELECT student_id, sum(grade) AS points, count(*) AS n FROM student_courses GROUP BY ALL)
         USING (student_id)

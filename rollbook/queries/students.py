@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import VERDICT
-from rollbook.jobs.requests import REGISTER, TRANSFER
+from rollbook.jobs.requests import REGISTER, REGISTER_AND_TRANSFER, TRANSFER
 from rollbook.jobs.workflows import run_intake
 from rollbook.operators import registration, transfers
 from rollbook.plans.scratch import new_folder
@@ -24,6 +24,12 @@ def transfer_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_run(TRANSFER, spark, data_dir).student_verdicts.select(*VERDICT)
 
 
+def student_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every registration and transfer when both kinds are taken in one order."""
+    after = trial_run(REGISTER_AND_TRANSFER, spark, data_dir)
+    return after.student_verdicts.select("seq", "op", "accepted", "reason", "message")
+
+
 def transfer_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's id, department, email and number of enrollments after the transfers."""
     after = trial_run(TRANSFER, spark, data_dir)

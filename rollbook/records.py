@@ -5,18 +5,58 @@ from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.schema import TABLES
+
+REMOVED = "_removed"
+
+# Gives each row of a table its new values, and keeps columns that it does not know.
+Rewrite = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Patch:
+    """``rows`` displace the stored rows with their ``key``, and take their place unless marked ``_removed``."""
+
+    key: list[str]
+    rows: DataFrame
+
+    @staticmethod
+    def of(key: list[str], put: DataFrame | None = None, remove: DataFrame | None = None) -> "Patch":
+        """Remove the rows with the keys in ``remove``, and store those of ``put``."""
+        stored = None if put is None else put.withColumn(REMOVED, F.lit(False))
+        if remove is None:
+            return Patch(key, stored)
+        removed = remove.select(*key, F.lit(True).alias(REMOVED))
+        return Patch(key, removed if put is None else stored.unionByName(removed, allowMissingColumns=True))
+
+    @staticmethod
+    def rewriting(key: list[str], rows: DataFrame, rewrite: Rewrite) -> "Patch":
+        """The rows that ``rewrite`` changes, even in their key."""
+        before, after = F.col("_before"), F.struct(*rows.columns)
+        changed = rewrite(rows.withColumn("_before", after)).where(before != after)
+        rekeyed = F.struct(*(before[name].alias(name) for name in key)) != F.struct(*key)
+        removal = F.when(rekeyed, before.withField(REMOVED, F.lit(True)))
+        versions = F.array(removal, after.withField(REMOVED, F.lit(False)))
+        return Patch(key, changed.select(F.inline(versions)).dropna(subset=REMOVED))
+
+    def applied_to(self, table: DataFrame) -> DataFrame:
+        kept = table.join(self.rows, self.key, "left_anti")
+        return kept.unionByName(self.rows.where(~F.col(REMOVED)), allowMissingColumns=True).select(table.columns)
 
 
 @dataclass(frozen=True)
 class Change:
-    """New contents for some tables and extra rows for others, to take effect together."""
+    """New contents for some tables, extra rows or a patch for others, to take effect together."""
 
     replaced: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
+    patched: dict[str, Patch] = field(default_factory=dict)
 
     def __or__(self, other: "Change") -> "Change":
         """Combine two changes that touch different tables."""
-        return Change(self.replaced | other.replaced, self.appended | other.appended)
+        return Change(self.replaced | other.replaced, self.appended | other.appended, self.patched | other.patched)
 
 
 @dataclass(frozen=True)
@@ -49,6 +89,14 @@ class Records:
         except KeyError:
             raise AttributeError(f"there is no table named {name!r}") from None
 
+    def near(self, name: str, values: DataFrame) -> DataFrame:
+        """At least those rows of a table whose first key column is in the single column of ``values``."""
+        return self[name]
+
+    def narrowed(self, **values: DataFrame) -> "Records":
+        """The same tables, of which the named ones are read only ``near`` the given values."""
+        return Records(lambda name: self.near(name, values[name]) if name in values else self[name])
+
     def after(self, change: Change) -> "Records":
         """The tables as they would be after ``change``. Nothing is written."""
 
@@ -57,6 +105,20 @@ class Records:
                 return change.replaced[name]
             if name in change.appended:
                 return self[name].unionByName(change.appended[name])
+            if name in change.patched:
+                return change.patched[name].applied_to(self[name])
             return self[name]
 
         return Records(load)
+
+
+def patches(records: Records, rewrites: dict[str, Rewrite]) -> Change:
+    """The rows that these rewrites change in their record tables."""
+    return Change(
+        patched={name: Patch.rewriting(TABLES[name].key, records[name], step) for name, step in rewrites.items()}
+    )
+
+
+def replacements(records: Records, rewrites: dict[str, Rewrite]) -> Change:
+    """The whole tables after these rewrites."""
+    return Change({name: step(records[name]) for name, step in rewrites.items()})

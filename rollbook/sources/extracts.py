@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import INTEGER_PATTERN, read_integer
-from rollbook.functions.rules import ROW, RowLike, constant, first_match, is_true
+from rollbook.functions.rules import ROW, RowLike, any_of, constant, first_match, is_true
 from rollbook.schema import DECIMAL_PLACES, TABLES, Table
 
 DECIMAL_PATTERN = r"\A *[+-]?[0-9]+([.][0-9]+)? *\z"
@@ -106,6 +106,12 @@ class LineOf:
         return (ROW.table_name == self._table.name) & (F.array_size("cells") == len(self._table.fields))
 
 
+def fails_check() -> Column:
+    """Whether a declared check is false for a well-shaped line. Never null."""
+    lines = ((table, LineOf(table)) for table in TABLES.values() if table.checks)
+    return any_of(line.applies() & table.fails_check(line) for table, line in lines)
+
+
 def typed_columns(table: Table) -> list[str]:
     """SQL for the columns of ``table``, from a line that has its ``line_values`` as ``texts``."""
     return [f"CAST(texts[{place}] AS {f.spark_type}) AS {f.name}" for place, f in enumerate(table.fields)]

@@ -26,6 +26,11 @@ class Files:
             return []
         return [status.getPath().getName() for status in system.listStatus(location)]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or folder; 0 if it does not exist."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

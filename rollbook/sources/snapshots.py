@@ -8,26 +8,25 @@ version is a small manifest that lists the Parquet folders of every table::
 
 Data is written first and the manifest is renamed into place last, so readers never see a
 version that stopped midway. A version writes only what changed: untouched tables are carried
-over by path, and appended rows become one more folder of their table.
+over by path, and appended, changed or removed rows become one more layer of their table.
 """
 
 import json
 import re
-from dataclasses import asdict, dataclass
+from collections.abc import Callable
+from dataclasses import asdict, replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.concurrency import side_by_side
-from rollbook.records import Change, Records
+from rollbook.records import REMOVED, Change, Records
 from rollbook.schema import TABLES
 from rollbook.sources.files import Files
+from rollbook.sources.layers import Layer, StoredTable, bucket_of
 from rollbook.sources.tables import read_declared, table_path
 
-# How many folders a table may be spread over.
-MAX_FOLDERS = 32
-
 _MANIFEST_NAME = re.compile(r"([0-9]+)\.json")
 
 
@@ -35,14 +34,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer published first. Running the job again starts from its version."""
 
 
-@dataclass(frozen=True)
-class StoredTable:
-    """A table's Parquet folders. ``ddl`` is None for an input whose columns nobody has checked."""
-
-    paths: list[str]
-    ddl: str | None = None
-
-
 class Snapshot(Records):
     """One version: the record tables, and whatever verdicts and reports were stored with them."""
 
@@ -60,7 +51,16 @@ class Snapshot(Records):
         table = self.stored[name]
         if table.ddl is None:
             return read_declared(self.spark, table.paths[0], TABLES[name].ddl)
-        return self.spark.read.schema(table.ddl).parquet(*table.paths)
+        return table.read(self.spark)
+
+    def near(self, name: str, values: DataFrame) -> DataFrame:
+        """Only the buckets that ``values`` fall into. Their numbers are all that reaches the driver."""
+        table = self.stored[name]
+        buckets = max(layer.buckets for layer in table.layers)
+        if buckets <= 1:
+            return self[name]
+        wanted = values.toDF("value").select(bucket_of("value", buckets)).distinct().collect()
+        return table.read(self.spark, [row[0] for row in wanted])
 
 
 class SnapshotStore:
@@ -89,47 +89,59 @@ class SnapshotStore:
             return Snapshot(self.spark, 0, self._initial_tables())
         manifest = json.loads(self._files.read_text(self._manifest_path(version)))
         stored = {
-            name: StoredTable([self._absolute(path) for path in table["paths"]], table["ddl"])
+            name: _moved(StoredTable(**table | {"layers": [Layer(**layer) for layer in table["layers"]]}), self._absolute)
             for name, table in manifest["tables"].items()
         }
         return Snapshot(self.spark, version, stored, manifest["job"])
 
     def publish(self, base: Snapshot, change: Change, job: str) -> Snapshot:
-        """Write ``change`` as the version after ``base``, noting which ``job`` made it."""
+        """Write ``change`` as the version after ``base``, noting which ``job`` made it.
+
+        If a write fails or another writer comes first, what this call has written is removed again.
+        """
         version = base.version + 1
         folder = f"{self.folder}/data/{version:08d}-{uuid4().hex}"
-        stored, writes = dict(base.stored), []
-        for name, rows in (change.replaced | change.appended).items():
-            kept, rows = [], _conform(name, rows)
-            if name in change.appended and name in base:
-                kept, rows = self._append(base, name, rows)
-            stored[name] = StoredTable([*kept, f"{folder}/{name}"], ", ".join(map(" ".join, rows.dtypes)))
-            writes.append(partial(rows.write.parquet, f"{folder}/{name}"))
-        side_by_side(self.spark, *writes)
-
-        tables = {
-            name: asdict(table) | {"paths": [self._relative(path) for path in table.paths]}
-            for name, table in stored.items()
-        }
-        draft = f"{folder}/manifest.json"
-        self._files.write_text(draft, json.dumps({"job": job, "tables": tables}, indent=1))
+        names = [*change.replaced, *change.appended, *change.patched]
+        writes = (partial(self._write, base, change, name, f"{folder}/{name}") for name in names)
         try:
-            self._files.rename(draft, self._manifest_path(version))
+            stored = base.stored | dict(zip(names, side_by_side(self.spark, *writes)))
+            tables = {name: asdict(_moved(table, self._relative)) for name, table in stored.items()}
+            self._files.write_text(f"{folder}/manifest.json", json.dumps({"job": job, "tables": tables}, indent=1))
+        except Exception:
+            self._files.delete(folder)
+            raise
+        try:
+            self._files.rename(f"{folder}/manifest.json", self._manifest_path(version))
         except FileExistsError:
+            self._files.delete(folder)
             raise ConcurrentWriteError(f"{self.folder} already has a version {version}") from None
         return self.open(version)
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The folders of published data that none of the newest ``keep`` versions needs."""
+        if keep < 1:
+            raise ValueError("the newest version must be kept")
+        kept = self.versions()[-keep:]
+        used = {path for version in kept for table in self.open(version).stored.values() for path in table.paths}
+        published = (name for name in self._files.names(f"{self.folder}/data") if int(name[:8]) <= max(kept, default=0))
+        parents = (f"{self.folder}/data/{name}" for name in published)
+        return sorted({f"{parent}/{name}" for parent in parents for name in self._files.names(parent)} - used)
+
+    def _write(self, base: Snapshot, change: Change, name: str, path: str) -> StoredTable:
+        """One table of the new version. A patch to a table that does not exist yet creates it, with its key."""
+        patch, earlier = change.patched.get(name), base.stored.get(name, StoredTable([], []))
+        rows = _conform(name, patch.rows if patch else (change.replaced | change.appended)[name])
+        key = patch.key if patch else earlier.key
+        if name in base and name not in change.replaced:
+            layer = Layer.write(rows, path, key)
+            return replace(earlier, key=key, ddl=earlier.ddl or _ddl(base[name])).with_layer(self.spark, layer)
+        rows = rows.where(f"NOT {REMOVED}").drop(REMOVED) if patch else rows
+        return StoredTable([Layer.write(rows, path, key, sum(earlier.sizes(self._files)))], key, _ddl(rows))
+
     def _initial_tables(self) -> dict[str, StoredTable]:
         if self._origin is not None:
             return SnapshotStore(self.spark, self._origin).open().stored
-        return {name: StoredTable([table_path(self.folder, name)]) for name in TABLES}
-
-    def _append(self, base: Snapshot, name: str, rows: DataFrame) -> tuple[list[str], DataFrame]:
-        """The folders to keep and the rows to write. Earlier appends are merged once they pile up."""
-        paths, schema = base.stored[name].paths, base[name].schema
-        if len(paths) < MAX_FOLDERS:
-            return paths, rows
-        return paths[:1], self.spark.read.schema(schema).parquet(*paths[1:]).unionByName(rows)
+        return {name: StoredTable([Layer(table_path(self.folder, name))], table.key) for name, table in TABLES.items()}
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.folder}/versions/{version:08d}.json"
@@ -141,11 +153,22 @@ class SnapshotStore:
         return path if ":/" in path else f"{self.folder}/{path}"
 
 
+def _moved(table: StoredTable, move: Callable[[str], str]) -> StoredTable:
+    return replace(table, layers=[replace(layer, path=move(layer.path)) for layer in table.layers])
+
+
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(map(" ".join, rows.dtypes))
+
+
 def _conform(name: str, rows: DataFrame) -> DataFrame:
-    """A record table in its declared column order and types; any other table as it is."""
+    """Rows of a record table in its declared column order and types; those of any other as they are."""
     if name not in TABLES:
         return rows
-    return rows.selectExpr(*(f"CAST({f.name} AS {f.spark_type}) AS {f.name}" for f in TABLES[name].fields))
+    types = TABLES[name].types
+    if REMOVED in rows.columns:
+        types = {column: kind for column, kind in types.items() if column in rows.columns} | {REMOVED: "boolean"}
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items()))
 
 
 def open_snapshot(spark: SparkSession, folder: str, version: int | None = None) -> Snapshot:

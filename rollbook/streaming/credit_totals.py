@@ -10,7 +10,7 @@ from rollbook.jobs.requests import not_yet_in
 from rollbook.operators.changes import adds_row, charged_student, removes_row
 from rollbook.plans.joins import lookup_by
 from rollbook.plans.scratch import materialize
-from rollbook.records import Change
+from rollbook.records import Change, Patch
 from rollbook.sources.snapshots import Snapshot, SnapshotStore
 from rollbook.streaming.feeds import for_each_batch
 
@@ -47,15 +47,20 @@ def apply_adjustments(store: SnapshotStore, batch: DataFrame) -> Snapshot:
     """Add the adjustments that are not in the journal yet; those of unknown students count nowhere."""
     base = store.open()
     started = TOTALS in base
-    fresh = materialize((not_yet_in(base[ADJUSTMENTS], batch) if started else batch).dropDuplicates(["seq"]))
+    batch = batch.dropDuplicates(["seq"])
+    fresh = not_yet_in(base[ADJUSTMENTS], batch) if started else materialize(batch)
     if started and fresh.isEmpty():
         return base
 
-    totals = base[TOTALS] if started else base.student.select("student_id", F.lit(0).alias("changes"), "tot_credits")
     moves = fresh.groupBy("student_id").agg(F.count("*").alias("applied"), F.sum("adjustment").alias("adjustment"))
-    totals = totals.join(moves, "student_id", "left").select(
+    if started:
+        moved = base.near(TOTALS, fresh.select("student_id")).join(moves, "student_id")
+    else:
+        moved = base.student.withColumn("changes", F.lit(0)).join(moves, "student_id", "left")
+    totals = moved.select(
         "student_id",
         (ROW.changes + or_zero("applied")).alias("changes"),
         (ROW.tot_credits + or_zero("adjustment")).alias("tot_credits"),
     )
-    return store.publish(base, Change({TOTALS: totals}, {ADJUSTMENTS: fresh}), "maintain-credit-totals")
+    change = Change(appended={ADJUSTMENTS: fresh}, patched={TOTALS: Patch.of(["student_id"], totals)})
+    return store.publish(base, change, "maintain-credit-totals")

@@ -1,8 +1,9 @@
-"""Keep the grade reports current under a stream of enrollment inserts, updates and deletes.
+"""Keep the enrollments and their grade reports current under a stream of inserts, updates and deletes.
 
 Changes arrive in any order, however late, and can retract a highest or lowest grade, which rules
-out watermarks and streaming aggregates. Instead the snapshot keeps the latest change to every key
-beside the enrollments, and each batch recomputes just the report rows that it touches.
+out watermarks and streaming aggregates. Instead the snapshot keeps the ``seq`` of the latest change
+to every key. A batch reads around the students and courses that it names, and publishes patches to
+the enrollments and the reports as one version.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,35 +13,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.functions.numbers import ratio
 from rollbook.functions.rules import ROW
 from rollbook.operators import reports
-from rollbook.operators.changes import change_fault, latest_by_key, overlay
+from rollbook.operators.changes import as_patch, change_fault, latest_by_key, named
+from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
-from rollbook.records import Change, Records
+from rollbook.records import REMOVED, Change, Patch
 from rollbook.schema import ENROLLMENT, OFFERING, STUDENT_TERM
 from rollbook.sources.snapshots import Snapshot, SnapshotStore
 from rollbook.streaming.feeds import for_each_batch
 
 LATEST_CHANGES = "latest_enrollment_changes"
+# How many students have each grade in each offering: at most 1,001 rows, however large the class.
+GRADE_COUNTS = "grade_counts"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The enrollments that a batch adds to (``sign`` 1) and takes from (-1) a report on ``base``.
+
+    ``enrollments`` are at least those that the same students have afterwards.
+    """
+
+    base: Snapshot
+    moves: DataFrame
+    enrollments: DataFrame
+    policy: Policy
 
 
 @dataclass(frozen=True)
 class LiveReport:
-    """A report stored as table ``name``, whose rows depend only on enrollments of their ``key``."""
+    """A report stored as table ``name``, and how a batch patches it and any table behind it."""
 
     name: str
-    key: list[str]
-    compute: Callable[[DataFrame, Records, Policy], DataFrame]
+    refresh: Callable[[Batch], dict[str, Patch]]
+
 
+def _refresh_course_eval(batch: Batch) -> dict[str, Patch]:
+    counts = batch.moves.selectExpr(*OFFERING, "grade", "sign AS students", "true AS moved")
+    if GRADE_COUNTS in batch.base:
+        stored = batch.base.near(GRADE_COUNTS, batch.moves.select("course_id"))
+        stored = lookup(stored, batch.moves.select(*OFFERING).distinct(), OFFERING, "left_semi")
+        counts = counts.unionByName(stored.withColumn("moved", F.lit(False)))
+    counts = counts.groupBy(*OFFERING, "grade").agg(F.sum("students").alias("students"), F.max("moved").alias("moved"))
+    counts = materialize(counts)
+    held = F.when(ROW.students > 0, ROW.grade)
+    report = counts.groupBy(*OFFERING).agg(
+        F.sum("students").alias("number_of_students"),
+        ratio(F.sum(ROW.grade * ROW.students), F.sum("students")).alias("average_grade"),
+        F.max(held).alias("max_grade"),
+        F.min(held).alias("min_grade"),
+        (F.sum("students") == 0).alias(REMOVED),
+    )
+    changed = counts.where("moved").drop("moved").withColumn(REMOVED, ROW.students == 0)
+    return {COURSE_EVAL.name: Patch(OFFERING, report), GRADE_COUNTS: Patch([*OFFERING, "grade"], changed)}
 
-COURSE_EVAL = LiveReport("course_eval", OFFERING, lambda enrollments, *_: reports.course_eval(enrollments))
-SEMESTER_SUMMARY = LiveReport(
-    "student_semester_summary",
-    STUDENT_TERM,
-    lambda enrollments, records, policy: reports.semester_summary(enrollments, records.courses, policy),
-)
+
+def _refresh_semester_summary(batch: Batch) -> dict[str, Patch]:
+    touched = batch.moves.select(*STUDENT_TERM).distinct()
+    enrollments = lookup(batch.enrollments, touched, STUDENT_TERM, "left_semi")
+    fresh = reports.semester_summary(enrollments, batch.base.courses, batch.policy)
+    return {SEMESTER_SUMMARY.name: Patch.of(STUDENT_TERM, put=fresh, remove=touched)}
+
+
+COURSE_EVAL = LiveReport("course_eval", _refresh_course_eval)
+SEMESTER_SUMMARY = LiveReport("student_semester_summary", _refresh_semester_summary)
 
 
 def maintain_reports(
@@ -51,7 +91,10 @@ def maintain_reports(
     policy: Policy = DEFAULT_POLICY,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Publish the ``live`` reports after every micro-batch of decided ``changes``."""
+    """Publish the ``live`` reports after every micro-batch of decided ``changes``.
+
+    No other job may change the enrollments of ``store``, since the reports would not hear of it.
+    """
     mergeable = changes.where(change_fault().isNull())
     return for_each_batch(mergeable, checkpoint_dir, lambda batch: apply_changes(live, store, batch, policy), interval)
 
@@ -60,24 +103,29 @@ def apply_changes(
     live: Sequence[LiveReport], store: SnapshotStore, changes: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> Snapshot:
     """Take in one batch. Changes that are not newer than what is known of their key do nothing."""
-    base = store.open()
-    news = latest_by_key(changes)
-    known = base[LATEST_CHANGES] if LATEST_CHANGES in base else news.limit(0)
-    seen = known.select(*ENROLLMENT, ROW.last_seq.alias("seen"))
-    news = news.join(seen, ENROLLMENT, "left").where(F.isnull("seen") | (ROW.last_seq > ROW.seen))
-    news = materialize(news.drop("seen"))
+    base, students, news = store.open(), named(changes, "student_id"), latest_by_key(changes)
+    if LATEST_CHANGES in base:
+        seen = base.near(LATEST_CHANGES, students).toDF("seen_student", "seen_course", "seen")
+        outdated = "student_id = seen_student AND course_id = seen_course AND last_seq <= seen"
+        news = news.join(seen, F.expr(outdated), "left_anti")
+    news = materialize(news)
     if all(report.name in base for report in live) and news.isEmpty():
         return base
 
-    before = overlay(base.student_courses, known)
-    after = overlay(before, news)
-    displaced = before.join(news, ENROLLMENT, "left_semi")
-    tables = {LATEST_CHANGES: known.join(news, ENROLLMENT, "left_anti").unionByName(news)}
-    for report in live:
-        if report.name not in base:
-            tables[report.name] = report.compute(after, base, policy)
-            continue
-        touched = materialize(displaced.select(*report.key).union(news.select(*report.key)).dropna().distinct())
-        fresh = report.compute(lookup(after, touched, report.key, "left_semi"), base, policy)
-        tables[report.name] = base[report.name].join(touched, report.key, "left_anti").unionByName(fresh)
-    return store.publish(base, Change(tables), "maintain-reports")
+    patch, before = as_patch(news), base.near("student_courses", students)
+    lost = before.join(news, ENROLLMENT, "left_semi").withColumn("sign", F.lit(-1))
+    moves = lost.unionByName(news.dropna(subset="grade").drop("last_seq").withColumn("sign", F.lit(1)))
+    if any(report.name in base for report in live):
+        moves = materialize(moves)
+
+    def refreshing(report: LiveReport) -> Callable[[], dict[str, Patch]]:
+        if report.name in base:
+            return lambda: report.refresh(Batch(base, moves, patch.applied_to(before), policy))
+        # To a report that is not stored yet, every enrollment is new.
+        everything = patch.applied_to(base.student_courses)
+        return lambda: report.refresh(Batch(base, everything.withColumn("sign", F.lit(1)), everything, policy))
+
+    patches = {"student_courses": patch, LATEST_CHANGES: Patch.of(ENROLLMENT, news.select(*ENROLLMENT, "last_seq"))}
+    for refreshed in side_by_side(store.spark, *map(refreshing, live)):
+        patches |= refreshed
+    return store.publish(base, Change(patched=patches), "maintain-reports")

@@ -260,3 +260,39 @@ def test_a_closure_unblocks_the_department_that_lent_it_a_professor(decide):
     assert reasons == ["has_students", "foreign_key", None, None, "not_found"]
     assert values(after.student, "student_id", "tot_credits") == {ANN: 5}
     assert all(after[name].isEmpty() for name in ("professor", "courses", "course_offers", "student_courses"))
+
+
+@pytest.mark.parametrize(
+    ("rule", "refusal"), [("first_transfer", "already_transferred"), ("year_ok", "entry_year"), ("grade_ok", "low_grade")]
+)
+def test_a_single_transfer_rule_binds_only_a_change_of_department(given, rule, refusal):
+    veteran = "2020CSE001"
+    requests = [transfer(veteran, "2020CSE900"), transfer(veteran, "2020MTH001")]
+    tables = {"student": [student(veteran)], "student_dept_change": [("2020EEE001", "EEE", "CSE", veteran)]}
+
+    assert column(eligibility.screen_by(rule, *given(jobs.TRANSFER, requests, **tables)), "reason") == [None, refusal]
+
+
+def test_a_counter_that_can_go_no_higher_fails_one_request_and_not_the_batch(decide):
+    most = 2**31 - 1
+    swap = change(None, "UPDATE", enrollment(CAL, "CSE101"), enrollment(CAL, "CSE102"))
+    reasons, after = decide(
+        jobs.ADD_AND_DROP,
+        [*inserts((ANN, "CSE101"), (BEN, "CSE101")), swap],
+        student=[student(ANN), student(BEN), student(CAL, most)],
+        courses=courses(CSE101=3, CSE102=4),
+        student_courses=[swap["old_row"]],
+        course_offers=[offering("CSE101") | {"enrollments": most - 1}],
+    )
+
+    assert reasons == [None, "course_full", "overflow"]
+    assert values(after.course_offers, "course_id", "enrollments") == {"CSE101": most}
+
+
+def test_a_transfer_leaves_an_exhausted_cohort_counter_as_it_is(decide):
+    tables = {"student": [student(ANN)], "student_courses": [enrollment(ANN, "CSE101", grade="9")]}
+    cohorts = [("EEE", 2022, 2**31 - 1)]
+    reasons, after = decide(jobs.TRANSFER, [transfer(ANN, "2022EEE001")], valid_entry=cohorts, **tables)
+
+    assert reasons == [None]
+    assert list(map(tuple, after.valid_entry.collect())) == cohorts

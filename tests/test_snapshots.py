@@ -1,5 +1,6 @@
 """Publishing versions: all tables or none, earlier versions intact, and reruns that do no harm."""
 
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -8,16 +9,25 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rollbook.jobs import imports, maintenance
-from rollbook.jobs.requests import DROP
+from rollbook.jobs.requests import DROP, JOBS, ReusedNumberError
 from rollbook.jobs.views import run_sql
 from rollbook.operators.integrity import violations
 from rollbook.operators.loading import as_lines
-from rollbook.records import Change
+from rollbook.records import Change, Patch
 from rollbook.schema import ENROLLMENT_REQUESTS, TABLES
 from rollbook.sources.snapshots import ConcurrentWriteError, SnapshotStore, open_snapshot
 from rollbook.sources.tables import MissingColumnError, read_feed
 from tests.model import Registrar
-from tests.support import Dataset, assert_same_rows, assert_same_tables, enrollment, rows_of, write_rows
+from tests.support import (
+    Dataset,
+    assert_same_rows,
+    assert_same_tables,
+    change,
+    enrollment,
+    frame_of,
+    rows_of,
+    write_rows,
+)
 
 
 @pytest.fixture
@@ -37,24 +47,56 @@ def test_earlier_versions_stay_readable_and_untouched_tables_are_not_copied(stor
     assert third.stored["student"] == first.stored["student"]
 
 
-def test_appends_that_pile_up_are_merged_without_rewriting_the_table(store, campus, monkeypatch):
-    monkeypatch.setattr("rollbook.sources.snapshots.MAX_FOLDERS", 3)
-    first = store.open()
-    for _ in range(4):
-        last = store.publish(store.open(), Change(appended={"department": first.department}), "add")
-
-    assert len(last.stored["department"].paths) <= 3
-    assert last.stored["department"].paths[0] == first.stored["department"].paths[0]
-    assert_same_rows(last.department, campus.rows["department"] * 5)
-
-
-def test_a_write_that_stops_midway_is_invisible_and_a_rerun_completes_it(store, campus):
+def test_small_changes_are_merged_by_size_without_rewriting_the_table(spark, store):
+    def rows(values):
+        return frame_of(spark, [{"id": key, "value": value} for key, value in values.items()]).coalesce(1)
+
+    draw = random.Random(1)
+    expected = {key: draw.random() for key in range(20_000)}
+    first = last = store.publish(store.open(), Change(patched={"notes": Patch.of(["id"], rows(expected))}), "start")
+    for step in range(14):
+        if step % 3:
+            put, remove = ({draw.randrange(-3, 6): float(step) for _ in range(2)} for _ in range(2))
+            change = Change(patched={"notes": Patch.of(["id"], rows(put), rows(remove))})
+        else:
+            put, remove = {max(set(range(-20, 6)) - set(expected)): 0.5}, {}
+            change = Change(appended={"notes": rows(put)})
+        expected = {key: value for key, value in expected.items() if key not in remove} | put
+        last = store.publish(last, change, "change")
+        assert dict(last.notes.where("id < 6").collect()) == {key: expected[key] for key in expected if key < 6}
+
+    assert last.notes.count() == len(expected)
+    assert len(last.stored["notes"].layers) <= 6
+    assert last.stored["notes"].layers[0] == first.stored["notes"].layers[0]
+    unused = {row.path for row in maintenance.list_unused_folders(spark, store.folder).collect()}
+    assert unused and not unused & set(last.stored["notes"].paths)
+    assert set(store.unused_folders(keep=100)) < unused
+
+
+@pytest.mark.parametrize(
+    ("job", "hopeless"),
+    [
+        ("add-and-drop", change(1, "DELETE")),
+        ("transfer", {"seq": 1, "op": "TRANSFER"}),
+        ("cancel", {"seq": 1, "op": "CANCEL"}),
+        ("rename", {"seq": 1, "op": "RENAME"}),
+    ],
+)
+def test_a_batch_without_an_acceptance_rewrites_no_record_table(spark, store, job, hopeless, tmp_path):
+    write_rows(tmp_path / f"{JOBS[job].feed.name}.parquet", JOBS[job].feed.name, [hopeless])
+    before, after = store.open(), JOBS[job].apply(store, JOBS[job].read(spark, tmp_path))
+
+    assert after[JOBS[job].feed.verdicts].count() == 1
+    assert all(after.stored[name].paths == before.stored[name].paths for name in TABLES)
+
+
+def test_a_write_that_stops_midway_is_invisible_and_a_rerun_completes_it(store, campus, tmp_path):
     base = store.open()
     failing = base.student.withColumn("first_name", F.raise_error("disk full"))
     with pytest.raises(PySparkException, match="disk full"):
         store.publish(base, Change({"department": base.department.limit(0), "student": failing}), "broken")
 
-    assert store.versions() == []
+    assert store.versions() == list((tmp_path / "store" / "data").iterdir()) == []
     assert_same_rows(store.open().department, campus.rows["department"])
     assert store.publish(store.open(), Change({"department": base.department.limit(0)}), "rerun").department.isEmpty()
 
@@ -107,6 +149,17 @@ def test_a_rerun_decides_only_the_requests_that_are_new(spark, campus, tmp_path)
     assert_same_tables(after, registrar)
 
 
+def test_a_new_request_under_an_old_number_stops_the_job(spark, store, tmp_path):
+    def submit(job, **request):
+        folder = Dataset.write(tmp_path / job, {"catalog_requests": [{"seq": 1, "dept_id": "AAA"} | request]}).folder
+        return JOBS[job].apply(store, JOBS[job].read(spark, folder))
+
+    submit("rename", op="RENAME", new_dept_id="BBB")
+    with pytest.raises(ReusedNumberError, match="seq 1 "):
+        submit("close", op="CLOSE")
+    assert store.versions() == [1]
+
+
 def test_views_follow_the_version_that_is_open(spark, store, campus):
     base = store.open()
     store.publish(base, Change({"student_courses": base.student_courses}), "same")
@@ -156,6 +209,8 @@ def test_a_bulk_load_quarantines_what_it_skips_and_changes_nothing_the_second_ti
 
     assert {"malformed", "not_null", "check"} <= {row["reason"] for row in rows_of(once.quarantine)}
     assert_same_rows(twice.student_courses, rows_of(once.student_courses))
+    assert_same_rows(twice.quarantine, rows_of(once.quarantine))
+    assert (twice.version == once.version) == (job is maintenance.backload_enrollments)
 
 
 def test_every_kind_of_broken_rule_is_found_in_stored_tables(spark, tmp_path):

@@ -1,10 +1,18 @@
 """Streams end where the batch jobs do, whatever the batch boundaries and however they are stopped."""
 
+from functools import partial
+from itertools import product
+
+import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.jobs.maintenance import rewrite_snapshot
+from rollbook.jobs.requests import JOBS
 from rollbook.jobs.streams import follow_credit_totals, follow_reports, follow_requests
+from rollbook.jobs.views import run_sql
 from rollbook.queries import streams
+from rollbook.sources.layers import BUCKET_BYTES_SETTING, Layer
 from rollbook.sources.snapshots import SnapshotStore, open_snapshot
 from tests.model import Registrar, in_order, offering_key
 from tests.support import Dataset, assert_same_rows, assert_same_tables, change, enrollment, rows_of, write_rows
@@ -24,8 +32,8 @@ class Inbox:
             "output_dir": self.output,
         }
 
-    def deliver(self, rows):
-        write_rows(self.path / f"{len(list(self.path.iterdir()))}.parquet", "enrollment_requests", rows)
+    def deliver(self, rows, feed="enrollment_requests"):
+        write_rows(self.path / f"{len(list(self.path.iterdir()))}.parquet", feed, rows)
 
 
 def crash_after_publishing(monkeypatch, start):
@@ -42,20 +50,22 @@ def crash_after_publishing(monkeypatch, start):
             start().awaitTermination()
 
 
-def test_a_repeated_batch_and_redelivered_rows_take_no_second_seat(spark, campus, monkeypatch, tmp_path):
-    requests = sorted(campus.rows["enrollment_requests"], key=lambda request: request["seq"])
+@pytest.mark.parametrize("name", ["enroll", "transfer", pytest.param("register-and-transfer", marks=pytest.mark.slow)])
+def test_a_repeated_batch_and_redelivered_rows_take_effect_once(spark, campus, monkeypatch, name, tmp_path):
+    feed = JOBS[name].feed
+    requests = sorted(campus.rows[feed.name], key=lambda request: request["seq"])
     registrar = Registrar(campus.rows)
-    expected = registrar.run(requests, "INSERT")
+    expected = registrar.run(requests, *JOBS[name].ops)
     inbox = Inbox(tmp_path, campus.folder)
 
-    inbox.deliver(requests[:200])
-    crash_after_publishing(monkeypatch, lambda: follow_requests(spark, "enroll", **inbox.options))
-    inbox.deliver(requests[150:][::-1])
-    follow_requests(spark, "enroll", **inbox.options).awaitTermination()
+    inbox.deliver(requests[: len(requests) // 2], feed.name)
+    crash_after_publishing(monkeypatch, lambda: follow_requests(spark, name, **inbox.options))
+    inbox.deliver(requests[len(requests) // 3 :][::-1], feed.name)
+    follow_requests(spark, name, **inbox.options).awaitTermination()
 
     after = open_snapshot(spark, inbox.output)
     assert after.version == 2
-    assert_same_rows(after.enrollment_verdicts.select("seq", "accepted", "reason", "message"), expected)
+    assert_same_rows(after[feed.verdicts].select("seq", "accepted", "reason", "message"), expected)
     assert_same_tables(after, registrar)
 
 
@@ -87,6 +97,42 @@ def test_reports_retract_extremes_drop_empty_groups_and_ignore_outdated_changes(
     assert first.course_eval.count() == first.student_semester_summary.count() == 2
     assert [tuple(row.values()) for row in rows_of(last.course_eval)] == [("AAA101", "2022-2023", 1, 1, 6.0, 6, 6)]
     assert [tuple(row.values()) for row in rows_of(last.student_semester_summary)] == [("B", "2022-2023", 1, 6.0, 3)]
+    for snapshot, report in product((first, last), ("course_eval", "student_semester_summary")):
+        view = run_sql(spark, inbox.output, f"SELECT * FROM {report}", version=snapshot.version)
+        assert_same_rows(view, rows_of(snapshot[report]))
+
+
+@pytest.mark.parametrize(
+    "follow", [partial(follow_requests, job="enroll"), follow_reports, follow_credit_totals], ids=["enroll", "reports", "totals"]
+)
+def test_a_batch_of_one_row_reads_its_buckets_and_writes_its_rows(spark, configure, monkeypatch, follow, tmp_path):
+    ids = [f"2022AAA{number:04}" for number in range(9000)]
+    tables = {
+        "student": [(student_id, "Name", None, None, student_id[1:], None, 3, None) for student_id in ids],
+        "student_courses": [enrollment(student_id, "AAA101") for student_id in ids[2:]],
+        "courses": [("AAA101", "One", None, 3, None)],
+    }
+    configure({BUCKET_BYTES_SETTING: 10_000})
+    inbox = Inbox(tmp_path, Dataset.write(tmp_path / "tables", tables).folder)
+    rewrite_snapshot(spark, inbox.options["snapshot_dir"])
+    inbox.deliver([change(1, "INSERT", new_row=enrollment(ids[0], "AAA101"))])
+    follow(spark, **inbox.options).awaitTermination()
+
+    buckets_read, read = [], Layer.read
+
+    def watched(layer, *arguments):
+        rows = read(layer, *arguments)
+        buckets_read.append((len({path.rpartition("/")[0] for path in rows.inputFiles()}), layer.buckets))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Layer, "read", watched)
+        inbox.deliver([change(2, "INSERT", new_row=enrollment(ids[1], "AAA101", grade="9"))])
+        follow(spark, **inbox.options).awaitTermination()
+
+    assert max(count for count, _ in buckets_read) <= 2 and max(buckets for _, buckets in buckets_read) >= 8
+    written = [ds.dataset(folder).count_rows() for folder in inbox.output.glob("data/00000002-*/[a-z]*")]
+    assert max(written) <= 2 <= sum(written)
 
 
 @pytest.mark.parametrize(
@@ -94,6 +140,7 @@ def test_reports_retract_extremes_drop_empty_groups_and_ignore_outdated_changes(
     [
         (streams.stream_enrollment, "enrollment_requests", "INSERT"),
         (streams.stream_registration, "student_requests", "REGISTER"),
+        (streams.stream_transfers, "student_requests", "TRANSFER"),
     ],
 )
 def test_streamed_verdicts_equal_one_request_at_a_time(spark, campus, query, feed, op):
