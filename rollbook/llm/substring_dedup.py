@@ -1,6 +1,7 @@
 """Remove the passages of each document that an earlier document already has, exactly.
 
 1. The texts are packed into shards of bounded size (see ``text_shards`` for windows and anchors).
+   Of texts with one SHA-256 only the first goes in, since the others lose everything and add nothing.
 2. Shards exchange their anchors, a few bytes for every dozen windows, and learn which ones they share.
    Anchors are compared in *buckets*, and answered to the *team* of shards that one task searches.
 3. Each shard builds its suffix array and common prefixes. They settle the repeats inside it, and
@@ -8,7 +9,7 @@
    runs in suffix-array order.
 4. The runs of all shards with the same anchor are merged by binary search.
 
-Hashes only decide what meets where; bytes decide what is equal. No two shards are ever paired, so
+Anchors only decide what meets where; bytes decide what is equal. No two shards are ever paired, so
 the work grows in proportion to the corpus. The windows of an anchor that is too common for one
 task are spread by their own bytes, and Spark's partial aggregation finds their first owner.
 """
@@ -101,7 +102,8 @@ def _removed_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         return _merge_bucket(pa.concat_tables(unpack(packets)), length)
 
     texts = docs.where(F.isnotnull("doc_id")).select(identity("text").alias("key"), utf8("text").alias("text"))
-    packed = texts.select("key.*", "text").mapInArrow(pack, SHARD_DDL)
+    copies = store_result(docs.sparkSession, lambda: _later_copies(texts.where(F.octet_length("text") >= length)))
+    packed = texts.join(copies, "key", "left_anti").select("key.*", "text").mapInArrow(pack, SHARD_DDL)
     with stored_for_now(packed.withColumn("draw", F.rand(seed=0))) as shards:
         count = max(shards.count(), 1)
         teams, buckets = (Courier(math.ceil(count / size)) for size in (_SHARDS_PER_TEAM, _SHARDS_PER_BUCKET))
@@ -114,7 +116,16 @@ def _removed_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     by_document = repeats.repartition("doc_id", "content").groupBy("doc_id", "content")
     listed = by_document.agg(F.collect_list(span).alias("spans"))
     united = F.arrow_udf(_unite, _SPANS_DDL)("spans")
-    return listed.select(F.struct("doc_id", "content").alias("key"), united.alias("spans"))
+    return listed.select(F.struct("doc_id", "content").alias("key"), united.alias("spans")).union(copies)
+
+
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The ``key`` of every text that a smaller id has too, with the one span that covers it."""
+    spans = F.array(F.struct(F.lit(0), F.octet_length("text"))).cast(_SPANS_DDL)
+    digests = store(texts.select("key", spans.alias("spans"), F.unhex(F.sha2("text", 256)).alias("digest")))
+    owners = digests.groupBy("digest").agg(F.min("key.doc_id").alias("owner"), F.max("key.doc_id").alias("last"))
+    later = lookup(digests, owners.where("owner < last"), "digest", "inner").where("owner < key.doc_id")
+    return later.select("key", "spans").distinct()
 
 
 def _search_shards(shards: DataFrame, teams: Courier, buckets: Courier, search: RepeatSearch) -> DataFrame:
