@@ -36,7 +36,7 @@ class ByteCNN:
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """A row of class probabilities for each row of bytes."""
-        chunks = (windows[start : start + _CHUNK].T.astype(np.intp, order="C") for start in range(0, len(windows), _CHUNK))
+        chunks = (_columns(windows[start : start + _CHUNK]) for start in range(0, len(windows), _CHUNK))
         pooled = [np.hstack([_convolve(bank, chunk).max(axis=0) for bank in self.banks]) for chunk in chunks]
         return self._classify(np.maximum(np.vstack(pooled), 0))
 
@@ -47,7 +47,7 @@ class ByteCNN:
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """The slope of the mean cross-entropy in each of ``parameters``."""
-        maps = [_convolve(bank, windows.T.astype(np.intp, order="C")) for bank in self.banks]
+        maps = [_convolve(bank, _columns(windows)) for bank in self.banks]
         features = np.maximum(np.hstack([found.max(axis=0) for found in maps]), 0)
         errors = self._classify(features)
         errors[np.arange(len(labels)), labels] -= 1
@@ -73,6 +73,10 @@ class ByteCNN:
                 values -= rate * mean / (np.sqrt(square) + 1e-5)
 
 
+def _columns(windows: np.ndarray) -> np.ndarray:
+    return windows.T.astype(np.intp, order="C")
+
+
 def _convolve(bank: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Every filter's response, by position, window and filter, to windows given as columns."""
     positions = len(columns) - len(bank) + 1

@@ -66,7 +66,9 @@ def _cleaned(rows: DataFrame, number: str) -> DataFrame:
     return store(usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(vector))
 
 
-def _candidates(queries: DataFrame, data: DataFrame, count: int, metric: str, pivots: int, block_rows: int) -> DataFrame:
+def _candidates(
+    queries: DataFrame, data: DataFrame, count: int, metric: str, pivots: int, block_rows: int
+) -> DataFrame:
     """Each query's ``count`` best rows in every slice of the data that its group needs."""
     spark = data.sparkSession
     ddl = f"query_id long, vec_id long, score {data.schema['embedding'].dataType.elementType.simpleString()}"
@@ -87,6 +89,7 @@ def _candidates(queries: DataFrame, data: DataFrame, count: int, metric: str, pi
 
     def problems(rows: DataFrame, block: Column, part: Column):
         dealt = rows.select("group", block.alias("block"), part.alias("slice"), "vec_id", "embedding")
+        # Both sides descend from the routes, and fresh names keep their columns apart.
         return dealt.toDF(*dealt.columns).groupBy("group", "block", "slice")
 
     def solve(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -130,7 +133,8 @@ def _routes(queries: DataFrame, data: DataFrame, gaps: np.ndarray, count: int, b
         needed = {cell for cell, radius in data_radii.items() if lows[cell] <= min(radius, high)}
         blocks = math.ceil(sum(query_sizes[cell] for cell in members) / block_rows)
         slices = math.ceil(sum(data_sizes[cell] for cell in needed) / block_rows)
-        routes += [(cell, group, blocks, slices, cell in members, float(lows[cell]), high) for cell in needed.union(members)]
+        for cell in needed.union(members):
+            routes.append((cell, group, blocks, slices, cell in members, float(lows[cell]), high))
     return routes
 
 

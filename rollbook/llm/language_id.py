@@ -127,7 +127,8 @@ def _excerpts(labelled: DataFrame, training: Training) -> pa.Table:
     """The training sample, sorted by language. Texts are thinned out by their hash before any is shuffled."""
     draw = F.pmod(F.xxhash64(F.lit(training.seed), "text"), 1 << 40)
     texts = labelled.select(F.col("lang").cast("string"), "text", draw.alias("draw")).dropna()
-    variety = dict(texts.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(training.max_excerpts + 1).collect())
+    distinct_texts = texts.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    variety = dict(distinct_texts.limit(training.max_excerpts + 1).collect())
     if len(variety) > training.max_excerpts:
         raise ValueError(f"lang has more values than the {training.max_excerpts} excerpts of the sample")
     quota = training.max_excerpts // max(len(variety), 1)

@@ -88,7 +88,7 @@ def _plan(docs: DataFrame, recipe: Recipe, size: Column | None) -> DataFrame:
 def _targets(counts: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its ``target``, the whole ``epochs`` in it and the ``rest``. The windows see one row per source."""
     sources = counts.groupBy("group").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
-    weighed = sources.select("*", "group.source").withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
+    weighed = sources.select("*", "group.source").withColumn("weight", F.greatest(recipe.weight, F.lit(0.0)))
     weight, cap = F.col("weight"), F.col("source_size") * recipe.max_epochs
     headroom = F.try_divide(cap, weight)
     # Suppose that the sources before this one are at their caps and the others share what is left.

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from rollbook.llm.frames import store, word_count
 
 _CHUNK_DDL = "doc_id long, copy long, source string, cluster long, start long, length long"
-_PACKING_ORDER = [("length", "descending"), *((name, "ascending") for name in ("cluster", "source", "doc_id", "copy", "start"))]
+_TIE_BREAKERS = ["cluster", "source", "doc_id", "copy", "start"]
+_PACKING_ORDER = [("length", "descending"), *((name, "ascending") for name in _TIE_BREAKERS)]
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,8 @@ def pack_documents(
         F.col("doc_id").cast("long"), F.col("source").cast("string"), cluster.alias("cluster"), size.alias("size")
     )
     distinct = store(described.groupBy(described.columns).count())
-    total = distinct.agg(F.sum(F.col("count") * F.greatest(F.ceil(F.col("size") / packing.capacity), F.lit(1)))).first()[0]
+    chunks_each = F.greatest(F.ceil(F.col("size") / packing.capacity), F.lit(1))
+    (total,) = distinct.agg(F.sum(F.col("count") * chunks_each)).first()
     shards = math.ceil((total or 1) / packing.shard_chunks)
 
     def steps_below(end: str, step: int) -> Column:
@@ -114,8 +116,8 @@ class _Bins:
         successor = bisect_left(self._open, self._last_choice if again else (length, 0))
         for index in range(successor, len(self._open)):
             room, number = self._open[index]
-            sources = self._sources[number]
-            if (sources | source).bit_count() <= self._max_sources and not (sources & rivals or self._clusters[number] & cluster):
+            conflict = self._sources[number] & rivals or self._clusters[number] & cluster
+            if not conflict and (self._sources[number] | source).bit_count() <= self._max_sources:
                 del self._open[index]
                 break
         else:

@@ -79,10 +79,11 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: that with the least id, null last."""
-    prints = store(docs.select(identity("text").alias("key"), simhash("text", method.shingle_words).alias("fingerprint")))
+    key = identity("text")
+    prints = store(docs.select(key.alias("key"), simhash("text", method.shingle_words).alias("fingerprint")))
     precedence = F.struct(F.isnull("key.doc_id").alias("nameless"), "key")
     firsts = _least_in_group(prints, precedence, method).where("own = least")
-    return take(docs, identity("text"), firsts.select("own.key", F.lit(1)))
+    return take(docs, key, firsts.select("own.key", F.lit(1)))
 
 
 def _least_in_group(prints: DataFrame, value: Column, method: SimHash) -> DataFrame:
@@ -134,8 +135,8 @@ def _shard_trees(distinct: DataFrame, count: int, method: SimHash) -> DataFrame:
     )
     placed = distinct.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
     sizes = placed.groupBy("shard").agg(F.ceil(F.count("*") / method.tree_size).alias("trees"))
-    blocks = lookup(placed, sizes, "shard").groupBy("shard", F.pmod(F.xxhash64("fingerprint", "shard"), "trees").alias("tree"))
-    listed = blocks.agg(F.collect_list("fingerprint").alias("block"))
+    tree = F.pmod(F.xxhash64("fingerprint", "shard"), "trees").alias("tree")
+    listed = lookup(placed, sizes, "shard").groupBy("shard", tree).agg(F.collect_list("fingerprint").alias("block"))
     return listed.withColumn("block", build_tree("block")).select("shard", "tree", "block.*")
 
 

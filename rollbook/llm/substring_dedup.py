@@ -279,7 +279,7 @@ def _cut_out(spans: str, result_type: str) -> Column:
 
     @F.arrow_udf(result_type)
     def cut_out(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        kept = (between(text.as_py(), removed.as_py()) if text.is_valid else None for text, removed in zip(texts, lists))
+        kept = (between(text.as_py(), gone.as_py()) if text.is_valid else None for text, gone in zip(texts, lists))
         return pa.array(kept, result_type, size=len(texts))
 
     return cut_out(F.when(F.isnotnull(spans), utf8("text")), spans)

@@ -94,7 +94,8 @@ class _Counter:
         data, bounds = byte_view(texts)
         cuts = self._safe_boundaries(data, bounds) if self._may_split else bounds[:0]
         if self._encoder.drops_space:
-            data, bounds, cuts = np.delete(data, cuts), bounds - np.searchsorted(cuts, bounds), cuts - np.arange(len(cuts))
+            data = np.delete(data, cuts)
+            bounds, cuts = bounds - np.searchsorted(cuts, bounds), cuts - np.arange(len(cuts))
         edges = np.sort(np.concatenate([bounds, cuts]), kind="stable")
         sizes = np.diff(edges)
         pieces = binary_array(data, sizes).view(pa.string())

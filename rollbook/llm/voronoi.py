@@ -57,7 +57,9 @@ class Space:
         return scores.clip(-(2**63), 2**63 - 1).astype(np.int64) if whole else scores
 
 
-def reaches(gaps: np.ndarray, query_radii: dict[int, float], nearest: dict[int, list[float]], count: int) -> dict[int, float]:
+def reaches(
+    gaps: np.ndarray, query_radii: dict[int, float], nearest: dict[int, list[float]], count: int
+) -> dict[int, float]:
     """Per query cell, a distance from its pivot within which all its queries find their ``count`` nearest.
 
     ``gaps`` are the distances between pivots, and ``nearest`` lists how far each cell's ``count``

@@ -26,7 +26,8 @@ def test_small_differences_are_reported_and_decisive_ones_refused(spark):
     # The license text is altered on purpose.
     reworded = MIT.replace("free of charge, ", "").replace("this software", "this fine software")
     negated, halved = MIT.replace("hereby granted", "hereby not granted"), MIT[: len(MIT) // 2]
-    kept, *refused = scanned(spark, [reworded, negated, halved, "a gnu has no driving license", "under the Apache License 1.1"])
+    unrelated = ["a gnu has no driving license", "under the Apache License 1.1"]
+    kept, *refused = scanned(spark, [reworded, negated, halved, *unrelated])
     assert [(notice.missing, notice.added) for notice in kept.notices] == [(["free", "of", "charge"], ["fine"])]
     assert [(row.license, row.notices) for row in refused] == [(None, [])] * 4
 

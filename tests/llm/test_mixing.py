@@ -73,7 +73,8 @@ def test_odd_rows_are_planned_and_taken_as_planned(spark):
     plan = plan_mix(docs, queries.standard_recipe()).collect()
     described = [(doc_id, source, len(words_of(text))) for doc_id, text, _, source in ODD_ROWS]
     assert bag(row[:3] for row in plan) == bag(described)
-    assert {row.source: row.target for row in plan} == pytest.approx(reshared_targets(totals(row[1:] for row in described)))
+    targets = reshared_targets(totals(row[1:] for row in described))
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
 
     mixed = mix_sources(docs, queries.standard_recipe())
     assert mixed.columns == docs.columns

@@ -26,9 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     def ids(rows):
         return Counter(row[0] for row in rows)
 
-    assert ids(ODD_ROWS + clean + planted) - ids(identified) == Counter([2, 3, 4, None, -(2**63)]) + Counter(
-        {5: 5 not in ids(identified)}
-    )
+    # Document 5 is in none of the learned languages, and may go or stay.
+    assert ids(ODD_ROWS + clean + planted) - ids(identified) - Counter([5]) == Counter([2, 3, 4, None, -(2**63)])
     assert ids(identified) - ids(distinct) == Counter([6, 7, 200])
     texts = {row.doc_id: row.text for row in stripped}
     assert texts[201] == f"{own}|"

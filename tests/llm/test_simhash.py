@@ -56,7 +56,8 @@ def drifting_copies():
 def test_a_tree_finds_exactly_the_fingerprints_within_the_radius(values, radius):
     probes = np.array([*values, 77, 2**63], np.uint64)
     tree = BKTree.build(np.array(list(values), np.uint64))
-    found = [pair for at, node in tree.search(probes, radius) for pair in zip(probes[at].tolist(), tree.nodes[node].tolist())]
+    probe, node = map(np.concatenate, zip(*tree.search(probes, radius)))
+    found = zip(probes[probe].tolist(), tree.nodes[node].tolist())
     assert sorted(found) == sorted((a, b) for a in probes.tolist() for b in values if (a ^ b).bit_count() <= radius)
 
 

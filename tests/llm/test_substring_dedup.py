@@ -40,7 +40,7 @@ def marked(docs, search):
 
 
 def patchwork():
-    """Texts stitched from overlapping parts of a few passages, with runs of one byte and a phrase in a third of them."""
+    """Texts stitched from parts of a few passages, with runs of one byte, and one phrase in a third of them."""
     draw = random.Random(5)
     passages = [prose(seed, 60, lang) for seed, lang in enumerate(["ka", "ol", "ру"])] + ["\0" * 150, "ab" * 70]
 
@@ -91,8 +91,12 @@ def test_every_record_reaches_its_destination_once(spark, fan_out):
 
 @pytest.mark.parametrize(
     "search",
-    [RepeatSearch(), RepeatSearch(shard_bytes=200), RepeatSearch(shard_bytes=900, merge_windows=100), RepeatSearch(9, 700)],
-    ids=["large shards", "many shards", "crowded anchors", "short strings"],
+    [
+        pytest.param(RepeatSearch(), id="large shards"),
+        pytest.param(RepeatSearch(shard_bytes=200), id="many shards"),
+        pytest.param(RepeatSearch(shard_bytes=900, merge_windows=100), id="crowded anchors"),
+        pytest.param(RepeatSearch(min_bytes=9, shard_bytes=700), id="short strings"),
+    ],
 )
 def test_removal_equals_looking_up_every_window(spark, configure, search):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
@@ -124,8 +128,9 @@ def test_no_documents_have_no_repeats(spark):
 
 
 def test_the_query_on_the_sample(spark, corpus_dir, corpus):
+    sizes = {doc_id: len(row["text"].encode()) for doc_id, row in corpus.items()}
     expected = [
-        (doc_id, size := len(corpus[doc_id]["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, sizes[doc_id], sizes[doc_id] - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, spans, kept in every_window([(doc_id, row["text"]) for doc_id, row in corpus.items()], 50)
     ]
     found = queries.repeated_passages(spark, corpus_dir)

@@ -75,4 +75,5 @@ def test_the_query_on_the_sample(spark, corpus_dir, corpus, tokenizer_dir):
     counts = whole_text_counts(tokenizer_dir / FILES[0], texts)
     found = queries.token_counts(spark, corpus_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
-    assert sorted(found.collect()) == [(key, len(text.encode()), n, n > 512) for key, text, n in zip(corpus, texts, counts)]
+    expected = [(doc_id, len(text.encode()), count, count > 512) for doc_id, text, count in zip(corpus, texts, counts)]
+    assert sorted(found.collect()) == expected

@@ -42,7 +42,10 @@ def test_the_longest_listed_rule_decides(spark):
 def test_the_shortest_confident_combinations_are_mined(spark):
     # Made up: one host is always bad, and two harmless words are bad together.
     sites = product(["casino", "free", "news", "blog"], ["pills", "tips", "maps"], range(20))
-    rows = [(f"http://{host}.test/{path}/{n}", host == "casino" or (host, path) == ("free", "pills")) for host, path, n in sites]
+    rows = [
+        (f"http://{host}.test/{path}/{number}", host == "casino" or (host, path) == ("free", "pills"))
+        for host, path, number in sites
+    ]
     odd = [(None, True), ("http://casino.test/", None), ("http://rare.test/", True)]
     assert mine_rules(labelled(spark, rows + odd)) == [
         MinedRule(("host:casino",), 60, 1.0),
@@ -58,7 +61,8 @@ def test_a_url_of_many_frequent_tokens_proposes_a_bounded_number_of_rules(spark)
 
 def test_mined_rules_decide_only_where_the_list_is_silent(spark):
     urls = ["http://free.org/pills", "http://free.org/maps", "http://pills.org/free", "http://free.com/pills"]
-    judged = filter_urls(pages(spark, urls), queries.URL_LIST, [MinedRule(("host:free", "path:pills"), 20, 1.0)]).collect()
+    mined = [MinedRule(("host:free", "path:pills"), 20, 1.0)]
+    judged = filter_urls(pages(spark, urls), queries.URL_LIST, mined).collect()
     assert [row.verdict for row in judged] == ["block", "allow", "allow", "allow"]
     assert judged[0].mined_rule == ["host:free", "path:pills"]
 
