@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import ranges, scramble
+from rollbook.llm.arrays import scramble
 from rollbook.llm.frames import utf8
 
 SIGNATURE_HASHES = 128
@@ -46,36 +46,33 @@ def likeness(left: Column | str, right: Column | str, hashes: int = SIGNATURE_HA
     return compare_fingerprints(left, right)
 
 
-def phrase_ends(text: bytes) -> list[int]:
-    """Where each phrase ends. The last one may repeat an earlier phrase."""
-    node = root = {}
-    ends = []
-    for end, byte in enumerate(text, 1):
-        if byte in node:
-            node = node[byte]
+def phrase_codes(text: bytes) -> set[int]:
+    """The phrases of a text, each as a number in base 257: a 1, followed by its bytes.
+
+    An unfinished phrase at the end is in the dictionary already.
+    """
+    dictionary, phrase = set(), 257
+    for byte in text:
+        phrase += byte
+        if phrase in dictionary:
+            phrase *= 257
         else:
-            node[byte] = {}
-            node = root
-            ends.append(end)
-    return ends if node is root else [*ends, len(text)]
+            dictionary.add(phrase)
+            phrase = 257
+    return dictionary
 
 
 def _signature(text: bytes, hashes: int) -> bytes:
     least = np.empty(0, np.uint32)
     for start in range(0, len(text), DICTIONARY_BYTES):
-        found = np.concatenate([least, _phrase_hashes(text[start : start + DICTIONARY_BYTES])])
-        found.sort()
+        codes = phrase_codes(text[start : start + DICTIONARY_BYTES])
+        # The hash of an integer is its remainder by 2**61 - 1, the same in every process.
+        remainders = np.fromiter(map(hash, codes), np.int64, len(codes)).view(np.uint64)
+        found = np.sort(np.concatenate([least, scramble(remainders).astype(np.uint32)]))
         least = found[np.concatenate([[True], found[1:] != found[:-1]])][:hashes]
     return least.astype(_HASH).tobytes()
 
 
-def _phrase_hashes(text: bytes) -> np.ndarray:
-    """Per phrase, the sum of a hash of each byte together with its place in the phrase."""
-    bounds = np.array([0, *phrase_ends(text)])
-    placed = ranges(1, bounds[1:] - bounds[:-1]) << 8 | np.frombuffer(text, np.uint8)
-    return np.add.reduceat(scramble(placed.view(np.uint64)), bounds[:-1]).astype(np.uint32)
-
-
 def _resemblance(left: bytes, right: bytes, hashes: int) -> float:
     """The share of the least hashes of the union that both sides have."""
     if left == right:
