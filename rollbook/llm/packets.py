@@ -50,8 +50,10 @@ class Courier:
             return _packed((records for batch in batches for records in unpack(batch)), span)
 
         # A route is dealt out in as many parts as it has destinations, so that no task gets all of it.
-        dealt = packets.repartition("route", F.pmod(F.xxhash64("packet"), span * self.fan_out))
-        return dealt.sortWithinPartitions("route").mapInArrow(repack, PACKET_DDL)
+        # The full sort makes a task that is run again send the very same packets to the next hop.
+        digest = F.xxhash64("packet")
+        dealt = packets.repartition("route", F.pmod(digest, span * self.fan_out))
+        return dealt.sortWithinPartitions("route", digest).mapInArrow(repack, PACKET_DDL)
 
 
 def unpack(packets: pa.RecordBatch | pa.Table) -> Iterator[pa.Table]:
