@@ -72,7 +72,7 @@ def identity(*columns: str) -> Column:
 def take(docs: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
     """Each document as often as ``counts``, a table of ``key`` values and numbers, says; by default never."""
     key_name, count_name = spare_name(docs, "key"), spare_name(docs, "copies")
-    distinct = docs.withColumn(key_name, key).repartition(key_name).dropDuplicates([key_name])
+    distinct = docs.withColumn(key_name, key).dropDuplicates([key_name])
     counted = distinct.join(counts.toDF(key_name, count_name), key_name)
     repeats = F.explode(F.array_repeat(F.lit(True), F.col(count_name).cast("int")))
     return counted.withColumn(count_name, repeats).drop(key_name, count_name)
