@@ -22,8 +22,8 @@ BATCH_BYTES = 1 << 21
 # How much text the tokenizer gets in one call, and of how much a task remembers the lengths.
 _CALL_BYTES = 1 << 16
 _MEMO_BYTES = 6 << 20
-# Made-up text with every kind of neighbour that a boundary can have.
-_PROBE = "It's a  test, of the  12 345 ways;\n\nto cut .\n é  中文 \t x  y　 z <|endoftext|> <s> - - end  "
+# Made-up texts with every kind of neighbour that a boundary can have.
+_PROBES = ["It's a  test, of the", "12 345 - - ", "ways;\n\nto", "a\nb", "cut .\n é", "中文 \t x", "a <|endoftext|> <s> b"]
 # The last two bytes of white space beyond ASCII, and of the character that SentencePiece writes for a space.
 _BLANK_ENDINGS = [
     int.from_bytes(blank.encode()[-2:]) for blank in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]
@@ -35,8 +35,8 @@ def token_count(text: Column | str, tokenizer_file: str | Path, batch_bytes: int
 
     ``tokenizer_file`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``.
     Only the driver reads it. A null or empty text has 0 tokens, and each row is counted alone.
-    Boundaries are safe for tokenizers whose tokens never run from a word into the space after it. Any
-    other gives itself away on a probe text and gets its texts whole.
+    A boundary is safe if the tokenizer's tokens never run from a word into the space or line break after
+    it. That is tried on probe texts, and a tokenizer that fails gets its texts whole.
     """
     path = Path(tokenizer_file)
     if path.suffix not in _ENCODERS:
@@ -87,12 +87,14 @@ class _Counter:
         self._batch_bytes = batch_bytes
         self._memo: dict[str, int] = {}
         self._memo_bytes = 0
-        self._may_split = True
-        self._may_split = self.count(pa.array([_PROBE])).tolist() == encoder.lengths([_PROBE])
+        for separators in (b" \n", b" ", b""):
+            self._separates = np.isin(np.arange(256), list(separators))
+            if self.count(pa.array(_PROBES)).tolist() == encoder.lengths(_PROBES):
+                break
 
     def count(self, texts: pa.Array) -> np.ndarray:
         data, bounds = byte_view(texts)
-        cuts = self._safe_boundaries(data, bounds) if self._may_split else bounds[:0]
+        cuts = self._safe_boundaries(data, bounds)
         if self._encoder.drops_space:
             data = np.delete(data, cuts)
             bounds, cuts = bounds - np.searchsorted(cuts, bounds), cuts - np.arange(len(cuts))
@@ -103,10 +105,10 @@ class _Counter:
         return np.diff(np.cumsum(np.concatenate([[0], *lengths]))[np.searchsorted(edges, bounds)])
 
     def _safe_boundaries(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The spaces inside a text that follow a character other than white space."""
+        """The separators inside a text that follow a character other than white space."""
         at_edge = np.zeros(len(data) + 1, bool)
         at_edge[bounds] = True
-        spaces = np.flatnonzero((data == 0x20) & ~at_edge[:-1] & ~at_edge[1:])
+        spaces = np.flatnonzero(self._separates[data] & ~at_edge[:-1] & ~at_edge[1:])
         last, ending = data[spaces - 1], data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
         return spaces[(last > 0x20) & ~np.isin(ending, _BLANK_ENDINGS)]
 

@@ -50,13 +50,13 @@ def test_counts_equal_those_of_encoding_whole_texts(spark, tokenizer_dir, name):
     assert counted(spark, texts, path, batch_bytes=3000) == whole_text_counts(path, texts)
 
 
-@pytest.mark.parametrize("name", FILES)
-def test_a_long_text_reaches_the_tokenizer_in_small_pieces(tokenizer_dir, monkeypatch, name):
+@pytest.mark.parametrize(("name", "separator"), [*zip(FILES, "   "), (FILES[0], "\n")])
+def test_a_long_text_reaches_the_tokenizer_in_small_pieces(tokenizer_dir, monkeypatch, name, separator):
     path = tokenizer_dir / name
     encoder = token_counts._ENCODERS[path.suffix](path.read_bytes())
     counter, seen, lengths = token_counts._Counter(encoder, 1000), [], encoder.lengths
     monkeypatch.setattr(encoder, "lengths", lambda texts: seen.append(sum(map(len, texts))) or lengths(texts))
-    counter.count(pa.array([prose(1, 5000)]))
+    counter.count(pa.array([prose(1, 5000).replace(" ", separator)]))
     assert 0 < max(seen) <= 1000
 
 
