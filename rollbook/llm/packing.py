@@ -8,18 +8,20 @@ and whose bitmaps allow it.
 """
 
 import math
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 from dataclasses import dataclass
+from string import whitespace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import store, word_count
+from rollbook.llm.frames import identity, store, word_count
 
-_CHUNK_DDL = "doc_id long, copy long, source string, cluster long, start long, length long"
-_TIE_BREAKERS = ["cluster", "source", "doc_id", "copy", "start"]
+_CHUNK_DDL = "doc_id long, content long, copy long, source string, cluster long, start long, length long"
+_TIE_BREAKERS = ["cluster", "source", "doc_id", "content", "copy", "start"]
 _PACKING_ORDER = [("length", "descending"), *((name, "ascending") for name in _TIE_BREAKERS)]
 
 
@@ -52,10 +54,33 @@ def pack_documents(
     Of equally tight bins the oldest wins, so the same rows give the same bins. No rows give no rows.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
+    return _placements(docs, packing, size, cluster).drop("content")
+
+
+def pack_texts(docs: DataFrame, packing: Packing = Packing(), cluster: Column | None = None) -> DataFrame:
+    """The rows of ``pack_documents`` by words, each with the ``text`` of its chunk.
+
+    A document's chunks, in order, make up its text exactly. That of a document without words is null.
+    """
+    chunk = re.compile(rf"\s*(?:\S+\s*){{1,{packing.capacity}}}", re.ASCII)
+
+    @F.arrow_udf("array<string>")
+    def cut_into_chunks(texts: pa.Array) -> pa.Array:
+        chunks = [chunk.findall(text) if text and text.strip(whitespace) else [] for text in texts.to_pylist()]
+        return pa.array(chunks, pa.list_(pa.string()))
+
+    pieces = F.posexplode(cut_into_chunks(F.make_valid_utf8("text"))).alias("number", "piece")
+    start = (F.col("number").cast("long") * packing.capacity).alias("start")
+    texts = docs.select(identity("text").alias("key"), pieces).select("key", start, F.col("piece").alias("text"))
+    placed = _placements(docs, packing, word_count("text"), cluster).withColumn("key", F.struct("doc_id", "content"))
+    filled = placed.join(texts.dropDuplicates(["key", "start"]), ["key", "start"], "left")
+    return filled.select(*placed.columns, "text").drop("key", "content")
+
+
+def _placements(docs: DataFrame, packing: Packing, size: Column, cluster: Column | None) -> DataFrame:
     cluster = F.xxhash64("text") if cluster is None else F.nvl2(cluster, F.xxhash64(cluster), F.xxhash64("text"))
-    described = docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), cluster.alias("cluster"), size.alias("size")
-    )
+    described = docs.select(identity("text"), F.col("source").cast("string"), cluster, size)
+    described = described.toDF("key", "source", "cluster", "size").select("key.*", "source", "cluster", "size")
     distinct = store(described.groupBy(described.columns).count())
     chunks_each = F.greatest(F.ceil(F.col("size") / packing.capacity), F.lit(1))
     (total,) = distinct.agg(F.sum(F.col("count") * chunks_each)).first()

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollbook.llm import queries
-from rollbook.llm.packing import Packing, _Bins, pack_documents
+from rollbook.llm.packing import Packing, _Bins, pack_documents, pack_texts
 from tests.llm.corpora import ODD_ROWS, bag, documents, words_of
 
 
@@ -68,7 +68,11 @@ def test_a_crowd_of_repeated_rows_is_spread_over_the_shards(spark):
 
 def test_odd_rows(spark):
     packing = Packing(capacity=256, apart=(("web", None),))
-    found = pack_documents(documents(spark, ODD_ROWS), packing).collect()
+    found = pack_texts(documents(spark, ODD_ROWS), packing).orderBy("start").collect()
+    texts = defaultdict(str)
+    for row in found:
+        texts[row.doc_id, row.cluster, row.copy] += row.text or ""
+    assert sorted(texts.values()) == sorted(row[1] if words_of(row[1]) else "" for row in ODD_ROWS)
     valid_bins(found, packing)
     sizes = [(doc_id, source, len(words_of(text))) for doc_id, text, _, source in ODD_ROWS]
     chunks = [(*row, start, min(size - start, 256)) for *row, size in sizes for start in range(0, max(size, 1), 256)]
