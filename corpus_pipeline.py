@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rollbook.llm.frames import read_table, store_result
 from rollbook.llm.language_id import keep_languages, train_identifier
 from rollbook.llm.mixing import mix_sources
-from rollbook.llm.packing import pack_documents
+from rollbook.llm.packing import pack_texts
 from rollbook.llm.queries import NEAR_DUPLICATES, REPEATS, SEQUENCES, standard_recipe
 from rollbook.llm.simhash import drop_near_duplicates
 from rollbook.llm.substring_dedup import strip_repeats
@@ -56,11 +56,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's words in sequences, its repeats in different ones.
+    """Place every row's words in sequences, its repeats in different ones, and give each chunk with its text.
 
     A long text is cut into chunks, and one without words gets a row but no sequence.
     """
-    return pack_documents(docs, SEQUENCES)
+    return pack_texts(docs, SEQUENCES)
 
 
 STAGES = [
