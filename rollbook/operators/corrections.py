@@ -102,7 +102,7 @@ def _edit_cases(records: Records, lines: DataFrame) -> DataFrame:
         return F.transform(values, choose)
 
     tested = lines.withColumns({"given": ROW.cells, "cells": unless_kept(ROW.cells, F.array())})
-    tested = tested.withColumns({"texts": extracts.line_values(), "record": _record(ROW.table_name, extracts.line_key())})
+    tested = tested.select("*", extracts.line_values().alias("texts"), _record(ROW.table_name, extracts.line_key()))
     stored = as_lines(records, EDITABLE).select(_record(ROW.table_name, ROW.key), ROW.cells.alias("stored"))
     required = F.filter(unless_kept(ROW.texts, ROW.stored), lambda _, place: extracts.declarations()[place].required)
     fault = first_match(
@@ -135,13 +135,15 @@ def _clashes(records: Records, cases: DataFrame) -> DataFrame:
         return F.when(value.isNotNull(), F.struct("table_name", "place", value.alias("value"))).alias("claim")
 
     claims = _values(cases.where(ROW.fault.isNull()), "texts").where("`unique`")
-    claims = claims.select("seq", "record", "place", "dangling", claim(ROW.value), claim(ROW.stored[ROW.place]).alias("held"))
+    held = claim(ROW.stored[ROW.place]).alias("held")
+    claims = claims.select("seq", "record", "place", "dangling", claim(ROW.value), held)
     stored = _values(as_lines(records, EDITABLE), "cells").where("`unique`").select(claim(ROW.value))
     users = among(stored, claims.select("claim")).groupBy("claim").agg(F.count("*").alias("users"))
     claims = materialize(lookup(claims, users, "claim").withColumn("clashes", F.lit(False)))
     cells = Queues.measure(claims, F.struct("record", "place"))
 
     def step(rows: DataFrame) -> DataFrame:
+        """An edit believed accepted gives its claim a user and takes one from the value that its cell ``had``."""
         accepted = ~ROW.clashes & ~ROW.dangling
         timed = cells.last_earlier(rows, "last", F.when(accepted, F.struct("claim")))
         had = F.when(ROW.last.isNull(), ROW.held).otherwise(ROW.last.claim)

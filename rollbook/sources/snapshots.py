@@ -88,10 +88,10 @@ class SnapshotStore:
         if version == 0:
             return Snapshot(self.spark, 0, self._initial_tables())
         manifest = json.loads(self._files.read_text(self._manifest_path(version)))
-        stored = {
-            name: _moved(StoredTable(**table | {"layers": [Layer(**layer) for layer in table["layers"]]}), self._absolute)
-            for name, table in manifest["tables"].items()
-        }
+        stored = {}
+        for name, table in manifest["tables"].items():
+            layers = [Layer(**layer) for layer in table["layers"]]
+            stored[name] = _moved(StoredTable(layers, table["key"], table["ddl"]), self._absolute)
         return Snapshot(self.spark, version, stored, manifest["job"])
 
     def publish(self, base: Snapshot, change: Change, job: str) -> Snapshot:

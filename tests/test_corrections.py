@@ -148,7 +148,8 @@ def test_only_records_that_nothing_refers_to_are_deleted_and_only_once(spark, tm
     after = delete_records(spark, *folders)
 
     assert in_line_order(after.delete_verdicts, "reason", "enrollments", "offerings") == [case[1:] for case in cases]
-    assert [row[0] for name in ("student", "courses", "professor") for row in after[name].collect()] == [ANN, "CSE101", "PCSE"]
+    left = [row[0] for name in ("student", "courses", "professor") for row in after[name].collect()]
+    assert left == [ANN, "CSE101", "PCSE"]
     assert delete_records(spark, *folders).version == after.version
 
 

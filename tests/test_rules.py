@@ -263,7 +263,8 @@ def test_a_closure_unblocks_the_department_that_lent_it_a_professor(decide):
 
 
 @pytest.mark.parametrize(
-    ("rule", "refusal"), [("first_transfer", "already_transferred"), ("year_ok", "entry_year"), ("grade_ok", "low_grade")]
+    ("rule", "refusal"),
+    [("first_transfer", "already_transferred"), ("year_ok", "entry_year"), ("grade_ok", "low_grade")],
 )
 def test_a_single_transfer_rule_binds_only_a_change_of_department(given, rule, refusal):
     veteran = "2020CSE001"

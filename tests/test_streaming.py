@@ -103,7 +103,9 @@ def test_reports_retract_extremes_drop_empty_groups_and_ignore_outdated_changes(
 
 
 @pytest.mark.parametrize(
-    "follow", [partial(follow_requests, job="enroll"), follow_reports, follow_credit_totals], ids=["enroll", "reports", "totals"]
+    "follow",
+    [partial(follow_requests, job="enroll"), follow_reports, follow_credit_totals],
+    ids=["enroll", "reports", "totals"],
 )
 def test_a_batch_of_one_row_reads_its_buckets_and_writes_its_rows(spark, configure, monkeypatch, follow, tmp_path):
     ids = [f"2022AAA{number:04}" for number in range(9000)]
