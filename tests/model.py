@@ -21,6 +21,17 @@ STUDENT_WIDTHS = {
     "dept_id": 3,
 }
 PADDED = {"student_id", "course_id", "dept_id", "contact_number", "old_student_id", "new_student_id", "new_dept_id"}
+# What the applicant is told, by reason.
+MESSAGES = {
+    **dict.fromkeys(["unknown_cohort", "dept_mismatch", "wrong_serial", "bad_email"], "invalid"),
+    **dict.fromkeys(["term_courses", "total_credits", "first_year_only", "term_credits"], "invalid"),
+    **dict.fromkeys(["unknown_course", "unknown_professor", "teaching_load", "resigned"], "invalid"),
+    "already_transferred": "Department can be changed only once",
+    "entry_year": "Entry year must be >= {year}",
+    "low_grade": "Low Grade",
+    "course_full": "course is full",
+    "has_students": "Department has students",
+}
 
 
 class Rejected(Exception):
@@ -139,7 +150,10 @@ class Registrar:
             verdict |= handlers[request["op"]](request) or {}
         except Rejected as rejection:
             verdict["reason"] = str(rejection)
-        return verdict | {"accepted": not verdict["reason"], "message": self.policy.messages.get(verdict["reason"])}
+        return verdict | {"accepted": not verdict["reason"], "message": self.message(verdict["reason"])}
+
+    def message(self, reason):
+        return MESSAGES[reason].format(year=self.policy.transfer_min_year) if reason in MESSAGES else None
 
     def credits(self, course_id):
         return self.courses[course_id]["credits"] if course_id in self.courses else Decimal(0)

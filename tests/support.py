@@ -1,15 +1,19 @@
 """Test data in a folder, and comparing rows regardless of their order."""
 
 import math
+import tomllib
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cached_property
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from rollbook.plans.scratch import materialize
+from rollbook.queries import all_queries
 from rollbook.schema import FEEDS, STUDENT_COURSES, TABLES
 
 _ARROW_TYPES = {
@@ -25,6 +29,7 @@ _ENROLLMENT = pa.struct({name: _ARROW_TYPES[kind] for name, kind in STUDENT_COUR
 _COLUMNS = {source.name: source.types for source in (*TABLES.values(), *FEEDS)} | {
     "import_rows": {"line_id": "bigint", "table_name": "string", "cells": "array<string>"}
 }
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 
 class Dataset:
@@ -69,6 +74,13 @@ def change(seq, op, old_row=None, new_row=None):
     return {"seq": seq, "op": op, "old_row": old_row, "new_row": new_row, "received_at": received_at}
 
 
+def typed_result(spark, name, data):
+    """A ready-made query's result, having checked its columns and their types."""
+    result = all_queries()[name](spark, data.folder)
+    assert result.schema.simpleString() == StructType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+    return result
+
+
 def frame_of(spark, rows):
     return materialize(spark.createDataFrame(pa.Table.from_pylist(rows)))
 

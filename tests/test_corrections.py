@@ -9,9 +9,8 @@ import pytest
 from rollbook.jobs.corrections import delete_records, edit_records
 from rollbook.jobs.maintenance import repair_counters
 from rollbook.operators import reconciliation
-from rollbook.queries.corrections import record_edit
 from rollbook.schema import TABLES
-from tests.support import Dataset, assert_same_rows, enrollment, rows_of
+from tests.support import Dataset, assert_same_rows, enrollment, rows_of, typed_result
 from tests.test_rules import ANN, BEN, CAL, courses, offering, professor, student, values
 
 EDITABLE = ["department", "student", "courses", "professor", "course_offers"]
@@ -85,7 +84,7 @@ def in_line_order(verdicts, *columns):
 def test_edits_equal_one_line_at_a_time(spark, data):
     expected = list(edit_one_at_a_time(data.rows))
     assert len({verdict["reason"] for verdict in expected}) > 3
-    assert_same_rows(record_edit(spark, data.folder), expected)
+    assert_same_rows(typed_result(spark, "record_edit", data), expected)
 
 
 @pytest.mark.parametrize("limit", [1000, pytest.param(2, marks=pytest.mark.slow)], ids=["whole", "split"])

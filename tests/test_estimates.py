@@ -11,7 +11,7 @@ from rollbook.operators.estimates import students_taught
 from rollbook.operators.grade_models import course_difficulty, forecast_grades
 from rollbook.queries import reports
 from rollbook.sources.snapshots import open_snapshot
-from tests.support import Dataset, assert_same_rows, enrollment, rows_of
+from tests.support import Dataset, assert_same_rows, enrollment, rows_of, typed_result
 
 
 def grades_of(data):
@@ -24,7 +24,7 @@ def test_student_estimates_are_within_five_percent(spark, data):
         exact[row["course_id"][:3], False, row["session"]].append(row["student_id"])
         exact[row["course_id"][:3], True, "all"].append(row["student_id"])
 
-    estimates = rows_of(reports.dept_students_approx(spark, data.folder))
+    estimates = rows_of(typed_result(spark, "dept_students_approx", data))
 
     assert len(estimates) == len(exact)
     for row in estimates:
@@ -44,7 +44,7 @@ def test_student_estimates_hold_for_a_very_large_department(spark):
 def test_quartiles_are_grades_of_nearly_the_right_rank(spark, data):
     grades = dict(iter(grades_of(data).groupby("course_id").grade))
 
-    estimates = rows_of(reports.grade_quantiles_approx(spark, data.folder))
+    estimates = rows_of(typed_result(spark, "grade_quantiles_approx", data))
 
     assert len(estimates) == len(grades)
     for row in estimates:
@@ -66,7 +66,7 @@ def test_adjusted_grades_equal_the_direct_solution(spark, data):
     target = centred.groupby(grades.course_id).sum() - weighted @ centred.groupby(grades.student_id).sum()
     expected = dict(zip(taken.columns, overall + np.linalg.solve(matrix, target)))
 
-    fitted = rows_of(reports.course_difficulty_fit(spark, data.folder))
+    fitted = rows_of(typed_result(spark, "course_difficulty_fit", data))
 
     assert {row["course_id"]: row["adjusted_grade"] for row in fitted} == pytest.approx(expected, rel=0, abs=1e-6)
     plain = grades.groupby("course_id").grade.mean().to_dict()
@@ -89,7 +89,7 @@ def test_forecast_beats_plain_means_on_the_held_out_session(spark, sample):
     means = [latest[key].map(history.groupby(key).grade.mean()).fillna(overall) for key in ("student_id", "course_id")]
     baseline_error = (sum(means) - overall - latest.grade).pow(2).mean()
 
-    forecast = latest.merge(pd.DataFrame(rows_of(reports.grade_forecast(spark, sample.folder))), how="outer")
+    forecast = latest.merge(pd.DataFrame(rows_of(typed_result(spark, "grade_forecast", sample))), how="outer")
 
     assert len(forecast) == len(latest) >= 1000
     assert forecast.predicted_grade.between(0, 10).all()

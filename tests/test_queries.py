@@ -6,7 +6,7 @@ import re
 import pytest
 
 from rollbook.queries import all_queries
-from tests.support import Dataset, assert_same_rows
+from tests.support import RESULT_COLUMNS, Dataset, assert_same_rows, typed_result
 
 
 def queries_with_sql():
@@ -20,7 +20,7 @@ def test_query_equals_its_sql(spark, data, query, sql):
     expected = data.sql(sql)
     assert expected, "the data must give the query something to find"
 
-    result = query(spark, data.folder)
+    result = typed_result(spark, query.__name__, data)
 
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
@@ -28,7 +28,11 @@ def test_query_equals_its_sql(spark, data, query, sql):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
 
 
+def test_every_query_has_its_columns_written_down():
+    assert sorted(RESULT_COLUMNS) == sorted(all_queries())
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("name", all_queries())
 def test_empty_tables_give_an_empty_result(spark, name, tmp_path):
-    assert all_queries()[name](spark, Dataset.write(tmp_path, {}).folder).collect() == []
+    assert typed_result(spark, name, Dataset.write(tmp_path, {})).collect() == []

@@ -7,9 +7,10 @@ import pytest
 from rollbook.jobs import requests
 from rollbook.jobs.requests import JOBS
 from rollbook.policy import DEFAULT_POLICY, Policy
+from rollbook.sources.snapshots import open_snapshot
 from tests.campus import random_campus
 from tests.model import Registrar
-from tests.support import Dataset, assert_same_rows, assert_same_tables
+from tests.support import Dataset, assert_same_rows, assert_same_tables, typed_result
 
 STRICT = Policy(
     transfer_min_year=2021,
@@ -34,6 +35,20 @@ COUNTS = {
     "close": ("enrollments_removed", "credits_refunded"),
     "rename": ("rows_renamed.*",),
 }
+QUERIES = {
+    "enroll": "enroll_students",
+    "amend": "enrollment_amend",
+    "drop": "enrollment_drop",
+    "add-and-drop": "enrollment_replay",
+    "register": "register_students",
+    "transfer": "transfer_students",
+    "register-and-transfer": "student_request_replay",
+    "schedule": "offer_schedule",
+    "cancel": "offer_cancel",
+    "revise-timetable": "offer_replay",
+    "rename": "dept_rename",
+    "close": "dept_close",
+}
 
 
 def check_against_registrar(spark, job, data, output_dir, policy=DEFAULT_POLICY):
@@ -47,11 +62,17 @@ def check_against_registrar(spark, job, data, output_dir, policy=DEFAULT_POLICY)
     verdicts = after[job.feed.verdicts].select("seq", "op", "accepted", "reason", "message", *measures)
     assert_same_rows(verdicts, expected, missing=0 if job.name in COUNTS else None)
     assert_same_tables(after, registrar)
+    return after, expected
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_equals_one_request_at_a_time(spark, data, name, tmp_path):
-    check_against_registrar(spark, JOBS[name], data, tmp_path)
+def test_job_and_its_query_equal_one_request_at_a_time(spark, data, name, tmp_path, monkeypatch):
+    after, expected = check_against_registrar(spark, JOBS[name], data, tmp_path)
+
+    # Pointed at the same folder, the query finds every request decided, which also tests a rerun.
+    monkeypatch.setattr("rollbook.queries._inputs.new_folder", lambda _: tmp_path)
+    assert_same_rows(typed_result(spark, QUERIES[name], data), expected, missing=0 if name in COUNTS else None)
+    assert open_snapshot(spark, tmp_path).version == after.version
 
 
 @pytest.mark.parametrize("job", [requests.ENROLL, requests.TRANSFER, requests.SCHEDULE], ids=lambda job: job.name)

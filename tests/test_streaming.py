@@ -15,7 +15,16 @@ from rollbook.queries import streams
 from rollbook.sources.layers import BUCKET_BYTES_SETTING, Layer
 from rollbook.sources.snapshots import SnapshotStore, open_snapshot
 from tests.model import Registrar, in_order, offering_key
-from tests.support import Dataset, assert_same_rows, assert_same_tables, change, enrollment, rows_of, write_rows
+from tests.support import (
+    Dataset,
+    assert_same_rows,
+    assert_same_tables,
+    change,
+    enrollment,
+    rows_of,
+    typed_result,
+    write_rows,
+)
 
 
 class Inbox:
@@ -140,13 +149,13 @@ def test_a_batch_of_one_row_reads_its_buckets_and_writes_its_rows(spark, configu
 @pytest.mark.parametrize(
     ("query", "feed", "op"),
     [
-        (streams.stream_enrollment, "enrollment_requests", "INSERT"),
-        (streams.stream_registration, "student_requests", "REGISTER"),
-        (streams.stream_transfers, "student_requests", "TRANSFER"),
+        ("stream_enrollment", "enrollment_requests", "INSERT"),
+        ("stream_registration", "student_requests", "REGISTER"),
+        ("stream_transfers", "student_requests", "TRANSFER"),
     ],
 )
 def test_streamed_verdicts_equal_one_request_at_a_time(spark, campus, query, feed, op):
-    assert_same_rows(query(spark, campus.folder), Registrar(campus.rows).run(campus.rows[feed], op))
+    assert_same_rows(typed_result(spark, query, campus), Registrar(campus.rows).run(campus.rows[feed], op))
 
 
 def test_streamed_timetable_equals_one_request_at_a_time(spark, campus):
@@ -156,4 +165,4 @@ def test_streamed_timetable_equals_one_request_at_a_time(spark, campus):
             scheduled_seq[offering_key(request)] = request["seq"]
     expected = [row | {"scheduled_seq": scheduled_seq.get(key)} for key, row in registrar.offerings.items()]
 
-    assert_same_rows(streams.stream_offer_changes(spark, campus.folder), expected)
+    assert_same_rows(typed_result(spark, "stream_offer_changes", campus), expected)
