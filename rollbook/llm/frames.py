@@ -13,10 +13,18 @@ from rollbook.plans.scratch import ScratchTables, materialize
 from rollbook.sources.tables import table_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Pass texts to Python 4 MB at a time, unless the session has a limit of its own."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of a folder, dealt out anew if it has too few splits to keep every core busy."""
+    limit_arrow_batches(spark)
     rows = spark.read.parquet(table_path(folder, name))
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
@@ -24,6 +32,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder and free the shuffle files that led to them."""
+    limit_arrow_batches(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
