@@ -81,7 +81,7 @@ def counter_posting() -> Posting:
     return Posting(
         "expected_serial",
         account=F.when(ROW.seq_number.isNotNull(), F.struct(*COHORT)),
-        read=lambda issued, case: case.seq_number.cast("bigint") + issued,
+        read=lambda issued, case: _advanced(case.seq_number, issued),
         post=lambda issued, case: issued + 1,
     )
 
@@ -106,11 +106,15 @@ def advance_counters(cohorts: DataFrame, students: DataFrame) -> DataFrame:
     """Cohorts with one serial used up per joining student. No cohort is created, and no counter overflows."""
     return (
         cohorts.join(cohort_intake(students, "joined"), COHORT, "left")
-        .withColumn("seq_number", F.least(ROW.seq_number + or_zero("joined"), F.lit(MAX_INTEGER)).cast("int"))
+        .withColumn("seq_number", _advanced(ROW.seq_number, or_zero("joined")))
         .drop("joined")
     )
 
 
+def _advanced(counter: Column, serials: Column) -> Column:
+    return F.least(counter.cast("bigint") + serials, F.lit(MAX_INTEGER)).cast("int")
+
+
 @cache
 def _counter_ledger() -> Ledger:
     def accepts(case: RowLike) -> Column:
