@@ -40,15 +40,20 @@ def is_well_shaped() -> Column:
 
 
 def cells(lines: DataFrame) -> DataFrame:
-    """One row per ``cell`` of a well-shaped line, with its declaration and canonical ``value``."""
-    pairs = F.arrays_zip(ROW.cells.alias("cell"), declarations().alias("declared"))
-    return (
+    """One row per ``cell`` of a well-shaped line, with its declaration and canonical ``value``.
+
+    Lines that bring their ``line_values`` as ``texts`` are not parsed again.
+    """
+    parsed = "texts" in lines.columns
+    values = (ROW.texts if parsed else ROW.cells).alias("value")
+    zipped = F.arrays_zip(ROW.cells.alias("cell"), declarations().alias("declared"), values)
+    found = (
         lines.where(is_well_shaped())
-        .select("line_id", "table_name", F.inline(pairs))
-        .selectExpr("line_id", "table_name", "cell", "declared.*")
+        .select("line_id", "table_name", F.inline(zipped))
+        .selectExpr("line_id", "table_name", "cell", "declared.*", "value")
         .withColumnRenamed("name", "column_name")
-        .withColumn("value", _canonical(ROW.cell, ROW))
     )
+    return found if parsed else found.withColumn("value", _canonical(ROW.cell, ROW))
 
 
 def line_values() -> Column:
