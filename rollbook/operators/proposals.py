@@ -17,7 +17,7 @@ from rollbook.operators.reports import term_loads, with_credits
 from rollbook.plans.joins import lookup
 from rollbook.plans.scratch import materialize
 from rollbook.records import Records
-from rollbook.schema import DELETE, ENROLLMENT, INSERT, OFFERING, UPDATE
+from rollbook.schema import DELETE, ENROLLMENT, INSERT, OFFERING, STUDENT_TERM, UPDATE
 
 
 def free_seats() -> Column:
@@ -87,32 +87,25 @@ def with_stored_facts(records: Records, rows: DataFrame, students: DataFrame, ki
 
     stored = lookup(records.student_courses, students.toDF("student_id").distinct(), "student_id", "left_semi")
     counters = records.student.selectExpr("student_id", "tot_credits AS stored_total")
-    standings = counters.join(_loads(needed_by(stored, INSERT), records.courses), "student_id", "full")
+    loads = term_loads(needed_by(stored, INSERT), records.courses)
+    totals = loads.groupBy("student_id").agg(F.sum("term_credits").alias("exact_credits"))
     held = stored.select(*ENROLLMENT, holdings.term_label(ROW).alias("stored_term"))
     old_key = ["old_student_id", "old_course_id"]
     old_courses = records.courses.selectExpr("course_id AS old_course_id", "credits AS old_credits")
 
     rows = with_credits(rows, needed_by(records.courses, INSERT, UPDATE), "left")
     rows = lookup(rows, needed_by(old_courses, UPDATE, DELETE), "old_course_id")
-    rows = lookup(rows, standings, "student_id")
+    rows = lookup(rows, counters.join(totals, "student_id", "full"), "student_id")
+    rows = lookup(rows, loads, STUDENT_TERM)
     rows = lookup(rows, needed_by(held, INSERT, UPDATE), ENROLLMENT)
     rows = lookup(rows, needed_by(held, UPDATE, DELETE).toDF(*old_key, "old_stored_term"), old_key)
-    load = ROW.loads[holdings.term_label(ROW)]
     derived = {
         "giver_id": F.nullif("old_student_id", "student_id"),
         "term": holdings.term_label(ROW),
         "exact_credits": or_zero("exact_credits").cast(CREDIT_SUM_TYPE),
-        "term_credits": or_zero(load.term_credits).cast(CREDIT_SUM_TYPE),
-        "term_courses": or_zero(load.term_courses),
+        "term_credits": or_zero("term_credits").cast(CREDIT_SUM_TYPE),
+        "term_courses": or_zero("term_courses"),
         "full": is_true((ROW.op == INSERT) & (ROW.free_seats <= 0)),
         "giver": ROW.old_stored_term,
     }
-    return rows.withColumns(derived).drop("loads")
-
-
-def _loads(enrollments: DataFrame, courses: DataFrame) -> DataFrame:
-    """Per student: their ``exact_credits``, and ``loads``, which has one entry per term studied."""
-    entry = F.struct(holdings.term_label(ROW), F.struct("term_courses", "term_credits"))
-    students = term_loads(enrollments, courses).groupBy("student_id")
-    loads = F.map_from_entries(F.collect_list(entry))
-    return students.agg(F.sum("term_credits").alias("exact_credits"), loads.alias("loads"))
+    return rows.withColumns(derived)
