@@ -75,7 +75,8 @@ def spare_name(rows: DataFrame, name: str) -> str:
 
 def identity(*columns: str) -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated: the id and a hash of ``columns``."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*columns).alias("content"))
+    # With the type that it has when stored, a join needs no cast and so can reuse a shuffle.
+    return F.struct("doc_id", F.xxhash64(*columns)).cast("struct<doc_id: long, content: long>")
 
 
 def take(docs: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
