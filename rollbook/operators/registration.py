@@ -112,7 +112,8 @@ def advance_counters(cohorts: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def _advanced(counter: Column, serials: Column) -> Column:
-    return F.least(counter.cast("bigint") + serials, F.lit(MAX_INTEGER)).cast("int")
+    total = counter.cast("bigint") + serials
+    return F.when(total > MAX_INTEGER, MAX_INTEGER).otherwise(total).cast("int")
 
 
 @cache

@@ -55,7 +55,7 @@ def group_sizes(monkeypatch):
     sizes, fresh = [], Ledger._fresh
 
     def measured(ledger, pages, columns):
-        sizes.append(pages.agg(F.max(F.size("entries"))).first()[0])
+        sizes.append(pages.agg(F.max(F.size("entries"))).first()[0] or 0)
         return fresh(ledger, pages, columns)
 
     monkeypatch.setattr(Ledger, "_fresh", measured)
