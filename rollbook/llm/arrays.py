@@ -6,6 +6,14 @@ import numpy as np
 import pyarrow as pa
 
 
+def keep_freed_memory() -> None:
+    """Have this process reuse the memory of large temporary arrays instead of faulting it in anew.
+
+    The GNU allocator hands freed blocks back to the system until it has seen a larger one go.
+    """
+    np.empty(24 << 20, np.uint8)
+
+
 def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the ``len(values) + 1`` bounds between them. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

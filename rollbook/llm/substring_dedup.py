@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import binary_array, byte_view, cut_up, ranges, runs, scramble, whole_groups
+from rollbook.llm.arrays import binary_array, byte_view, cut_up, keep_freed_memory, ranges, runs, scramble, whole_groups
 from rollbook.llm.frames import identity, spare_name, store, store_result, stored_for_now, utf8
 from rollbook.llm.packets import PACKET_DDL, Courier, unpack
 from rollbook.llm.suffix_array import MAX_TEXT_BYTES, merge_sorted_runs, suffix_ranks
@@ -224,6 +224,7 @@ def _marked_stretches(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _merge_bucket(bucket: pa.Table, length: int) -> pa.Table:
     """The repeats among all the runs of one bucket, merged a few anchors at a time."""
+    keep_freed_memory()
     (rows,) = bucket.combine_chunks().to_batches()
     order = np.lexsort([rows["doc_id"].to_numpy(), rows["anchor"].to_numpy()])
     parts = (rows.take(order[start : start + _MERGE_RUNS]) for start in range(0, len(order), _MERGE_RUNS))

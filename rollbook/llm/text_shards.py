@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from rollbook.llm.arrays import balanced_slices, byte_view, cut_up, ranges, scramble
+from rollbook.llm.arrays import balanced_slices, byte_view, cut_up, keep_freed_memory, ranges, scramble
 from rollbook.llm.suffix_array import common_prefixes, suffix_array, words_at
 
 SHARD_DDL = "doc_id array<long>, content array<long>, offset array<long>, size array<long>, text binary"
@@ -44,6 +44,7 @@ class Shard:
 
     @staticmethod
     def unpack(rows: pa.RecordBatch | pa.Table, index: int, length: int) -> "Shard":
+        keep_freed_memory()
         text = np.frombuffer(zstandard.decompress(rows["text"][index].as_py()), np.uint8)
         lists = (rows[name][index].values.to_numpy() for name in ("doc_id", "content", "offset", "size"))
         return Shard(text, *lists, length)
