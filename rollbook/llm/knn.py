@@ -3,7 +3,7 @@
 Queries and data are assigned to their nearest pivot. A summary of each cell bounds how far a group
 of query cells has to look, and the group gets a copy of only those data rows that lie within the
 bound. Groups are solved in blocks of bounded size, so a crowded cell is split like any large one.
-The driver sees the pivots and ``k + 4`` numbers per cell, whatever the size of the tables.
+The Spark driver sees the pivots and ``k + 4`` numbers per cell, whatever the size of the tables.
 """
 
 import math

@@ -27,7 +27,7 @@ _TRAINING_BATCH, _SCORING_BATCH = 96, 4096
 class Training:
     """The network's shape, and its sample: at most ``max_excerpts`` excerpts of 1,024 characters.
 
-    The languages share the sample equally. It is the only text that reaches the driver.
+    The languages share the sample equally. It is the only text that reaches the Spark driver.
     """
 
     max_excerpts: int = 8000

@@ -23,7 +23,8 @@ BATCH_BYTES = 1 << 21
 _CALL_BYTES = 1 << 16
 _MEMO_BYTES = 6 << 20
 # Made-up texts with every kind of neighbour that a boundary can have.
-_PROBES = ["It's a  test, of the", "12 345 - - ", "ways;\n\nto", "a\nb", "cut .\n é", "中文 \t x", "a <|endoftext|> <s> b"]
+_PROBES = ["It's a  test, of the", "12 345 - - ", "a <|endoftext|> <s> b"]
+_PROBES += ["ways;\n\nto", "a\nb", "cut .\n é", "中文 \t x"]
 # The last two bytes of white space beyond ASCII, and of the character that SentencePiece writes for a space.
 _BLANK_ENDINGS = [
     int.from_bytes(blank.encode()[-2:]) for blank in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]
@@ -34,7 +35,7 @@ def token_count(text: Column | str, tokenizer_file: str | Path, batch_bytes: int
     """How many tokens a whole text has, without added special tokens, truncation or padding.
 
     ``tokenizer_file`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``.
-    Only the driver reads it. A null or empty text has 0 tokens, and each row is counted alone.
+    Only the Spark driver reads it. A null or empty text has 0 tokens, and each row is counted alone.
     A boundary is safe if the tokenizer's tokens never run from a word into the space or line break after
     it. That is tried on probe texts, and a tokenizer that fails gets its texts whole.
     """

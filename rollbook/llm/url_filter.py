@@ -47,7 +47,7 @@ class Mining:
     """A rule needs ``min_confidence``, and must cover ``min_count`` blocked URLs and ``min_support`` of them.
 
     A blocked URL proposes combinations of its ``basket_tokens`` most telling tokens, up to
-    ``rule_tokens`` at a time. That bounds the candidates, which the driver holds, by the number of
+    ``rule_tokens`` at a time. That bounds the candidates, which the Spark driver holds, by the number of
     such combinations divided by ``min_support``: 59,600 with the defaults.
     """
 
