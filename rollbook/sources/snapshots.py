@@ -54,7 +54,7 @@ class Snapshot(Records):
         return table.read(self.spark)
 
     def near(self, name: str, values: DataFrame) -> DataFrame:
-        """Only the buckets that ``values`` fall into. Their numbers are all that reaches the driver."""
+        """Only the buckets that ``values`` fall into. Their numbers are all that reaches the Spark driver."""
         table = self.stored[name]
         buckets = max(layer.buckets for layer in table.layers)
         if buckets <= 1:
