@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.rules import ROW
 from rollbook.plans.iteration import iterate
-from rollbook.plans.joins import flag_among, lookup_by
+from rollbook.plans.joins import lookup, lookup_by
 from rollbook.plans.ordering import as_of
 from rollbook.plans.scratch import materialize
 
@@ -28,8 +28,10 @@ def with_inheritance(
     hopeful = target.isNotNull() & (reason.isNull() | (reason == "not_found") | ROW.unsettled)
     moves = requests.where(hopeful).select("seq", source, target, reason, F.struct("seq", *carried))
     moves = moves.toDF("seq", "source", "key", "reason", "value")
-    arrivals = flag_among(moves, "supplied", ROW.source, moves.select("key"))
-    arrivals = arrivals.where(ROW.supplied | ~ROW.reason.eqNullSafe("not_found"))
+    # A request that finds nothing, and that no earlier one could supply, hands nothing on.
+    supplies = moves.groupBy(ROW.key.alias("source")).agg(F.min("seq").alias("supplied_at"))
+    may_find = (ROW.supplied_at < ROW.seq) | ~ROW.reason.eqNullSafe("not_found")
+    arrivals = lookup(moves, supplies, "source").where(may_find)
 
     linked = materialize(as_of(requests, "previous", source, arrivals))
     links = linked.where(hopeful).select("seq", ROW.previous.seq.alias("link"), legacy.alias("legacy"))

@@ -49,8 +49,7 @@ def settle(
     of verdicts that overturn one another, however many requests there are.
 
     ``leap`` shortens long chains by guessing far ahead. It is tried after 6, 12, 24, ... passes,
-    so however wrong it is, the passes between two leaps are at last enough. Every second leap is
-    told that all rows are unsettled, in case a verdict that only seemed stable misled the one before.
+    so however wrong it is, the passes between two leaps are at last enough.
 
     ``step`` sees which rows the pass before left ``unsettled``, and must keep columns it does not know.
     """
@@ -61,8 +60,7 @@ def settle(
     def refine(rows: DataFrame) -> DataFrame:
         multiple, rest = divmod(next(passes_done), _PASSES_BEFORE_LEAP)
         if leap and not rest and multiple.bit_count() == 1:
-            doubt_all = multiple.bit_length() % 2 == 0
-            rows = materialize(leap(rows.withColumn("unsettled", ROW.unsettled | doubt_all)))
+            rows = materialize(leap(rows))
         return step(rows.withColumn("_watched", watch)).withColumn("unsettled", unsettled).drop("_watched")
 
     start = guess.withColumn("unsettled", F.lit(True))
