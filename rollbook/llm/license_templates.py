@@ -20,8 +20,9 @@ def _gnu(code: str, name: str, version: str) -> list[Template]:
     )
     return [
         Template(f"{license}-or-later", ("gnu", "redistribute"), header),
+        Template(f"{license}-or-later", ("gnu",), f"{name}, version {version} or later"),
         Template(license, ("gnu",), f"{name}, version {version}"),
-        _tag(license),
+        *(_tag(license + reach) for reach in ("-or-later", "-only", "")),
     ]
 
 
@@ -30,6 +31,7 @@ def _creative_commons(code: str, name: str, version: str) -> list[Template]:
     return [
         Template(license, ("commons",), f"Creative Commons {name} {version}"),
         Template(license, ("cc",), f"under CC {code} {version}"),
+        _tag(license),
     ]
 
 
@@ -104,6 +106,8 @@ TEMPLATES = (
     Template("BSD-2-Clause", ("redistributions",), _BSD),
     Template("BSD-3-Clause", ("redistributions",), f"{_BSD} {_BSD_THIRD_CLAUSE}"),
     Template("CC0-1.0", ("cc0",), "CC0 1.0 Universal"),
+    _tag("CC0-1.0"),
+    _tag("Unlicense"),
     Template("Unlicense", ("unencumbered",), "This is free and unencumbered software released into the public domain."),
     Template("LicenseRef-All-Rights-Reserved", ("reserved",), "All rights reserved."),
 )

@@ -35,6 +35,14 @@ _NOTICES = pa.list_(
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 # Words that negate a grant or turn one license into another.
 _DECISIVE = frozenset({"affero", "lesser", "library", "never", "no", "non", "noncommercial", "not", "only"})
+# How a sentence denies the notice that follows, as in "is not released under the terms of the".
+_DENIAL = re.compile(
+    r"(?:\b(?:cannot|neither|never|no longer|nor|not)|n['’]t) +"
+    r"(?:(?:a|available|be|been|by|covered|distributed|licen[cs]ed|of|offered|provided|published|released|terms|the"
+    r"|under)[\s*#/]+)*\Z",
+    re.IGNORECASE,
+)
+_DENIAL_CHARS = 120
 # The share of what a template saves on itself that it must save on a block to be compared with it.
 _MIN_SAVING = 0.3
 
@@ -44,9 +52,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, to
 
     A notice has its ``license``, the ``start`` and ``end`` of its characters, the ``saved_bytes`` of
     compression, and the template's words that are ``missing`` or were ``added``, together at most
-    ``tolerance`` of them. Case, punctuation and line breaks do not matter. The best notice saves
-    the most, and on a tie comes first. A null or empty text has no notices and a null license. Each
-    row is scanned alone.
+    ``tolerance`` of them. Case, punctuation and line breaks do not matter. A wording that its own
+    sentence denies ("is not licensed under ...") is no notice. The best notice saves the most, and on a
+    tie comes first. A null or empty text has no notices and a null license. Each row is scanned alone.
     """
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
@@ -134,6 +142,7 @@ class _Scanner:
         return [
             dict(zip(_NOTICES.value_type.names, (license, starts[first], starts[last] + len(spelled[last]), *rest)))
             for first, last, license, *rest in sorted(found)
+            if not _DENIAL.search(text, max(starts[first] - _DENIAL_CHARS, 0), starts[first])
         ]
 
     def _candidates(self, words: list[str]) -> Iterator[tuple[int, int, int, _Wording]]:

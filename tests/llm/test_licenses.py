@@ -32,6 +32,32 @@ def test_small_differences_are_reported_and_decisive_ones_refused(spark):
     assert [(row.license, row.notices) for row in refused] == [(None, [])] * 4
 
 
+def test_a_license_that_its_sentence_denies_is_not_reported(spark):
+    # The notices are made up for the test.
+    expected = {
+        "This file is NOT licensed under the MIT License.": [],
+        "It isn't covered by the\n * GNU General Public License, version 3.": [],
+        "No longer available under the terms of the ISC License, but under the MIT License.": ["MIT"],
+        "Neither under CC BY 4.0 nor under the MIT License.": [],
+        "Tested it is not. Licensed under the MIT License.": ["MIT"],
+        "ready or not\nLicensed under the MIT License.": ["MIT"],
+        "Do not use it except under the MIT License.": ["MIT"],
+        "A knot released under the MIT License.": ["MIT"],
+    }
+    assert {row.text: [notice.license for notice in row.notices] for row in scanned(spark, expected)} == expected
+
+
+def test_tags_name_the_exact_variant(spark):
+    # The notices are made up for the test.
+    expected = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "// SPDX-License-Identifier: LGPL-2.1-only": ["LGPL-2.1-only"],
+        "// SPDX-License-Identifier: GPL-2.0": ["GPL-2.0"],
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": ["CC-BY-NC-SA-4.0"],
+    }
+    assert {row.text: [notice.license for notice in row.notices] for row in scanned(spark, expected)} == expected
+
+
 def test_all_notices_of_a_long_text_are_located_and_the_fullest_wins(spark):
     text = f"© Ünal. All rights reserved. All rights reserved. {prose(1, 50_000, 'ol')} Under the ISC licence. {MIT}"
     (row,) = scanned(spark, [text])
