@@ -6,6 +6,7 @@ Each distinct piece is encoded once, and only its length is kept.
 """
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rollbook.llm.arrays import balanced_slices, binary_array, byte_view
 
@@ -29,6 +31,8 @@ _PROBES += ["ways;\n\nto", "a\nb", "cut .\n é", "中文 \t x"]
 _BLANK_ENDINGS = [
     int.from_bytes(blank.encode()[-2:]) for blank in [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]
 ]
+# A digit, Latin letter, kana or Han character before a punctuation mark.
+_CLAUSE_END = re.compile(r"[0-9A-Za-z\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5](?=[+,./:;、。，])")
 
 
 def token_count(text: Column | str, tokenizer_file: str | Path, batch_bytes: int = BATCH_BYTES) -> Column:
@@ -37,7 +41,8 @@ def token_count(text: Column | str, tokenizer_file: str | Path, batch_bytes: int
     ``tokenizer_file`` is a ``.json`` file of the tokenizers library or a SentencePiece ``.model``.
     Only the Spark driver reads it. A null or empty text has 0 tokens, and each row is counted alone.
     A boundary is safe if the tokenizer's tokens never run from a word into the space or line break after
-    it. That is tried on probe texts, and a tokenizer that fails gets its texts whole.
+    it. That is tried on probe texts, and a tokenizer that fails gets its texts whole. For plain byte-level
+    BPE, a long stretch without white space, such as Chinese or minified code, is also split before punctuation.
     """
     path = Path(tokenizer_file)
     if path.suffix not in _ENCODERS:
@@ -63,6 +68,15 @@ class _JsonEncoder:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        # The byte-level pattern never puts a letter or digit into one word with the punctuation after it.
+        self.stops_at_punctuation = (
+            self._tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and not any(token.single_word or _CLAUSE_END.search(token.content) for token in added)
+        )
 
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
@@ -71,6 +85,7 @@ class _JsonEncoder:
 class _SentencePieceEncoder:
     # It puts a space before every text itself, so the one at a boundary must go.
     drops_space = True
+    stops_at_punctuation = False
 
     def __init__(self, vocabulary: bytes):
         self._processor = SentencePieceProcessor(model_proto=vocabulary)
@@ -123,7 +138,16 @@ class _Counter:
         sizes = np.diff(byte_view(coded.dictionary)[1])[unknown]
         for part in balanced_slices(sizes, _CALL_BYTES):
             batch = distinct[unknown[part]].tolist()
-            lengths[unknown[part]] = found = self._encoder.lengths(batch)
+            found = self._encoder.lengths(batch) if len(batch) > 1 else [self._length_in_clauses(*batch)]
+            lengths[unknown[part]] = found
             self._memo.update(zip(batch, found))
         self._memo_bytes += sizes.sum()
         return lengths[coded.indices.to_numpy()]
+
+    def _length_in_clauses(self, piece: str) -> int:
+        """The length of a piece that may be too large for one call. A character has at most four bytes."""
+        step, start, length = min(self._batch_bytes, _CALL_BYTES) // 4, 0, 0
+        while self._encoder.stops_at_punctuation and (clause := _CLAUSE_END.search(piece, start + step)):
+            length += self._encoder.lengths([piece[start : clause.end()]])[0]
+            start = clause.end()
+        return length + self._encoder.lengths([piece[start:]])[0]

@@ -60,6 +60,17 @@ def test_a_long_text_reaches_the_tokenizer_in_small_pieces(tokenizer_dir, monkey
     assert 0 < max(seen) <= 1000
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_text_without_white_space_is_split_only_where_that_keeps_its_count(tokenizer_dir, monkeypatch, name):
+    fragments = [fragment for fragment in FRAGMENTS if not fragment.isspace()] + [*"+,./:;、。，のカ"]
+    path, text = tokenizer_dir / name, "".join(random.Random(4).choices(fragments, k=50_000))
+    encoder = token_counts._ENCODERS[path.suffix](path.read_bytes())
+    counter, seen, lengths = token_counts._Counter(encoder, 16), [], encoder.lengths
+    monkeypatch.setattr(encoder, "lengths", lambda texts: seen.append(sum(map(len, texts))) or lengths(texts))
+    assert counter.count(pa.array([text])).tolist() == whole_text_counts(path, [text])
+    assert (max(seen) < 1000) == (name == "byte_bpe_50k.json")
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(spark, tmp_path):
     path = tmp_path / "phrases.json"
     Tokenizer(models.WordLevel({"?": 0, "a b": 1}, unk_token="?")).save(str(path))
