@@ -88,10 +88,7 @@ class SnapshotStore:
         if version == 0:
             return Snapshot(self.spark, 0, self._initial_tables())
         manifest = json.loads(self._files.read_text(self._manifest_path(version)))
-        stored = {}
-        for name, table in manifest["tables"].items():
-            layers = [Layer(**layer) for layer in table["layers"]]
-            stored[name] = _moved(StoredTable(layers, table["key"], table["ddl"]), self._absolute)
+        stored = {name: _moved(_listed(name, entry), self._absolute) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, version, stored, manifest["job"])
 
     def publish(self, base: Snapshot, change: Change, job: str) -> Snapshot:
@@ -153,6 +150,13 @@ class SnapshotStore:
         return path if ":/" in path else f"{self.folder}/{path}"
 
 
+def _listed(name: str, entry: dict) -> StoredTable:
+    """A table from its entry in a manifest. Those of release 0.1 list plain ``paths`` instead of layers."""
+    if "paths" in entry:
+        return StoredTable(list(map(Layer, entry["paths"])), TABLES[name].key if name in TABLES else [], entry["ddl"])
+    return StoredTable([Layer(**layer) for layer in entry["layers"]], entry["key"], entry["ddl"])
+
+
 def _moved(table: StoredTable, move: Callable[[str], str]) -> StoredTable:
     return replace(table, layers=[replace(layer, path=move(layer.path)) for layer in table.layers])
 

@@ -1,5 +1,6 @@
 """Publishing versions: all tables or none, earlier versions intact, and reruns that do no harm."""
 
+import json
 import random
 import shutil
 
@@ -13,7 +14,7 @@ from rollbook.jobs.requests import DROP, JOBS, ReusedNumberError
 from rollbook.jobs.views import run_sql
 from rollbook.operators.integrity import violations
 from rollbook.operators.loading import as_lines
-from rollbook.records import Change, Patch
+from rollbook.records import REMOVED, Change, Patch
 from rollbook.schema import ENROLLMENT_REQUESTS, TABLES
 from rollbook.sources.snapshots import ConcurrentWriteError, SnapshotStore, open_snapshot
 from rollbook.sources.tables import MissingColumnError, read_feed
@@ -47,6 +48,22 @@ def test_earlier_versions_stay_readable_and_untouched_tables_are_not_copied(stor
     assert third.stored["student"] == first.stored["student"]
 
 
+def test_a_manifest_of_plain_paths_is_read_and_built_upon(spark, tmp_path):
+    ddl, paths = "dept_id string, dept_name string", ["data/00000001-a/department", "data/00000001-b/department"]
+    for path, code in zip(paths, ["CSE", "EEE"]):
+        spark.createDataFrame([(code, code)], ddl).write.parquet(str(tmp_path / path))
+    (tmp_path / "versions").mkdir()
+    manifest = {"job": "load", "tables": {"department": {"paths": paths, "ddl": ddl}}}
+    (tmp_path / "versions" / "00000001.json").write_text(json.dumps(manifest))
+
+    store = SnapshotStore(spark, tmp_path)
+    renamed = spark.createDataFrame([("EEE", "Electrical", False)], f"{ddl}, {REMOVED} boolean")
+    after = store.publish(store.open(), Change(patched={"department": Patch(rows=renamed, key=["dept_id"])}), "edit")
+
+    assert sorted(store.open(1).department.collect()) == [("CSE", "CSE"), ("EEE", "EEE")]
+    assert sorted(after.department.collect()) == [("CSE", "CSE"), ("EEE", "Electrical")]
+
+
 def test_small_changes_are_merged_by_size_without_rewriting_the_table(spark, store):
     def rows(values):
         return frame_of(spark, [{"id": key, "value": value} for key, value in values.items()]).coalesce(1)
