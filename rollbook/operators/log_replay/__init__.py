@@ -63,6 +63,9 @@ def _true_history(records: Records, log: Log, policy: Policy) -> History:
     history, answers, overturned = None, obstacles.guess(records, log.catalog, policy), {CLOSE}
     while overturned:
         history = stages.run(records, log, answers, policy, history, overturned)
-        answers = obstacles.find(records, history, policy)
+        with history.scratch.tracking():
+            found = obstacles.find(records, history, policy)
+        # The answers outlive the tables that they were found in.
+        answers = materialize(found)
         overturned = {row.op for row in answers.where("overturned").select("op").distinct().collect()}
     return history
