@@ -4,7 +4,8 @@ Two things tie requests together. A student's requests share that student's cour
 which a ledger tracks. An offering's requests share its seats, which a running count hands out.
 Each depends on the other, since a student's refusal leaves a seat free and a full course leaves
 the student room, so the two are applied in turn until they agree. After the first pass only the
-students whose seats changed are replayed.
+students whose seats changed are replayed. An insert that is malformed, or whose offering was full
+to begin with, is refused whatever the others do and takes part in no pass.
 """
 
 from dataclasses import dataclass
@@ -61,6 +62,9 @@ class Admission:
         if self.kinds == (DELETE,):
             cases = students.replayer(cases)(cases)
         else:
+            closed = is_true(ROW.free_seats <= 0)
+            hopeless = is_true((ROW.op == INSERT) & (closed | (ROW.fault == "malformed")))
+            refused, cases = cases.where(hopeless).withColumn("full", closed), cases.where(~hopeless)
             steps = [students.replayer(cases, only=ROW.unsettled)]
             steps += [self._seater(cases)] if INSERT in self.kinds else []
             # Students hear of each other only through seats and through moves between them.
@@ -68,6 +72,7 @@ class Admission:
             shared = F.struct("full", F.when(is_move, F.struct("student", "giver")).alias("move"))
             leap = self._follow_chains if UPDATE in self.kinds else None
             cases = settle(cases, in_turn(*steps), shared, where=is_move | _deserves_seat(self), leap=leap)
+            cases = cases.unionByName(refused)
         verdicts = with_verdict(cases, self.reason(ROW, ROW.full), self.policy)
         return verdicts.withColumn("tot_credits", F.when(ROW.accepted, _total_after(ROW)).cast("int"))
 

@@ -117,3 +117,10 @@ def test_a_teaching_load_that_becomes_crowded_is_split(run, group_limit, group_s
     tables = {"student": [student(ANN)], "student_courses": [enrollment(ANN, course_id) for course_id in catalog]}
     assert run(jobs.REVISE_TIMETABLE, requests, courses=courses(**catalog), professor=[professor("CSE")], **tables) == 4
     assert max(group_sizes) == 100
+
+
+def test_requests_for_an_offering_that_was_full_from_the_start_enter_no_fold(run, group_sizes):
+    requests = [change(None, "INSERT", new_row=enrollment(ANN, course)) for course in ["CSE101"] * 300 + ["CSE102"]]
+    tables = {"student": [student(ANN)], "courses": courses(CSE101=1, CSE102=1), "professor": [professor("CSE")]}
+    assert run(jobs.ENROLL, requests, course_offers=[offering("CSE101", capacity=0)], **tables) == 1
+    assert max(group_sizes) == 1
