@@ -10,8 +10,8 @@
 4. The runs of all shards with the same anchor are merged by binary search.
 
 Anchors only decide what meets where; bytes decide what is equal. No two shards are ever paired, so
-the work grows in proportion to the corpus. The windows of an anchor that is too common for one
-task are spread by their own bytes, and Spark's partial aggregation finds their first owner.
+the work grows in proportion to the corpus. Where an anchor is too common for one task, its equal runs
+are combined, their windows are spread by their own bytes, and partial aggregation finds the first owner.
 """
 
 import math
@@ -249,12 +249,28 @@ def _merge_runs(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 
 def _crowded_repeats(crowded: DataFrame, length: int) -> DataFrame:
-    shifted = crowded.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)))
-    window = F.substring("text", F.col("shift") + 1, length).alias("bytes")
-    windows = shifted.select("doc_id", "content", (F.col("start") + F.col("shift")).alias("start"), window)
-    owners = windows.groupBy("bytes").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    repeats = lookup(windows, owners.where("owner < last"), "bytes", "inner").where("owner < doc_id")
-    return repeats.select("doc_id", "content", "start", F.lit(1).cast("long").alias("windows"))
+    """The repeats among the runs of crowded anchors, as maximal stretches of each run."""
+    lost = F.filter("contested", lambda window: window["owner"] < F.col("doc_id"))["shift"]
+    judged = lookup(crowded, _contested_windows(crowded, length), "text", "inner").withColumn("lost", lost)
+    following = F.transform("lost", lambda shift: shift + 1)
+    opens, closes = F.array_except("lost", following).alias("opens"), F.array_except(following, "lost").alias("closes")
+    stretches = judged.select("doc_id", "content", "start", F.inline(F.arrays_zip(opens, closes)))
+    return stretches.selectExpr("doc_id", "content", "start + opens AS start", "bigint(closes - opens) AS windows")
+
+
+def _contested_windows(crowded: DataFrame, length: int) -> DataFrame:
+    """For each ``text`` of a run, the ``shift`` and first ``owner`` of the windows that any of its holders loses.
+
+    A common passage gives the same runs in every shard, so only distinct runs are taken apart into windows.
+    """
+    first = F.min(F.struct("doc_id", "content", "start", "windows")).alias("run")
+    distinct = store(crowded.groupBy("text").agg(first, F.max("doc_id").alias("last")))
+    shifted = distinct.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("text") - length)))
+    windows = shifted.select("run", "last", "shift", F.substring("text", F.col("shift") + 1, length).alias("bytes"))
+    owners = windows.groupBy("bytes").agg(F.min("run.doc_id").alias("owner"), F.max("last").alias("last"))
+    contested = lookup(windows, owners.where("owner < last").drop("last"), "bytes", "inner").where("owner < last")
+    listed = contested.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("shift", "owner"))).alias("contested"))
+    return distinct.join(listed, "run").select("text", "contested")
 
 
 def _unite(lists: pa.Array) -> pa.Array:

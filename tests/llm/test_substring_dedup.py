@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from rollbook.llm import queries
 from rollbook.llm.packets import PACKET_DDL, Courier, unpack
-from rollbook.llm.substring_dedup import RepeatSearch, _shared_anchors, mark_repeats, strip_repeats
+from rollbook.llm.substring_dedup import RepeatSearch, _crowded_repeats, _shared_anchors, mark_repeats, strip_repeats
 from rollbook.llm.suffix_array import common_prefixes, suffix_array, suffix_ranks
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -73,6 +73,14 @@ def test_an_anchor_that_turns_out_crowded_is_crowded_for_every_team():
     assert told == {(0, 7, True), (1, 7, True), (2, 7, True), (0, 8, False), (2, 8, False)}
 
 
+def test_crowded_runs_lose_whole_stretches_and_not_a_row_for_each_window(spark):
+    held = [(1, b"bcde"), (2, b"ghij"), *((doc_id, b"abcdefghij") for doc_id in (3, 3, 4, 5)), (6, b"klmno")]
+    rows = [(doc_id, 0, 100, len(text) - 2, text) for doc_id, text in held]
+    crowded = spark.createDataFrame(rows, "doc_id long, content long, start long, windows long, text binary")
+    found = {(row.doc_id, row.start, row.windows) for row in _crowded_repeats(crowded, 3).collect()}
+    assert found == {(3, 101, 2), (3, 106, 2), (4, 100, 8), (5, 100, 8)}
+
+
 @pytest.mark.parametrize("fan_out", [1024, 3], ids=["one hop", "four hops"])
 def test_every_record_reaches_its_destination_once(spark, fan_out):
     courier = Courier(50, fan_out)
