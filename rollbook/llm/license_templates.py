@@ -2,14 +2,20 @@
 
 from dataclasses import dataclass
 
+SPDX_TAG = "SPDX-License-Identifier:"
+
 
 @dataclass(frozen=True)
 class Template:
-    """One way to state ``license``. Text is compared with it only around the words in ``cues``."""
+    """One way to state ``license``. Text is compared with it only around the words in ``cues``.
+
+    A wording that ``ends_in_identifier`` does not fit where that identifier goes on: MIT-0 is not MIT.
+    """
 
     license: str
     cues: tuple[str, ...]
     wording: str
+    ends_in_identifier: bool = False
 
 
 def _gnu(code: str, name: str, version: str) -> list[Template]:
@@ -23,6 +29,7 @@ def _gnu(code: str, name: str, version: str) -> list[Template]:
         Template(f"{license}-or-later", ("gnu",), f"{name}, version {version} or later"),
         Template(license, ("gnu",), f"{name}, version {version}"),
         *(_tag(license + reach) for reach in ("-or-later", "-only", "")),
+        *(_link(license, f"gnu.org/licenses/{folder}{license.lower()}") for folder in ("", "old-licenses/")),
     ]
 
 
@@ -32,16 +39,22 @@ def _creative_commons(code: str, name: str, version: str) -> list[Template]:
         Template(license, ("commons",), f"Creative Commons {name} {version}"),
         Template(license, ("cc",), f"under CC {code} {version}"),
         _tag(license),
+        _link(license, f"creativecommons.org/licenses/{code.lower()}/{version}"),
     ]
 
 
 def _named(license: str, name: str) -> list[Template]:
     grants = (Template(license, ("license",), f"{lead} {name}") for lead in ("under the", "under the terms of the"))
-    return [*grants, _tag(license)]
+    links = (_link(license, f"opensource.org/{folder}/{license}") for folder in ("license", "licenses"))
+    return [*grants, _tag(license), *links]
 
 
 def _tag(license: str) -> Template:
-    return Template(license, ("spdx",), f"SPDX-License-Identifier: {license}")
+    return Template(license, ("spdx",), f"{SPDX_TAG} {license}", ends_in_identifier=True)
+
+
+def _link(license: str, address: str) -> Template:
+    return Template(license, (address.partition(".")[0],), address, ends_in_identifier=True)
 
 
 # SPDX identifiers with the licenses' full names and versions.
@@ -105,8 +118,11 @@ TEMPLATES = (
     Template("ISC", ("hereby",), _ISC),
     Template("BSD-2-Clause", ("redistributions",), _BSD),
     Template("BSD-3-Clause", ("redistributions",), f"{_BSD} {_BSD_THIRD_CLAUSE}"),
+    _link("Apache-2.0", "apache.org/licenses/LICENSE-2.0"),
+    _link("MPL-2.0", "mozilla.org/MPL/2.0"),
     Template("CC0-1.0", ("cc0",), "CC0 1.0 Universal"),
     _tag("CC0-1.0"),
+    _link("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
     _tag("Unlicense"),
     Template("Unlicense", ("unencumbered",), "This is free and unencumbered software released into the public domain."),
     Template("LicenseRef-All-Rights-Reserved", ("reserved",), "All rights reserved."),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rollbook.llm.license_templates import TEMPLATES, Template
+from rollbook.llm.license_templates import SPDX_TAG, TEMPLATES, Template
 
 _NOTICES = pa.list_(
     pa.struct(
@@ -39,12 +39,18 @@ _DECISIVE = frozenset({"affero", "lesser", "library", "never", "no", "non", "non
 _DENIAL = re.compile(
     r"(?:\b(?:cannot|neither|never|no longer|nor|not)|n['’]t) +"
     r"(?:(?:a|available|be|been|by|covered|distributed|licen[cs]ed|of|offered|provided|published|released|terms|the"
-    r"|under)[\s*#/]+)*\Z",
+    r"|under)[\s*#/]+)*(?:https?://)?(?:www\.)?\Z",
     re.IGNORECASE,
 )
 _DENIAL_CHARS = 120
+_LONGER_IDENTIFIER = re.compile(r"-[^\W_]")
+# What follows the first license of a tag, as in "(MIT OR Apache-2.0) AND ISC", and each license there.
+_EXPRESSION = re.compile(rf"{SPDX_TAG}[ \t(]*[\w.+-]+((?:[ )]+(?:AND|OR|WITH)[ (]+[\w.+-]+)+)", re.IGNORECASE)
+_OPERAND = re.compile(r"[ )](?:AND|OR)[ (]+([\w.+-]+)", re.IGNORECASE)
 # The share of what a template saves on itself that it must save on a block to be compared with it.
 _MIN_SAVING = 0.3
+# A block has room for this many words that are written in two parts.
+_BROKEN_WORDS = 2
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, tolerance: float = 0.1) -> DataFrame:
@@ -52,9 +58,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, to
 
     A notice has its ``license``, the ``start`` and ``end`` of its characters, the ``saved_bytes`` of
     compression, and the template's words that are ``missing`` or were ``added``, together at most
-    ``tolerance`` of them. Case, punctuation and line breaks do not matter. A wording that its own
-    sentence denies ("is not licensed under ...") is no notice. The best notice saves the most, and on a
-    tie comes first. A null or empty text has no notices and a null license. Each row is scanned alone.
+    ``tolerance`` of them. Case, punctuation and line breaks do not matter, nor does an inner word that is
+    written in two parts. A wording that its own sentence denies ("is not licensed under ...") is no
+    notice. A link to a license is one, and so is each license of an SPDX expression. The best notice
+    saves the most, and on a tie comes first. A null or empty text has no notices and a null license.
+    Each row is scanned alone.
     """
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
@@ -88,6 +96,7 @@ class _Wording:
 
     def __init__(self, template: Template, plain: zstandard.ZstdCompressor, tolerance: float):
         self.license = template.license
+        self.ends_in_identifier = template.ends_in_identifier
         self.words = [_normalised(word) for word in _WORD.findall(template.wording)]
         self.allowance = int(tolerance * len(self.words))
         self._plain, self._primed = plain, _compressor(_block(self.words))
@@ -99,11 +108,13 @@ class _Wording:
 
     def confirm(self, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
         """The first and last of ``words`` that state this template, and the words missing and added."""
-        matches = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()
-        pairs = {own + step: found + step for own, found, size in matches for step in range(size)}
-        used = set(pairs.values())
+        stated, used = set(), set()
+        for _, own_start, own_end, start, end in SequenceMatcher(None, self.words, words, autojunk=False).get_opcodes():
+            if "".join(self.words[own_start:own_end]) == "".join(words[start:end]):
+                stated.update(range(own_start, own_end))
+                used.update(range(start, end))
         first, last = min(used), max(used)
-        missing = [word for place, word in enumerate(self.words) if place not in pairs]
+        missing = [word for place, word in enumerate(self.words) if place not in stated]
         added = [words[place] for place in range(first, last) if place not in used]
         changed_meaning = _DECISIVE.intersection(missing + added) or any(word[0].isdigit() for word in missing)
         return None if changed_meaning or len(missing + added) > self.allowance else (first, last, missing, added)
@@ -124,10 +135,20 @@ class _Scanner:
         notices = [[] for _ in range(len(texts))]
         cued = pc.match_substring_regex(texts, self._any_cue, ignore_case=True).fill_null(False)
         for row in np.flatnonzero(cued):
-            notices[row] = self._notices(texts[row].as_py())
+            text = texts[row].as_py()
+            found = [*self._notices(text), *self._later_operands(text)]
+            notices[row] = sorted(found, key=lambda notice: notice["start"])
         return notices
 
-    def _notices(self, text: str) -> list[dict]:
+    def _later_operands(self, text: str) -> Iterator[dict]:
+        """The licenses after the first of each SPDX expression, each judged as a tag of its own."""
+        lead = f"{SPDX_TAG} "
+        for expression in _EXPRESSION.finditer(text):
+            for operand in _OPERAND.finditer(text, *expression.span(1)):
+                for notice in self._notices(lead + operand[1]):
+                    yield notice | {"start": operand.start(1), "end": operand.start(1) + notice["end"] - len(lead)}
+
+    def _notices(self, text: str) -> Iterator[dict]:
         spelled = _WORD.findall(text)
         forms = {word: _normalised(word) for word in set(spelled)}
         words = [forms[word] for word in spelled]
@@ -137,19 +158,19 @@ class _Scanner:
                 first, last = start + match[0], start + match[1]
                 if not claimed[first : last + 1].any():
                     claimed[first : last + 1] = True
-                    found.append((first, last, wording.license, saving, *match[2:]))
+                    found.append((first, last, wording, saving, *match[2:]))
         starts = np.fromiter(map(re.Match.start, _WORD.finditer(text)), np.int64, len(words) if found else 0)
-        return [
-            dict(zip(_NOTICES.value_type.names, (license, starts[first], starts[last] + len(spelled[last]), *rest)))
-            for first, last, license, *rest in sorted(found)
-            if not _DENIAL.search(text, max(starts[first] - _DENIAL_CHARS, 0), starts[first])
-        ]
+        for first, last, wording, *evidence in found:
+            start, end = starts[first], starts[last] + len(spelled[last])
+            names_another = wording.ends_in_identifier and _LONGER_IDENTIFIER.match(text, end)
+            if not names_another and not _DENIAL.search(text, max(start - _DENIAL_CHARS, 0), start):
+                yield dict(zip(_NOTICES.value_type.names, (wording.license, start, end, *evidence)))
 
     def _candidates(self, words: list[str]) -> Iterator[tuple[int, int, int, _Wording]]:
         """The blocks that would hold a template if a cue were part of it, and on which it saves enough."""
         for position, word in enumerate(words):
             for wording, place in self._by_cue.get(word, ()):
-                start = max(position - place - wording.allowance, 0)
-                stop = position - place + len(wording.words) + wording.allowance
+                margin = wording.allowance + _BROKEN_WORDS
+                start, stop = max(position - place - margin, 0), position - place + len(wording.words) + margin
                 if (saving := wording.saving(words[start:stop])) >= wording.least_saving:
                     yield saving, start, stop, wording

@@ -58,6 +58,45 @@ def test_tags_name_the_exact_variant(spark):
     assert {row.text: [notice.license for notice in row.notices] for row in scanned(spark, expected)} == expected
 
 
+def test_every_license_of_an_expression_is_located(spark):
+    # The notices are made up for the test.
+    expected = {
+        "MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "(GPL-2.0-or-later OR BSD-3-Clause) AND (ISC or MIT) */": ["GPL-2.0-or-later", "BSD-3-Clause", "ISC", "MIT"],
+        "Apache-2.0 WITH LLVM-exception OR CC0-1.0": ["Apache-2.0", "CC0-1.0"],
+        "LicenseRef-House OR MPL-2.0": ["MPL-2.0"],
+        "MIT\nOR ISC": ["MIT"],
+        "MIT-0 OR BSD-3-Clause-Clear": [],
+        "ISC-->": ["ISC"],
+    }
+    rows = scanned(spark, [f"é /* SPDX-License-Identifier: {expression}" for expression in expected])
+    assert [[notice.license for notice in row.notices] for row in rows] == list(expected.values())
+    for row in rows:
+        assert all(row.text[notice.start : notice.end] == notice.license for notice in row.notices[1:])
+
+
+def test_links_to_a_license_are_notices(spark):
+    # The notices are made up for the test.
+    expected = {
+        '<a rel="license" href="https://creativecommons.org/licenses/by-nc-sa/4.0/deed.de">': ["CC-BY-NC-SA-4.0"],
+        "http://creativecommons.org/licenses/by/3.0/": ["CC-BY-3.0"],
+        "A copy is at http://www.apache.org/licenses/LICENSE-2.0.txt": ["Apache-2.0"],
+        "https://www.gnu.org/licenses/old-licenses/lgpl-2.1.en.html": ["LGPL-2.1"],
+        "[license](https://opensource.org/license/mit)": ["MIT"],
+        "https://opensource.org/license/mit-0": [],
+        "This is not covered by https://www.gnu.org/licenses/gpl-3.0.html": [],
+        "See https://www.gnu.org/licenses/ and https://creativecommons.org/licenses/by/2.5/": [],
+    }
+    assert {row.text: [notice.license for notice in row.notices] for row in scanned(spark, expected)} == expected
+
+
+def test_a_word_in_two_parts_is_no_difference(spark):
+    # The notices are made up for the test, and their words broken on purpose.
+    texts = ["Creative Commons Attribution-Non Commercial-Share Alike 4.0", MIT.replace("furnished", "fur-\nnished")]
+    found = [(notice.license, notice.missing, notice.added) for row in scanned(spark, texts) for notice in row.notices]
+    assert found == [("CC-BY-NC-SA-4.0", [], []), ("MIT", [], [])]
+
+
 def test_all_notices_of_a_long_text_are_located_and_the_fullest_wins(spark):
     text = f"© Ünal. All rights reserved. All rights reserved. {prose(1, 50_000, 'ol')} Under the ISC licence. {MIT}"
     (row,) = scanned(spark, [text])
