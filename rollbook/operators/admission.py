@@ -157,16 +157,16 @@ def _student_ledger(admission: Admission) -> Ledger:
 
     def post(balance: Column, case: RowLike) -> Column:
         own_old_term = F.when(case.giver_id.isNull(), case.student.old_term)
-        moves = [holdings.Move(1, case.course_id, case.credits, case.term)]
+        moves = [holdings.Move(1, case.course_id, case.credits, case.term, case.stored_term)]
         if admission.kinds == (INSERT,):
             return holdings.after(balance, _total_after(case), *moves)
         # A regrade keeps the very same balance, so that pages full of them settle at once.
         regrade = (case.course_id == case.old_course_id) & (case.term == own_old_term)
-        moves.insert(0, holdings.Move(-1, case.old_course_id, case.old_credits, own_old_term))
+        moves.insert(0, holdings.Move(-1, case.old_course_id, case.old_credits, own_old_term, case.old_stored_term))
         return F.when(regrade, balance).otherwise(holdings.after(balance, _total_after(case), *moves))
 
     def give_up(balance: Column, case: RowLike) -> Column:
-        move = holdings.Move(-1, case.old_course_id, case.old_credits, case.giver)
+        move = holdings.Move(-1, case.old_course_id, case.old_credits, case.giver, case.old_stored_term)
         return holdings.after(balance, balance.total, move)
 
     postings = [Posting("student", ROW.student_id, holdings.standing, post)]

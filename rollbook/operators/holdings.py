@@ -2,7 +2,9 @@
 
 The balance holds the credit counter (null while it is as stored), the exact credits gained, the
 courses and credits gained in each term, and the term in which each course that the batch touched
-is held now. The student's stored enrollments are summed beforehand and never gathered.
+is held now. A term or course that is as stored again is forgotten, so the balance grows with the
+net change and not with the number of requests. The student's stored enrollments are summed
+beforehand and never gathered.
 """
 
 from typing import NamedTuple
@@ -21,12 +23,16 @@ _BALANCE = (
 
 
 class Move(NamedTuple):
-    """A course that a student gains (``sign`` 1) or loses (-1); nothing if ``term`` is null."""
+    """A course that a student gains (``sign`` 1) or loses (-1); nothing if ``term`` is null.
+
+    ``stored_term`` is the term in which they held it before the batch, or null.
+    """
 
     sign: int
     course_id: Column
     credits: Column
     term: Column
+    stored_term: Column
 
 
 def opening() -> Column:
@@ -65,7 +71,8 @@ def after(balance: Column, total: Column, *moves: Move) -> Column:
         amount = or_zero(F.when(happens, move.credits * move.sign))
         credits += amount
         loads = F.map_zip_with(loads, _entry(happens, move.term, _load(F.lit(move.sign), amount)), _add_loads)
-        touched = _put(touched, happens, move.course_id, _held(move.term if move.sign > 0 else F.lit(None)))
+        touched = _touch(touched, move)
+    loads = F.map_filter(loads, lambda _, load: (load.courses != 0) | (load.credits != 0))
     return F.struct(total, credits, loads, touched).cast(_BALANCE)
 
 
@@ -89,5 +96,7 @@ def _entry(wanted: Column, key: Column, value: Column) -> Column:
     return F.when(wanted, F.create_map(key, value)).otherwise(F.create_map())
 
 
-def _put(entries: Column, wanted: Column, key: Column, value: Column) -> Column:
-    return F.map_concat(F.map_filter(entries, lambda other, _: ~wanted | (other != key)), _entry(wanted, key, value))
+def _touch(touched: Column, move: Move) -> Column:
+    happens, term = move.term.isNotNull(), move.term if move.sign > 0 else F.lit(None)
+    others = F.map_filter(touched, lambda course_id, _: ~happens | (course_id != move.course_id))
+    return F.map_concat(others, _entry(happens & ~term.eqNullSafe(move.stored_term), move.course_id, _held(term)))

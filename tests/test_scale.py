@@ -62,6 +62,20 @@ def group_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def balance_sizes(monkeypatch):
+    """The most courses and terms that a student's balance lists at the end of every fold."""
+    sizes, fresh = [], Ledger._fresh
+
+    def measured(ledger, pages, columns):
+        closing = pages.select(F.inline(F.array(ledger._folded.balance))).collect()
+        sizes.append(max((len(balance.touched) + len(balance.loads) for balance in closing), default=0))
+        return fresh(ledger, pages, columns)
+
+    monkeypatch.setattr(Ledger, "_fresh", measured)
+    return sizes
+
+
 NAMES = pytest.mark.parametrize(
     "names", [pytest.param(LINKS + 1, id="onward"), pytest.param(2, id="to and fro", marks=pytest.mark.slow)]
 )
@@ -102,6 +116,15 @@ def test_refusals_within_a_chain_cost_one_more_leap(run, allow_passes, names, ac
     assert run(jobs.RENAME, resubmitted, department=[("000", "Moving"), ("064", "In the way")]) == accepted
 
 
+def test_a_student_who_keeps_swapping_courses_has_a_small_balance(run, balance_sizes):
+    held = [enrollment(ANN, f"CSE{n:03}") | {"session": f"2022-{n}"} for n in range(300)]
+    catalog = courses(**{row["course_id"]: 3 for row in held})
+    swaps = [*pairwise([*held, *held]), (held[0], held[1]), (held[150], held[151])]
+    requests = [change(None, "UPDATE", *swap) for swap in swaps]
+    assert run(jobs.AMEND, requests, student=[student(ANN)], courses=catalog, student_courses=held[:1]) == 599
+    assert max(balance_sizes) == 4
+
+
 def test_an_email_that_becomes_crowded_is_split(run, group_limit, group_sizes):
     group_limit(100)
     owner = (ANN, "Name", None, None, "0", "ann@example.edu", 0, "CSE")
