@@ -63,7 +63,7 @@ def _true_history(records: Records, log: Log, policy: Policy) -> History:
     history, answers, overturned = None, obstacles.guess(records, log.catalog, policy), {CLOSE}
     while overturned:
         history = stages.run(records, log, answers, policy, history, overturned)
-        with history.scratch.tracking():
+        with history.scratch["enrollments"].tracking():
             found = obstacles.find(records, history, policy)
         # The answers outlive the tables that they were found in.
         answers = materialize(found)
