@@ -1,12 +1,14 @@
 """Allow or block URLs by a hand-kept list and, where it is silent, by association rules mined from labels.
 
-FP-growth finds the token combinations that are frequent among blocked URLs. Each is then counted
-over all labelled URLs and kept if it is confident and no shorter rule says the same.
+A frequent token that is confident alone is a rule. The other frequent tokens of a URL are its basket.
+FP-growth finds the combinations that are frequent among the baskets of blocked URLs. It lists
+combinations of every size, so those that occur in a long basket are grown a token at a time instead.
+Each is counted over all labelled URLs and kept if it is confident and no shorter rule says the same.
 """
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -46,9 +48,8 @@ class MinedRule:
 class Mining:
     """A rule needs ``min_confidence``, and must cover ``min_count`` blocked URLs and ``min_support`` of them.
 
-    A blocked URL proposes combinations of its ``basket_tokens`` most telling tokens, up to
-    ``rule_tokens`` at a time. That bounds the candidates, which the Spark driver holds, by the number of
-    such combinations divided by ``min_support``: 59,600 with the defaults.
+    It has at most ``rule_tokens`` tokens. ``basket_tokens`` is the longest basket that goes through
+    FP-growth, and has no effect on which rules are found.
     """
 
     min_support: float = 0.005
@@ -123,10 +124,12 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
         least = max(mining.min_count, mining.min_support * blocked, 1)
         if blocked < least:
             return []
-        candidates = _frequent_combinations(examples, least, blocked, mining)
-        matches = examples.select(F.explode(_TokenIndex(candidates).matches(F.col("tokens"))).alias("item"), "blocked")
-        confident = _blocked_shares(matches, least).where(F.col("confidence") >= mining.min_confidence).collect()
-    rules = [MinedRule(candidates[number], support, confidence) for number, support, confidence in confident]
+        frequent = store(_blocked_shares(examples.select(F.explode("tokens").alias("item"), "blocked"), least))
+        rules = set(_confident_rules(frequent.withColumn("item", F.array("item")), mining))
+        undecided = frequent.where(F.col("confidence") < mining.min_confidence)
+        baskets = store(_baskets(examples, undecided, mining))
+        rules.update(_rules_of_short_baskets(baskets, least, mining))
+        rules.update(_rules_of_long_baskets(baskets, undecided, least, mining))
     known = {rule.tokens for rule in rules}
     shortest = (
         rule
@@ -137,23 +140,91 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> list[MinedRule
 
 
 def _blocked_shares(items: DataFrame, least: float) -> DataFrame:
-    shares = items.groupBy("item").agg(
-        F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")
-    )
-    return shares.where(F.col("support") >= least)
+    return _frequent(items.groupBy("item").agg(*_label_counts()), least)
+
+
+def _label_counts() -> tuple[Column, Column]:
+    return F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("allowed")
+
+
+def _frequent(counts: DataFrame, least: float) -> DataFrame:
+    return counts.where(F.col("support") >= least).withColumn("confidence", F.expr("support / (support + allowed)"))
+
+
+def _confident_rules(shares: DataFrame, mining: Mining) -> list[MinedRule]:
+    confident = shares.where(F.col("confidence") >= mining.min_confidence).collect()
+    return [MinedRule(tuple(row.item), row.support, row.confidence) for row in confident]
+
+
+def _baskets(examples: DataFrame, undecided: DataFrame, mining: Mining) -> DataFrame:
+    """The sorted ``items`` of each URL with several undecided tokens; ``long`` if blocked and beyond FP-growth."""
+    numbered = examples.withColumn("example", F.monotonically_increasing_id())
+    tokens = numbered.select("example", "blocked", F.explode("tokens").alias("item"))
+    items = lookup(tokens, undecided.select("item"), "item", "left_semi")
+    baskets = items.groupBy("example", "blocked").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    long = F.col("blocked") & (F.size("items") > mining.basket_tokens)
+    return baskets.where(F.size("items") > 1).withColumn("long", long)
 
 
-def _frequent_combinations(examples: DataFrame, least: float, blocked: int, mining: Mining) -> list[tuple[str, ...]]:
-    frequent = _blocked_shares(examples.select(F.explode("tokens").alias("item"), "blocked"), least)
-    numbered = examples.where("blocked").withColumn("example", F.monotonically_increasing_id())
-    items = lookup(numbered.select("example", F.explode("tokens").alias("item")), frequent, "item", "inner")
-    telling = F.sort_array(F.collect_list(F.struct("confidence", "item")), asc=False)["item"]
-    baskets = store(items.groupBy("example").agg(F.slice(telling, 1, mining.basket_tokens).alias("items")))
-    if baskets.isEmpty():
+def _rules_of_short_baskets(baskets: DataFrame, least: float, mining: Mining) -> list[MinedRule]:
+    """The confident combinations that are frequent even without the long baskets.
+
+    The candidates are at most the combinations of one short basket divided by ``min_support``.
+    """
+    short = baskets.where("blocked AND NOT long")
+    count = short.count()
+    if count < least:
         return []
-    mined = FPGrowth(minSupport=(least - 0.5) / blocked).fit(baskets).freqItemsets
-    short = mined.where((F.size("items") <= mining.rule_tokens) & (F.col("freq") >= least))
-    return sorted(tuple(sorted(row["items"])) for row in short.collect())
+    mined = FPGrowth(minSupport=(least - 0.5) / count).fit(short).freqItemsets
+    fitting = mined.where(F.size("items").between(2, mining.rule_tokens) & (F.col("freq") >= least))
+    candidates = sorted(tuple(sorted(row["items"])) for row in fitting.collect())
+    matches = baskets.select(F.explode(_TokenIndex(candidates).matches(F.col("items"))).alias("item"), "blocked")
+    confident = _blocked_shares(matches, least).where(F.col("confidence") >= mining.min_confidence).collect()
+    return [MinedRule(candidates[row.item], row.support, row.confidence) for row in confident]
+
+
+def _rules_of_long_baskets(baskets: DataFrame, tokens: DataFrame, least: float, mining: Mining) -> Iterator[MinedRule]:
+    """The shortest confident combinations that occur in a long basket, counted over all baskets size by size."""
+    if baskets.where("long").isEmpty():
+        return
+    distinct = baskets.groupBy("items").agg(*_label_counts(), F.max("long").alias("long"))
+    numbered = store(distinct.withColumn("basket", F.monotonically_increasing_id()))
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    stems = numbered.repartition(cores, "basket").withColumn("stem", F.array().cast("array<string>"))
+    undecided = tokens.withColumn("item", F.array("item"))
+    totals = F.sum("support").alias("support"), F.sum("allowed").alias("allowed"), F.max("long").alias("long")
+    for size in range(2, mining.rule_tokens + 1):
+        held = _with_two_more(stems)
+        shares = store(_narrowing(_frequent(held.groupBy("item").agg(*totals).where("long"), least), undecided))
+        yield from _confident_rules(shares, mining)
+        undecided = shares.where(F.col("confidence") < mining.min_confidence)
+        if undecided.isEmpty():
+            return
+        stems = (
+            lookup(held, undecided.select("item"), "item", "left_semi")
+            .groupBy("basket", "support", "allowed", "long", F.slice("item", 1, size - 1).alias("stem"))
+            .agg(F.sort_array(F.collect_list(F.element_at("item", size))).alias("items"))
+        )
+
+
+def _with_two_more(stems: DataFrame) -> DataFrame:
+    """A row for each ``item`` that is a ``stem`` followed by two of its sorted ``items``."""
+    firsts = stems.select("*", F.posexplode("items").alias("place", "first"))
+    pairs = firsts.withColumn("second", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))))
+    item = F.concat("stem", F.array("first", "second"))
+    return pairs.select("basket", "support", "allowed", "long", item.alias("item"))
+
+
+def _narrowing(shares: DataFrame, undecided: DataFrame) -> DataFrame:
+    """The combinations that, without any one of their tokens, are ``undecided`` and match more allowed URLs.
+
+    A token that excludes no allowed URL raises the confidence neither here nor in a larger combination, so
+    a shorter rule would say the same. Tokens that always come together thus get no further than pairs.
+    """
+    parts = shares.withColumn("part", F.explode(F.transform("item", lambda token: F.array_remove("item", token))))
+    wider = lookup(parts, undecided.selectExpr("item AS part", "allowed AS part_allowed"), "part", "inner")
+    counted = wider.where("allowed < part_allowed").groupBy(shares.columns).count()
+    return counted.where(F.col("count") == F.size("item")).drop("count")
 
 
 class _TokenIndex:

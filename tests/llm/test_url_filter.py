@@ -1,7 +1,10 @@
 import os
-from itertools import product
+import random
+from collections import Counter
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
+import pytest
 
 from rollbook.llm import queries
 from rollbook.llm.url_filter import MinedRule, Mining, filter_urls, mine_rules
@@ -53,10 +56,52 @@ def test_the_shortest_confident_combinations_are_mined(spark):
     ]
 
 
-def test_a_url_of_many_frequent_tokens_proposes_a_bounded_number_of_rules(spark):
+def test_a_url_of_many_frequent_tokens_gives_a_rule_for_each(spark):
     url = "http://x.test/" + "/".join(f"part{n}" for n in range(200))
     rules = mine_rules(labelled(spark, [(url, True)] * 30 + [("http://x.test/", False)] * 30), Mining(basket_tokens=5))
-    assert [(len(rule.tokens), rule.support, rule.confidence) for rule in rules] == [(1, 30, 1.0)] * 5
+    assert [(len(rule.tokens), rule.support, rule.confidence) for rule in rules] == [(1, 30, 1.0)] * 200
+
+
+def test_tokens_that_are_bad_only_together_are_found_behind_a_long_template(spark):
+    # Made up: alone, each word of the template says more than the host or the last word does.
+    template = "/".join(f"part{n}" for n in range(300))
+    harmless = [f"http://news.test/{template}"] * 10 + ["http://free.test/maps", "http://news.test/pills"] * 40
+    harmless += [f"http://free.test/{template}/maps", f"http://news.test/{template}/pills"] * 5
+    rows = [(f"http://free.test/{template}/pills", True)] * 30 + [(url, False) for url in harmless]
+    rules = mine_rules(labelled(spark, rows))
+    assert rules == [MinedRule(("host:free", "path:pills"), 30, 1.0)]
+    assert filter_urls(pages(spark, ["http://free.org/pills"]), queries.URL_LIST, rules).first().verdict == "block"
+
+
+def every_combination(paths, mining):
+    """The shortest confident rules, from a count of every combination of the words of every path."""
+
+    def subsets(tokens, most):
+        return (part for size in range(1, most + 1) for part in combinations(tokens, size))
+
+    seen, support = Counter(), Counter()
+    for words, blocked in paths:
+        for tokens in subsets(sorted(f"path:{word}" for word in words), mining.rule_tokens):
+            seen[tokens] += 1
+            support[tokens] += blocked
+    least = max(mining.min_count, mining.min_support * sum(blocked for _, blocked in paths))
+    good = {tokens for tokens, n in support.items() if n >= least and n / seen[tokens] >= mining.min_confidence}
+    shortest = (tokens for tokens in good if good.isdisjoint(subsets(tokens, len(tokens) - 1)))
+    rules = (MinedRule(tokens, support[tokens], support[tokens] / seen[tokens]) for tokens in shortest)
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+
+
+@pytest.mark.parametrize("mining", [Mining(), Mining(basket_tokens=1, rule_tokens=4)], ids=["mixed", "all long"])
+def test_mining_equals_counting_every_combination(spark, mining):
+    # Made-up paths of 2 to 20 words, with planted rules and a few wrong labels.
+    draw, words = random.Random(3), [f"w{n}" for n in range(26)]
+    drawn = [set(draw.sample(words, draw.randint(2, 20))) for _ in range(500)]
+    paths = [(path, path >= {"w1", "w2"} or path >= {"w3", "w4", "w5"} or draw.random() < 0.03) for path in drawn]
+    paths += paths[:50] + [({"spam", *words}, True), ({"x", "y"}, True), ({"x"}, False), ({"y"}, False)] * 10
+    expected = every_combination(paths, mining)
+    assert {len(rule.tokens) for rule in expected} == set(range(1, mining.rule_tokens + 1))
+    rows = [("file:///" + "/".join(sorted(path)), blocked) for path, blocked in paths]
+    assert mine_rules(labelled(spark, rows), mining) == expected
 
 
 def test_mined_rules_decide_only_where_the_list_is_silent(spark):
