@@ -15,7 +15,7 @@ from rollbook.llm.language_id import identify_languages, train_identifier
 from rollbook.llm.licenses import scan_licenses
 from rollbook.llm.mixing import Recipe, plan_mix, rotating_weights
 from rollbook.llm.packing import Packing, pack_documents
-from rollbook.llm.simhash import SimHash, near_duplicate_groups
+from rollbook.llm.simhash import SimHash, label_near_duplicates, near_duplicate_groups
 from rollbook.llm.substring_dedup import RepeatSearch, mark_repeats
 from rollbook.llm.token_counts import token_count
 from rollbook.llm.url_filter import ALLOW, BLOCK, ListedRule, filter_urls, listed_rule, mine_rules
@@ -117,5 +117,6 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every document's words lie in sequences of 2,048 that hold no copies and at most four sources."""
-    return pack_documents(read_table(spark, data_dir, "documents"), SEQUENCES)
+    """Where every document's words lie in sequences of 2,048 that hold no near copies and at most four sources."""
+    docs = label_near_duplicates(read_table(spark, data_dir, "documents"), "cluster", NEAR_DUPLICATES)
+    return pack_documents(docs, SEQUENCES, cluster=F.col("cluster"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.bk_tree import BKTree
-from rollbook.llm.frames import identity, store, store_result, take, utf8
+from rollbook.llm.frames import identity, spare_name, store, store_result, take, utf8
 from rollbook.plans.graphs import connected_components
 from rollbook.plans.joins import lookup
 
@@ -77,6 +77,18 @@ def near_duplicate_groups(docs: DataFrame, method: SimHash = SimHash()) -> DataF
     )
 
 
+def label_near_duplicates(docs: DataFrame, name: str, method: SimHash = SimHash()) -> DataFrame:
+    """Add ``name`` to every row: the least fingerprint in its group of ``near_duplicate_groups``.
+
+    Unlike ``component_id``, it tells the groups apart even where ids are null or repeated.
+    """
+    key = spare_name(docs, f"{name.lower()}_key")
+    keyed = docs.withColumn(key, identity("text"))
+    prints = store(keyed.select(key, simhash("text", method.shingle_words).alias("fingerprint")))
+    labels = lookup(prints.distinct(), _least_in_group(prints, F.col("fingerprint"), method), "fingerprint")
+    return lookup(keyed, labels.select(key, F.col("least").alias(name)), key).drop(key)
+
+
 def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: that with the least id, null last."""
     key = identity("text")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm import queries
 from rollbook.llm.packing import Packing, _Bins, pack_documents, pack_texts
-from tests.llm.corpora import ODD_ROWS, bag, documents, words_of
+from tests.llm.corpora import ODD_ROWS, bag, documents, prose, words_of
 
 
 def valid_bins(rows, packing):
@@ -85,9 +85,26 @@ def test_no_documents_fill_no_bins(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_the_query_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path):
+    # Made up: a refrain with different endings, and texts that share only an id with them.
+    refrain = f"{prose(1, 21)} " * 10
+    copies = [(doc_id, f"{refrain}end{n}", None, "copy") for n, doc_id in enumerate([1, 2, 2, None])]
+    nameless = [(None, f"{prose(2, 21)} " * 10 + f"end{n}", None, "nameless") for n in range(2)]
+    others = [(doc_id, prose(n + 3, 50), None, "other") for n, doc_id in enumerate([1, 2, None])]
+    rows = [*copies, copies[0], *nameless, *others, (9, None, None, "empty")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert bag((row.doc_id, row.length) for row in found) == bag((row[0], len(words_of(row[1]))) for row in rows)
+    valid_bins(found, queries.SEQUENCES)
+    bins = Counter(source for source, _ in {(row.source, row.bin_id) for row in found if row.length})
+    assert bins == {"copy": 5, "nameless": 2, "other": 1}
+
+
 def test_the_query_on_the_sample(spark, corpus_dir, corpus):
     found, placed = queries.packed_sequences(spark, corpus_dir).collect(), Counter()
     for row in found:
         placed[row.doc_id] += row.length
     assert placed == {doc_id: len(words_of(row["text"])) for doc_id, row in corpus.items()}
     assert placed.total() / (2048 * len(valid_bins(found, queries.SEQUENCES))) > 0.9
+    groups = {row.doc_id: row.component_id for row in queries.near_duplicates(spark, corpus_dir).collect()}
+    assert set(Counter((row.bin_id, groups[row.doc_id]) for row in found if row.length).values()) == {1}
