@@ -32,18 +32,21 @@ _NOTICES = pa.list_(
         }
     )
 )
-_WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
+_WORD = re.compile(r"\d+(?:\.\d+)+|[vV](?=\d)|[^\W_]+")
+_ARTICLES, _VERSION_WORDS = frozenset({"a", "an", "the"}), frozenset({"v", "version"})
 # Words that negate a grant or turn one license into another.
-_DECISIVE = frozenset({"affero", "lesser", "library", "never", "no", "non", "noncommercial", "not", "only"})
+_DECISIVE = frozenset({"affero", "lesser", "library", "mozilla", "never", "no", "non", "noncommercial", "not", "only"})
 # How a sentence denies the notice that follows, as in "is not released under the terms of the".
 _DENIAL = re.compile(
     r"(?:\b(?:cannot|neither|never|no longer|nor|not)|n['’]t) +"
-    r"(?:(?:a|available|be|been|by|covered|distributed|licen[cs]ed|of|offered|provided|published|released|terms|the"
+    r"(?:(?:an?|available|be|been|by|covered|distributed|licen[cs]ed|of|offered|provided|published|released|terms|the"
     r"|under)[\s*#/]+)*(?:https?://)?(?:www\.)?\Z",
     re.IGNORECASE,
 )
 _DENIAL_CHARS = 120
 _LONGER_IDENTIFIER = re.compile(r"-[^\W_]")
+# A number that opens the next sentence or item of a list is no version.
+_NEXT_ITEM = re.compile(r"licen[cs]e[^\w.\n]*[.\n]\W*\d+\Z", re.IGNORECASE)
 # What follows the first license of a tag, as in "(MIT OR Apache-2.0) AND ISC", and each license there.
 _EXPRESSION = re.compile(rf"{SPDX_TAG}[ \t(]*[\w.+-]+((?:[ )]+(?:AND|OR|WITH)[ (]+[\w.+-]+)+)", re.IGNORECASE)
 _OPERAND = re.compile(r"[ )](?:AND|OR)[ (]+([\w.+-]+)", re.IGNORECASE)
@@ -59,10 +62,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, to
     A notice has its ``license``, the ``start`` and ``end`` of its characters, the ``saved_bytes`` of
     compression, and the template's words that are ``missing`` or were ``added``, together at most
     ``tolerance`` of them. Case, punctuation and line breaks do not matter, nor does an inner word that is
-    written in two parts. A wording that its own sentence denies ("is not licensed under ...") is no
-    notice. A link to a license is one, and so is each license of an SPDX expression. The best notice
-    saves the most, and on a tie comes first. A null or empty text has no notices and a null license.
-    Each row is scanned alone.
+    written in two parts, an article after "under" or "of", or "version" or "v" before a number. A
+    wording that its own sentence denies ("is not licensed under ...") is no notice. A link to a license
+    is one, and so is each license of an SPDX expression. The best notice saves the most, and on a tie
+    comes first. A null or empty text has no notices and a null license. Each row is scanned alone.
     """
 
     @F.arrow_udf(from_arrow_type(_NOTICES))
@@ -80,6 +83,17 @@ def _normalised(word: str) -> str:
     return word.lower().replace("licence", "license").removesuffix(".0")
 
 
+def _telling(words: list[str]) -> list[int]:
+    """The places of all words but those that a grant may vary: "under (the) Apache License (version) 2"."""
+
+    def optional(place: int) -> bool:
+        if words[place] in _ARTICLES:
+            return place > 0 and words[place - 1] in ("of", "under")
+        return words[place] in _VERSION_WORDS and place + 1 < len(words) and words[place + 1][0].isdigit()
+
+    return [place for place in range(len(words)) if not optional(place)]
+
+
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     # The short matches that short notices need are only sought at the slower levels.
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -98,6 +112,7 @@ class _Wording:
         self.license = template.license
         self.ends_in_identifier = template.ends_in_identifier
         self.words = [_normalised(word) for word in _WORD.findall(template.wording)]
+        self._telling_words = [self.words[place] for place in _telling(self.words)]
         self.allowance = int(tolerance * len(self.words))
         self._plain, self._primed = plain, _compressor(_block(self.words))
         self.least_saving = _MIN_SAVING * self.saving(self.words)
@@ -108,13 +123,22 @@ class _Wording:
 
     def confirm(self, words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
         """The first and last of ``words`` that state this template, and the words missing and added."""
+        places = _telling(words)
+        if match := self._compare(self._telling_words, [words[place] for place in places]):
+            return places[match[0]], places[match[1]], *match[2:]
+        # An optional word that is written in two parts only matches the full wording.
+        return self._compare(self.words, words)
+
+    def _compare(self, own: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]] | None:
         stated, used = set(), set()
-        for _, own_start, own_end, start, end in SequenceMatcher(None, self.words, words, autojunk=False).get_opcodes():
-            if "".join(self.words[own_start:own_end]) == "".join(words[start:end]):
+        for _, own_start, own_end, start, end in SequenceMatcher(None, own, words, autojunk=False).get_opcodes():
+            if "".join(own[own_start:own_end]) == "".join(words[start:end]):
                 stated.update(range(own_start, own_end))
                 used.update(range(start, end))
+        if not used:
+            return None
         first, last = min(used), max(used)
-        missing = [word for place, word in enumerate(self.words) if place not in stated]
+        missing = [word for place, word in enumerate(own) if place not in stated]
         added = [words[place] for place in range(first, last) if place not in used]
         changed_meaning = _DECISIVE.intersection(missing + added) or any(word[0].isdigit() for word in missing)
         return None if changed_meaning or len(missing + added) > self.allowance else (first, last, missing, added)
@@ -163,7 +187,8 @@ class _Scanner:
         for first, last, wording, *evidence in found:
             start, end = starts[first], starts[last] + len(spelled[last])
             names_another = wording.ends_in_identifier and _LONGER_IDENTIFIER.match(text, end)
-            if not names_another and not _DENIAL.search(text, max(start - _DENIAL_CHARS, 0), start):
+            denied = _DENIAL.search(text, max(start - _DENIAL_CHARS, 0), start)
+            if not (names_another or denied or _NEXT_ITEM.search(text, start, end)):
                 yield dict(zip(_NOTICES.value_type.names, (wording.license, start, end, *evidence)))
 
     def _candidates(self, words: list[str]) -> Iterator[tuple[int, int, int, _Wording]]:
@@ -172,5 +197,7 @@ class _Scanner:
             for wording, place in self._by_cue.get(word, ()):
                 margin = wording.allowance + _BROKEN_WORDS
                 start, stop = max(position - place - margin, 0), position - place + len(wording.words) + margin
+                if stop < len(words) and words[stop - 1] in _VERSION_WORDS:
+                    stop += 1
                 if (saving := wording.saving(words[start:stop])) >= wording.least_saving:
                     yield saving, start, stop, wording

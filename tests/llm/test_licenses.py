@@ -47,6 +47,38 @@ def test_a_license_that_its_sentence_denies_is_not_reported(spark):
     assert {row.text: [notice.license for notice in row.notices] for row in scanned(spark, expected)} == expected
 
 
+def test_articles_and_the_word_version_are_no_difference(spark):
+    # The notices are made up for the test.
+    granted = {
+        "Licensed under the Apache License 2.0": "Apache-2.0",
+        "under Apache License v2.0. The version is 7.": "Apache-2.0",
+        "under the Apache License, Ver-\nsion 2.0": "Apache-2.0",
+        "under an MIT license": "MIT",
+        "under the terms of a BSD 3-Clause License": "BSD-3-Clause",
+        "GNU General Public License v3.0": "GPL-3.0",
+        "GNU General Public License V2 or later": "GPL-2.0-or-later",
+        "GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "under the Mozilla Public License Version 2.0": "MPL-2.0",
+        "under a CC BY-SA 4.0 license": "CC-BY-SA-4.0",
+        "Creative Commons Attribution-Non Commercial-Share Alike version 4.0": "CC-BY-NC-SA-4.0",
+    }
+    refused = [
+        "under the Apache License v1.1",
+        "under the Apache License",
+        "GNU General Public License v3.1",
+        "GNU Library General Public License v2.0",
+        "under an MTI license",
+        "under the terms of a Public License v2.0",
+        "not licensed under an MIT license",
+        "under no MIT license",
+        "1. Read the GNU General Public License.\n2. Sign here.",
+        "all the rights reserved to the states",
+    ]
+    rows = scanned(spark, [*granted, *refused])
+    found = {row.text: [(notice.license, notice.missing, notice.added) for notice in row.notices] for row in rows}
+    assert found == {text: [(license, [], [])] for text, license in granted.items()} | dict.fromkeys(refused, [])
+
+
 def test_tags_name_the_exact_variant(spark):
     # The notices are made up for the test.
     expected = {
