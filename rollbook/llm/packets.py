@@ -1,89 +1,28 @@
-"""Shuffle very small records in compressed Arrow packets instead of as a Spark row each.
-
-A packet is only well filled if its sender has few addresses to choose from. Records for very many
-destinations therefore travel in several hops, each of which narrows their range by ``fan_out``.
-"""
-
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+"""Hand very small records to Spark as one typed row per destination, a *packet*, instead of a row each."""
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from rollbook.llm.arrays import runs
-
-PACKET_DDL = "route long, packet binary"
-# How many bytes of records a task gathers before it sends them off.
-_BUFFER_BYTES = 16 << 20
-
-
-@dataclass(frozen=True)
-class Courier:
-    """Carries records whose column ``to`` is below ``destinations``."""
-
-    destinations: int
-    fan_out: int = 1024
-
-    @property
-    def _spans(self) -> list[int]:
-        """How many destinations share a route on each hop."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.destinations:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
-
-    def pack(self, records: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-        """Rows of packets for the first hop; called inside the task that makes the records."""
-        return _packed(records, self._spans[0])
-
-    def deliver(self, packets: DataFrame) -> GroupedData:
-        """The packets grouped by their destination, after any further hops."""
-        for span in self._spans[1:]:
-            packets = self._forward(packets, span)
-        return packets.groupBy("route")
-
-    def _forward(self, packets: DataFrame, span: int) -> DataFrame:
-        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _packed((records for batch in batches for records in unpack(batch)), span)
-
-        # A route is dealt out in as many parts as it has destinations, so that no task gets all of it.
-        # The full sort makes a task that is run again send the very same packets to the next hop.
-        digest = F.xxhash64("packet")
-        dealt = packets.repartition("route", F.pmod(digest, span * self.fan_out))
-        return dealt.sortWithinPartitions("route", digest).mapInArrow(repack, PACKET_DDL)
-
-
-def unpack(packets: pa.RecordBatch | pa.Table) -> Iterator[pa.Table]:
-    """The records of each packet."""
-    return (pa.ipc.open_stream(zstandard.decompress(packet.as_py())).read_all() for packet in packets["packet"])
+import pyarrow.compute as pc
+from pyspark.sql.pandas.types import from_arrow_type
 
 
-def _packed(records: Iterable[pa.Table], span: int) -> Iterator[pa.RecordBatch]:
-    for table in _buffered(records):
-        routes = table["to"].to_numpy() // span
-        order = np.argsort(routes, kind="stable")
-        starts, sizes = runs(routes[order])
-        packets = [_serialized(table.take(order[start : start + size])) for start, size in zip(starts, sizes)]
-        yield pa.record_batch({"route": routes[order[starts]], "packet": packets})
+def packet_ddl(fields: pa.Schema) -> str:
+    """The columns of packets: their destination, and an array for each of the records' ``fields``."""
+    arrays = ", ".join(f"{field.name}: array<{from_arrow_type(field.type).simpleString()}>" for field in fields)
+    return f"route long, packet struct<{arrays}>"
 
 
-def _buffered(records: Iterable[pa.Table]) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for table in filter(len, records):
-        held.append(table)
-        size += table.nbytes
-        if size >= _BUFFER_BYTES:
-            yield pa.concat_tables(held).combine_chunks()
-            held, size = [], 0
-    if held:
-        yield pa.concat_tables(held).combine_chunks()
+def to_packets(records: pa.Table, fields: pa.Schema) -> pa.RecordBatch:
+    """One row for each value in the column ``to``, with the ``fields`` of the records that have it."""
+    destinations = records["to"].to_numpy()
+    routes, sizes = np.unique(destinations, return_counts=True)
+    bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    ordered = records.select(fields.names).cast(fields).take(np.argsort(destinations, kind="stable"))
+    arrays = [pa.ListArray.from_arrays(bounds, column.combine_chunks()) for column in ordered.columns]
+    return pa.record_batch({"route": routes, "packet": pa.StructArray.from_arrays(arrays, fields.names)})
 
 
-def _serialized(records: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, records.schema) as stream:
-        stream.write_table(records)
-    return zstandard.compress(sink.getvalue(), 1)
+def unpack(rows: pa.RecordBatch | pa.Table) -> pa.Table:
+    """The records of all packets."""
+    packets = rows["packet"]
+    return pa.table([pc.list_flatten(arrays) for arrays in packets.flatten()], packets.type.names)

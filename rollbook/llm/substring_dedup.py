@@ -26,13 +26,19 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import binary_array, byte_view, cut_up, keep_freed_memory, ranges, runs, scramble, whole_groups
 from rollbook.llm.frames import identity, spare_name, store, store_result, stored_for_now, utf8
-from rollbook.llm.packets import PACKET_DDL, Courier, unpack
+from rollbook.llm.packets import packet_ddl, to_packets, unpack
 from rollbook.llm.suffix_array import MAX_TEXT_BYTES, merge_sorted_runs, suffix_ranks
 from rollbook.llm.text_shards import SHARD_DDL, Shard, pack_shards
 from rollbook.plans.joins import lookup
 
 _SPANS_DDL = "array<struct<start: long, end: long>>"
 _REPEAT_DDL = "doc_id long, content long, start long, windows long"
+_ANCHORS = pa.schema({"anchor": pa.int64(), "team": pa.int32(), "windows": pa.int32()})
+_ANSWERS = pa.schema({"anchor": pa.int64(), "crowded": pa.bool_()})
+_RUNS = pa.schema(
+    dict.fromkeys(["doc_id", "content", "start", "windows", "anchor"], pa.int64())
+    | dict.fromkeys(["text", "sorted"], pa.binary())
+)
 # The most windows in one run, and about how many runs are merged at once.
 _RUN_WINDOWS, _MERGE_RUNS = 32, 1024
 # How many shards a task searches together, and how many shards' worth of anchors or runs it compares.
@@ -99,18 +105,19 @@ def _removed_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
             yield from pack_shards(batch, length, search.shard_bytes)
 
     def merge(packets: pa.Table) -> pa.Table:
-        return _merge_bucket(pa.concat_tables(unpack(packets)), length)
+        return _merge_bucket(unpack(packets), length)
 
     texts = docs.where(F.isnotnull("doc_id")).select(identity("text").alias("key"), utf8("text").alias("text"))
     copies = store_result(docs.sparkSession, lambda: _later_copies(texts.where(F.octet_length("text") >= length)))
     packed = texts.join(copies, "key", "left_anti").select("key.*", "text").mapInArrow(pack, SHARD_DDL)
     with stored_for_now(packed.withColumn("draw", F.rand(seed=0))) as shards:
         count = max(shards.count(), 1)
-        teams, buckets = (Courier(math.ceil(count / size)) for size in (_SHARDS_PER_TEAM, _SHARDS_PER_BUCKET))
+        teams, buckets = (math.ceil(count / size) for size in (_SHARDS_PER_TEAM, _SHARDS_PER_BUCKET))
         found = store_result(docs.sparkSession, lambda: _search_shards(shards, teams, buckets, search))
 
-    within = found.where("packet IS NULL AND text IS NULL").select("doc_id", "content", "start", "windows")
-    across = buckets.deliver(found.select("route", "packet").dropna()).applyInArrow(merge, _REPEAT_DDL)
+    within = found.where("route IS NULL AND text IS NULL").select("doc_id", "content", "start", "windows")
+    sent = found.select("route", "packet").where("route IS NOT NULL")
+    across = sent.groupBy("route").applyInArrow(merge, _REPEAT_DDL)
     repeats = within.union(across).union(_crowded_repeats(found.dropna(subset="text"), length))
     span = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
     by_document = repeats.repartition("doc_id", "content").groupBy("doc_id", "content")
@@ -128,7 +135,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
     return later.select("key", "spans").distinct()
 
 
-def _search_shards(shards: DataFrame, teams: Courier, buckets: Courier, search: RepeatSearch) -> DataFrame:
+def _search_shards(shards: DataFrame, teams: int, buckets: int, search: RepeatSearch) -> DataFrame:
     """Three kinds of row: repeats within a shard, crowded runs with their ``text``, and packets of other runs."""
 
     def opened(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[Shard, int]]:
@@ -136,23 +143,25 @@ def _search_shards(shards: DataFrame, teams: Courier, buckets: Courier, search:
             yield Shard.unpack(rows, index, search.min_bytes), team
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return buckets.pack(_list_anchors(*shard, buckets.destinations) for rows in batches for shard in opened(rows))
+        for rows in filter(len, batches):
+            yield to_packets(pa.concat_tables(_list_anchors(*shard, buckets) for shard in opened(rows)), _ANCHORS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return teams.pack(_shared_anchors((pa.concat_tables(unpack(rows)) for rows in batches), search.merge_windows))
+        for answers in filter(len, _shared_anchors(map(unpack, batches), search.merge_windows)):
+            yield to_packets(answers, _ANSWERS)
 
     def index(members: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = pa.concat_tables([_answers(*np.empty((2, 0), np.int64), crowded=False), *unpack(answers)])
-        within, outgoing = zip(*(_search_shard(shard, shared, buckets.destinations) for shard, _ in opened(members)))
+        shared = unpack(answers) if len(answers) else _ANSWERS.empty_table()
+        within, outgoing = zip(*(_search_shard(shard, shared, buckets) for shard, _ in opened(members)))
         crowded = (rows.filter(pc.field("crowded")).select([*within[0].column_names, "text"]) for rows in outgoing)
-        packets = map(pa.table, buckets.pack(rows.filter(~pc.field("crowded")) for rows in outgoing))
-        blank = pa.table({"route": pa.array([], pa.int64()), "packet": pa.array([], pa.binary())})
-        return pa.concat_tables([*within, *crowded, blank, *packets], promote_options="default")
-
-    shards = shards.withColumn("team", F.floor(F.col("draw") * teams.destinations))
-    answers = store(buckets.deliver(shards.mapInArrow(announce, PACKET_DDL)).applyInArrow(compare, PACKET_DDL))
-    informed = shards.groupBy("team").cogroup(teams.deliver(answers))
-    return informed.applyInArrow(index, f"{_REPEAT_DDL}, text binary, {PACKET_DDL}")
+        packets = to_packets(pa.concat_tables(outgoing).filter(~pc.field("crowded")), _RUNS)
+        return pa.concat_tables([*within, *crowded, pa.table(packets)], promote_options="default")
+
+    shards = shards.withColumn("team", F.floor(F.col("draw") * teams))
+    anchors = shards.mapInArrow(announce, packet_ddl(_ANCHORS))
+    answers = store(anchors.groupBy("route").applyInArrow(compare, packet_ddl(_ANSWERS)))
+    informed = shards.groupBy("team").cogroup(answers.groupBy("route"))
+    return informed.applyInArrow(index, f"{_REPEAT_DDL}, text binary, {packet_ddl(_RUNS)}")
 
 
 def _anchored(shard: Shard, chosen: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import queries
-from rollbook.llm.packets import PACKET_DDL, Courier, unpack
+from rollbook.llm.packets import packet_ddl, to_packets, unpack
 from rollbook.llm.substring_dedup import RepeatSearch, _crowded_repeats, _shared_anchors, mark_repeats, strip_repeats
 from rollbook.llm.suffix_array import common_prefixes, suffix_array, suffix_ranks
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
@@ -81,20 +81,22 @@ def test_crowded_runs_lose_whole_stretches_and_not_a_row_for_each_window(spark):
     assert found == {(3, 101, 2), (3, 106, 2), (4, 100, 8), (5, 100, 8)}
 
 
-@pytest.mark.parametrize("fan_out", [1024, 3], ids=["one hop", "four hops"])
-def test_every_record_reaches_its_destination_once(spark, fan_out):
-    courier = Courier(50, fan_out)
+@pytest.mark.parametrize("destinations", [50, 1100])
+def test_every_record_reaches_its_destination_once_in_one_shuffle_of_typed_rows(spark, destinations):
+    fields, count = pa.schema({"id": pa.int64()}), 20 * destinations
 
     def send(batches):
-        return courier.pack(pa.table({"to": batch["id"].to_numpy() % 50, "id": batch["id"]}) for batch in batches)
+        for batch in batches:
+            yield to_packets(pa.table({"to": batch["id"].to_numpy() % destinations, "id": batch["id"]}), fields)
 
     def receive(packets):
-        ids = sorted(pa.concat_tables(unpack(packets))["id"].to_pylist())
-        return pa.table({"route": packets["route"][:1], "ids": [ids]})
+        return pa.table({"route": packets["route"][:1], "ids": [sorted(unpack(packets)["id"].to_pylist())]})
 
-    sent = spark.range(1000, numPartitions=3).mapInArrow(send, PACKET_DDL)
-    received = courier.deliver(sent).applyInArrow(receive, "route long, ids array<long>")
-    assert sorted(received.collect()) == [(to, list(range(to, 1000, 50))) for to in range(50)]
+    sent = spark.range(count, numPartitions=3).mapInArrow(send, packet_ddl(fields))
+    received = sent.groupBy("route").applyInArrow(receive, "route long, ids array<long>")
+    assert received._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(received.collect()) == [(to, list(range(to, count, destinations))) for to in range(destinations)]
+    assert sorted(row[0] for row in sent.selectExpr("explode(packet.id)").collect()) == list(range(count))
 
 
 @pytest.mark.parametrize(
