@@ -4,10 +4,10 @@
    Of texts with one SHA-256 only the first goes in, since the others lose everything and add nothing.
 2. Shards exchange their anchors, a few bytes for every dozen windows, and learn which ones they share.
    Anchors are compared in *buckets*, and answered to the *team* of shards that one task searches.
-3. Each shard builds its suffix array and common prefixes. They settle the repeats inside it, and
-   leave the first owner of each window. Where such windows have a shared anchor, they are sent off as
-   runs in suffix-array order.
-4. The runs of all shards with the same anchor are merged by binary search.
+3. Each shard builds the suffix array and common prefixes of its windows, but for those whose anchor
+   occurs nowhere else. They settle the repeats inside it, and leave the first owner of each window.
+   Where such windows have a shared anchor, they are sent off as runs in suffix-array order.
+4. The distinct runs of all shards with the same anchor are merged by binary search.
 
 Anchors only decide what meets where; bytes decide what is equal. No two shards are ever paired, so
 the work grows in proportion to the corpus. Where an anchor is too common for one task, its equal runs
@@ -151,7 +151,7 @@ def _search_shards(shards: DataFrame, teams: int, buckets: int, search: RepeatSe
             yield to_packets(answers, _ANSWERS)
 
     def index(members: pa.Table, answers: pa.Table) -> pa.Table:
-        shared = unpack(answers) if len(answers) else _ANSWERS.empty_table()
+        shared = unpack(answers).sort_by("anchor") if len(answers) else _ANSWERS.empty_table()
         within, outgoing = zip(*(_search_shard(shard, shared, buckets) for shard, _ in opened(members)))
         crowded = (rows.filter(pc.field("crowded")).select([*within[0].column_names, "text"]) for rows in outgoing)
         packets = to_packets(pa.concat_tables(outgoing).filter(~pc.field("crowded")), _RUNS)
@@ -203,15 +203,33 @@ def _answers(teams: np.ndarray, anchors: np.ndarray, crowded: bool) -> pa.Table:
     return pa.table({"to": teams, "anchor": anchors, "crowded": np.full(len(anchors), crowded)})
 
 
+def _repeatable(shard: Shard, shared: pa.Table, buckets: int) -> Shard:
+    """The shard without the windows whose anchor occurs once in the corpus, which no other document can have."""
+    starts, windows, anchors = _anchored(shard, shard.windows(), buckets)
+    distinct, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    recurs = ((counts > 1) | (_answer_rows(distinct, shared) >= 0))[which]
+    marked = np.zeros(len(shard.text), bool)
+    marked[ranges(starts[recurs], windows[recurs])] = True
+    return shard.excerpt(*_marked_stretches(marked))
+
+
+def _answer_rows(anchors: np.ndarray, shared: pa.Table) -> np.ndarray:
+    """The row of each anchor in ``shared``, which is sorted by anchor; -1 if it has none."""
+    known = shared["anchor"].to_numpy()
+    rows = np.searchsorted(known, anchors)
+    return np.where(np.append(known, -1)[rows] == anchors, rows, -1)
+
+
 def _search_shard(shard: Shard, shared: pa.Table, buckets: int) -> tuple[pa.Table, pa.Table]:
     """The repeats within a shard, and sorted runs of those other windows that another shard may have."""
+    shard = _repeatable(shard, shared, buckets)
     ranks = suffix_ranks(shard.text)
     repeated = shard.repeated(ranks)
     starts, windows = _marked_stretches(repeated)
     within = pa.table(shard.locate(starts) | {"windows": windows})
 
     starts, windows, anchors = _anchored(shard, shard.windows() & ~repeated, buckets)
-    answer = pc.index_in(anchors, shared["anchor"]).fill_null(-1).to_numpy()
+    answer = _answer_rows(anchors, shared)
     stretch, offsets, windows = cut_up(windows * (answer >= 0), _RUN_WINDOWS)
     starts, sizes = starts[stretch] + offsets, windows + shard.length - 1
     by_rank = np.argsort(np.repeat(starts, windows) * len(ranks) + ranks[ranges(starts, windows)], kind="stable")
@@ -235,9 +253,20 @@ def _merge_bucket(bucket: pa.Table, length: int) -> pa.Table:
     """The repeats among all the runs of one bucket, merged a few anchors at a time."""
     keep_freed_memory()
     (rows,) = bucket.combine_chunks().to_batches()
+    copied = _copied_runs(rows)
+    lost, rows = rows.select(["doc_id", "content", "start", "windows"]).filter(copied), rows.filter(~copied)
     order = np.lexsort([rows["doc_id"].to_numpy(), rows["anchor"].to_numpy()])
     parts = (rows.take(order[start : start + _MERGE_RUNS]) for start in range(0, len(order), _MERGE_RUNS))
-    return pa.Table.from_batches(_merge_runs(part, length) for part in whole_groups(parts, "anchor")).combine_chunks()
+    merged = (_merge_runs(part, length) for part in whole_groups(parts, "anchor"))
+    return pa.Table.from_batches([lost, *merged]).combine_chunks()
+
+
+def _copied_runs(rows: pa.RecordBatch) -> np.ndarray:
+    """Whether a smaller id has a run with the very same bytes, so that this one loses all and adds nothing."""
+    texts, owners = rows["text"].dictionary_encode().indices.to_numpy(), rows["doc_id"].to_numpy()
+    first = np.full(len(rows), np.iinfo(np.int64).max)
+    np.minimum.at(first, texts, owners)
+    return first[texts] < owners
 
 
 def _merge_runs(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:

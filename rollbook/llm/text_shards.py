@@ -69,6 +69,15 @@ class Shard:
             seen += step
         return hashes[: len(self.text)]
 
+    def excerpt(self, starts: np.ndarray, windows: np.ndarray) -> "Shard":
+        """A shard with at least these stretches of windows: just those, unless that would be longer."""
+        sizes = windows + self.length - 1
+        if sizes.sum() >= len(self.text):
+            return self
+        origin = self.locate(starts)
+        text = self.text[ranges(starts, sizes)]
+        return Shard(text, origin["doc_id"], origin["content"], origin["start"], sizes, self.length)
+
     def repeated(self, ranks: np.ndarray) -> np.ndarray:
         """Whether the window at each position is also in one of this shard's documents with a smaller id."""
         order, windows = suffix_array(ranks), self.windows()

@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm import queries
+from rollbook.llm import queries, substring_dedup
 from rollbook.llm.packets import packet_ddl, to_packets, unpack
 from rollbook.llm.substring_dedup import RepeatSearch, _crowded_repeats, _shared_anchors, mark_repeats, strip_repeats
 from rollbook.llm.suffix_array import common_prefixes, suffix_array, suffix_ranks
+from rollbook.llm.text_shards import Shard
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 
@@ -73,6 +74,36 @@ def test_an_anchor_that_turns_out_crowded_is_crowded_for_every_team():
     assert told == {(0, 7, True), (1, 7, True), (2, 7, True), (0, 8, False), (2, 8, False)}
 
 
+def shard_of(*texts):
+    ids, sizes = np.arange(len(texts)), np.array([len(text) for text in texts])
+    return Shard(np.frombuffer(b"".join(texts), np.uint8), ids, ids, np.zeros_like(ids), sizes, 50)
+
+
+@pytest.mark.parametrize(("common", "repeats"), [(80, [(1, 1, 5001, 31)]), (0, [])])
+def test_text_that_cannot_be_repeated_is_not_sorted(monkeypatch, common, repeats):
+    draw, sorted_bytes = random.Random(1).randbytes, []
+    monkeypatch.setattr(substring_dedup, "suffix_ranks", lambda text: sorted_bytes.extend(text) or suffix_ranks(text))
+    passage = draw(common)
+    shard = shard_of(*(draw(5000) + edge + passage + edge + draw(5000) for edge in (b"a", b"b")))
+    within, outgoing = substring_dedup._search_shard(shard, substring_dedup._ANSWERS.empty_table(), 1)
+    assert [tuple(row.values()) for row in within.to_pylist()] == repeats
+    assert len(outgoing) == 0 and len(sorted_bytes) < 300
+
+
+def test_equal_runs_are_merged_only_for_their_first_owner(monkeypatch):
+    merged, merge = [], substring_dedup._merge_runs
+
+    def watched(batch, length):
+        merged.extend(batch["doc_id"].to_pylist())
+        return merge(batch, length)
+
+    monkeypatch.setattr(substring_dedup, "_merge_runs", watched)
+    run = {"content": 0, "start": 0, "windows": 1, "anchor": 1, "text": b"abc", "sorted": b"\0"}
+    bucket = pa.Table.from_pylist([run | {"doc_id": doc_id} for doc_id in (4, 2, 2, 3)], substring_dedup._RUNS)
+    assert sorted(substring_dedup._merge_bucket(bucket, 3)["doc_id"].to_pylist()) == [3, 4]
+    assert merged == [2, 2]
+
+
 def test_crowded_runs_lose_whole_stretches_and_not_a_row_for_each_window(spark):
     held = [(1, b"bcde"), (2, b"ghij"), *((doc_id, b"abcdefghij") for doc_id in (3, 3, 4, 5)), (6, b"klmno")]
     rows = [(doc_id, 0, 100, len(text) - 2, text) for doc_id, text in held]
