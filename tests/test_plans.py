@@ -14,6 +14,7 @@ from rollbook.plans.joins import flag_among, lookup
 from rollbook.plans.ledger import Ledger, Posting
 from rollbook.plans.ordering import DEFAULT_GROUP_LIMIT, Queues, as_of
 from rollbook.plans.scratch import materialize, new_folder, scratch_scope
+from rollbook.plans.sieve import Sieve
 from tests.support import assert_same_rows, column, frame_of
 
 LIMITS = pytest.mark.parametrize("limit", [DEFAULT_GROUP_LIMIT, 300], ids=["whole", "split"])
@@ -104,6 +105,22 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_an_aggregate(spark, configure
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_sieve_passes_all_its_keys_and_loses_no_row(spark):
+    rows = spark.range(5000).selectExpr("id", "nullif(id, 0) AS own", "int(-id) AS other")
+    sieve = Sieve.of(spark.range(-200, 100), F.when(~ROW.id.between(-150, 0), ROW.id))
+    held, rest = ([row.id for row in part.collect()] for part in sieve.split(rows, ROW.own, ROW.other))
+    assert sorted(held) == [*range(1, 100), *range(151, 201)]
+    assert sorted(held + rest) == list(range(5000))
+
+
+def test_short_queues_add_no_slices(spark, group_limit):
+    group_limit(10)
+    rows = spark.range(1000).selectExpr("id AS seq", "greatest(id, 29) AS key")
+    queues = Queues.measure(rows, ROW.key)
+    assert len(queues.cuts) == 2
+    assert column(queues.count_earlier(rows, "ahead"), "ahead") == [*range(30), *[0] * 970]
+
+
 def test_flag_among_neither_multiplies_rows_nor_matches_null(spark):
     rows = frame_of(spark, [{"seq": 1, "key": "a"}, {"seq": 2, "key": None}, {"seq": 3, "key": "A"}])
     values = frame_of(spark, [{"key": "a"}, {"key": "a"}, {"key": None}])
