@@ -1,12 +1,15 @@
 """Models of a grade as the overall mean plus a student's strength plus a course's ease."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.identifiers import year_of
 from rollbook.functions.numbers import mean, or_zero
 from rollbook.functions.rules import ROW
-from rollbook.plans.iteration import iterate
+from rollbook.operators.classmates import echoes
+from rollbook.plans.iteration import Step, iterate
 from rollbook.plans.joins import lookup
 from rollbook.plans.scratch import materialize
 from rollbook.policy import DEFAULT_POLICY, Policy
@@ -20,7 +23,9 @@ def course_difficulty(enrollments: DataFrame, penalty: float = 5.0, tolerance: f
     """
     overall = _overall_mean(enrollments)
     solver = _EaseSolver(enrollments, overall, penalty, tolerance)
-    fitted = iterate(solver.start(), solver.step, solver.converged)
+    courses = solver.start()
+    with echoes(enrollments, courses, penalty) as echo:
+        fitted = iterate(courses, partial(solver.step, echo), solver.converged)
     return fitted.select("course_id", "enrollments", "average_grade", (overall + ROW.ease).alias("adjusted_grade"))
 
 
@@ -97,19 +102,10 @@ class _EaseSolver:
             {"ease": ROW.ease + self._stride * ROW.direction, "residual": ROW.residual - self._stride * ROW.image}
         )
 
-    def step(self, courses: DataFrame) -> DataFrame:
+    def step(self, echo: Step, courses: DataFrame) -> DataFrame:
         """Advance, then multiply the preconditioned residual by the system's matrix."""
-        courses = self._advance(courses)
-        corrections = courses.select("course_id", self._correction.alias("correction"))
-        absorbed = (
-            lookup(self._enrollments, corrections, "course_id")
-            .groupBy("student_id")
-            .agg((F.sum("correction") / (F.count("*") + self._penalty)).alias("absorbed"))
-        )
-        echoes = (
-            lookup(self._enrollments, absorbed, "student_id").groupBy("course_id").agg(F.sum("absorbed").alias("echo"))
-        )
-        return courses.join(echoes, "course_id").withColumn("product", ROW.residual - ROW.echo).drop("echo")
+        courses = echo(self._advance(courses).withColumn("signal", self._correction).drop("product"))
+        return courses.withColumn("product", ROW.residual - ROW.echo).drop("echo")
 
     def converged(self, courses: DataFrame) -> bool:
         """Work out the next move, and say whether the eases are already close enough."""

@@ -7,11 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators.classmates import echoes
 from rollbook.operators.estimates import students_taught
 from rollbook.operators.grade_models import course_difficulty, forecast_grades
+from rollbook.plans.sizing import TASK_BYTES_SETTING
 from rollbook.queries import reports
 from rollbook.sources.snapshots import open_snapshot
-from tests.support import Dataset, assert_same_rows, enrollment, rows_of, typed_result
+from tests.support import Dataset, assert_same_rows, enrollment, frame_of, rows_of, typed_result
 
 
 def grades_of(data):
@@ -73,6 +75,20 @@ def test_adjusted_grades_equal_the_direct_solution(spark, data):
     assert {row["course_id"]: row["average_grade"] for row in fitted} == pytest.approx(plain)
 
 
+def test_echoes_cross_blocks_without_joining_the_enrollments_again(spark, configure):
+    configure({TASK_BYTES_SETTING: 500})
+    signals = {f"c{n}": float(n) for n in range(12)} | {"c0": None}
+    held = {f"s{n}": [f"c{(n + step) % 11}" for step in range(1 + n % 4)] + [None] * (n % 9 == 0) for n in range(40)}
+    pairs = [(name, course) for name in held for course in held[name]] + [(None, "c11")]
+    enrollments = frame_of(spark, [{"student_id": name, "course_id": course} for name, course in pairs])
+    courses = frame_of(spark, [{"course_id": course, "signal": signal} for course, signal in signals.items()])
+    taken = {name: sum(signals.get(course) or 0 for course in held[name]) / (len(held[name]) + 5) for name in held}
+    expected = [{"course_id": c, "echo": sum(taken[name] for name in held if c in held[name])} for c in signals]
+    with echoes(enrollments, courses, 5.0) as echo:
+        assert "Join" not in echo(courses)._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(echo(courses), expected)
+
+
 def test_equal_grades_need_no_adjustment(spark, tmp_path):
     data = Dataset.write(tmp_path, {"student_courses": [enrollment("A", "AAA101"), enrollment("B", "AAA101")]})
 
