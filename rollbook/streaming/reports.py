@@ -8,6 +8,7 @@ the enrollments and the reports as one version.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from rollbook.operators.changes import as_patch, change_fault, latest_by_key, na
 from rollbook.plans.concurrency import side_by_side
 from rollbook.plans.joins import lookup
 from rollbook.plans.scratch import materialize
+from rollbook.plans.sieve import Sieve
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import REMOVED, Change, Patch
 from rollbook.schema import ENROLLMENT, OFFERING, STUDENT_TERM
@@ -35,7 +37,7 @@ GRADE_COUNTS = "grade_counts"
 class Batch:
     """The enrollments that a batch adds to (``sign`` 1) and takes from (-1) a report on ``base``.
 
-    ``enrollments`` are at least those that the same students have afterwards.
+    ``enrollments`` are at least those that the same students have in the same terms afterwards.
     """
 
     base: Snapshot
@@ -52,10 +54,16 @@ class LiveReport:
     refresh: Callable[[Batch], dict[str, Patch]]
 
 
+def _around(base: Snapshot, name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of a table that agree with any of ``rows`` in ``columns``, and few others. The first leads its key."""
+    key = F.struct(*columns)
+    return base.near(name, rows.select(columns[0]), only=partial(Sieve.of(rows, key).keep, key=key))
+
+
 def _refresh_course_eval(batch: Batch) -> dict[str, Patch]:
     counts = batch.moves.selectExpr(*OFFERING, "grade", "sign AS students", "true AS moved")
     if GRADE_COUNTS in batch.base:
-        stored = batch.base.near(GRADE_COUNTS, batch.moves.select("course_id"))
+        stored = _around(batch.base, GRADE_COUNTS, batch.moves, OFFERING)
         stored = lookup(stored, batch.moves.select(*OFFERING).distinct(), OFFERING, "left_semi")
         counts = counts.unionByName(stored.withColumn("moved", F.lit(False)))
     counts = counts.groupBy(*OFFERING, "grade").agg(F.sum("students").alias("students"), F.max("moved").alias("moved"))
@@ -73,6 +81,9 @@ def _refresh_course_eval(batch: Batch) -> dict[str, Patch]:
 
 
 def _refresh_semester_summary(batch: Batch) -> dict[str, Patch]:
+    if SEMESTER_SUMMARY.name not in batch.base:
+        first = reports.semester_summary(batch.enrollments, batch.base.courses, batch.policy)
+        return {SEMESTER_SUMMARY.name: Patch.of(STUDENT_TERM, put=first.dropna(subset=STUDENT_TERM))}
     touched = batch.moves.select(*STUDENT_TERM).distinct()
     enrollments = lookup(batch.enrollments, touched, STUDENT_TERM, "left_semi")
     fresh = reports.semester_summary(enrollments, batch.base.courses, batch.policy)
@@ -112,17 +123,23 @@ def apply_changes(
     if all(report.name in base for report in live) and news.isEmpty():
         return base
 
-    patch, before = as_patch(news), base.near("student_courses", students)
+    patch, before = as_patch(news), _around(base, "student_courses", news, ENROLLMENT)
     lost = before.join(news, ENROLLMENT, "left_semi").withColumn("sign", F.lit(-1))
     moves = lost.unionByName(news.dropna(subset="grade").drop("last_seq").withColumn("sign", F.lit(1)))
     if any(report.name in base for report in live):
         moves = materialize(moves)
 
+    def patched(enrollments: DataFrame) -> DataFrame:
+        key = F.struct(*ENROLLMENT)
+        changed, unchanged = Sieve.of(news, key).split(enrollments, key)
+        return unchanged.unionByName(patch.applied_to(changed))
+
     def refreshing(report: LiveReport) -> Callable[[], dict[str, Patch]]:
         if report.name in base:
-            return lambda: report.refresh(Batch(base, moves, patch.applied_to(before), policy))
+            terms = patch.applied_to(_around(base, "student_courses", moves, STUDENT_TERM))
+            return lambda: report.refresh(Batch(base, moves, terms, policy))
         # To a report that is not stored yet, every enrollment is new.
-        everything = patch.applied_to(base.student_courses)
+        everything = patched(base.student_courses)
         return lambda: report.refresh(Batch(base, everything.withColumn("sign", F.lit(1)), everything, policy))
 
     patches = {"student_courses": patch, LATEST_CHANGES: Patch.of(ENROLLMENT, news.select(*ENROLLMENT, "last_seq"))}
