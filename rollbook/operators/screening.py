@@ -18,6 +18,7 @@ from rollbook.plans.joins import lookup
 from rollbook.plans.ledger import Ledger, Posting
 from rollbook.plans.ordering import Queues
 from rollbook.plans.scratch import materialize
+from rollbook.plans.sieve import Sieve
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Records
 from rollbook.schema import CLOSE, COHORT, INSERT, OFFERING, REGISTER, SCHEDULE, STUDENT_TERM, TEACHING
@@ -129,8 +130,9 @@ def check_term_credits(records: Records, requests: DataFrame, **policies: Policy
 
     Each named policy is a run of its own and gives a column of verdicts; all share one shuffle.
     """
-    rows = with_credits(_proposed_enrollments(requests), records.courses, "left")
-    rows = lookup(rows, term_loads(records.student_courses, records.courses), STUDENT_TERM).select(
+    proposed, term = _proposed_enrollments(requests), F.struct(*STUDENT_TERM)
+    loads = term_loads(Sieve.of(proposed, term).keep(records.student_courses, term), records.courses)
+    rows = lookup(with_credits(proposed, records.courses, "left"), loads, STUDENT_TERM).select(
         "seq",
         F.when(ROW.credits.isNotNull(), key_of(STUDENT_TERM)).alias("term"),
         "credits",
