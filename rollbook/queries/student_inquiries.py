@@ -8,7 +8,7 @@ from rollbook.functions.numbers import CREDIT_SUM_TYPE, ratio
 from rollbook.functions.rules import ROW, first_match
 from rollbook.jobs.requests import CANCEL, REGISTER
 from rollbook.operators.eligibility import logged_ids
-from rollbook.operators.reports import is_pass, with_credits
+from rollbook.operators.reports import credited_by_student, is_pass, with_credits
 from rollbook.plans.joins import flag_among, lookup
 from rollbook.policy import DEFAULT_POLICY
 from rollbook.queries._sql import LOGGED_IDS, integer, year
@@ -206,7 +206,7 @@ SELECT student_id, min(grade) AS worst_grade, max(grade) AS best_grade FROM stud
 def overall_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's credit-weighted mean over all the courses they have passed."""
     records = open_snapshot(spark, data_dir)
-    passes = with_credits(records.student_courses.where(is_pass(DEFAULT_POLICY)), records.courses)
+    passes = credited_by_student(records.student_courses.where(is_pass(DEFAULT_POLICY)), records.courses)
     return passes.groupBy("student_id").agg(ratio(F.sum(ROW.grade * ROW.credits), F.sum("credits")).alias("cgpa"))
 
 
