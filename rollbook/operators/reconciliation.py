@@ -11,6 +11,7 @@ from rollbook.operators.reports import class_sizes, term_loads
 from rollbook.operators.timetable import teaching_loads
 from rollbook.plans.joins import flag_among, lookup, union_all
 from rollbook.plans.scratch import materialize
+from rollbook.plans.sizing import hashed
 from rollbook.policy import DEFAULT_POLICY, Policy
 from rollbook.records import Records
 from rollbook.schema import COHORT, OFFERING, STUDENT, STUDENT_TERM, TEACHING
@@ -93,7 +94,7 @@ def limit_breaches(records: Records, policy: Policy = DEFAULT_POLICY) -> DataFra
 
     session_year = year_of(ROW.session)
     first_year_courses = records.courses.where(whole(ROW.credits) == policy.first_year_credits)
-    restricted = lookup(records.student_courses, first_year_courses, "course_id", "left_semi")
+    restricted = lookup(records.student_courses, hashed(first_year_courses), "course_id", "left_semi")
     taken_late = restricted.where(session_year != year_of(ROW.student_id))
     taught = lookup(records.course_offers, records.professor.select("professor_id", "resign_year"), "professor_id")
     out_of_time = [
