@@ -12,6 +12,7 @@ from rollbook.operators.classmates import echoes
 from rollbook.plans.iteration import Step, iterate
 from rollbook.plans.joins import lookup
 from rollbook.plans.scratch import materialize
+from rollbook.plans.sizing import hashed, spread
 from rollbook.policy import DEFAULT_POLICY, Policy
 
 
@@ -46,10 +47,13 @@ def forecast_grades(
         total = F.sum(unexplained.cast("decimal(18,12)")).cast("double")
         return rows.groupBy(key).agg((total / (F.count("*") + penalty)).alias(name))
 
-    eases = effects(history, "course_id", ROW.grade - overall, "ease")
-    strengths = effects(lookup(history, eases, "course_id"), "student_id", ROW.grade - overall - ROW.ease, "strength")
+    def eased_by_student(rows: DataFrame) -> DataFrame:
+        return spread(lookup(rows, eases, "course_id"), "student_id")
+
+    eases = hashed(materialize(effects(history, "course_id", ROW.grade - overall, "ease")))
+    strengths = effects(eased_by_student(history), "student_id", ROW.grade - overall - ROW.ease, "strength")
     predicted = F.greatest(F.lit(0.0), F.least(F.lit(10.0), overall + or_zero("ease") + or_zero("strength")))
-    return lookup(lookup(targets, eases, "course_id"), strengths, "student_id").select(
+    return eased_by_student(targets).join(strengths, "student_id", "left").select(
         "student_id",
         "course_id",
         predicted.alias("predicted_grade"),
