@@ -59,7 +59,7 @@ def test_later_passes_leave_out_the_students_whose_seats_are_safe(check, written
 def test_a_large_add_and_drop_period_is_exact(check, group_limit, written, limit):
     group_limit(limit)
     check("add-and-drop", random_campus(seed=2, requests=240))
-    assert written[-1] < written[0]
+    assert max(written) < 240 / 4
 
 
 def test_a_large_intake_is_exact(check, written):
