@@ -8,7 +8,6 @@ the enrollments and the reports as one version.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +53,10 @@ class LiveReport:
     refresh: Callable[[Batch], dict[str, Patch]]
 
 
-def _around(base: Snapshot, name: str, rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows of a table that agree with any of ``rows`` in ``columns``, and few others. The first leads its key."""
-    key = F.struct(*columns)
-    return base.near(name, rows.select(columns[0]), only=partial(Sieve.of(rows, key).keep, key=key))
-
-
 def _refresh_course_eval(batch: Batch) -> dict[str, Patch]:
     counts = batch.moves.selectExpr(*OFFERING, "grade", "sign AS students", "true AS moved")
     if GRADE_COUNTS in batch.base:
-        stored = _around(batch.base, GRADE_COUNTS, batch.moves, OFFERING)
+        stored = batch.base.around(GRADE_COUNTS, batch.moves, OFFERING)
         stored = lookup(stored, batch.moves.select(*OFFERING).distinct(), OFFERING, "left_semi")
         counts = counts.unionByName(stored.withColumn("moved", F.lit(False)))
     counts = counts.groupBy(*OFFERING, "grade").agg(F.sum("students").alias("students"), F.max("moved").alias("moved"))
@@ -123,7 +116,7 @@ def apply_changes(
     if all(report.name in base for report in live) and news.isEmpty():
         return base
 
-    patch, before = as_patch(news), _around(base, "student_courses", news, ENROLLMENT)
+    patch, before = as_patch(news), base.around("student_courses", news, ENROLLMENT)
     lost = before.join(news, ENROLLMENT, "left_semi").withColumn("sign", F.lit(-1))
     moves = lost.unionByName(news.dropna(subset="grade").drop("last_seq").withColumn("sign", F.lit(1)))
     if any(report.name in base for report in live):
@@ -136,7 +129,7 @@ def apply_changes(
 
     def refreshing(report: LiveReport) -> Callable[[], dict[str, Patch]]:
         if report.name in base:
-            terms = patch.applied_to(_around(base, "student_courses", moves, STUDENT_TERM))
+            terms = patch.applied_to(base.around("student_courses", moves, STUDENT_TERM))
             return lambda: report.refresh(Batch(base, moves, terms, policy))
         # To a report that is not stored yet, every enrollment is new.
         everything = patched(base.student_courses)
