record_delete: count references before joining them

Symptom: Ten times the rows cost twelve times the task CPU, since every enrollment was shuffled twice and sorted on a nested key.
Evidence: On 0.07 GB one sort-merge join read 12.3 million rows and took 129 of 175 CPU seconds in the first of two runs.
Fix: Keep only references to listed records, count them under a plain text key before any shuffle, and join the counts.
Effect: at 1 GB of input CPU 1210 -> 372 s, shuffle 1.93 -> 0.43 GB, spill 0.04 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 38 -> 6 s, peak JVM execution memory of a task 747 -> 113 MB; at 6 GB of input CPU 5349 -> 1264 s, shuffle 11.58 -> 2.66 GB, spill 0.03 -> 0.00 GB, read 4.11 -> 4.12 GB, longest task 61 -> 12 s, peak JVM execution memory of a task 747 -> 235 MB; with hot keys, at 1 GB of input CPU 1104 -> 385 s, shuffle 1.92 -> 0.42 GB, spill 0.04 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 747 -> 113 MB.

@@ -15,6 +15,7 @@ from rollbook.plans.iteration import settle
 from rollbook.plans.joins import among, lookup, union_all
 from rollbook.plans.ordering import Queues
 from rollbook.plans.scratch import materialize
+from rollbook.plans.sieve import Sieve
 from rollbook.records import Change, Decision, Patch, Records
 from rollbook.schema import COURSE_OFFERS, COURSES, DEPARTMENT, PROFESSOR, STUDENT, STUDENT_COURSES, TABLES, Table
 from rollbook.sources import extracts
@@ -64,20 +65,24 @@ def delete(records: Records, extract: DataFrame) -> Decision:
     A verdict counts the ``enrollments`` and ``offerings`` that do. Nothing cascades.
     """
     lines = materialize(lines_of(extract, DELETABLE).withColumn("record", _record(ROW.table_name, extracts.line_key())))
-    mentions = [as_lines(records, DELETABLE).select(_record(ROW.table_name, ROW.key), F.lit("stored").alias("by"))]
-    mentions += [
-        records[table.name].select(_record(F.lit(field.parent), F.array(field.name)), F.lit(name).alias("by"))
+    lines = lines.select("*", _label(ROW.table_name, ROW.record.key))
+    stored = as_lines(records, DELETABLE).select(_label(ROW.table_name, ROW.key))
+    mentions = union_all(
+        records[table.name].select(_label(F.lit(field.parent), ROW[field.name]), F.lit(name).alias("by"))
         for name, table in _REFERRERS.items()
         for field in table.fields
         if field.parent
-    ]
-    counts = (F.count_if(ROW.by == name).alias(name) for name in ("stored", *_REFERRERS))
-    facts = among(union_all(mentions), lines.select("record")).groupBy("record").agg(*counts).where("stored > 0")
-    facts = facts.join(lines.groupBy("record").agg(F.min("line_id").alias("first_line")), "record")
+    )
+    # Only listed records are counted, and before any join, so that a popular course costs one row per task.
+    listed = Sieve.of(lines, ROW.label)
+    counts = (F.count_if(ROW.by == name).alias(name) for name in _REFERRERS)
+    references = listed.keep(mentions, ROW.label).groupBy("label").agg(*counts)
+    first_lines = lines.groupBy("label").agg(F.min("line_id").alias("first_line"))
+    facts = among(first_lines, listed.keep(stored, ROW.label)).join(references, "label", "left")
 
     referred = any_of(ROW[name] > 0 for name in _REFERRERS)
     reason = first_match((referred, "foreign_key"), (~ROW.line_id.eqNullSafe(ROW.first_line), "not_found"))
-    verdicts = with_reason(lookup(lines, facts, "record"), reason).fillna(0, list(_REFERRERS))
+    verdicts = with_reason(lookup(lines, facts, "label"), reason).fillna(0, list(_REFERRERS))
     verdicts = materialize(verdicts.select(*_LINE, "accepted", "reason", *_REFERRERS, "record"))
 
     def patch(table: Table) -> Patch:
@@ -91,6 +96,11 @@ def _record(table_name: Column, key: Column) -> Column:
     return F.struct(table_name.alias("table_name"), key.alias("key")).alias("record")
 
 
+def _label(table_name: Column, key: Column) -> Column:
+    """A record with a key of one column as text, which is far cheaper to group and sort than a ``_record``."""
+    return F.concat_ws("|", key, table_name).alias("label")
+
+
 def _edit_cases(records: Records, lines: DataFrame) -> DataFrame:
     """Edits with their ``record`` as ``stored``, the ``texts`` they would leave, and what is wrong with them alone."""
 

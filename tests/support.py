@@ -89,6 +89,20 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def plan_nodes(plan):
+    """Every node of a physical plan that is not adaptive."""
+    yield plan
+    for index in range(plan.children().size()):
+        yield from plan_nodes(plan.children().apply(index))
+
+
+def shuffled_rows(frame):
+    """How many rows computing ``frame`` shuffles, with adaptive execution turned off."""
+    frame.collect()
+    nodes = plan_nodes(frame._jdf.queryExecution().executedPlan())
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in nodes if node.nodeName() == "Exchange")
+
+
 def column(frame, name):
     """A column's values in ``seq`` order."""
     return [row[name] for row in rows_of(frame.orderBy("seq"))]

@@ -8,9 +8,11 @@ import pytest
 
 from rollbook.jobs.corrections import delete_records, edit_records
 from rollbook.jobs.maintenance import repair_counters
-from rollbook.operators import reconciliation
+from rollbook.operators import corrections, reconciliation
 from rollbook.schema import TABLES
-from tests.support import Dataset, assert_same_rows, enrollment, rows_of, typed_result
+from rollbook.sources.snapshots import open_snapshot
+from rollbook.sources.tables import read_extract
+from tests.support import Dataset, assert_same_rows, enrollment, rows_of, shuffled_rows, typed_result
 from tests.test_rules import ANN, BEN, CAL, courses, offering, professor, student, values
 
 EDITABLE = ["department", "student", "courses", "professor", "course_offers"]
@@ -152,6 +154,48 @@ def test_only_records_that_nothing_refers_to_are_deleted_and_only_once(spark, tm
     assert delete_records(spark, *folders).version == after.version
 
 
+def test_deletions_tell_tables_apart_and_cope_with_null_empty_and_repeated_keys(spark, tmp_path):
+    cases = [
+        (("student", "CSE101", *[None] * 7), None, 0, 0),
+        (("student", ANN, *[None] * 7), "foreign_key", 2, 0),
+        (("student", ANN, *[None] * 7), "foreign_key", 2, 0),
+        (("student", None, *[None] * 7), "not_found", 0, 0),
+        (("student", "", *[None] * 7), None, 0, 0),
+        (("student", BEN, *[None] * 7), "not_found", 0, 0),
+        (("courses", "CSE101", *[None] * 4), "foreign_key", 4, 0),
+    ]
+    folders = stored_with_lines(
+        tmp_path,
+        [case[0] for case in cases],
+        student=list(map(student, [ANN, ANN, "CSE101", ""])),
+        courses=courses(CSE101=3),
+        student_courses=[enrollment(name, "CSE101") for name in (ANN, ANN, BEN, None)],
+    )
+
+    verdicts = delete_records(spark, *folders).delete_verdicts
+
+    assert in_line_order(verdicts, "reason", "enrollments", "offerings") == [case[1:] for case in cases]
+
+
+def test_a_deletion_shuffles_neither_enrollments_nor_unlisted_records(spark, configure, monkeypatch, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    ids = [f"2022CSE{n:03}" for n in range(200)]
+    folders = stored_with_lines(
+        tmp_path,
+        [("courses", "CSE101", *[None] * 4)],
+        student=list(map(student, ids)),
+        courses=courses(CSE101=3),
+        student_courses=[enrollment(name, "CSE101") for name in ids],
+    )
+    written, write = [], corrections.materialize
+    monkeypatch.setattr(corrections, "materialize", lambda rows: written.append(rows) or write(rows))
+
+    verdicts = corrections.delete(open_snapshot(spark, folders[0]), read_extract(spark, folders[1])).verdicts
+
+    assert in_line_order(verdicts, "reason", "enrollments") == [("foreign_key", 200)]
+    assert shuffled_rows(written[-1]) < 20
+
+
 def test_repaired_counters_have_no_drift_and_a_second_repair_finds_nothing(spark, campus, tmp_path):
     after = repair_counters(spark, campus.folder, tmp_path)
 
